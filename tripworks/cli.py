@@ -1,0 +1,281 @@
+"""The command line: one subcommand per job, each exiting with 1 if the data failed a check."""
+
+import argparse
+import importlib
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripworks.ingest import lake, loading
+from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
+from tripworks.models.zones import read_zone_list
+from tripworks.plans import build, refresh
+from tripworks.quality import files as file_audits
+from tripworks.schemas import METERED, SERVICES
+from tripworks.session import build_session, local_table
+from tripworks.sources import catalog, scratch
+from tripworks.sources.dataset import read_table
+from tripworks.sources.jdbc import URL_SETTING, Database
+from tripworks.sources.trip_files import find_files, month_of, read_file_lines
+from tripworks.streaming import jobs, messages
+from tripworks.streaming.arrivals import load_arriving_files
+from tripworks.streaming.lateness import count_late_events
+from tripworks.streaming.runs import Backlog, Live, Run
+from tripworks.streaming.sinks import DatabaseSink, Sink, TableSink
+from tripworks.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
+
+log = logging.getLogger(__name__)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERY_MODULES = (
+    "sources.queries",
+    "ingest.queries",
+    "models.queries",
+    "plans.queries",
+    "quality.queries",
+    "reports.queries",
+    "analytics.queries",
+    "learning.queries",
+    "streaming.queries",
+    "recipes.tables",
+    "recipes.relational",
+    "recipes.expressions",
+    "recipes.streams",
+)
+
+FILE_AUDITS = {
+    "counts": file_audits.rows_per_file,
+    "encoding": file_audits.find_invalid_utf8,
+    "short-rows": file_audits.find_short_rows,
+    "types": file_audits.infer_column_types,
+}
+
+STREAM_JOBS = {
+    "copy-events": jobs.copy_messages,
+    "copy-trips": jobs.copy_messages,
+    "window-counts": jobs.count_per_window,
+    "late-counts": count_late_events,
+    "sessions": jobs.count_sessions,
+    "sliding-demand": jobs.count_sliding_demand,
+    "zone-revenue": jobs.sum_zone_revenue,
+    "dedupe-trips": jobs.dedupe_trips,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand on a session whose tables outlive it, and return the exit code."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger("tripworks").setLevel(logging.INFO)
+    if args.command == "list":
+        for name, query in named_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return 0
+    spark = SparkSession.getActiveSession() or build_session(
+        settings={"spark.sql.catalogImplementation": "hive"}
+    )
+    if "database" in args:
+        catalog.ensure_database(spark, args.database, args.location)
+    try:
+        with scratch.cleaned_up(spark):
+            return args.run(spark, args) or 0
+    except (FileNotFoundError, loading.DamagedFileError) as error:
+        log.error("%s", error)
+        return 1
+
+
+def named_queries() -> dict[str, Query]:
+    """Return every function of a session and a data folder, named `<package>.<function>`."""
+    found = {}
+    for path in QUERY_MODULES:
+        module = importlib.import_module(f"tripworks.{path}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[1:2] == ["data_dir"]:
+                found[f"{path.partition('.')[0]}.{name}"] = function
+    return found
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load one monthly file into its service's trip table."""
+    (table,) = _trip_tables(args, [args.service])
+    outcome = loading.load_month(spark, args.files, table, *map(int, args.month.split("-")))
+    _show(local_table(spark, [outcome], loading.OUTCOME_COLUMNS), args)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load a range of monthly files into the trip tables."""
+    tables = _trip_tables(args, args.services)
+    outcomes = loading.backfill(spark, args.files, tables, args.first, args.last)
+    _show(local_table(spark, outcomes, loading.OUTCOME_COLUMNS), args)
+    return int(any(outcome.status == loading.FAILED for outcome in outcomes))
+
+
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each monthly file as it arrives in a folder."""
+    tables, load_log = _trip_tables(args, args.services), f"{args.database}.load_log"
+    load_arriving_files(spark, args.files, tables, load_log, _run(args)).awaitTermination()
+
+
+def _land(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert monthly files into a Parquet lake, keeping bad lines aside."""
+    services = [SERVICES[name] for name in args.services]
+    lake.land_files(spark, args.files, args.database, services, args.months)
+    _show(lake.lake_summary(spark, args.database, services).orderBy("service", "file_month"), args)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Examine monthly files without loading them."""
+    _show(FILE_AUDITS[args.audit](read_file_lines(spark, find_files(spark, args.files))), args)
+
+
+def _build(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build and check the star schema."""
+    raw = {service: _source(spark, args, service.table) for service in SERVICES.values()}
+    zones = read_zone_list(spark, args.zones) if args.zones else _source(spark, args, "zone_lookup")
+    results = build.build_star_schema(raw, zones, args.database, enforce=args.enforce)
+    _show(local_table(spark, results, build.RESULT_COLUMNS), args)
+    return int(args.enforce and any(result.errors for result in results))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update the built fact table and revenue mart for the files of one month."""
+    raw = {service: _source(spark, args, service.table) for service in METERED}
+    arrivals = {s: rows.where(month_of("filename") == args.month) for s, rows in raw.items()}
+    names = [f"{args.database}.{name}" for name in ("fact_trips", "monthly_zone_revenue")]
+    zones = spark.table(f"{args.database}.dim_zones")
+    replaced = refresh.RevenueTables(*names).refresh(raw, arrivals, zones)
+    _show(local_table(spark, replaced, dict.fromkeys(refresh.PARTITION_BY, "string")), args)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream job from a topic into a table."""
+    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    options = {}
+    if args.job.startswith("copy"):
+        options["fields"] = messages.EVENT if args.job == "copy-events" else messages.GREEN_ROW
+        options["rejects"] = _sink(spark, args, f"{args.table}_rejects")
+    elif args.job == "zone-revenue":
+        options["zones"] = spark.table(f"{args.database}.dim_zones")
+    elif args.job == "late-counts" and args.jdbc:
+        raise SystemExit("late-counts keeps its state in a catalog table and cannot use --jdbc")
+    STREAM_JOBS[args.job](spark, topic, _sink(spark, args, args.table), _run(args), **options)
+    if not args.backlog:
+        spark.streams.awaitAnyTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one of the listed queries on a data set."""
+    _show(args.name(spark, args.data), args)
+
+
+def _trip_tables(args: argparse.Namespace, names: Sequence[str]) -> list[TripTable]:
+    kind = WarehouseTripTable if args.by_day else TripTable
+    return [kind(f"{args.database}.{SERVICES[name].table}", SERVICES[name]) for name in names]
+
+
+def _source(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
+    return read_table(spark, args.data, name) if args.data else spark.table(f"{args.source}.{name}")
+
+
+def _sink(spark: SparkSession, args: argparse.Namespace, table: str) -> Sink:
+    if args.jdbc:
+        return DatabaseSink(Database(spark.conf.get(URL_SETTING)), table)
+    return TableSink(f"{args.database}.{table}")
+
+
+def _run(args: argparse.Namespace) -> Run:
+    return (Backlog if args.backlog else Live)(args.checkpoint, getattr(args, "starting", EARLIEST))
+
+
+def _show(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _month(text: str) -> str:
+    try:
+        return datetime.strptime(text, "%Y-%m").strftime("%Y-%m")
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a month like 2021-03") from None
+
+
+def _named_query(name: str) -> Query:
+    if query := named_queries().get(name):
+        return query
+    raise argparse.ArgumentTypeError(f"no query is called {name}; see `tripworks list`")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tripworks", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    metered = [service.name for service in METERED]
+    files, target, layout, source, resumable, report = (
+        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    )
+    files.add_argument("--files", required=True, help="folder of monthly CSV files")
+    target.add_argument("--database", required=True, help="catalog database to write to")
+    target.add_argument("--location", help="folder for that database, if it is new")
+    layout.add_argument("--by-day", action="store_true", help="use decimals and daily partitions")
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--data", help="data set folder that holds the raw tables")
+    origin.add_argument("--source", help="catalog database that holds the raw tables")
+    resumable.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
+    resumable.add_argument("--backlog", action="store_true", help="stop at the end of the input")
+    report.add_argument("--rows", type=int, default=50, help="how many result rows to print")
+    report.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+
+    def command(run: Callable, *options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        name = run.__name__.removeprefix("_")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=options)
+        sub.set_defaults(run=run)
+        return sub
+
+    sub = command(_load, files, target, layout, report)
+    sub.add_argument("service", choices=metered)
+    sub.add_argument("month", type=_month)
+
+    sub = command(_backfill, files, target, layout, report)
+    sub.add_argument("first", type=_month)
+    sub.add_argument("last", type=_month)
+    sub.add_argument("--services", nargs="+", choices=metered, default=metered)
+
+    sub = command(_watch, files, target, layout, resumable)
+    sub.add_argument("--services", nargs="+", choices=metered, default=metered)
+
+    sub = command(_land, files, target, report)
+    sub.add_argument("--services", nargs="+", choices=list(SERVICES), default=list(SERVICES))
+    sub.add_argument("--months", nargs="+", type=_month, help="default: all that have a file")
+
+    sub = command(_audit, files, report)
+    sub.add_argument("audit", choices=list(FILE_AUDITS))
+
+    sub = command(_build, source, target, report)
+    sub.add_argument("--zones", help="CSV file of the zone list; default: the raw zone_lookup")
+    sub.add_argument(
+        "--no-enforce", dest="enforce", action="store_false", help="build past checks in error"
+    )
+
+    sub = command(_refresh, source, target, report)
+    sub.add_argument("month", type=_month)
+
+    sub = command(_stream, target, resumable)
+    sub.add_argument("job", choices=list(STREAM_JOBS))
+    sub.add_argument("--topic", required=True, help="folder of messages, or a Kafka topic's name")
+    sub.add_argument("--kafka", metavar="SERVERS", help="read the topic from these Kafka servers")
+    sub.add_argument("--starting", choices=[EARLIEST, LATEST], default=EARLIEST)
+    sub.add_argument("--table", required=True, help="table to write to")
+    sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")
+
+    sub = command(_query, report)
+    sub.add_argument("name", type=_named_query, help="such as models.monthly_zone_revenue")
+    sub.add_argument("--data", required=True, help="data set folder")
+
+    commands.add_parser("list", help="List the queries.")
+    return parser

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import ColumnOrName, as_column, first_match
+from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.macro import Macro
 from tripworks.schemas import CENTS
 
 # The payment codes that meters send, with the labels used in the models.
@@ -17,31 +18,37 @@ PAYMENT_TYPES = {
 }
 UNLISTED_PAYMENT = "EMPTY"
 
-_CENTS_LIMIT = 1e16
 
+@Macro
+def finite(amount: str) -> str:
+    """Keep a double unless it is NaN or infinite."""
+    return f"IF(abs({amount}) < double('inf'), {amount}, NULL)"
 
-def usable(amount: ColumnOrName) -> Column:
+
+@Macro
+def usable(amount: str) -> str:
     """Keep a double unrounded, but null if it is NaN, infinite or too large to hold in cents."""
-    amount = as_column(amount)
-    return F.when(F.abs(amount) < _CENTS_LIMIT, amount)
+    return f"IF(abs({amount}) < 1e16, {amount}, NULL)"
 
 
-def cents(amount: ColumnOrName) -> Column:
+@Macro
+def cents(amount: str) -> str:
     """Convert a double to two decimal places, half away from zero; null if it isn't `usable`.
 
-    Spark casts a double to a decimal by way of its text. Nearly every amount is a whole number of
-    cents already, and building those from an integer takes less than half the time.
+    Spark casts a double to a decimal by way of its text. That matters only near half a cent;
+    all other amounts are built from an integer, in about half the time.
     """
-    amount = as_column(amount).cast("double")
-    hundredths = F.rint(amount * 100)
-    is_whole_cents = (F.abs(amount) < 1e7) & (hundredths / 100 == amount)
-    from_integer = (hundredths.cast("int") * F.expr("0.01")).cast(CENTS)
-    return F.when(is_whole_cents, from_integer).otherwise(amount.try_cast(CENTS))
+    hundredths = f"rint({amount} * 100D)"
+    return f"""
+        IF(abs({amount}) < 1e7 AND abs({hundredths} - {amount} * 100D) < 0.25D,
+           CAST(CAST({hundredths} AS int) * 0.01 AS {CENTS}),
+           try_cast({amount} AS {CENTS}))"""
 
 
-def amount_text(amount: ColumnOrName) -> Column:
+@Macro
+def amount_text(amount: str) -> str:
     """Write an amount to two places without trailing zeros, as in `12` and `0.5`."""
-    return F.rtrim(F.rtrim(cents(amount).cast("string"), F.lit("0")), F.lit("."))
+    return f"trim(TRAILING '.' FROM trim(TRAILING '0' FROM CAST({cents.sql(amount)} AS string)))"
 
 
 def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -55,7 +62,8 @@ def growth_ratio(current: ColumnOrName, previous: ColumnOrName) -> Column:
     return F.when(previous != 0, ratio(current - previous, previous)).otherwise(0.0)
 
 
-def payment_description(code: ColumnOrName) -> Column:
+@Macro
+def payment_description(code: str) -> str:
     """Name a payment code; null and unlisted codes are `EMPTY`."""
-    code = as_column(code).try_cast("bigint")
-    return first_match({name: code == key for key, name in PAYMENT_TYPES.items()}, UNLISTED_PAYMENT)
+    cases = " ".join(f"WHEN {key} THEN '{name}'" for key, name in PAYMENT_TYPES.items())
+    return f"CASE try_cast({code} AS bigint) {cases} ELSE '{UNLISTED_PAYMENT}' END"

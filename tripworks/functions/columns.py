@@ -15,11 +15,6 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def quoted(name: str) -> str:
-    """Quote a name so that dots and other signs in it have no special meaning."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """Join conditions with OR; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))

@@ -5,44 +5,40 @@ happens to use, so it cannot say whether a file is sound. These expressions work
 A line never holds a line feed, which makes that character a safe stand-in while rewriting it.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.macro import Macro, literal
 
 _FIELD_AND_COMMA = r'\G((?:[^",]++|"[^"]*+"?+)*+),'
 # A quoted span that opens a field or continues the span before it. When another quote follows at
 # once, the two were an escaped quote, and the second group puts it back.
 _ENCLOSED_SPAN = r'(?:\G|(?<=\n))"([^"]*+)"?+(?=("?))'
-_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
-def split_fields(line: ColumnOrName) -> Column:
+@Macro
+def split_fields(line: str) -> str:
     """Split a line at the commas outside quotes and unquote the fields, without trimming them.
 
     `""` inside quotes is one quote, and an unclosed quote runs to the end of the line.
     """
-    line = as_column(line)
-    separated = F.regexp_replace(line, _FIELD_AND_COMMA, "$1\n")
-    unquoted = F.regexp_replace(separated, _ENCLOSED_SPAN, "$1$2")
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    separated = rf"regexp_replace({line}, {literal(_FIELD_AND_COMMA)}, '$1\n')"
+    unquoted = f"regexp_replace({separated}, {literal(_ENCLOSED_SPAN)}, '$1$2')"
+    return rf"""IF(contains({line}, '"'), split({unquoted}, '\n'), split({line}, ','))"""
 
 
-def field_count(line: ColumnOrName) -> Column:
+@Macro
+def field_count(line: str) -> str:
     """Count a line's fields: one more than its commas outside quotes."""
-    return F.size(split_fields(line))
+    return f"size({split_fields.sql(line)})"
 
 
-def field_text(fields: ColumnOrName, position: int) -> Column:
+@Macro
+def field_text(fields: str, position: int) -> str:
     """Return the field at a position counted from 0; null if it is empty or missing."""
-    text = F.get(fields, position)
-    return F.when(text != "", text)
+    return f"IF(get({fields}, {position}) = '', NULL, get({fields}, {position}))"
 
 
-def strip_invalid_utf8(line: ColumnOrName) -> Column:
+@Macro
+def strip_invalid_utf8(line: str) -> str:
     """Remove the bytes that aren't UTF-8, keeping replacement characters that were really sent."""
-    line = as_column(line)
-    replacement, stand_in = F.lit(_REPLACEMENT_CHARACTER), F.lit("\n")
-    marked = F.make_valid_utf8(F.replace(line, replacement, stand_in))
-    stripped = F.replace(F.replace(marked, replacement), stand_in, replacement)
-    return F.when(F.is_valid_utf8(line), line).otherwise(stripped)
+    marked = rf"make_valid_utf8(replace({line}, '�', '\n'))"
+    stripped = rf"replace(replace({marked}, '�'), '\n', '�')"
+    return f"IF(is_valid_utf8({line}), {line}, {stripped})"

@@ -2,33 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.macro import Macro, literal
 
 NULL_MARKER = "_null_"
 
 
-def joined_text(fields: Sequence[ColumnOrName], separator: str = "", null: str = "") -> Column:
+@Macro
+def joined_text(fields: Sequence[str], separator: str = "", null: str = "") -> str:
     """Join fields into one text, writing `null` for those that are missing."""
-    texts = [F.coalesce(as_column(field).cast("string"), F.lit(null)) for field in fields]
-    return F.concat_ws(separator, *texts)
+    texts = (f"coalesce(CAST({field} AS string), {literal(null)})" for field in fields)
+    return f"concat_ws({literal(separator)}, {', '.join(texts)})"
 
 
-def fingerprint_hex(fields: Sequence[ColumnOrName], separator: str = "") -> Column:
+@Macro
+def fingerprint_hex(fields: Sequence[str], separator: str = "") -> str:
     """Return the MD5 of the joined fields as hex text, with nulls left empty.
 
     Without a separator the fields (1, 23) and (12, 3) get the same fingerprint.
     """
-    return F.md5(joined_text(fields, separator))
+    return f"md5({joined_text.sql(fields, separator)})"
 
 
-def fingerprint_binary(fields: Sequence[ColumnOrName], separator: str = "") -> Column:
+@Macro
+def fingerprint_binary(fields: Sequence[str], separator: str = "") -> str:
     """Return `fingerprint_hex` as 16 bytes."""
-    return F.unhex(fingerprint_hex(fields, separator))
+    return f"unhex({fingerprint_hex.sql(fields, separator)})"
 
 
-def surrogate_key(fields: Sequence[ColumnOrName]) -> Column:
+@Macro
+def surrogate_key(fields: Sequence[str]) -> str:
     """Return the hex MD5 of the fields joined by `-`, telling a null from an empty text."""
-    return F.md5(joined_text(fields, "-", NULL_MARKER))
+    return f"md5({joined_text.sql(fields, '-', NULL_MARKER)})"

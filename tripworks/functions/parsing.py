@@ -1,67 +1,77 @@
 """Strict readers for values that arrive as text. Text that doesn't qualify gives null.
 
 Spark's own casts are more forgiving than a load should be: they take `NaN`, `1d` or a date
-without a time of day. Each reader therefore checks the form first.
+without a time of day. Each reader therefore checks the characters first.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.macro import Macro
 from tripworks.schemas import CENTS, TIME
 
-_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_NUMBER = rf"^ *{_MANTISSA}(?:[eE][+-]?[0-9]++)? *\z"
-_NUMBER_WITH_SHORT_EXPONENT = rf"^ *{_MANTISSA}(?:[eE][+-]?[0-9]{{1,3}})? *\z"
-_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-
 INTEGER_TYPES = ("int", "bigint")
 
+_TIME_PATTERN = r"r'^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z'"
+
 
-def whole_number(text: ColumnOrName, sql_type: str = "bigint") -> Column:
+@Macro
+def whole_number(text: str, sql_type: str = "bigint") -> str:
     """Read an optional sign and digits, with spaces around them: `017` is 17, `17.0` is null."""
-    text = as_column(text).cast("string")
-    # The cast is strict except that it also skips tabs and control characters at either end.
-    return F.when(F.btrim(text, F.lit("0123456789 +-")) == "", text.try_cast(sql_type))
+    return f"IF({_consists_of(text, '0123456789 +-')}, try_cast({text} AS {sql_type}), NULL)"
 
 
-def is_number(text: ColumnOrName) -> Column:
+@Macro
+def is_number(text: str) -> str:
     """Tell whether text is a number, with optional sign, fraction and exponent."""
-    return as_column(text).rlike(_NUMBER)
+    return f"{_any_double(text)} IS NOT NULL"
 
 
-def number(text: ColumnOrName) -> Column:
+@Macro
+def number(text: str) -> str:
     """Read a number as a double; one beyond the range of doubles gives null."""
-    value = as_column(text).try_cast("double")
-    # Adding 0 * value turns an infinity into NaN and leaves every other value as it is.
-    return F.when(is_number(text), F.nanvl(value + 0 * value, F.lit(None)))
+    return f"""
+        CASE WHEN {_is_plain(text)} OR abs({_any_double(text)}) < double('inf')
+            THEN try_cast({text} AS double) END"""
 
 
-def decimal_number(text: ColumnOrName, sql_type: str = CENTS) -> Column:
+@Macro
+def decimal_number(text: str, sql_type: str = CENTS) -> str:
     """Read a number as a decimal, rounding its written digits half away from zero."""
-    text = as_column(text)
-    # Scaling a decimal by a huge exponent would stall the task; a double gives 0 or infinity.
-    return F.when(text.rlike(_NUMBER_WITH_SHORT_EXPONENT), text.try_cast(sql_type)).when(
-        is_number(text), text.try_cast("double").try_cast(sql_type)
-    )
+    # Scaling a decimal by a huge exponent would stall the task, so a double tests the size first.
+    return f"""
+        CASE WHEN {_is_plain(text)} THEN try_cast({text} AS {sql_type})
+             WHEN abs({_any_double(text)}) < 1e-40 THEN CAST(0 AS {sql_type})
+             WHEN abs({_any_double(text)}) < 1e40 THEN try_cast({text} AS {sql_type}) END"""
 
 
-def parse_time(text: ColumnOrName) -> Column:
+@Macro
+def parse_time(text: str) -> str:
     """Read exactly `yyyy-MM-dd HH:mm:ss`, on a date that exists."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME), text.try_cast(TIME))
+    return f"IF({text} RLIKE {_TIME_PATTERN}, try_cast({text} AS {TIME}), NULL)"
 
 
-def parse_as(text: ColumnOrName, sql_type: str) -> Column:
+@Macro
+def parse_as(text: str, sql_type: str) -> str:
     """Read text as a value of a declared column type."""
     if sql_type == "string":
-        return as_column(text)
+        return text
     if sql_type in INTEGER_TYPES:
-        return whole_number(text, sql_type)
+        return whole_number.sql(text, sql_type)
     if sql_type == "double":
-        return number(text)
+        return number.sql(text)
     if sql_type.startswith("decimal"):
-        return decimal_number(text, sql_type)
+        return decimal_number.sql(text, sql_type)
     if sql_type == TIME:
-        return parse_time(text)
+        return parse_time.sql(text)
     raise ValueError(f"text cannot be read as {sql_type}")
+
+
+def _consists_of(text: str, characters: str) -> str:
+    return f"btrim({text}, '{characters}') = ''"
+
+
+def _is_plain(text: str) -> str:
+    """Test for a short text without an exponent, which cannot be extremely large or small."""
+    return f"(octet_length({text}) < 40 AND {_consists_of(text, '0.123456789-')})"
+
+
+def _any_double(text: str) -> str:
+    return f"IF({_consists_of(text, '0.123456789-+eE ')}, try_cast({text} AS double), NULL)"

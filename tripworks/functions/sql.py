@@ -48,7 +48,7 @@ def cents(amount: str) -> str:
 
 def usable(amount: str) -> str:
     """Keep a double that has a value in cents."""
-    return f"CASE WHEN abs({amount}) < 1e16 THEN {amount} END"
+    return f"CASE WHEN isfinite({amount}) AND abs({amount}) < 1e16 THEN {amount} END"
 
 
 def total(amount: str) -> str:

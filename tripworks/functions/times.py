@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.macro import Macro
 from tripworks.functions.parsing import decimal_number
 from tripworks.schemas import TIME
 
@@ -29,9 +30,10 @@ def time_literal(moment: Moment) -> Column:
     return F.lit(str(moment)).cast(TIME)
 
 
-def time_text(time: ColumnOrName) -> Column:
+@Macro
+def time_text(time: str) -> str:
     """Write a time as `yyyy-MM-dd HH:mm:ss`, cutting off any fraction."""
-    return F.substring_index(as_column(time).cast("string"), ".", 1)
+    return f"substring_index(CAST({time} AS string), '.', 1)"
 
 
 def date_of(time: ColumnOrName) -> Column:
@@ -59,20 +61,23 @@ def quarter_label(year: ColumnOrName, quarter: ColumnOrName) -> Column:
     return F.concat(as_column(year).cast("string"), F.lit("/Q"), as_column(quarter).cast("string"))
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+@Macro
+def seconds_between(start: str, end: str) -> str:
     """Count the whole seconds that pass from `start` to `end`; negative if `end` comes first."""
-    return (as_column(end) - as_column(start)).cast("bigint")
+    return f"CAST({end} - {start} AS bigint)"
 
 
-def cut_to_second(time: ColumnOrName) -> Column:
+@Macro
+def cut_to_second(time: str) -> str:
     """Drop the fraction of a second from a time."""
-    origin = time_literal(YEAR_ZERO)
-    return origin + seconds_between(origin, time).cast("interval second")
+    origin = f"{TIME} '{YEAR_ZERO}'"
+    return f"{origin} + CAST({seconds_between.sql(origin, time)} AS INTERVAL SECOND)"
 
 
-def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+@Macro
+def hours_between(start: str, end: str) -> str:
     """Return the hours between two times, each first cut to its second."""
-    return seconds_between(cut_to_second(start), cut_to_second(end)) / 3600
+    return f"{seconds_between.sql(cut_to_second.sql(start), cut_to_second.sql(end))} / 3600"
 
 
 def in_period(time: ColumnOrName, start: Moment | None, end: Moment | None) -> Column:
@@ -100,10 +105,10 @@ def local_time(time: ColumnOrName, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), as_column(time))
 
 
-def from_epoch_millis(text: ColumnOrName) -> Column:
+@Macro
+def from_epoch_millis(text: str) -> str:
     """Read epoch milliseconds, fraction cut off, as a UTC time; null outside the years 1-9999."""
-    millis = decimal_number(as_column(text).cast("string"), "decimal(38,20)").cast("bigint")
-    return F.when(
-        (millis >= _FIRST_MILLI) & (millis <= _LAST_MILLI),
-        time_literal(EPOCH) + F.expr("INTERVAL '0.001' SECOND") * millis,
-    )
+    millis = f"CAST({decimal_number.sql(text, 'decimal(38,20)')} AS bigint)"
+    return f"""
+        IF({millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI},
+           {TIME} '{EPOCH}' + INTERVAL '0.001' SECOND * {millis}, NULL)"""

@@ -36,7 +36,7 @@ def land_files(
         with cached(parsed.withColumn("line", bad_line)) as staged:
             _replace(
                 sound_rows(staged).withColumn("file_month", file_month),
-                f"{lake}.{service.name}",
+                f"{lake}.{service.table}",
                 ["file_month"],
                 [(file.month,) for file in files],
             )
@@ -53,7 +53,7 @@ def land_files(
 def lake_summary(spark: SparkSession, lake: str, services: Collection[Service]) -> DataFrame:
     """Count landed rows and rejected lines per service and month, with the span of the pickups."""
     landed = [
-        spark.table(f"{lake}.{service.name}").select(
+        spark.table(f"{lake}.{service.table}").select(
             F.lit(service.name).alias("service"), "file_month", F.col(service.pickup).alias("pickup")
         )
         for service in services

@@ -20,15 +20,15 @@ ROW_ID = "unique_row_id"
 _DAY_OF_ANY_TIME = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}) )"
 
 
-def five_fields(service: Service) -> list[Column]:
-    """Return vendor, both times and both location ids, written as they are fingerprinted."""
-    times = [time_text(service.pickup), time_text(service.dropoff)]
-    return [F.col("vendorid"), *times, F.col("pulocationid"), F.col("dolocationid")]
+def five_fields(service: Service) -> list[str]:
+    """Return SQL for vendor, both times and both location ids, as they are fingerprinted."""
+    times = [time_text.sql(service.pickup), time_text.sql(service.dropoff)]
+    return ["vendorid", *times, "pulocationid", "dolocationid"]
 
 
-def seven_fields(service: Service) -> list[Column]:
+def seven_fields(service: Service) -> list[str]:
     """Return `five_fields` followed by fare and distance."""
-    return [*five_fields(service), amount_text("fare_amount"), amount_text("trip_distance")]
+    return [*five_fields(service), *map(amount_text.sql, ["fare_amount", "trip_distance"])]
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,8 @@ class TripTable:
         """The types that the fields of a file are read as."""
         return self.service.columns
 
-    def identifying_fields(self) -> list[Column]:
-        """Return the texts that make up a trip's fingerprint."""
+    def identifying_fields(self) -> list[str]:
+        """Return SQL for the texts that make up a trip's fingerprint."""
         return seven_fields(self.service)
 
     def partition_of(self, time: ColumnOrName) -> Column:
@@ -129,7 +129,7 @@ class WarehouseTripTable(TripTable):
             for name, sql_type in self.service.columns.items()
         }
 
-    def identifying_fields(self) -> list[Column]:
+    def identifying_fields(self) -> list[str]:
         """Return vendor, both times and both location ids."""
         return five_fields(self.service)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import cents, payment_description
@@ -63,6 +63,13 @@ PREFERENCE = (
 STREET_HAIL = 1
 MISSING_PAYMENT_TYPE = 0
 
+# The columns that are computed only for the records that are kept.
+_DERIVED = {
+    "tripid": surrogate_key.sql(["vendor_text", time_text.sql("pickup_second")]),
+    "vendorid": whole_number.sql("vendor_text"),
+    "payment_type_description": payment_description.sql("payment_type"),
+}
+
 
 def stage_trips(
     raw: DataFrame, service: Service, columns: Sequence[str] = STAGED_COLUMNS
@@ -73,21 +80,17 @@ def stage_trips(
     in `PREFERENCE` than all of them cannot change the result, and are neither read nor shuffled.
     The extra column `pickup_second`, the pickup time cut to the second, needs no others at all.
     """
-    derived = {
-        "tripid": surrogate_key(["_vendor", time_text("pickup_second")]),
-        "vendorid": whole_number("_vendor"),
-        "payment_type_description": payment_description("payment_type"),
-    }
     needed = {name.removesuffix("_description") for name in columns}
     last = max((i for i, name in enumerate(PREFERENCE) if name in needed), default=0)
     deciding = PREFERENCE[: last + 1]
-    typed = raw.where(F.col("vendorid").isNotNull()).select(
-        cut_to_second(service.pickup).alias("pickup_second"),
-        F.col("vendorid").alias("_vendor"),
-        *[_typed(name, service).alias(name) for name in deciding],
+    typed = raw.where("vendorid IS NOT NULL").selectExpr(
+        f"{cut_to_second.sql(service.pickup)} AS pickup_second",
+        "vendorid AS vendor_text",
+        *[f"{_typed(name, service)} AS {name}" for name in deciding],
     )
-    kept = first_per_key(typed, ["pickup_second", "_vendor"], list(map(F.asc_nulls_last, deciding)))
-    return kept.select([derived[name].alias(name) if name in derived else name for name in columns])
+    order = [F.asc_nulls_last(name) for name in deciding]
+    kept = first_per_key(typed, ["pickup_second", "vendor_text"], order)
+    return kept.selectExpr([f"{_DERIVED.get(name, name)} AS {name}" for name in columns])
 
 
 def read_staged(
@@ -115,28 +118,28 @@ def trial_sample(staged: DataFrame, rows: int = 100) -> DataFrame:
     return staged.orderBy("tripid").limit(rows)
 
 
-def _typed(name: str, service: Service) -> Column:
-    """Return the expression that gives a staged column from a service's raw columns."""
+def _typed(name: str, service: Service) -> str:
+    """Return the SQL that gives a staged column from a service's raw columns."""
     match name:
         case "pickup_datetime":
-            return F.col(service.pickup)
+            return service.pickup
         case "dropoff_datetime":
-            return F.col(service.dropoff)
+            return service.dropoff
         case "pickup_locationid":
-            return whole_number("pulocationid")
+            return whole_number.sql("pulocationid")
         case "dropoff_locationid":
-            return whole_number("dolocationid")
+            return whole_number.sql("dolocationid")
         case "ratecodeid":
-            return whole_number(name)
+            return whole_number.sql(name)
         case "store_and_fwd_flag":
-            return F.col(name)
+            return name
         case "payment_type":
-            return F.coalesce(name, F.lit(MISSING_PAYMENT_TYPE)).cast("bigint")
+            return f"bigint(coalesce({name}, {MISSING_PAYMENT_TYPE}))"
         case "trip_type" if name not in service.columns:
-            return F.lit(STREET_HAIL).cast("bigint")
+            return f"bigint({STREET_HAIL})"
         case "ehail_fee" if name not in service.columns:
-            return F.lit(0).cast(CENTS)
+            return f"CAST(0 AS {CENTS})"
         case "passenger_count" | "trip_type":
-            return F.col(name).try_cast("bigint")
+            return f"try_cast({name} AS bigint)"
         case _:
-            return cents(name)
+            return cents.sql(name)

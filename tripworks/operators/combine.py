@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import all_of
+from tripworks.functions.macro import quoted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,8 +23,9 @@ def join_summary(
     the summary a shuffle of its own, without which adaptive execution cannot split a hot key.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
+    joined = rows.join(summary.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(*renamed.values())
 
 
 def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import ColumnOrName, any_of, as_column
+from tripworks.functions.columns import ColumnOrName, as_column
 from tripworks.operators.combine import join_summary
 
 Fractions = Mapping[str, float]
@@ -52,12 +52,10 @@ def banded_percentiles(counts: DataFrame, keys: Sequence[str], fractions: Fracti
     magnitude = F.floor(F.log1p(F.abs("value")) * _BANDS_PER_E_FOLD)
     banded = counts.withColumn("_band", F.signum("value").cast("bigint") * magnitude)
     bands = banded.groupBy(*keys, "_band").agg(F.sum("frequency").alias("_values"))
-    positions = [fraction * (F.col("_total") - 1) for fraction in fractions.values()]
     wanted = _with_positions(bands, keys, "_band", "_values").where(
-        any_of(
-            (F.col("_before") <= F.ceil(position))
-            & (F.col("_before") + F.col("_values") > F.floor(position))
-            for position in positions
+        " OR ".join(
+            f"_before <= ceil({position}) AND _before + _values > floor({position})"
+            for position in map(_position, fractions.values())
         )
     )
     so_far = F.sum("frequency").over(Window.partitionBy("_band", *keys).orderBy("value"))
@@ -98,10 +96,14 @@ def _with_positions(counts: DataFrame, keys: Sequence[str], order_by: str, size:
 
 def _interpolated(fractions: Fractions) -> list[Column]:
     """Aggregate positioned values to the one at `fraction * (n - 1)`, counting from 0."""
-    value, results = F.col("value").cast("double"), []
+    results = []
     for name, fraction in fractions.items():
-        position = fraction * (F.col("_total") - 1)
-        below = F.max(F.when(F.col("_before") <= F.floor(position), value))
-        above = F.max(F.when(F.col("_before") <= F.ceil(position), value))
-        results.append((below + F.max(position % 1) * (above - below)).alias(name))
+        position = _position(fraction)
+        below = f"max(IF(_before <= floor({position}), double(value), NULL))"
+        above = f"max(IF(_before <= ceil({position}), double(value), NULL))"
+        results.append(F.expr(f"{below} + max({position} % 1) * ({above} - {below})").alias(name))
     return results
+
+
+def _position(fraction: float) -> str:
+    return f"({fraction}D * (_total - 1))"

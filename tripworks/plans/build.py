@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tripworks.models import facts, marts, staging, zones
+from tripworks.plans.refresh import PARTITION_BY, with_month
 from tripworks.quality.checks import ERROR, WARN, Check, run_checks
 from tripworks.quality.suite import model_checks
 from tripworks.schemas import FHV, GREEN, YELLOW, Columns, Service
@@ -30,12 +31,16 @@ RESULT_COLUMNS: Columns = {
 
 
 class Model(NamedTuple):
-    """A view or table, with the function that makes it from the relations named in `inputs`."""
+    """A view or table, with the function that makes it from the relations named in `inputs`.
+
+    A table with a `monthly_by` time is laid out so that `RevenueTables` can refresh it.
+    """
 
     name: str
     kind: str
     inputs: list[str]
     define: Callable[..., DataFrame]
+    monthly_by: str | None = None
 
 
 class ModelResult(NamedTuple):
@@ -59,9 +64,12 @@ MODELS = (
         TABLE,
         ["stage_green", "stage_yellow", "dim_zones"],
         lambda green, yellow, dim: facts.fact_trips({GREEN: green, YELLOW: yellow}, dim),
+        "pickup_datetime",
     ),
     Model("fhv_trips", TABLE, ["stage_fhv", "dim_zones"], facts.fhv_trips),
-    Model("monthly_zone_revenue", TABLE, ["fact_trips"], marts.monthly_zone_revenue),
+    Model(
+        "monthly_zone_revenue", TABLE, ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"
+    ),
     Model("quarterly_revenue", TABLE, ["fact_trips"], marts.quarterly_revenue),
     Model("monthly_fare_percentiles", TABLE, ["fact_trips"], marts.monthly_fare_percentiles),
     Model("travel_time_p90", TABLE, ["fhv_trips"], marts.travel_time_p90),
@@ -87,7 +95,7 @@ def build_star_schema(
                 continue
             rows = model.define(*(ready[name] for name in model.inputs))
             if model.kind == TABLE:
-                rows = catalog.replace_table(rows, f"{database}.{model.name}")
+                rows = _store(model, rows, f"{database}.{model.name}")
             else:
                 rows = catalog.publish_view(rows, model.name)
                 if model.name in checks:
@@ -99,6 +107,12 @@ def build_star_schema(
     return results
 
 
+def _store(model: Model, rows: DataFrame, table: str) -> DataFrame:
+    if model.monthly_by is None:
+        return catalog.replace_table(rows, table)
+    return catalog.replace_table(with_month(rows, model.monthly_by), table, PARTITION_BY)
+
+
 def _inspect(model: Model, rows: DataFrame, checks: Sequence[Check]) -> ModelResult:
     row_count = rows.count()
     report = run_checks(model.name, rows, checks).collect() if checks else []

@@ -46,7 +46,7 @@ class RevenueTables:
         """
         touched = catalog.partitions_of(
             union_all(
-                _with_month(rows.where(F.isnotnull("vendorid")), service.pickup).select(
+                with_month(rows.where(F.isnotnull("vendorid")), service.pickup).select(
                     F.lit(service.label).alias("service_type"), MONTH
                 )
                 for service, rows in arrivals.items()
@@ -57,21 +57,21 @@ class RevenueTables:
         for service, rows in raw.items():
             months = [(month,) for label, month in touched if label == service.label]
             in_months = catalog.in_partitions([MONTH], months)
-            affected[service] = _with_month(rows, service.pickup).where(in_months)
+            affected[service] = with_month(rows, service.pickup).where(in_months)
         with cached(_facts(affected, zones)) as facts:
             catalog.replace_partitions(facts, self.facts, PARTITION_BY, touched)
             catalog.replace_partitions(_mart(facts), self.mart, PARTITION_BY, touched)
         return touched
 
 
-def _with_month(rows: DataFrame, time: str) -> DataFrame:
-    """Add the month, unless the rows come from a loaded trip table that is partitioned by it."""
+def with_month(rows: DataFrame, time: str) -> DataFrame:
+    """Add the month of a time, unless the rows come from a table that is partitioned by it."""
     return rows if MONTH in rows.columns else rows.withColumn(MONTH, month_start(time))
 
 
 def _facts(raw: RawTrips, zones: DataFrame) -> DataFrame:
-    return _with_month(facts_from_raw(raw, zones), "pickup_datetime")
+    return with_month(facts_from_raw(raw, zones), "pickup_datetime")
 
 
 def _mart(facts: DataFrame) -> DataFrame:
-    return _with_month(monthly_zone_revenue(facts), "revenue_month")
+    return with_month(monthly_zone_revenue(facts), "revenue_month")

@@ -104,7 +104,7 @@ def reconcile_with_topic(trips: DataFrame, messages: DataFrame, service: Service
     """List the trips that a file and the topic published from it hold in different numbers."""
     identity = ["vendorid", "pickup_text", "dropoff_text", "pulocationid", "dolocationid"]
     sent = ["vendorid", service.pickup, service.dropoff, "pulocationid", "dolocationid"]
-    in_file = trips.select(five_fields(service)).toDF(*identity)
+    in_file = trips.selectExpr(five_fields(service)).toDF(*identity)
     in_topic = decode(messages, dict.fromkeys(sent, "string")).select(sent).toDF(*identity)
     rows, received = F.col("file_rows"), F.col("messages")
     status = first_match(

@@ -92,9 +92,9 @@ def infer_column_types(file_lines: DataFrame) -> DataFrame:
     kind = first_match(
         {
             "empty": text == "",
-            "bigint": whole_number(text).isNotNull(),
-            "double": is_number(text),
-            "timestamp": parse_time(text).isNotNull(),
+            "bigint": whole_number("col").isNotNull(),
+            "double": is_number("col"),
+            "timestamp": parse_time("col").isNotNull(),
         },
         default="string",
     )

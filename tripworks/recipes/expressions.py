@@ -72,7 +72,7 @@ def route_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the trip id of every raw green row."""
-    tripid = keys.surrogate_key(["vendorid", times.time_text(GREEN.pickup)]).alias("tripid")
+    tripid = keys.surrogate_key(["vendorid", times.time_text.sql(GREEN.pickup)]).alias("tripid")
     return read_trips(spark, data_dir, GREEN).select(tripid, "vendorid", GREEN.pickup)
 
 

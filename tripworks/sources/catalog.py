@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripworks.functions.columns import all_of, any_of, quoted
+from tripworks.functions.macro import literal, quoted
 from tripworks.session import configured
 
 Partition = tuple[str | None, ...]
@@ -24,7 +24,7 @@ _ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse folder."""
-    place = "" if location is None else f" LOCATION {_literal(location)}"
+    place = "" if location is None else f" LOCATION {literal(location)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
 
 
@@ -58,7 +58,7 @@ def replace_table(
     append_table(rows, draft, partition_by, cluster_by)
     drop_table(spark, name)
     spark.sql(f"ALTER TABLE {_identifier(draft)} RENAME TO {_identifier(name)}")
-    return spark.table(name).select(*map(quoted, rows.columns))
+    return spark.table(name).selectExpr(*map(quoted, rows.columns))
 
 
 def append_table(
@@ -88,28 +88,30 @@ def replace_partitions(
     specs = []
     for values in set(partitions) - filled:
         pairs = zip(partition_by, values, strict=True)
-        specs.append(f"PARTITION ({', '.join(f'{quoted(c)} = {_literal(v)}' for c, v in pairs)})")
+        specs.append(f"PARTITION ({', '.join(f'{quoted(c)} = {literal(v)}' for c, v in pairs)})")
     if specs:
         rows.sparkSession.sql(f"ALTER TABLE {_identifier(name)} DROP IF EXISTS {', '.join(specs)}")
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
     """List the partitions in which a frame has rows."""
-    values = rows.select(*partition_by).distinct()
-    return set(map(tuple, values.select([F.col(c).cast("string") for c in partition_by]).collect()))
+    texts = [f"CAST({quoted(name)} AS string)" for name in partition_by]
+    return set(map(tuple, rows.select(*partition_by).distinct().selectExpr(*texts).collect()))
 
 
 def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
     """Return a filter by which a scan reads only the listed partitions."""
-    *outer, inner = partition_by
+    *outer, inner = map(quoted, partition_by)
     inner_values = defaultdict(set)
     for *prefix, value in partitions:
         inner_values[tuple(prefix)].add(value)
-    return any_of(
-        all_of(F.col(name).eqNullSafe(value) for name, value in zip(outer, prefix, strict=True))
-        & _among(inner, values)
-        for prefix, values in inner_values.items()
-    )
+    alternatives = []
+    for prefix, values in inner_values.items():
+        same = [f"{name} <=> {literal(value)}" for name, value in zip(outer, prefix, strict=True)]
+        listed = f"{inner} IN ({', '.join(sorted(map(literal, values)))})"
+        among = f"({listed} OR {inner} IS NULL)" if None in values else listed
+        alternatives.append(" AND ".join([*same, among]))
+    return F.expr(" OR ".join(alternatives) or "false")
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
@@ -141,31 +143,18 @@ def _laid_out(
     rows: DataFrame, name: str, partition_by: Sequence[str], cluster_by: Sequence[str]
 ) -> DataFrame:
     """Arrange rows for a table. Rebalancing gives a small partition one file, a hot one many."""
-    rows = rows.select(*map(quoted, rows.sparkSession.table(name).columns))
+    rows = rows.selectExpr(*map(quoted, rows.sparkSession.table(name).columns))
     if partition_by:
         rows = rows.hint("rebalance", *partition_by)
     return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
 
 
-def _among(name: str, values: set[str | None]) -> Column:
-    conditions = [F.col(name).isNull()] if None in values else []
-    if listed := sorted(values - {None}):
-        conditions.append(F.expr(f"{quoted(name)} IN ({', '.join(map(_literal, listed))})"))
-    return any_of(conditions)
-
-
 def _definition(field: StructField, descriptions: Mapping[str, str]) -> str:
     definition = f"{quoted(field.name)} {field.dataType.simpleString()}"
     if field.name in descriptions:
-        definition += f" COMMENT {_literal(descriptions[field.name])}"
+        definition += f" COMMENT {literal(descriptions[field.name])}"
     return definition
 
 
 def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import any_of, evaluate_once, first_match
+from tripworks.functions.columns import evaluate_once
 from tripworks.functions.csv_text import field_text, split_fields, strip_invalid_utf8
+from tripworks.functions.macro import quoted
 from tripworks.functions.parsing import INTEGER_TYPES, is_number, parse_as
 from tripworks.operators.combine import unmatched_rows
 from tripworks.schemas import TIME, Columns
@@ -22,19 +23,17 @@ def parse_typed(lines: DataFrame, columns: Columns, *, extra_fields: bool = Fals
 
     With `extra_fields`, whatever follows the last declared field is ignored.
     """
-    size = F.size("_fields")
-    faults = {
-        NOT_UTF8: ~F.is_valid_utf8("line"),
-        TOO_FEW_FIELDS: size < len(columns),
-        TOO_MANY_FIELDS: F.lit(not extra_fields) & (size > len(columns)),
-        UNREADABLE_VALUE: any_of(
-            _is_unreadable(name, position, sql_type)
-            for position, (name, sql_type) in enumerate(columns.items())
-            if sql_type != "string"
-        ),
-    }
-    typed = _with_values(lines, F.col("line"), columns)
-    return typed.withColumn("fault", first_match(faults)).drop("_fields")
+    unreadable = [
+        _is_unreadable(name, position, sql_type)
+        for position, (name, sql_type) in enumerate(columns.items())
+        if sql_type != "string"
+    ]
+    fault = f"""
+        CASE WHEN NOT is_valid_utf8(line) THEN '{NOT_UTF8}'
+             WHEN size(_fields) < {len(columns)} THEN '{TOO_FEW_FIELDS}'
+             WHEN size(_fields) > {len(columns)} AND NOT {extra_fields} THEN '{TOO_MANY_FIELDS}'
+             WHEN {" OR ".join(unreadable) or "false"} THEN '{UNREADABLE_VALUE}' END"""
+    return _with_values(lines, "line", columns).withColumn("fault", F.expr(fault)).drop("_fields")
 
 
 def parse_or_fail(lines: DataFrame, columns: Columns, *, extra_fields: bool = False) -> DataFrame:
@@ -50,18 +49,16 @@ def parse_lenient(lines: DataFrame, columns: Columns) -> DataFrame:
 
     Only a line with too many fields gets a `fault`, since its values cannot be placed.
     """
-    typed = _with_values(lines, strip_invalid_utf8("line"), columns)
+    typed = _with_values(lines, strip_invalid_utf8.sql("line"), columns)
     fault = F.when(F.size("_fields") > len(columns), TOO_MANY_FIELDS)
     return typed.withColumn("fault", fault).drop("_fields")
 
 
 def parse_strings(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace each UTF-8 line by its fields as text. Only fields that a line lacks are null."""
-    split = lines.where(F.is_valid_utf8("line")).withColumn(
-        "_fields", evaluate_once(split_fields("line"))
-    )
-    texts = {name: F.get("_fields", position) for position, name in enumerate(names)}
-    return split.withColumns(texts).drop("line", "_fields")
+    split = _with_fields(lines.where(F.is_valid_utf8("line")), "line")
+    texts = [f"get(_fields, {position}) AS {quoted(name)}" for position, name in enumerate(names)]
+    return split.selectExpr("*", *texts).drop("line", "_fields")
 
 
 def sound_rows(parsed: DataFrame) -> DataFrame:
@@ -81,16 +78,20 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("fault").isNotNull()).select("filename", "fault", line_bytes)
 
 
-def _with_values(lines: DataFrame, line: Column, columns: Columns) -> DataFrame:
-    values = {
-        name: parse_as(field_text("_fields", position), sql_type)
+def _with_fields(lines: DataFrame, line: str) -> DataFrame:
+    return lines.withColumn("_fields", evaluate_once(split_fields(line)))
+
+
+def _with_values(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
+    values = [
+        f"{parse_as.sql(field_text.sql('_fields', position), sql_type)} AS {quoted(name)}"
         for position, (name, sql_type) in enumerate(columns.items())
-    }
-    return lines.withColumn("_fields", evaluate_once(split_fields(line))).withColumns(values)
+    ]
+    return _with_fields(lines, line).selectExpr("*", *values)
 
 
-def _is_unreadable(name: str, position: int, sql_type: str) -> Column:
-    """Tell whether a field held text that gave no value. An oversized amount is merely null."""
-    text = F.get("_fields", position)
-    lost = F.col(name).isNull() & (text != "")
-    return lost if sql_type in (*INTEGER_TYPES, TIME) else lost & ~is_number(text)
+def _is_unreadable(name: str, position: int, sql_type: str) -> str:
+    """Test whether a field held text that gave no value. An oversized amount is merely null."""
+    text = f"get(_fields, {position})"
+    lost = f"{text} != '' AND {quoted(name)} IS NULL"
+    return lost if sql_type in (*INTEGER_TYPES, TIME) else f"{lost} AND NOT {is_number.sql(text)}"

@@ -43,7 +43,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """List a folder without the entries that Spark hides, by name, with numbers in their order."""
     store, location = locate(spark, folder)
     if not store.exists(location):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"there is no folder {folder}")
     entries = []
     for status in store.listStatus(location):
         name = status.getPath().getName()

@@ -1,6 +1,6 @@
 """Tables in a relational database."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
@@ -8,11 +8,14 @@ from itertools import pairwise
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from tripworks.schemas import ddl
 from tripworks.session import is_single_process
 from tripworks.sources import filesystem, scratch
 
 URL_SETTING = "spark.tripworks.jdbc.url"
 
+_KEY_TEXT = "VARCHAR(4000)"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -23,10 +26,17 @@ class Database:
     max_connections: int = 8
     batch_size: int = 100_000
 
-    def write(self, rows: DataFrame, table: str, mode: str = "overwrite") -> None:
-        """Write rows in parallel batches. `overwrite` first recreates the table from the schema."""
-        writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.max_connections)
-        writer.jdbc(self.url, table, mode, dict(self.properties))
+    def write(
+        self, rows: DataFrame, table: str, mode: str = "overwrite", keys: Collection[str] = ()
+    ) -> None:
+        """Write rows in parallel batches. `overwrite` first recreates the table from the schema.
+
+        Text columns among `keys` get a bounded type, since not every database can compare others.
+        """
+        options = {"batchsize": self.batch_size, "numPartitions": self.max_connections}
+        if bounded := [name for name, kind in rows.dtypes if name in keys and kind == "string"]:
+            options["createTableColumnTypes"] = ddl(dict.fromkeys(bounded, _KEY_TEXT))
+        rows.write.options(**options).jdbc(self.url, table, mode, dict(self.properties))
 
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, over parallel connections if a time column is given to split it by."""

@@ -22,8 +22,8 @@ def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the gzipped green files and return each line's values, or what is wrong with it."""
-    return csv_rows.parse_typed(_lines(spark, data_dir, GREEN), GREEN.columns).drop("line")
+    """Unpack the gzipped green files and return every sound line as a typed row."""
+    return csv_rows.sound_rows(csv_rows.parse_typed(_lines(spark, data_dir, GREEN), GREEN.columns))
 
 
 def read_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def product_fields(*names: str) -> str:
 
 READ_CSV_TYPED = sound_files(typed_lines(YELLOW))
 
-READ_CSV_GZIP = typed_lines(GREEN)
+READ_CSV_GZIP = f"SELECT * EXCLUDE (fault) FROM ({typed_lines(GREEN)}) WHERE fault IS NULL"
 
 READ_CSV_STRINGS = text_fields(FHV)
 

@@ -17,6 +17,9 @@ from tripworks.streaming.runs import Run
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file that is moved in keeps its old modification time, and Spark would ignore it after a week.
+_ANY_AGE = "100000d"
+
 
 def load_arriving_files(
     spark: SparkSession,
@@ -48,7 +51,7 @@ def load_arriving_files(
     catalog.ensure_table(spark, load_log, StructType.fromDDL(ddl(OUTCOME_COLUMNS)))
     for table in tables:
         table.create(spark)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     name = F.regexp_extract("path", rf"/({FILE_NAME})(?:/[^/]+)?\z", 1).alias("name")

@@ -1,9 +1,11 @@
 """The JSON messages of each topic: their declared fields, and how they are written and read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.functions.amounts import finite
 from tripworks.functions.json_text import encode_json, quote_numbers, with_json_object
+from tripworks.functions.macro import literal, quoted
 from tripworks.functions.parsing import parse_as, whole_number
 from tripworks.functions.times import EPOCH, from_epoch_millis, time_text
 from tripworks.schemas import GREEN, PUBLISHED_SPELLING, Columns, published_name
@@ -39,10 +41,11 @@ def decode(messages: DataFrame, fields: Columns) -> DataFrame:
     """
     keys = dict.fromkeys(map(published_name, fields), "string")
     objects = with_json_object(messages, "_object", quote_numbers("payload"), keys)
-    values = {
-        name: _read(F.col("_object")[published_name(name)], kind) for name, kind in fields.items()
-    }
-    return objects.where(F.isnotnull("_object")).withColumns(values).drop("_object")
+    values = [
+        f"{_read(f'_object.{quoted(published_name(name))}', kind)} AS {quoted(name)}"
+        for name, kind in fields.items()
+    ]
+    return objects.where("_object IS NOT NULL").selectExpr("* EXCEPT (_object)", *values)
 
 
 def unreadable(messages: DataFrame) -> DataFrame:
@@ -58,23 +61,19 @@ def encode(rows: DataFrame) -> DataFrame:
 
 def clean_trips(green: DataFrame) -> DataFrame:
     """Reduce raw green trips to the fields of `CLEAN_TRIP`, with a default for each missing one."""
-
-    def finite(name: str) -> Column:
-        return F.when(F.abs(name) < float("inf"), F.col(name))
-
     with_defaults = {
-        GREEN.pickup: (time_text(GREEN.pickup), EPOCH),
-        GREEN.dropoff: (time_text(GREEN.dropoff), EPOCH),
-        "pulocationid": (whole_number("pulocationid", "int"), 0),
-        "dolocationid": (whole_number("dolocationid", "int"), 0),
-        "passenger_count": (F.col("passenger_count"), 1),
-        "trip_distance": (finite("trip_distance"), 0.0),
-        "tip_amount": (finite("tip_amount"), 0.0),
+        GREEN.pickup: (time_text.sql(GREEN.pickup), literal(EPOCH)),
+        GREEN.dropoff: (time_text.sql(GREEN.dropoff), literal(EPOCH)),
+        "pulocationid": (whole_number.sql("pulocationid", "int"), 0),
+        "dolocationid": (whole_number.sql("dolocationid", "int"), 0),
+        "passenger_count": ("passenger_count", 1),
+        "trip_distance": (finite.sql("trip_distance"), 0),
+        "tip_amount": (finite.sql("tip_amount"), 0),
     }
-    return green.select(
-        [F.coalesce(value, F.lit(default)).alias(c) for c, (value, default) in with_defaults.items()]
+    return green.selectExpr(
+        [f"coalesce({value}, {default}) AS {c}" for c, (value, default) in with_defaults.items()]
     )
 
 
-def _read(text: Column, kind: str) -> Column:
-    return from_epoch_millis(text) if kind == EPOCH_MILLIS else parse_as(text, kind)
+def _read(text: str, kind: str) -> str:
+    return from_epoch_millis.sql(text) if kind == EPOCH_MILLIS else parse_as.sql(text, kind)

@@ -113,7 +113,7 @@ class DatabaseSink(Sink):
 
     def create(self, spark: SparkSession, schema: StructType, keys: Sequence[str] = ()) -> None:
         columns = {field.name: field.dataType.simpleString() for field in schema}
-        self.database.write(local_table(spark, [], columns), self.table, "ignore")
+        self.database.write(local_table(spark, [], columns), self.table, "ignore", keys)
         if not keys:
             log = local_table(spark, [], {"stream_id": "bigint", "batch_id": "bigint"})
             self.database.write(log, self._log, "ignore")
@@ -153,13 +153,13 @@ class DatabaseSink(Sink):
     def _log(self) -> str:
         return f"{self.table}_batches"
 
-    def _stage(self, rows: DataFrame) -> dict[str, str]:
+    def _stage(self, rows: DataFrame, keys: Sequence[str] = ()) -> dict[str, str]:
         """Replace the staging table by the rows, and return their columns' quoted names."""
-        self.database.write(rows, self._staged)
+        self.database.write(rows, self._staged, keys=keys)
         return {name: self.database.quoted(rows.sparkSession, name) for name in rows.columns}
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], *, update: bool) -> None:
-        columns = self._stage(rows)
+        columns = self._stage(rows, keys)
         same_key = " AND ".join(
             f"(t.{c} = s.{c} OR (t.{c} IS NULL AND s.{c} IS NULL))" for c in map(columns.get, keys)
         )
