@@ -106,8 +106,8 @@ def test_records_tell_absent_from_null_and_keep_numbers_as_written(spark, tmp_pa
         '{"products": [\n{"price": 9.90, "more": {"brand": "x"}},\n"{}",\n'
         '{"brand": "a", "brand": null, "Price": 1},\n{"brand": [1.50, "2"], "price": "1e2"}]}'
     )
-    products = documents.explode_records(documents.read_documents(spark, str(tmp_path)), "products")
-    records = documents.keep_columns(products, ["brand", "price"]).drop("doc_id")
+    pages = documents.read_documents(spark, str(tmp_path))
+    records = documents.explode_records(pages, "products", ["brand", "price"]).drop("doc_id")
     stored = documents.write_records(records, f"{tmp_path}/out")
     assert sorted(stored.collect()) == [(1, "N/A", "9.90"), (3, None, "N/A"), (4, '[1.50,"2"]', "1e2")]
     assert '"brand":null' in "".join(path.read_text() for path in tmp_path.glob("out/*.json"))

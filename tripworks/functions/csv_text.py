@@ -30,12 +30,6 @@ def field_count(line: str) -> str:
     return f"size({split_fields.sql(line)})"
 
 
-@Macro
-def field_text(fields: str, position: int) -> str:
-    """Return the field at a position counted from 0; null if it is empty or missing."""
-    return f"IF(get({fields}, {position}) = '', NULL, get({fields}, {position}))"
-
-
 @Macro
 def strip_invalid_utf8(line: str) -> str:
     """Remove the bytes that aren't UTF-8, keeping replacement characters that were really sent."""

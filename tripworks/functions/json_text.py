@@ -15,9 +15,9 @@ from tripworks.schemas import Columns, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
-_UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
+_UP_TO_NEXT_NUMBER = rf'\G((?:(?>[^"0-9-]+)|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
 
 
 def quote_numbers(json: ColumnOrName, tag: str = "") -> Column:

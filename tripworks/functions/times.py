@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import ColumnOrName, as_column
-from tripworks.functions.macro import Macro
+from tripworks.functions.macro import Macro, let
 from tripworks.functions.parsing import decimal_number
 from tripworks.schemas import TIME
 
@@ -109,6 +109,6 @@ def local_time(time: ColumnOrName, zone: str) -> Column:
 def from_epoch_millis(text: str) -> str:
     """Read epoch milliseconds, fraction cut off, as a UTC time; null outside the years 1-9999."""
     millis = f"CAST({decimal_number.sql(text, 'decimal(38,20)')} AS bigint)"
-    return f"""
-        IF({millis} >= {_FIRST_MILLI} AND {millis} <= {_LAST_MILLI},
-           {TIME} '{EPOCH}' + INTERVAL '0.001' SECOND * {millis}, NULL)"""
+    time = f"{TIME} '{EPOCH}' + INTERVAL '0.001' SECOND * millis"
+    in_range = f"millis >= {_FIRST_MILLI} AND millis <= {_LAST_MILLI}"
+    return let.sql("millis", millis, f"IF({in_range}, {time}, NULL)")

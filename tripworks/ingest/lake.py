@@ -32,8 +32,7 @@ def land_files(
         found = find_files(spark, folder, [service])
         files = [file for file in found if months is None or file.month in months]
         parsed = parse_typed(read_data_lines(spark, files), service.columns)
-        bad_line = F.when(F.col("fault").isNotNull(), F.col("line"))
-        with cached(parsed.withColumn("line", bad_line)) as staged:
+        with cached(parsed) as staged:
             _replace(
                 sound_rows(staged).withColumn("file_month", file_month),
                 f"{lake}.{service.table}",

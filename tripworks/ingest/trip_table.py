@@ -85,28 +85,30 @@ class TripTable:
         Trips are not compared with each other, so repeats within the batch all enter. Stored rows
         never change, and only the partitions that could hold a match are read.
         """
-        spark, partition_by = stamped.sparkSession, [self.partition]
-        self.create(spark)
-        candidates = catalog.partitions_of(self._possible_partitions(stamped), partition_by)
-        held = spark.table(self.name).where(catalog.in_partitions(partition_by, candidates))
+        self.create(stamped.sparkSession)
+        could_match = catalog.in_partitions([self.partition], self._possible_partitions(stamped))
+        held = stamped.sparkSession.table(self.name).where(could_match)
         with cached(unmatched_rows(stamped, held, [ROW_ID])) as new_trips:
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
-                self.insert(new_trips)
+                catalog.append_table(new_trips, self.name, [self.partition])
         return inserted
 
-    def _possible_partitions(self, trips: DataFrame) -> DataFrame:
+    def _possible_partitions(self, trips: DataFrame) -> set[catalog.Partition]:
         """List the partitions in which a row with the same fingerprint could lie.
 
         That is not just the trip's own. Fields are joined without a separator, so a row with only
         a pickup time matches one with only that dropoff time. What does hold is that a matching
-        row's pickup is either null or one of the times spelled out in the joined text.
+        row's pickup is either null or one of the times spelled out in the joined text. Unless an
+        id itself looks like part of a time, those are the trip's own two.
         """
-        text = joined_text(self.identifying_fields())
-        days = F.array_append(F.regexp_extract_all(text, F.lit(_DAY_OF_ANY_TIME)), None)
-        return trips.select(F.explode(days).alias("day")).select(
-            self.partition_of(F.col("day").try_cast("date")).alias(self.partition)
-        )
+        text = joined_text.sql(self.identifying_fields())
+        spelled = f"try_cast(regexp_extract_all({text}, '{_DAY_OF_ANY_TIME}') AS array<date>)"
+        own = f"array(date({self.service.pickup}), date({self.service.dropoff}))"
+        odd_ids = "contains(concat_ws('', vendorid, pulocationid, dolocationid), ':')"
+        days = trips.selectExpr(f"explode(IF({odd_ids}, {spelled}, {own})) AS day")
+        partitions = days.select(self.partition_of("day").alias(self.partition))
+        return catalog.partitions_of(partitions, [self.partition]) | {(None,)}
 
 
 class WarehouseTripTable(TripTable):

@@ -1,6 +1,6 @@
 """Sorting zones into kinds by the hours of the day at which their pickups happen."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +15,13 @@ _SEEDS = range(20)
 
 def hourly_profiles(facts: DataFrame) -> DataFrame:
     """Give each pickup zone its `trips` and its `profile`: their 24 shares by hour of day."""
-    hour, trips = F.hour("pickup_datetime"), F.sum("count")
-    shares = [F.sum(F.when(F.col("hour") == h, F.col("count")).otherwise(0)) / trips for h in _HOURS]
+    shares = ", ".join(f"sum(IF(hour = {hour}, count, 0)) / sum(count)" for hour in _HOURS)
     return (
-        facts.where(hour.isNotNull())
-        .groupBy("pickup_locationid", hour.alias("hour"))
+        facts.where(F.isnotnull("pickup_datetime"))
+        .groupBy("pickup_locationid", F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pickup_locationid")
-        .agg(trips.alias("trips"), F.array(shares).alias("profile"))
+        .agg(F.sum("count").alias("trips"), F.expr(f"array({shares}) AS profile"))
     )
 
 
@@ -33,14 +32,14 @@ def cluster_zones(facts: DataFrame, k: int = 4) -> DataFrame:
     only if there are fewer different profiles.
     """
     profiles = materialize(hourly_profiles(facts).orderBy("pickup_locationid"))
-    profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k = profiles.select("profile").distinct().limit(k).count()
-    members = _fit(profiles, k).transform(profiles) if k > 1 else profiles.withColumn("kind", F.lit(0))
-    centre = F.array([F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("centre")
-    kinds = members.groupBy("kind").agg(F.min("pickup_locationid").alias("first"), centre).collect()
+    members = _with_kind(profiles, k) if k > 1 else profiles.withColumn("kind", F.lit(0))
+    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
+    kinds = members.groupBy("kind").agg(F.min("pickup_locationid"), F.expr(f"array({means})"))
+    in_order = sorted(kinds.collect(), key=lambda row: row[1])
     clusters = local_table(
         facts.sparkSession,
-        [(row.kind, i, row.centre) for i, row in enumerate(sorted(kinds, key=lambda row: row.first))],
+        [(kind, cluster, centre) for cluster, (kind, _, centre) in enumerate(in_order)],
         {"kind": "int", "cluster": "int", "centre": "array<double>"},
     )
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
@@ -50,12 +49,13 @@ def cluster_zones(facts: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
-def _fit(profiles: DataFrame, k: int) -> KMeansModel:
+def _with_kind(profiles: DataFrame, k: int) -> DataFrame:
     """Run k-means until no centre moves, from another start if a cluster ends up empty."""
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     kmeans = KMeans(k=k, predictionCol="kind", tol=0.0, maxIter=_MAX_STEPS)
     for seed in _SEEDS:
-        model = kmeans.setSeed(seed).fit(profiles)
+        model = kmeans.setSeed(seed).fit(points)
         sizes = model.summary.clusterSizes
         if len(sizes) == k and all(sizes) and model.summary.numIter < _MAX_STEPS:
-            return model
+            return model.transform(points)
     raise RuntimeError(f"k-means found no {k} stable clusters")

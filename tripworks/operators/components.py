@@ -8,8 +8,8 @@ Every step is a minimum per node and a join, so no task holds a node's neighbour
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import ColumnOrName, as_column
 from tripworks.operators.combine import join_summary
+from tripworks.session import tuned_for
 from tripworks.sources.scratch import Iterations
 
 
@@ -19,22 +19,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may have any orderable type. A component's least node, its `root`, gets no row itself.
     """
     passes = Iterations(edges.sparkSession)
-    links = passes.advance(
-        edges.where(F.col("source") != F.col("target"))
-        .select(
-            F.greatest("source", "target").alias("node"), F.least("source", "target").alias("other")
-        )
-        .distinct()
-    )
-    while not _is_settled(links):
-        links = passes.advance(_small_star(_large_star(links)))
+    downwards = ("greatest(source, target)", "least(source, target)")
+    links = passes.advance(_pairs(edges.where("source != target"), downwards).distinct())
+    with tuned_for(edges.sparkSession, links.count()):
+        while not _is_settled(links):
+            links = passes.advance(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
 
 
-def _pairs(rows: DataFrame, *pairs: tuple[ColumnOrName, ColumnOrName]) -> DataFrame:
+def _pairs(rows: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
     """Turn every row into the given (`node`, `other`) pairs."""
-    structs = [F.struct(as_column(a).alias("node"), as_column(b).alias("other")) for a, b in pairs]
-    return rows.select(F.inline(F.array(*structs)))
+    structs = ", ".join(f"struct({node} AS node, {other} AS other)" for node, other in pairs)
+    return rows.selectExpr(f"inline(array({structs}))")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -42,32 +38,23 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    least = links.groupBy("node").agg(F.expr("least(node, min(other)) AS least"))
     return join_summary(links, least, ["node"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    return (
-        _with_least_neighbour(_both_ways(links))
-        .where(F.col("other") > F.col("node"))
-        .select(F.col("other").alias("node"), F.col("least").alias("other"))
-        .distinct()
-    )
+    upwards = _with_least_neighbour(_both_ways(links)).where("other > node")
+    return _pairs(upwards, ("other", "least")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     relinked = _pairs(_with_least_neighbour(links), ("node", "least"), ("other", "least"))
-    return relinked.where(F.col("node") != F.col("other")).distinct()
+    return relinked.where("node != other").distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:
     """Tell whether every node that has a lesser neighbour has no other link."""
-    return (
-        _both_ways(links)
-        .groupBy("node")
-        .agg(F.count("*").alias("links"), F.bool_or(F.col("other") < F.col("node")).alias("leaf"))
-        .where(F.col("leaf") & (F.col("links") > 1))
-        .isEmpty()
-    )
+    unsettled = F.expr("bool_or(other < node) AND count(*) > 1 AS unsettled")
+    return _both_ways(links).groupBy("node").agg(unsettled).where("unsettled").isEmpty()

@@ -1,13 +1,15 @@
 """Iterative jobs on a directed graph given as a table of edges between non-null nodes."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.operators.combine import join_summary, union_all
-from tripworks.session import shuffle_partitions
+from tripworks.session import shuffle_partitions, tuned_for
 from tripworks.sources.scratch import Iterations, materialize
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 12
 _STAY_IN_HUB = 0.5
 
 
@@ -21,31 +23,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges)
-    nodes = _nodes(edges)
-    node_count = max(nodes.count(), 1)
-    moves = materialize(_moves_with_hub(edges, nodes, node_count, damping))
-
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    while True:
-        previous = scores
-        for _ in range(_STEPS_PER_CHECK):
-            scores = (
-                join_summary(moves, scores, ["node"])
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-            )
-        scores = materialize(scores)
-        change, outside_hub = (
-            join_summary(scores, previous.withColumnRenamed("score", "before"), ["node"])
-            .agg(
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-                F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
-            )
-            .first()
-        )
-        if change is None or change < tolerance:
-            real = scores.where(F.col("node").isNotNull())
-            return real.withColumn("score", F.col("score") / F.lit(outside_hub))
+    with tuned_for(edges.sparkSession, edges.count()):
+        nodes = materialize(_nodes(edges))
+        node_count = max(nodes.count(), 1)
+        moves = materialize(_moves_with_hub(edges, nodes, node_count, damping))
+        scores, change = nodes.withColumn("score", F.lit(1 / node_count)), math.inf
+        while change >= tolerance:
+            previous, scores = scores, materialize(_walk(scores, moves, _STEPS_PER_CHECK))
+            compared = scores.join(previous.toDF("node", "before"), "node")
+            totals = ["zeroifnull(sum(abs(score - before)))", "sum(score)"]
+            change, outside_hub = compared.selectExpr(totals).first()
+    return scores.dropna().withColumn("score", F.col("score") / F.lit(outside_hub))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -84,6 +72,15 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
+def _walk(scores: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
+    """Pass each node's score along its moves, `steps` times."""
+    moves, starts_here = moves.withColumnRenamed("node", "source"), F.expr("node <=> source")
+    target, inflow = F.col("target").alias("node"), F.expr("sum(score * chance) AS score")
+    for _ in range(steps):
+        scores = scores.join(moves, starts_here).groupBy(target).agg(inflow)
+    return scores
+
+
 def _moves_with_hub(edges: DataFrame, nodes: DataFrame, count: int, damping: float) -> DataFrame:
     """List the `chance` of moving from each `node` to each `target`; the hub is the null node."""
     edges = edges.withColumnRenamed("source", "node")

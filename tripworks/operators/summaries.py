@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tripworks.functions.macro import literal, quoted
 from tripworks.operators.combine import join_summary
 from tripworks.operators.percentiles import banded_percentiles, histogram
 from tripworks.sources.scratch import materialize
@@ -61,16 +62,15 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Count each column's nulls exactly and estimate its different values, all in one scan."""
-    profiles = []
-    for name in rows.columns:
-        # The sketch takes few types and skips empty text, so it is given a hash of each value.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), SKETCH_BITS)
-        profiles.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(name)).alias("null_count"),
-                F.hll_sketch_estimate(sketch).alias("distinct_values"),
-            )
-        )
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    # The sketch takes few types and skips empty text, so it is given a hash of each value.
+    profiles = ", ".join(
+        f"""struct(
+            {literal(name)} AS column_name,
+            count(*) AS row_count,
+            count(*) - count({column}) AS null_count,
+            hll_sketch_estimate(
+                hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {SKETCH_BITS})
+            ) AS distinct_values)"""
+        for name, column in zip(rows.columns, map(quoted, rows.columns), strict=True)
+    )
+    return rows.selectExpr(f"array({profiles}) AS profiles").select(F.inline("profiles"))

@@ -17,7 +17,7 @@ from tripworks.quality.checks import Relationship, Unique, run_checks
 from tripworks.quality.quarantine import quarantine
 from tripworks.schemas import GREEN, METERED, SERVICES, YELLOW, Service
 from tripworks.sources import scratch
-from tripworks.sources.dataset import read_table, read_trips
+from tripworks.sources.dataset import read_for_parsing, read_table, read_trips
 from tripworks.sources.trip_files import month_of
 
 
@@ -92,7 +92,7 @@ def find_short_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inferred_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every CSV file, which shows drift between months."""
-    return files.infer_column_types(read_table(spark, data_dir, "trip_file_lines"))
+    return files.infer_column_types(read_for_parsing(spark, data_dir, "trip_file_lines"))
 
 
 def describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,7 @@ def reconcile_stream_with_file(
 ) -> DataFrame:
     """List the green trips of a month's file that its topic lost, doubled or altered."""
     trips = read_trips(spark, data_dir, GREEN).where(month_of("filename") == month)
-    messages = read_table(spark, data_dir, "green_row_messages")
+    messages = read_for_parsing(spark, data_dir, "green_row_messages")
     return audits.reconcile_with_topic(trips, messages, GREEN)
 
 

@@ -8,8 +8,8 @@ from tripworks.functions.parsing import parse_time, whole_number
 from tripworks.ingest.trip_table import ROW_ID, five_fields, seven_fields
 from tripworks.recipes.relational import months_with_previous
 from tripworks.schemas import FHV, GREEN, YELLOW
-from tripworks.sources.dataset import read_table, read_trips
-from tripworks.sources.documents import explode_records, keep_columns
+from tripworks.sources.dataset import read_for_parsing, read_table, read_trips
+from tripworks.sources.documents import explode_records
 from tripworks.streaming.messages import decode, encode
 
 
@@ -90,13 +90,13 @@ def binary_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the pickup text of each trip message beside the time that it is read as."""
-    sent = decode(read_table(spark, data_dir, "green_row_messages"), {GREEN.pickup: "string"})
+    sent = decode(read_for_parsing(spark, data_dir, "green_row_messages"), {GREEN.pickup: "string"})
     return sent.select("msg_id", GREEN.pickup, parse_time(GREEN.pickup).alias("pickup_datetime"))
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the epoch milliseconds of each event message into a time."""
-    sent = decode(read_table(spark, data_dir, "event_messages"), {"event_timestamp": "string"})
+    sent = decode(read_for_parsing(spark, data_dir, "event_messages"), {"event_timestamp": "string"})
     return sent.select("msg_id", times.from_epoch_millis("event_timestamp").alias("event_time"))
 
 
@@ -151,8 +151,8 @@ def local_pickup_times(spark: SparkSession, data_dir: str, zone: str = "Europe/B
 
 def product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each element of the catalogue pages' product arrays into a row."""
-    products = explode_records(read_table(spark, data_dir, "product_documents"), "products")
-    return keep_columns(products, ["id", "title", "category", "tags"])
+    pages = read_for_parsing(spark, data_dir, "product_documents")
+    return explode_records(pages, "products", ["id", "title", "category", "tags"])
 
 
 def trips_as_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.parsing import decimal_number
 from tripworks.schemas import CENTS
-from tripworks.sources.documents import explode_records, keep_columns
+from tripworks.sources.documents import explode_records
 
 
 def product_records(pages: DataFrame, fields: Sequence[str] = ("brand", "price")) -> DataFrame:
     """Flatten (`doc_id`, `body`) pages into one record per product, with the chosen fields."""
-    return keep_columns(explode_records(pages, "products"), fields)
+    return explode_records(pages, "products", fields)
 
 
 def brand_average_price(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tripworks.reports import products, trips
 from tripworks.schemas import GREEN, YELLOW
 from tripworks.sources import scratch
 from tripworks.sources.catalog import publish_view
-from tripworks.sources.dataset import read_table, read_trips
+from tripworks.sources.dataset import read_for_parsing, read_trips
 from tripworks.sources.documents import write_records
 
 BUSY_MONTH = date(2019, 10, 1)
@@ -130,8 +130,8 @@ def product_records(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = ("brand", "price")
 ) -> DataFrame:
     """Write the chosen fields of every product as JSON records, and return them as stored."""
-    records = products.product_records(read_table(spark, data_dir, "product_documents"), fields)
-    return write_records(records, scratch.new_path(spark, "products"))
+    pages = read_for_parsing(spark, data_dir, "product_documents")
+    return write_records(products.product_records(pages, fields), scratch.new_path(spark, "products"))
 
 
 def brand_average_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Creating a Spark session and adjusting its settings for the length of one step."""
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +12,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The JVM doesn't compile longer methods, so Spark should split its generated code instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_TABLE_ROWS = 100_000
+_SMALL_SHUFFLES = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,3 +64,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def tuned_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Suit the shuffles inside the block to a counted number of rows.
+
+    The many short steps of an iterative job over a small table spend nearly all their time on
+    scheduling and replanning. A larger table keeps the session's own settings.
+    """
+    return configured(spark, _SMALL_SHUFFLES if rows <= _SMALL_TABLE_ROWS else {})

@@ -1,4 +1,4 @@
-"""Turning CSV lines into rows. Each reader takes a `line` column and keeps all other columns."""
+"""Turning CSV lines into rows. Each reader replaces a `line` column and keeps all others."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import evaluate_once
-from tripworks.functions.csv_text import field_text, split_fields, strip_invalid_utf8
-from tripworks.functions.macro import quoted
+from tripworks.functions.csv_text import split_fields, strip_invalid_utf8
+from tripworks.functions.macro import let, quoted
 from tripworks.functions.parsing import INTEGER_TYPES, is_number, parse_as
 from tripworks.operators.combine import unmatched_rows
 from tripworks.schemas import TIME, Columns
@@ -19,7 +19,7 @@ UNREADABLE_VALUE = "unreadable_value"
 
 
 def parse_typed(lines: DataFrame, columns: Columns, *, extra_fields: bool = False) -> DataFrame:
-    """Add the declared columns, by position, and a `fault` that is null for a sound line.
+    """Read the declared columns by position. A bad line also gets a `fault` and its `line_bytes`.
 
     With `extra_fields`, whatever follows the last declared field is ignored.
     """
@@ -30,18 +30,18 @@ def parse_typed(lines: DataFrame, columns: Columns, *, extra_fields: bool = Fals
     ]
     fault = f"""
         CASE WHEN NOT is_valid_utf8(line) THEN '{NOT_UTF8}'
-             WHEN size(_fields) < {len(columns)} THEN '{TOO_FEW_FIELDS}'
-             WHEN size(_fields) > {len(columns)} AND NOT {extra_fields} THEN '{TOO_MANY_FIELDS}'
+             WHEN size(fields) < {len(columns)} THEN '{TOO_FEW_FIELDS}'
+             WHEN size(fields) > {len(columns)} AND NOT {extra_fields} THEN '{TOO_MANY_FIELDS}'
              WHEN {" OR ".join(unreadable) or "false"} THEN '{UNREADABLE_VALUE}' END"""
-    return _with_values(lines, "line", columns).withColumn("fault", F.expr(fault)).drop("_fields")
+    return _parse(lines, "line", columns, fault)
 
 
 def parse_or_fail(lines: DataFrame, columns: Columns, *, extra_fields: bool = False) -> DataFrame:
     """Like `parse_typed`, but any query over a faulty line fails, whichever columns it uses."""
     message = F.format_string("%s has a faulty line: %s", "filename", "fault")
     parsed = parse_typed(lines, columns, extra_fields=extra_fields)
-    checked = parsed.where(F.assert_true(F.col("fault").isNull(), message).isNull())
-    return checked.drop("line", "fault")
+    checked = parsed.where(F.assert_true(F.isnull("fault"), message).isNull())
+    return checked.drop("fault", "line_bytes")
 
 
 def parse_lenient(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -49,49 +49,50 @@ def parse_lenient(lines: DataFrame, columns: Columns) -> DataFrame:
 
     Only a line with too many fields gets a `fault`, since its values cannot be placed.
     """
-    typed = _with_values(lines, strip_invalid_utf8.sql("line"), columns)
-    fault = F.when(F.size("_fields") > len(columns), TOO_MANY_FIELDS)
-    return typed.withColumn("fault", fault).drop("_fields")
+    fault = f"IF(size(fields) > {len(columns)}, '{TOO_MANY_FIELDS}', NULL)"
+    return _parse(lines, strip_invalid_utf8.sql("line"), columns, fault)
 
 
 def parse_strings(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace each UTF-8 line by its fields as text. Only fields that a line lacks are null."""
-    split = _with_fields(lines.where(F.is_valid_utf8("line")), "line")
-    texts = [f"get(_fields, {position}) AS {quoted(name)}" for position, name in enumerate(names)]
-    return split.selectExpr("*", *texts).drop("line", "_fields")
+    """Read the fields of each UTF-8 line as text. Only fields that a line lacks are null."""
+    split = lines.where(F.is_valid_utf8("line")).withColumn("line", evaluate_once(split_fields("line")))
+    texts = [f"get(line, {position}) AS {quoted(name)}" for position, name in enumerate(names)]
+    return split.selectExpr("*", *texts).drop("line")
 
 
 def sound_rows(parsed: DataFrame) -> DataFrame:
     """Keep the parsed rows that have no fault."""
-    return parsed.where(F.col("fault").isNull()).drop("line", "fault")
+    return parsed.where("fault IS NULL").drop("fault", "line_bytes")
 
 
 def rows_of_sound_files(parsed: DataFrame) -> DataFrame:
     """Keep the rows of the files that have no fault at all. `parsed` is read twice."""
-    damaged = parsed.where(F.col("fault").isNotNull())
-    return unmatched_rows(sound_rows(parsed), damaged, ["filename"])
+    return unmatched_rows(sound_rows(parsed), faulty_lines(parsed), ["filename"])
 
 
 def faulty_lines(parsed: DataFrame) -> DataFrame:
     """List the faulty lines with their file, as the bytes that were read."""
-    line_bytes = F.col("line").cast("binary").alias("line_bytes")
-    return parsed.where(F.col("fault").isNotNull()).select("filename", "fault", line_bytes)
+    return parsed.where("fault IS NOT NULL").select("filename", "fault", "line_bytes")
 
 
-def _with_fields(lines: DataFrame, line: str) -> DataFrame:
-    return lines.withColumn("_fields", evaluate_once(split_fields(line)))
-
-
-def _with_values(lines: DataFrame, line: str, columns: Columns) -> DataFrame:
-    values = [
-        f"{parse_as.sql(field_text.sql('_fields', position), sql_type)} AS {quoted(name)}"
+def _parse(lines: DataFrame, line: str, columns: Columns, fault: str) -> DataFrame:
+    """Type each line once. The `fault` expression can use its `fields` and their `typed` values."""
+    fields = f"transform({split_fields.sql(line)}, text -> IF(text = '', NULL, text))"
+    typed = ", ".join(
+        f"{parse_as.sql(f'get(fields, {position})', sql_type)} AS {quoted(name)}"
         for position, (name, sql_type) in enumerate(columns.items())
-    ]
-    return _with_fields(lines, line).selectExpr("*", *values)
+    )
+    judged = let.sql("typed", f"struct({typed})", f"named_struct('typed', typed, 'fault', {fault})")
+    return lines.selectExpr("*", f"inline(array({let.sql('fields', fields, judged)}))").selectExpr(
+        *[quoted(name) for name in lines.columns if name != "line"],
+        "typed.*",
+        "fault",
+        "IF(fault IS NULL, NULL, binary(line)) AS line_bytes",
+    )
 
 
 def _is_unreadable(name: str, position: int, sql_type: str) -> str:
     """Test whether a field held text that gave no value. An oversized amount is merely null."""
-    text = f"get(_fields, {position})"
-    lost = f"{text} != '' AND {quoted(name)} IS NULL"
+    text = f"get(fields, {position})"
+    lost = f"typed.{quoted(name)} IS NULL AND {text} IS NOT NULL"
     return lost if sql_type in (*INTEGER_TYPES, TIME) else f"{lost} AND NOT {is_number.sql(text)}"

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripworks import schemas
 from tripworks.schemas import Columns, Service
+from tripworks.sources import filesystem
+
+_SMALL_SPLIT_BYTES = 2 * 1024 * 1024
 
 TOPICS = ("event_messages", "green_row_messages", "green_trip_messages")
 
@@ -27,6 +30,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows are costly to process, so that all cores share the work.
+
+    A large table's scan has enough tasks by itself. Only a small one is shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = filesystem.total_size(spark, table_path(data_dir, name)) < cores * _SMALL_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Read the raw trips of a service."""
     return read_table(spark, data_dir, service.table)

@@ -25,36 +25,32 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("_metadata.file_path").alias("doc_id"), F.col("value").alias("body"))
 
 
-def explode_records(documents: DataFrame, array_key: str) -> DataFrame:
+def explode_records(
+    documents: DataFrame, array_key: str, fields: Sequence[str], default: str = ABSENT
+) -> DataFrame:
     """Return a row for each object in the documents' top-level array of that name.
 
-    The columns are `doc_id`, the object's `ordinal` in the array, from 1, and its own `entries`
-    as (`key`, `value`) texts: strings decoded, numbers as written, anything else as JSON. A body
-    that isn't one complete JSON object with such an array gives no rows.
+    The columns are `doc_id`, the object's `ordinal` in the array, from 1, and the chosen fields as
+    text: strings decoded, numbers as written, anything else as JSON. An absent key gives `default`
+    and a JSON null stays null. A body that isn't one complete object with such an array is skipped.
     """
+
+    def field(name: str) -> Column:
+        matches = F.filter("entries", lambda entry: entry.key.isin(name, _IS_TEXT + name))
+        texts = F.transform(matches, lambda entry: _unmarked(entry.value))
+        return F.try_element_at(F.array_prepend(texts, default), F.lit(-1)).alias(name)
+
     marked = F.regexp_replace(
         quote_numbers("body", _WAS_NUMBER), _STRING_OPENING_WITH_BRACE, f"$1{_IS_TEXT}"
     )
     parsed = with_json_object(documents, "document", marked, {array_key: "array<string>"})
-    elements = parsed.select("doc_id", F.posexplode(F.col("document")[array_key]))
     entries = F.map_entries(F.from_json("col", "map<string,string>", STRICT))
-    unmarked = F.transform(
-        entries,
-        lambda e: F.struct(_unmarked(e.key).alias("key"), _unmarked(e.value).alias("value")),
+    return (
+        parsed.select("doc_id", F.posexplode(F.col("document")[array_key]))
+        .where(F.col("col").startswith("{"))
+        .withColumn("entries", entries)
+        .select("doc_id", (F.col("pos") + 1).alias("ordinal"), *map(field, fields))
     )
-    return elements.where(F.col("col").startswith("{")).select(
-        "doc_id", (F.col("pos") + 1).alias("ordinal"), evaluate_once(unmarked).alias("entries")
-    )
-
-
-def keep_columns(records: DataFrame, fields: Sequence[str], default: str = ABSENT) -> DataFrame:
-    """Turn chosen entries into columns. An absent key gives `default`; a JSON null stays null."""
-
-    def field(name: str) -> Column:
-        last = F.try_element_at(F.filter("entries", lambda entry: entry.key == name), F.lit(-1))
-        return F.when(last.isNull(), default).otherwise(last["value"]).alias(name)
-
-    return records.select("doc_id", "ordinal", *map(field, fields))
 
 
 def write_records(records: DataFrame, path: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tripworks.schemas import FHV, GREEN, YELLOW, Service
 from tripworks.sources import csv_rows, documents, parquet_files, scratch
-from tripworks.sources.catalog import publish_view, replace_table
-from tripworks.sources.dataset import read_table, read_trips, table_path
+from tripworks.sources.catalog import publish_view
+from tripworks.sources.dataset import read_for_parsing, read_table, read_trips, table_path
 from tripworks.sources.jdbc import default_database
 from tripworks.sources.trip_files import find_files, read_data_lines, restore_files
 
@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the yellow files with their declared types, leaving out any file with a bad line."""
     parsed = csv_rows.parse_typed(_lines(spark, data_dir, YELLOW), YELLOW.columns)
-    return csv_rows.rows_of_sound_files(scratch.materialize(parsed.drop("line")))
+    return csv_rows.rows_of_sound_files(scratch.materialize(parsed))
 
 
 def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,13 +34,11 @@ def read_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every row of the for-hire files that can be saved.
 
-    The skipped lines are stored with their file names, and published as the view `skipped_lines`.
+    The view `skipped_lines` then lists each line that was skipped, with the name of its file.
     """
-    parsed = csv_rows.parse_lenient(_lines(spark, data_dir, FHV), FHV.columns)
-    table = scratch.new_table_name(spark, "skipped_lines")
-    skipped = publish_view(replace_table(csv_rows.faulty_lines(parsed), table), "skipped_lines")
-    if count := skipped.count():
-        log.warning("skipped %d lines with too many fields; %s lists them", count, table)
+    parsed = scratch.materialize(csv_rows.parse_lenient(_lines(spark, data_dir, FHV), FHV.columns))
+    if skipped := publish_view(csv_rows.faulty_lines(parsed), "skipped_lines").count():
+        log.warning("skipped %d lines with too many fields; see the view skipped_lines", skipped)
     return csv_rows.sound_rows(parsed)
 
 
@@ -48,7 +46,7 @@ def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the green files in place by name, ignoring fields after the declared ones."""
     parsed = csv_rows.parse_typed(_lines(spark, data_dir, GREEN), GREEN.columns, extra_fields=True)
     publish_view(parsed, "green_files")
-    return spark.sql("SELECT * EXCEPT (line, fault) FROM green_files WHERE fault IS NULL")
+    return spark.sql("SELECT * EXCEPT (fault, line_bytes) FROM green_files WHERE fault IS NULL")
 
 
 def lines_with_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +70,8 @@ def write_parquet(spark: SparkSession, data_dir: str, files: int = 4) -> DataFra
 
 def products_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each catalogue page as one JSON document and count its products."""
-    products = documents.explode_records(read_table(spark, data_dir, "product_documents"), "products")
+    pages = read_for_parsing(spark, data_dir, "product_documents")
+    products = documents.explode_records(pages, "products", fields=[])
     return products.groupBy("doc_id").agg(F.count("*").alias("products"))
 
 

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import finite
 from tripworks.functions.json_text import encode_json, quote_numbers, with_json_object
-from tripworks.functions.macro import literal, quoted
+from tripworks.functions.macro import let, literal, quoted
 from tripworks.functions.parsing import parse_as, whole_number
 from tripworks.functions.times import EPOCH, from_epoch_millis, time_text
-from tripworks.schemas import GREEN, PUBLISHED_SPELLING, Columns, published_name
+from tripworks.schemas import GREEN, PUBLISHED_SPELLING, TIME, Columns, published_name
 
 EPOCH_MILLIS = "epoch_millis"
 """The type of a field that is sent as milliseconds since 1970 and read as a time."""
 
+# The types whose value doesn't depend on whether a JSON number passed through a double.
+_SAME_AFTER_DOUBLE = {"int", "bigint", "double", TIME}
+
 EVENT: Columns = {"test_data": "int", "event_timestamp": EPOCH_MILLIS}
 
 GREEN_ROW: Columns = {
@@ -40,12 +43,15 @@ def decode(messages: DataFrame, fields: Columns) -> DataFrame:
     its declared type. One that is absent or unreadable is null.
     """
     keys = dict.fromkeys(map(published_name, fields), "string")
-    objects = with_json_object(messages, "_object", quote_numbers("payload"), keys)
-    values = [
-        f"{_read(f'_object.{quoted(published_name(name))}', kind)} AS {quoted(name)}"
+    as_written = not set(fields.values()) <= _SAME_AFTER_DOUBLE
+    json = quote_numbers("payload") if as_written else "payload"
+    values = ", ".join(
+        f"{_read(f'sent.{quoted(published_name(name))}', kind)} AS {quoted(name)}"
         for name, kind in fields.items()
-    ]
-    return objects.where("_object IS NOT NULL").selectExpr("* EXCEPT (_object)", *values)
+    )
+    typed = let.sql("sent", "_object", f"struct({values})")
+    objects = with_json_object(messages, "_object", json, keys).where("_object IS NOT NULL")
+    return objects.selectExpr("* EXCEPT (_object)", f"inline(array({typed}))")
 
 
 def unreadable(messages: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from tripworks.sources.scratch import cached
 from tripworks.streaming.sinks import Sink
 from tripworks.streaming.topics import EARLIEST, LATEST, Topic
 
-# Used unless the session says otherwise. State is kept on disk rather than on the heap, and a hot
-# key's events are merged into sessions before they are shuffled.
-_STATE_SETTINGS = {
+# Used unless the session says otherwise. Even small files of messages are split, as parsing them is
+# costly. State is kept on disk, and a hot key's events are merged into sessions before the shuffle.
+_STREAM_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,7 +46,7 @@ class Run(ABC):
     def append(self, rows: DataFrame, sink: Sink, name: str = "main") -> StreamingQuery:
         """Append a stream's rows to a sink. Each stream of a job needs its own `name`."""
         sink.create(rows.sparkSession, rows.schema)
-        with _state_settings(rows.sparkSession):
+        with _stream_settings(rows.sparkSession):
             query = sink.start_appending(self._writer(rows, "append", name))
         return self._follow(query)
 
@@ -70,7 +71,7 @@ class Run(ABC):
                     if batch.count():
                         handle(batch, batch_id)
 
-        with _state_settings(rows.sparkSession):
+        with _stream_settings(rows.sparkSession):
             query = self._writer(rows, mode, "main").foreachBatch(run).start()
         return self._follow(query)
 
@@ -126,5 +127,5 @@ class Backlog(Run):
         return query
 
 
-def _state_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    return configured(spark, {k: spark.conf.get(k, None) or v for k, v in _STATE_SETTINGS.items()})
+def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    return configured(spark, {k: spark.conf.get(k, None) or v for k, v in _STREAM_SETTINGS.items()})
