@@ -68,7 +68,9 @@ def write(folder: Path, rows: int = 1500, seed: int = 1) -> str:
         "archive_tripdata": [_archived(rng) for _ in range(rows // 10)],
         "trip_file_lines": [line for s in SERVICES.values() for line in _lines(rng, s, rows // 30)],
         "green_row_messages": _messages(rng, [_sent(rng, as_text=True) for _ in range(rows // 3)]),
-        "green_trip_messages": _messages(rng, [_sent(rng, as_text=False) for _ in range(rows // 3)]),
+        "green_trip_messages": _messages(
+            rng, [_sent(rng, as_text=False) for _ in range(rows // 3)]
+        ),
         "event_messages": _messages(rng, [_event(rng, i) for i in range(rows // 3)]),
         "product_documents": [{"doc_id": i, "body": _page(rng)} for i in range(rows // 30)],
     }
@@ -88,13 +90,16 @@ def _row(rng: random.Random, columns: Columns) -> dict:
     start += timedelta(seconds=rng.randrange(20) + rng.choice([0, 0, 0.25, 0.9]))
     times = iter([start, start + timedelta(seconds=rng.choice([-5, 0, 0.5, 60, 61, 300, 90_000]))])
     return {
-        name: rng.choices([next(times), None], [9, 1])[0] if kind == TIME else rng.choice(_VALUES[kind])
+        name: rng.choices([next(times), None], [9, 1])[0]
+        if kind == TIME
+        else rng.choice(_VALUES[kind])
         for name, kind in columns.items()
     }
 
 
 def _archived(rng: random.Random) -> dict:
-    origin = {"service": rng.choice(["green", "yellow", "Green"]), "data_year": rng.randint(2018, 2020)}
+    service = rng.choice(["green", "yellow", "Green"])
+    origin = {"service": service, "data_year": rng.randint(2018, 2020)}
     return {**_row(rng, TABLES["archive_tripdata"]), **origin}
 
 
@@ -109,7 +114,8 @@ def _lines(rng: random.Random, service: Service, count: int) -> list[dict]:
     for _ in range(count):
         quote = rng.choice(["", "", '"'])
         pool.append(",".join(quote + _text(v) + quote for v in _row(rng, service.columns).values()))
-    header, sound = ",".join(service.columns).encode(), [line.encode() for line in pool]
+    header = ",".join(service.columns).encode()
+    sound = [line.encode() for line in pool]
     damage = [header, b" ", b'"open,1', b"\xff", b"caf\xc3\xa9,\xef\xbf\xbd\xe2\x82,\xed\xa0\x80"]
     files = {
         "2021-01": [*sound[: count // 2], b"", *sound[:3]],

@@ -34,7 +34,7 @@ def at(seconds: float) -> datetime:
 
 
 def trip_values(service: Service, **changes: object) -> list:
-    """Return an ordinary trip's fields; `pickup` and `dropoff` stand for the service's own names."""
+    """Return an ordinary trip's fields; `pickup` and `dropoff` stand for the service's names."""
     trip = {**_TRIP, "pickup": NOON, "dropoff": at(600), **changes}
     trip |= {service.pickup: trip["pickup"], service.dropoff: trip["dropoff"]}
     return [trip.get(name) for name in service.columns]

@@ -23,8 +23,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    """Require the same columns, types and rows, in any order and up to the last bits of a double."""
-    actual, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+    """Require the same columns, types and rows, in any order, up to the last bits of a double."""
+    actual = result.toArrow()
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):

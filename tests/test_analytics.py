@@ -36,7 +36,8 @@ def test_fare_estimates_are_within_their_rank_error(spark, any_data_dir):
 
 def test_travel_time_estimates_are_within_their_rank_error(spark, any_data_dir):
     groups = duck(any_data_dir).sql(
-        f"SELECT pickup_borough, dropoff_borough, hour(pickup_datetime), list_sort(list({seconds()}))"
+        "SELECT pickup_borough, dropoff_borough, hour(pickup_datetime),"
+        f" list_sort(list({seconds()}))"
         f" FROM ({ALL_TRIPS}) WHERE {seconds()} > 0 GROUP BY ALL"
     )
     result = queries.approx_travel_times(spark, any_data_dir)

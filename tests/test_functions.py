@@ -22,7 +22,8 @@ INFINITY = float("inf")
 
 
 def random_texts(pieces, count=4000, longest=8):
-    rng, empty = random.Random(0), pieces[0][:0]
+    rng = random.Random(0)
+    empty = pieces[0][:0]
     return [empty.join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]
 
 
@@ -163,7 +164,8 @@ def test_invalid_bytes_are_removed_as_python_does(spark):
 
 
 def test_json_objects_are_read_as_python_does(spark):
-    rng, sound = random.Random(0), '{"a": "x", "b": [1, {"a": -2e3}], "c": "\\"3,", "a": 9.90}'
+    rng = random.Random(0)
+    sound = '{"a": "x", "b": [1, {"a": -2e3}], "c": "\\"3,", "a": 9.90}'
     texts = [sound, "{}", "[{}]", '{"a": NaN}', '{"a": 01}', '{"a": 1}]}', '{"A": 1}', "", "null"]
     for _ in range(4000):
         start = rng.randrange(len(sound) + 1)

@@ -82,7 +82,8 @@ def test_a_backfill_equals_single_loads_and_can_be_resumed(spark, database, tmp_
         loading.load_month(spark, str(tmp_path), singly, 2021, month)
     for last in ("2021-02", "2021-03"):
         loading.backfill(spark, str(tmp_path), [resumed], "2021-01", last)
-    assert [o[2:] for o in outcomes] == [("loaded", 2, 0, 2), ("failed", 2, 1, 0), ("loaded", 2, 0, 1)]
+    reported = [outcome[2:] for outcome in outcomes]
+    assert reported == [("loaded", 2, 0, 2), ("failed", 2, 1, 0), ("loaded", 2, 0, 1)]
     assert bag(spark.table(at_once.name)) == bag(spark.table(singly.name))
     assert bag(spark.table(at_once.name)) == bag(spark.table(resumed.name))
 
@@ -117,9 +118,8 @@ def test_a_day_table_is_clustered_and_pruned(spark, database):
     midnight = datetime(2021, 1, 15)
     trips = [{"vendorid": str(i % 7), "dropoff": at(i)} for i in range(50)]
     trips += [{"vendorid": "midnight", "dropoff": midnight}, {"dropoff": None}]
-    stored = layout.store_by_day(
-        raw_trips(spark, YELLOW, *trips), f"{database}.t", YELLOW.dropoff, "dropoff_date", ["vendorid"]
-    )
+    raw = raw_trips(spark, YELLOW, *trips)
+    stored = layout.store_by_day(raw, f"{database}.t", YELLOW.dropoff, "dropoff_date", ["vendorid"])
     assert stored.count() == 52
     for file in stored.inputFiles():
         vendors = pq.ParquetFile(urlparse(file).path).read()["vendorid"].to_pylist()

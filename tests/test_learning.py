@@ -83,7 +83,8 @@ def test_the_forecast_keeps_up_with_both_baselines(spark, sample_dir):
 
 
 def test_a_busy_zone_is_forecast_from_its_own_past_only(spark):
-    first, start = date(2021, 1, 4), date(2021, 3, 1)
+    first = date(2021, 1, 4)
+    start = date(2021, 3, 1)
     days = [first + timedelta(days=i) for i in range(56)]
     history = [(1, day, 9000 if day.weekday() == 4 else 1000) for day in days]
     history += [(2, day, 5000 if day.month == 1 else 500) for day in days] + [(3, first, 1)]
@@ -95,7 +96,8 @@ def test_a_busy_zone_is_forecast_from_its_own_past_only(spark):
     result = forecast_from(history)
     assert bag(forecast_from([*history, (1, start, 10**6), (4, start, 5)])) == bag(result)
     expected = [1000] * 4 + [9000] + [1000] * 2 + [500] * 7 + [0] * 7
-    assert [row[2] for row in sorted(result.collect())] == pytest.approx(expected, rel=0.03, abs=0.1)
+    forecasts = [row.forecast_trips for row in sorted(result.collect())]
+    assert forecasts == pytest.approx(expected, rel=0.03, abs=0.1)
 
 
 def test_zone_clusters_have_converged(spark, any_data_dir):
@@ -125,7 +127,8 @@ def test_few_different_profiles_each_get_a_cluster(spark, kinds):
 
 
 def test_faults_stand_out_against_their_own_route(spark):
-    rng, trips = random.Random(0), []
+    rng = random.Random(0)
+    trips = []
 
     def add(destination, miles, fare, minutes):
         start = at(10_000 * len(trips))

@@ -9,7 +9,7 @@ import pytest
 from tests.builders import at, bag, facts, plan, raw_trips, values, zones
 from tripworks.models import marts
 from tripworks.models.facts import ROUTE, facts_from_raw, fhv_trips, read_facts
-from tripworks.models.staging import STAGED_COLUMNS, read_staged, stage_fhv, stage_trips, trial_sample
+from tripworks.models.staging import read_staged, stage_fhv, stage_trips, trial_sample
 from tripworks.schemas import FHV, GREEN, METERED, YELLOW
 
 
@@ -25,13 +25,15 @@ def test_one_record_is_kept_per_vendor_text_and_second(spark):
     ]
     for order in (trips, trips[::-1]):
         staged = stage_trips(raw_trips(spark, GREEN, *order), GREEN)
-        assert bag(staged, "vendorid", "pickup_datetime") == {(1, at(0.9)): 1, (1, at(0)): 1, (1, None): 1}
+        kept = bag(staged, "vendorid", "pickup_datetime")
+        assert kept == {(1, at(0.9)): 1, (1, at(0)): 1, (1, None): 1}
 
 
 @pytest.mark.parametrize("name", ["vendorid", "fare_amount", "payment_type_description", "extra"])
 def test_staging_fewer_columns_keeps_the_same_records(spark, awkward_dir, name):
-    whole = read_staged(spark, awkward_dir, GREEN, STAGED_COLUMNS)
-    assert bag(read_staged(spark, awkward_dir, GREEN, ["tripid", name])) == bag(whole, "tripid", name)
+    whole = read_staged(spark, awkward_dir, GREEN)
+    narrow = read_staged(spark, awkward_dir, GREEN, ["tripid", name])
+    assert bag(narrow) == bag(whole, "tripid", name)
 
 
 def test_staging_is_cut_only_on_request(spark):
@@ -40,19 +42,22 @@ def test_staging_is_cut_only_on_request(spark):
 
 
 def test_facts_need_two_known_zones_and_no_duplicate_steps_in(spark):
-    unknown = [{"pickup": at(i), "dolocationid": z} for i, z in enumerate([None, "99", "264", "2.0"])]
+    ids = [None, "99", "264", "2.0"]
+    unknown = [{"pickup": at(i), "dolocationid": zone} for i, zone in enumerate(ids)]
     assert facts(spark, *unknown, {"pickup": at(1), "dropoff": at(700)}).isEmpty()
 
 
 def test_services_may_share_a_trip_id_and_differ_in_their_hail_fee(spark):
-    both = facts_from_raw({service: raw_trips(spark, service, {}) for service in METERED}, zones(spark))
+    raw = {service: raw_trips(spark, service, {}) for service in METERED}
+    both = facts_from_raw(raw, zones(spark))
     assert list(bag(both, "tripid").values()) == [2]
     fees = bag(marts.monthly_zone_revenue(both), "service_type", "revenue_monthly_ehail_fee")
     assert fees == {("Green", None): 1, ("Yellow", Decimal(0)): 1}
 
 
 def test_growth_is_over_the_nearest_earlier_year(spark):
-    trips = [{"pickup": datetime(y, 2, 1), "total_amount": t} for y, t in ((2018, 100), (2020, 150))]
+    totals = {2018: 100, 2020: 150}
+    trips = [{"pickup": datetime(year, 2, 1), "total_amount": totals[year]} for year in totals]
     growth = bag(marts.quarterly_revenue(facts(spark, *trips)), "year", "yoy_growth")
     assert growth == {(2018, 0): 1, (2020, 0.5): 1}
 

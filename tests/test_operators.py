@@ -44,10 +44,12 @@ def numpy_percentiles(members):
 
 def test_exact_percentiles_skip_nulls_but_count_them(spark, groups):
     rows = grouped(spark, {**groups, "ties": [None, *groups["ties"]], "nulls": [None, None]})
-    result = {r.key: r for r in percentiles.exact_percentiles(rows, ["key"], "v", FRACTIONS).collect()}
+    found = percentiles.exact_percentiles(rows, ["key"], "v", FRACTIONS)
+    result = {row.key: row for row in found.collect()}
     assert result.pop("nulls")[1:] == (2, None, None, None, None)
     assert result["ties"].row_count == 501
-    assert {k: r[2:] for k, r in result.items()} == {k: numpy_percentiles(v) for k, v in groups.items()}
+    expected = {key: numpy_percentiles(members) for key, members in groups.items()}
+    assert {key: row[2:] for key, row in result.items()} == expected
 
 
 def test_banded_percentiles_are_exact(spark, groups):
@@ -71,7 +73,8 @@ def test_describe_with_few_or_large_values(spark, members, expected):
 @pytest.mark.parametrize(("aggregate", "brute_force"), [(F.sum, sum), (F.max, max)])
 def test_preceding_aggregates_cross_bands(spark, aggregate, brute_force):
     rng = random.Random(0)
-    rows = [(rng.choice(["a", None]), i, rng.randint(-9, 99)) for i in rng.sample(range(-500, 500), 200)]
+    places = rng.sample(range(-500, 500), 200)
+    rows = [(rng.choice(["a", None]), i, rng.randint(-9, 99)) for i in places]
     frame = local_table(spark, rows, {"key": "string", "i": "int", "v": "int"})
     band = F.shiftright("i", 5)
     result = with_preceding(frame, "before", aggregate, "v", keys=["key"], order_by="i", band=band)
@@ -109,7 +112,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark)
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with configured(spark, small_limits):
-        unmatched = unmatched_rows(rows, spark.range(90_000).select(F.abs("id").alias("key")), ["key"])
+        unmatched = unmatched_rows(rows, spark.range(90_000).selectExpr("abs(id) key"), ["key"])
         assert Counter(row.key for row in unmatched.collect()) == {-1: 30_000}
         assert "skew=true" in plan(unmatched)
 

@@ -6,7 +6,14 @@ from tests.builders import at, bag, column, raw_trips
 from tripworks.models.zones import read_zones
 from tripworks.quality import queries
 from tripworks.quality.audits import fingerprint_collisions
-from tripworks.quality.checks import ERROR, AcceptedValues, NotNull, Relationship, Unique, run_checks
+from tripworks.quality.checks import (
+    ERROR,
+    AcceptedValues,
+    NotNull,
+    Relationship,
+    Unique,
+    run_checks,
+)
 from tripworks.quality.linkage import linked_trip_records
 from tripworks.quality.quarantine import quarantine
 from tripworks.schemas import GREEN, YELLOW
@@ -43,14 +50,16 @@ def test_totals_are_compared_where_one_is_expected(spark, awkward_dir):
 
 
 def test_shifted_ids_collide_but_repeats_do_not(spark):
-    shifted = [{"pulocationid": "1", "dolocationid": "23"}, {"pulocationid": "12", "dolocationid": "3"}]
-    collisions = fingerprint_collisions(raw_trips(spark, YELLOW, {}, {}, *shifted, shifted[0]), YELLOW)
+    one = {"pulocationid": "1", "dolocationid": "23"}
+    other = {"pulocationid": "12", "dolocationid": "3"}
+    collisions = fingerprint_collisions(raw_trips(spark, YELLOW, {}, {}, one, one, other), YELLOW)
     found = bag(collisions, "kind", "row_count", "distinct_records")
     assert found == {("five_fields", 3, 2): 1, ("seven_fields", 3, 2): 1}
 
 
 def test_a_quarantine_changes_no_row_and_is_replaced_by_a_rerun(spark, small_data_dir, database):
-    raw, zones = read_trips(spark, small_data_dir, GREEN), read_zones(spark, small_data_dir)
+    raw = read_trips(spark, small_data_dir, GREEN)
+    zones = read_zones(spark, small_data_dir)
     quarantine(raw, GREEN, zones, database)
     accepted, refused = quarantine(raw, GREEN, zones, database)
     assert bag(accepted) + bag(refused.drop("reason")) == bag(raw)

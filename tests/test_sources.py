@@ -36,13 +36,15 @@ def test_files_are_found_by_service_and_month(spark, tmp_path):
     deliver(tmp_path, GREEN, "2021-01")
     (tmp_path / "notes.txt").touch()
     found = trip_files.find_files(spark, str(tmp_path), [YELLOW], "2021-01", "2021-02")
-    assert [(file.service, file.month) for file in found] == [(YELLOW, "2021-01"), (YELLOW, "2021-02")]
+    assert [file.month for file in found] == ["2021-01", "2021-02"]
+    assert {file.service for file in found} == {YELLOW}
 
 
 def test_only_the_first_line_and_empty_lines_are_skipped(spark, tmp_path):
     (tmp_path / "fhv_tripdata_2021-01.csv.gz").write_bytes(gzip.compress(b"head\nhead\n\n \n"))
     (tmp_path / "fhv_tripdata_2021-02.csv.gz").write_bytes(gzip.compress(b"\nfirst\r\nlast"))
-    assert sorted(values(lines_in(spark, tmp_path).select("line"))) == [" ", "first", "head", "last"]
+    lines = values(lines_in(spark, tmp_path).select("line"))
+    assert sorted(lines) == [" ", "first", "head", "last"]
 
 
 def test_a_file_read_in_several_splits_loses_one_line_and_keeps_its_numbers(spark, tmp_path):
@@ -109,12 +111,14 @@ def test_records_tell_absent_from_null_and_keep_numbers_as_written(spark, tmp_pa
     pages = documents.read_documents(spark, str(tmp_path))
     records = documents.explode_records(pages, "products", ["brand", "price"]).drop("doc_id")
     stored = documents.write_records(records, f"{tmp_path}/out")
-    assert sorted(stored.collect()) == [(1, "N/A", "9.90"), (3, None, "N/A"), (4, '[1.50,"2"]', "1e2")]
+    expected = [(1, "N/A", "9.90"), (3, None, "N/A"), (4, '[1.50,"2"]', "1e2")]
+    assert sorted(stored.collect()) == expected
     assert '"brand":null' in "".join(path.read_text() for path in tmp_path.glob("out/*.json"))
 
 
 def test_files_are_even_whatever_the_skew_and_never_overwritten(spark, tmp_path):
-    skewed, folder = spark.range(10_000).select(F.least("id", F.lit(9))), tmp_path / "out"
+    skewed = spark.range(10_000).select(F.least("id", F.lit(9)))
+    folder = tmp_path / "out"
     written = parquet_files.write_even_files(skewed, str(folder), 4)
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         parquet_files.write_even_files(skewed, str(folder), 2)
@@ -126,19 +130,22 @@ def test_files_are_even_whatever_the_skew_and_never_overwritten(spark, tmp_path)
 def test_a_failed_replacement_leaves_the_old_table(spark, database):
     table = f"{database}.numbers"
     catalog.replace_table(spark.range(3), table)
+    failing = spark.range(99).where("isnull(assert_true(id < 90, 'stopped'))")
     with pytest.raises(Exception, match="stopped"):
-        catalog.replace_table(spark.range(99).where("isnull(assert_true(id < 90, 'stopped'))"), table)
+        catalog.replace_table(failing, table)
     assert spark.table(table).count() == 3
     assert values(catalog.replace_table(spark.table(table).where("id = 2"), table)) == [2]
     assert [t.name for t in spark.catalog.listTables(database) if not t.isTemporary] == ["numbers"]
 
 
 def test_partitions_are_replaced_or_dropped_and_others_left(spark, database):
-    table, columns = f"{database}.parts", {"v": "int", "p": "string"}
+    table = f"{database}.parts"
+    columns = {"v": "int", "p": "string"}
     old = [(1, "kept"), (2, "replaced"), (3, "it's gone"), (4, None)]
     catalog.replace_table(local_table(spark, old, columns), table, ["p"])
     new = local_table(spark, [(5, "replaced")], columns)
-    catalog.replace_partitions(new, table, ["p"], [("replaced",), ("it's gone",), (None,), ("new",)])
+    listed = [("replaced",), ("it's gone",), (None,), ("new",)]
+    catalog.replace_partitions(new, table, ["p"], listed)
     assert sorted(spark.table(table).collect()) == [(1, "kept"), (5, "replaced")]
 
 

@@ -75,7 +75,8 @@ def send(spark, topic, *payloads):
 def test_batches_and_a_restart_change_nothing(
     spark, awkward_dir, topic, table, backlog, job, source, expected
 ):
-    stored, third = read_table(spark, awkward_dir, source), F.floor(F.col("msg_id") / 180_000)
+    stored = read_table(spark, awkward_dir, source)
+    third = F.floor(F.col("msg_id") / 180_000)
     options = {"zones": read_zones(spark, awkward_dir)} if job is jobs.sum_zone_revenue else {}
     topic.replay(stored.where(third == 0))
     job(spark, topic, table, replace(backlog, final=False), **options)
@@ -90,7 +91,8 @@ def test_files_of_one_delivery_are_consumed_in_id_order(spark, topic, backlog):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         topic.replay(messages(spark, *["{}"] * 80))
     batches = []
-    backlog.each_batch(backlog.subscribe(spark, topic), lambda rows, _: batches.append(values(rows)))
+    stream = backlog.subscribe(spark, topic)
+    backlog.each_batch(stream, lambda rows, _: batches.append(values(rows)))
     assert len(batches) > 1
     assert sum(batches, []) == list(range(1, 81))
 
@@ -98,7 +100,8 @@ def test_files_of_one_delivery_are_consumed_in_id_order(spark, topic, backlog):
 def test_a_copy_from_the_latest_message_resumes_and_sets_bad_ones_aside(
     spark, topic, sink, backlog, database
 ):
-    run, rejects = replace(backlog, starting=LATEST), TableSink(f"{database}.rejects")
+    run = replace(backlog, starting=LATEST)
+    rejects = TableSink(f"{database}.rejects")
     for payloads in ([event(0), "before"], [event(1), "ping"], [event(2)]):
         send(spark, topic, *payloads)
         jobs.copy_messages(spark, topic, sink, run, EVENT, rejects)
@@ -121,7 +124,8 @@ def test_the_first_message_of_a_trip_stands(spark, topic, sink, backlog):
 
 
 def test_a_database_takes_a_replayed_batch_once(spark):
-    sink, rows = DatabaseSink(default_database(spark), "results"), spark.range(2)
+    sink = DatabaseSink(default_database(spark), "results")
+    rows = spark.range(2)
     sink.create(spark, rows.schema)
     for stream_id, batch_id in [(1, 0), (1, 0), (1, 1), (1, 1), (2, 0)]:
         sink.append(rows, stream_id, batch_id)
@@ -165,7 +169,8 @@ def test_late_counts_are_not_added_twice_after_a_stop(spark, topic, table, backl
 def test_counts_can_catch_up_and_then_go_live_dropping_late_events(spark, topic, table, backlog):
     send(spark, topic, event(0))
     jobs.count_per_window(spark, topic, table, backlog)
-    query = jobs.count_per_window(spark, topic, table, Live(backlog.checkpoint, interval="0 seconds"))
+    live = Live(backlog.checkpoint, interval="0 seconds")
+    query = jobs.count_per_window(spark, topic, table, live)
     for seconds in (1, 61, 62, 2):
         send(spark, topic, event(seconds))
         query.processAllAvailable()
@@ -174,7 +179,8 @@ def test_counts_can_catch_up_and_then_go_live_dropping_late_events(spark, topic,
 
 
 def test_live_sessions_close_after_gap_and_lateness_across_a_restart(spark, topic, table, tmp_path):
-    run, closed = Live(f"{tmp_path}/checkpoint", interval="0 seconds"), []
+    run = Live(f"{tmp_path}/checkpoint", interval="0 seconds")
+    closed = []
     for seconds in ([0], [300, 601], [606]):
         send(spark, topic, *map(dropoff, seconds))
         query = jobs.count_sessions(spark, topic, table, run)
@@ -195,7 +201,8 @@ def test_messages_after_a_final_backlog_are_an_error(spark, topic, table, backlo
 
 
 def test_arriving_files_are_loaded_once_and_in_name_order(spark, database, tmp_path, backlog):
-    folder, trips = tmp_path / "files", TripTable(f"{database}.trips", YELLOW)
+    folder = tmp_path / "files"
+    trips = TripTable(f"{database}.trips", YELLOW)
     folder.mkdir()
     deliver(folder, YELLOW, "2021-01", csv_line(YELLOW))
     deliver(folder, YELLOW, "2021-02", b"cut")

@@ -24,6 +24,7 @@ def service_share(trips: DataFrame) -> DataFrame:
     """Count the pickups of all three services per month and zone id, and name the leading one."""
     counts = {service.label: f"{service.name}_trips" for service in (YELLOW, GREEN, FHV)}
     most = F.greatest(*counts.values())
+    leader = first_match({label: F.col(name) == most for label, name in counts.items()})
     return (
         with_pickup_time(trips)
         .groupBy(
@@ -31,7 +32,7 @@ def service_share(trips: DataFrame) -> DataFrame:
         )
         .agg(*[F.count_if(F.col("service_type") == s).alias(name) for s, name in counts.items()])
         .withColumn("fhv_share", F.col("fhv_trips") / sum(map(F.col, counts.values())))
-        .withColumn("leading_service", first_match({s: F.col(c) == most for s, c in counts.items()}))
+        .withColumn("leading_service", leader)
     )
 
 
@@ -68,14 +69,16 @@ def peak_concurrent_trips(facts: DataFrame) -> DataFrame:
     Each trip counts from its pickup until just before its dropoff. The number under way is the
     running sum of starts less ends, taken hour by hour, so trips are never compared in pairs.
     """
-    moment, starts = F.col("moment"), F.col("starts")
+    moment = F.col("moment")
+    starts = F.col("starts")
     changes = (
         facts.where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
         .select("service_type", F.posexplode(F.array("pickup_datetime", "dropoff_datetime")))
         .groupBy(F.col("col").alias("moment"), "service_type")
         .agg(F.count_if(F.col("pos") == 0).alias("starts"), F.sum("pos").alias("ends"))
     )
-    net, hour = starts - F.col("ends"), F.unix_date(date_of(moment)).cast("bigint") * 24 + F.hour(moment)
+    net = starts - F.col("ends")
+    hour = F.unix_date(date_of(moment)).cast("bigint") * 24 + F.hour(moment)
     running = with_preceding(
         changes, "before", F.sum, net, keys=["service_type"], order_by="moment", band=hour
     )

@@ -40,7 +40,7 @@ def fastest_zone_paths(facts: DataFrame) -> DataFrame:
     """Find the fastest chain of driven routes between zones, each route at its median time."""
     moving = facts.where((F.col(ROUTE[0]) != F.col(ROUTE[1])) & (trip_seconds() > 0))
     medians = exact_percentiles(moving, ROUTE, trip_seconds(), {"median": 0.5})
-    direct = materialize(medians.select(*ROUTE, "median").toDF("source", "target", "direct_seconds"))
+    direct = materialize(medians.drop("row_count").toDF("source", "target", "direct_seconds"))
     # A median of whole seconds is a whole number of half seconds, which add up exactly.
     paths = shortest_paths(direct.withColumn("cost", F.col("direct_seconds") * 2))
     return paths.join(direct, ["source", "target"], "left").select(

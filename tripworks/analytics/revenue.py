@@ -53,14 +53,15 @@ def revenue_rollup(facts: DataFrame) -> DataFrame:
         F.sum("revenue").cast(CENTS_TOTAL).alias("revenue"),
     ]
     level = first_match({"zone": F.grouping_id() == 0, "borough": F.grouping_id() == 1}, "year")
-    subtotals = zones.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(level.alias("level"), *totals)
+    levels = zones.groupingSets([keys, keys[:2], keys[:1]], *keys)
+    subtotals = levels.agg(level.alias("level"), *totals)
     # Unlike a rollup's, this grand total exists even when there are no trips.
     grand_total = zones.agg(F.lit("all").alias("level"), *totals)
     return union_all([subtotals, grand_total]).select("level", *keys, "trips", "revenue")
 
 
 def daily_revenue_trend(facts: DataFrame) -> DataFrame:
-    """Give each zone's daily revenue, with that of the last 7 and 30 days and of the year so far."""
+    """Give each zone's revenue of each day, of the last 7 and 30 days and of the year so far."""
     days = Window.partitionBy("pickup_locationid").orderBy(F.unix_date("pickup_date"))
     year = Window.partitionBy("pickup_locationid", F.year("pickup_date")).orderBy("pickup_date")
     spans = {
@@ -68,9 +69,10 @@ def daily_revenue_trend(facts: DataFrame) -> DataFrame:
         "revenue_30d": days.rangeBetween(-29, 0),
         "revenue_ytd": year,
     }
+    totals = {name: F.sum("revenue").over(span).cast(CENTS_TOTAL) for name, span in spans.items()}
     return (
         facts.where(F.isnotnull("pickup_datetime"))
         .groupBy("pickup_locationid", date_of("pickup_datetime").alias("pickup_date"))
         .agg(F.count("*").alias("trips"), F.zeroifnull(F.sum("total_amount")).alias("revenue"))
-        .withColumns({c: F.sum("revenue").over(span).cast(CENTS_TOTAL) for c, span in spans.items()})
+        .withColumns(totals)
     )

@@ -117,7 +117,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each monthly file as it arrives in a folder."""
-    tables, load_log = _trip_tables(args, args.services), f"{args.database}.load_log"
+    tables = _trip_tables(args, args.services)
+    load_log = f"{args.database}.load_log"
     load_arriving_files(spark, args.files, tables, load_log, _run(args)).awaitTermination()
 
 
@@ -226,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="data set folder that holds the raw tables")
     origin.add_argument("--source", help="catalog database that holds the raw tables")
-    resumable.add_argument("--checkpoint", required=True, help="shared folder for the job's progress")
+    resumable.add_argument("--checkpoint", required=True, help="shared folder to save progress in")
     resumable.add_argument("--backlog", action="store_true", help="stop at the end of the input")
     report.add_argument("--rows", type=int, default=50, help="how many result rows to print")
     report.add_argument("--output", help="new folder to write the whole result to, as Parquet")

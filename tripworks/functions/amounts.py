@@ -58,7 +58,8 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def growth_ratio(current: ColumnOrName, previous: ColumnOrName) -> Column:
     """Return the change as a fraction of `previous`, or 0 if that is null or 0."""
-    current, previous = as_column(current), as_column(previous)
+    current = as_column(current)
+    previous = as_column(previous)
     return F.when(previous != 0, ratio(current - previous, previous)).otherwise(0.0)
 
 

@@ -20,11 +20,6 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """Join conditions with AND; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
-
-
 def first_match(cases: Mapping[object, Column], default: object = None) -> Column:
     """Return the key of the first case whose condition holds."""
     (value, condition), *others = cases.items()

@@ -35,7 +35,7 @@ def let(name: str, value: str, body: str) -> str:
     """Compute `value` once and let `body` use it under `name`.
 
     The body also stays out of whole-stage code generation. That suits one that parses many fields:
-    generated as a single method, it would be too long for the JVM to compile, and four times slower.
+    generated as one method, it would be too long for the JVM to compile, and four times slower.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
 

@@ -82,7 +82,8 @@ def hours_between(start: str, end: str) -> str:
 
 def in_period(time: ColumnOrName, start: Moment | None, end: Moment | None) -> Column:
     """Test `start <= time < end` in a form that reaches the scan; None leaves that side open."""
-    time, condition = as_column(time), F.lit(True)
+    time = as_column(time)
+    condition = F.lit(True)
     if start is not None:
         condition &= time >= time_literal(start)
     if end is not None:

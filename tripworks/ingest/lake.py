@@ -53,7 +53,9 @@ def lake_summary(spark: SparkSession, lake: str, services: Collection[Service])
     """Count landed rows and rejected lines per service and month, with the span of the pickups."""
     landed = [
         spark.table(f"{lake}.{service.table}").select(
-            F.lit(service.name).alias("service"), "file_month", F.col(service.pickup).alias("pickup")
+            F.lit(service.name).alias("service"),
+            "file_month",
+            F.col(service.pickup).alias("pickup"),
         )
         for service in services
     ]

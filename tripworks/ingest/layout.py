@@ -22,7 +22,8 @@ def between_times(rows: DataFrame, time: str, day: str, first: Moment, last: Mom
     Spark doesn't know that `day` follows from `time`, so where the rows have that column the
     range is stated for it too.
     """
-    low, high = time_literal(first), time_literal(last)
+    low = time_literal(first)
+    high = time_literal(last)
     if day in rows.columns:
         rows = rows.where(F.col(day).between(date_of(low), date_of(high)))
     return rows.where(F.col(time).between(low, high))

@@ -56,13 +56,16 @@ def loaded_rows(
 
 def merge_new_rows(spark: SparkSession, data_dir: str, overlap: str = "2019-12") -> DataFrame:
     """Merge the yellow files from a month on into a table that holds those up to that month."""
-    trips, month = read_trips(spark, data_dir, YELLOW), month_of("filename")
-    held, offered = month <= overlap, month >= overlap
+    trips = read_trips(spark, data_dir, YELLOW)
+    month = month_of("filename")
+    held = month <= overlap
+    offered = month >= overlap
     table = TripTable(scratch.new_table_name(spark, YELLOW.table), YELLOW)
     table.insert(table.stamp(trips.where(held)))
     inserted = table.merge(table.stamp(trips.where(offered)))
 
-    inserts = local_table(spark, inserted.items(), {"filename": "string", "rows_inserted": "bigint"})
+    columns = {"filename": "string", "rows_inserted": "bigint"}
+    inserts = local_table(spark, inserted.items(), columns)
     merged = spark.table(table.name).groupBy("filename").agg(F.count("*").alias("rows_after"))
     return (
         trips.groupBy("filename")
@@ -75,7 +78,8 @@ def merge_new_rows(spark: SparkSession, data_dir: str, overlap: str = "2019-12")
 
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every CSV file in a lake and summarize it per service and month."""
-    services, database = SERVICES.values(), scratch.new_database(spark)
+    services = SERVICES.values()
+    database = scratch.new_database(spark)
     lake.land_files(spark, restore_files(spark, data_dir, *services), database, services)
     return lake.lake_summary(spark, database, services)
 
@@ -113,18 +117,21 @@ def import_archive(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)
 ) -> DataFrame:
     """Build a table per metered service from the archive, and return both stacked."""
-    source, database = read_table(spark, data_dir, "archive_tripdata"), scratch.new_database(spark)
+    source = read_table(spark, data_dir, "archive_tripdata")
+    database = scratch.new_database(spark)
     stacked = union_all(
         archive.import_archive(source, service, f"{database}.{service.table}", years)
         for service in METERED
     )
     times = [YELLOW.pickup, YELLOW.dropoff, GREEN.pickup, GREEN.dropoff]
-    return stacked.select(*dict.fromkeys(["service", "data_year", "vendorid", *times, *stacked.columns]))
+    leading = ["service", "data_year", "vendorid", *times]
+    return stacked.select(*leading, *stacked.drop(*leading).columns)
 
 
 def external_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count yellow trips through a table over monthly Parquet files and through a copy of it."""
-    folder, database = scratch.new_path(spark, "months"), scratch.new_database(spark)
+    folder = scratch.new_path(spark, "months")
+    database = scratch.new_database(spark)
     trips = read_trips(spark, data_dir, YELLOW)
     parquet_files.write_apart(trips, folder, "filename")
     external = catalog.register_parquet_folder(spark, f"{database}.external", folder, trips.schema)
@@ -142,13 +149,15 @@ def external_parquet_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_and_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yellow trips by dropoff day, with each file in vendor order."""
-    trips, table = read_trips(spark, data_dir, YELLOW), scratch.new_table_name(spark, YELLOW.table)
+    trips = read_trips(spark, data_dir, YELLOW)
+    table = scratch.new_table_name(spark, YELLOW.table)
     return layout.store_by_day(trips, table, YELLOW.dropoff, "dropoff_date", ["vendorid"])
 
 
 def repartition_parquet(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
     """Rewrite the yellow trips as evenly sized Parquet files and log their mean size."""
-    trips, folder = read_trips(spark, data_dir, YELLOW), scratch.new_path(spark, "even")
+    trips = read_trips(spark, data_dir, YELLOW)
+    folder = scratch.new_path(spark, "even")
     written = parquet_files.write_even_files(trips, folder, files)
     log.info("wrote %d files of %.0f bytes on average", written.count, written.mean_bytes)
     return spark.read.schema(trips.schema).parquet(folder)
@@ -173,4 +182,5 @@ def _backfilled(
     tables = [TripTable(f"{database}.{service.table}", service) for service in METERED]
     for table in tables:
         table.insert(table.stamp(read_trips(spark, data_dir, table.service)))
-    return tables, loading.backfill(spark, restore_files(spark, data_dir, *METERED), tables, *months)
+    folder = restore_files(spark, data_dir, *METERED)
+    return tables, loading.backfill(spark, folder, tables, *months)

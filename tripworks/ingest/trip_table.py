@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripworks.functions.amounts import amount_text
@@ -60,8 +59,8 @@ class TripTable:
 
     def create(self, spark: SparkSession) -> None:
         """Create the table unless it exists."""
-        columns = {ROW_ID: self.id_type, "filename": "string", **self.columns, self.partition: "date"}
-        schema = StructType.fromDDL(ddl(columns))
+        stamps = {ROW_ID: self.id_type, "filename": "string"}
+        schema = StructType.fromDDL(ddl({**stamps, **self.columns, self.partition: "date"}))
         catalog.ensure_table(spark, self.name, schema, [self.partition], COLUMN_DESCRIPTIONS)
 
     def stamp(self, trips: DataFrame) -> DataFrame:

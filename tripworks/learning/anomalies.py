@@ -32,7 +32,10 @@ def learn_norms(facts: DataFrame, min_trips: int = 20) -> DataFrame:
     keys = [key for group in PEER_GROUPS.values() for key in group]
     peers = first_match({name: F.grouping(group[0]) == 0 for name, group in PEER_GROUPS.items()})
     measures = _measures()
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(m) for m in measures]
+    quartiles = [
+        F.percentile_approx(name, [0.25, 0.5, 0.75], _SKETCH_ACCURACY).alias(name)
+        for name in measures
+    ]
     return (
         facts.withColumns(measures)
         .groupingSets(list(PEER_GROUPS.values()), *keys)
@@ -50,8 +53,9 @@ def score_trips(facts: DataFrame, norms: DataFrame, threshold: float = 5.0) -> D
     measures = _measures()
     for name, keys in PEER_GROUPS.items():
         norm = F.struct("peers", *measures).alias(name)
-        facts = join_summary(facts, norms.where(F.col("peers") == name).select(*keys, norm), keys, "left")
-    deviations = {f"{name}_z": _deviation(value, f"norm.{name}") for name, value in measures.items()}
+        group_norms = norms.where(F.col("peers") == name).select(*keys, norm)
+        facts = join_summary(facts, group_norms, keys, "left")
+    deviations = {f"{name}_z": _deviation(measures[name], f"norm.{name}") for name in measures}
     score = F.col("score")
     reasons = {}
     for name in measures:
@@ -83,7 +87,8 @@ def _measures() -> dict[str, Column]:
     def log(value: Column) -> Column:
         return F.when(value.isNotNull(), F.log1p(F.greatest(value.cast("double"), F.lit(0.0))))
 
-    fare, distance = log(F.abs("fare_amount")), log(F.col("trip_distance"))
+    fare = log(F.abs("fare_amount"))
+    distance = log(F.col("trip_distance"))
     return {
         "fare": fare,
         "distance": distance,

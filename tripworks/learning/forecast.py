@@ -31,17 +31,20 @@ def forecast_demand(daily: DataFrame, history_start: date, start: date, days: in
     weeks = (start - history_start).days // 7
     if weeks < 1:
         raise ValueError("the history must span at least a week")
-    recent_weeks, trips = min(weeks, _RECENT_WEEKS), F.col("trips")
-    age, weekday = F.date_diff(F.lit(start), "pickup_date"), F.weekday("pickup_date")
+    recent_weeks = min(weeks, _RECENT_WEEKS)
+    trips = F.col("trips")
+    age = F.date_diff(F.lit(start), "pickup_date")
+    weekday = F.weekday("pickup_date")
 
     def trips_if(condition: Column) -> Column:
         return F.zeroifnull(F.sum(F.when(condition, trips)))
 
     history = daily.where((age > 0) & (F.col("pickup_date") >= history_start))
+    by_weekday = [trips_if((age <= 7 * weeks) & (weekday == day)) for day in range(7)]
     figures = [
         F.zeroifnull(F.sum(trips)).alias("total"),
         trips_if(age <= 7 * recent_weeks).alias("recent"),
-        F.array([trips_if((age <= 7 * weeks) & (weekday == day)) for day in range(7)]).alias("week"),
+        F.array(by_weekday).alias("week"),
     ]
     city = history.agg(*figures).first()
     city_pattern = F.lit([(count + 1) / (sum(city.week) + 7) for count in city.week])

@@ -56,7 +56,8 @@ class TripRegression(ABC):
 
     def train(self, trips: DataFrame, path: str) -> None:
         """Fit the model to eligible trips and store it in a new folder."""
-        numbers, categories = list(self._numbers()), list(self._categories())
+        numbers = list(self._numbers())
+        categories = list(self._categories())
         examples = self._with_features(trips).withColumn("label", self._label())
         with cached(examples.select("label", *numbers, *categories)) as examples:
             count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()

@@ -79,8 +79,8 @@ def valid_fares(facts: DataFrame) -> DataFrame:
 
 def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     """Give the exact 97th, 95th and 90th percentile of the valid fares per service and month."""
-    fares = valid_fares(facts)
-    return exact_percentiles(fares, SERVICE_MONTH, "fare_amount", FARE_PERCENTILES).drop("row_count")
+    monthly = exact_percentiles(valid_fares(facts), SERVICE_MONTH, "fare_amount", FARE_PERCENTILES)
+    return monthly.drop("row_count")
 
 
 def travel_time_p90(for_hire: DataFrame) -> DataFrame:

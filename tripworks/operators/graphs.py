@@ -27,9 +27,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         nodes = materialize(_nodes(edges))
         node_count = max(nodes.count(), 1)
         moves = materialize(_moves_with_hub(edges, nodes, node_count, damping))
-        scores, change = nodes.withColumn("score", F.lit(1 / node_count)), math.inf
+        scores = nodes.withColumn("score", F.lit(1 / node_count))
+        change = math.inf
         while change >= tolerance:
-            previous, scores = scores, materialize(_walk(scores, moves, _STEPS_PER_CHECK))
+            previous = scores
+            scores = materialize(_walk(scores, moves, _STEPS_PER_CHECK))
             compared = scores.join(previous.toDF("node", "before"), "node")
             totals = ["zeroifnull(sum(abs(score - before)))", "sum(score)"]
             change, outside_hub = compared.selectExpr(totals).first()
@@ -48,13 +50,15 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     edges = passes.advance(edges)
     # One integer holds cost and legs, so that a plain minimum prefers low cost, then few legs.
     stride = 2 * _nodes(edges).count() + 1
-    length, legs = F.col("length"), F.col("length") % stride
+    length = F.col("length")
+    legs = F.col("length") % stride
 
     def best_of(paths: DataFrame) -> DataFrame:
         moving = paths.where(F.col("source") != F.col("target"))
         return moving.groupBy("source", "target").agg(F.min(length).alias("length"))
 
-    best, covered = best_of(edges.withColumn("length", F.col("cost").cast("bigint") * stride + 1)), 1
+    best = best_of(edges.withColumn("length", F.col("cost").cast("bigint") * stride + 1))
+    covered = 1
     while not (heads := best.where(legs == covered)).isEmpty():
         # The join makes many rows from few, so it is spread by count rather than by input size.
         heads = heads.repartition(shuffle_partitions(spark), "source")
@@ -63,7 +67,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .join(best.toDF("via", "target", "tail"), "via")
             .select("source", "target", (F.col("head") + F.col("tail")).alias("length"))
         )
-        best, covered = passes.advance(best_of(union_all([best, longer]))), 2 * covered
+        best = passes.advance(best_of(union_all([best, longer])))
+        covered = 2 * covered
     cost = F.expr(f"length div {stride}")
     return best.select("source", "target", cost.alias("cost"), legs.cast("int").alias("legs"))
 
@@ -74,8 +79,10 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 def _walk(scores: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
     """Pass each node's score along its moves, `steps` times."""
-    moves, starts_here = moves.withColumnRenamed("node", "source"), F.expr("node <=> source")
-    target, inflow = F.col("target").alias("node"), F.expr("sum(score * chance) AS score")
+    moves = moves.withColumnRenamed("node", "source")
+    starts_here = F.expr("node <=> source")
+    target = F.col("target").alias("node")
+    inflow = F.expr("sum(score * chance) AS score")
     for _ in range(steps):
         scores = scores.join(moves, starts_here).groupBy(target).agg(inflow)
     return scores

@@ -74,7 +74,7 @@ def approx_percentiles(
     fractions: Fractions,
     rank_error: float,
 ) -> DataFrame:
-    """Return each group's `row_count` and values within `rank_error * n` places of each percentile."""
+    """Return each group's `row_count` and percentiles at most `rank_error * n` places off."""
     sketch = F.percentile_approx(value, list(fractions.values()), math.ceil(1 / rank_error))
     estimates = [F.col("_estimates")[i].alias(name) for i, name in enumerate(fractions)]
     return (

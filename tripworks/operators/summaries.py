@@ -34,7 +34,9 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     """
     if columns is None:
         columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    key, value, frequency = ["column_name"], F.col("value"), F.col("frequency")
+    key = ["column_name"]
+    value = F.col("value")
+    frequency = F.col("frequency")
     cells = rows.select([F.col(name).cast("double") for name in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )

@@ -87,7 +87,8 @@ def build_star_schema(
     """
     ready = {service.table: rows for service, rows in raw.items()}
     ready["zone_lookup"] = catalog.replace_table(zone_list, f"{database}.zone_lookup")
-    checks, results = model_checks(ready["zone_lookup"]), []
+    checks = model_checks(ready["zone_lookup"])
+    results = []
     with ExitStack() as kept:
         for model in MODELS:
             if not ready.keys() >= set(model.inputs):

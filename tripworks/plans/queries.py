@@ -25,7 +25,8 @@ def refresh_revenue_incrementally(
 ) -> DataFrame:
     """Build the revenue mart without one month's files, let them arrive, and mark what changed."""
     raw = {service: read_trips(spark, data_dir, service) for service in METERED}
-    zones, arrives = read_zones(spark, data_dir), month_of("filename") == month
+    zones = read_zones(spark, data_dir)
+    arrives = month_of("filename") == month
     database = scratch.new_database(spark)
     tables = refresh.RevenueTables(f"{database}.fact_trips", f"{database}.monthly_zone_revenue")
     tables.build({service: rows.where(~arrives) for service, rows in raw.items()}, zones)

@@ -38,7 +38,9 @@ class RevenueTables:
         facts = catalog.replace_table(_facts(raw, zones), self.facts, PARTITION_BY)
         catalog.replace_table(_mart(facts), self.mart, PARTITION_BY)
 
-    def refresh(self, raw: RawTrips, arrivals: RawTrips, zones: DataFrame) -> set[catalog.Partition]:
+    def refresh(
+        self, raw: RawTrips, arrivals: RawTrips, zones: DataFrame
+    ) -> set[catalog.Partition]:
         """Recompute the months that `arrivals` touch from `raw`, which must include them.
 
         Returns the replaced partitions. They depend only on the arguments, so a refresh that was

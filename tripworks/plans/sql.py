@@ -33,7 +33,8 @@ SELECT model, kind, if(skipped, 'skipped', 'built') AS status, if(skipped, NULL,
        if(skipped, NULL, coalesce(warned, 0)) AS warnings,
        if(skipped, NULL, coalesce(failed, 0)) AS errors
 FROM (
-    SELECT *, from_staging AND EXISTS (FROM report WHERE model LIKE 'stage%' AND failed > 0) AS skipped
+    SELECT *,
+           from_staging AND EXISTS (FROM report WHERE model LIKE 'stage%' AND failed > 0) AS skipped
     FROM ({_MODEL_SIZES})
 ) LEFT JOIN report USING (model)"""
 

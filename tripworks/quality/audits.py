@@ -20,9 +20,12 @@ from tripworks.streaming.messages import decode
 def row_loss_funnel(raw: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
     """Count per pickup month how many raw rows each cleaning rule removes, and how many stay."""
     if service is FHV:
-        sender, staged, pickup = "dispatching_base_num", stage_fhv(raw), "pickup_datetime"
+        sender = "dispatching_base_num"
+        staged = stage_fhv(raw)
+        pickup = "pickup_datetime"
     else:
-        sender, pickup = "vendorid", "pickup_second"
+        sender = "vendorid"
+        pickup = "pickup_second"
         staged = stage_trips(raw, service, [pickup, *ROUTE])
     arrived = raw.groupBy(month_start(service.pickup).alias("pickup_month")).agg(
         F.count("*").alias("raw_rows"), F.count(sender).alias("with_vendor")
@@ -65,7 +68,8 @@ def fingerprint_collisions(raw: DataFrame, service: Service) -> DataFrame:
 
 def out_of_month_trips(pickups: DataFrame) -> DataFrame:
     """Count per `filename` how many `pickup` times lie in, before and after the file's month."""
-    file_month, month = month_of("filename").try_cast("date"), month_start("pickup")
+    file_month = month_of("filename").try_cast("date")
+    month = month_start("pickup")
     return pickups.groupBy("filename").agg(
         F.count("*").alias("row_count"),
         F.count_if(month == file_month).alias("in_month"),
@@ -106,7 +110,8 @@ def reconcile_with_topic(trips: DataFrame, messages: DataFrame, service: Service
     sent = ["vendorid", service.pickup, service.dropoff, "pulocationid", "dolocationid"]
     in_file = trips.selectExpr(five_fields(service)).toDF(*identity)
     in_topic = decode(messages, dict.fromkeys(sent, "string")).select(sent).toDF(*identity)
-    rows, received = F.col("file_rows"), F.col("messages")
+    rows = F.col("file_rows")
+    received = F.col("messages")
     status = first_match(
         {"lost": received == 0, "unexpected": rows == 0, "fewer": received < rows}, default="more"
     )

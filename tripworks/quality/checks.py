@@ -62,7 +62,8 @@ class Relationship(Check):
 
     def violations(self, rows: DataFrame) -> DataFrame:
         """List the rows whose value the parent lacks."""
-        value, listed = F.col(self.column), self.parent.select(self.parent_column).toDF("_listed")
+        value = F.col(self.column)
+        listed = self.parent.select(self.parent_column).toDF("_listed")
         return rows.where(value.isNotNull()).join(listed, value == F.col("_listed"), "left_anti")
 
 

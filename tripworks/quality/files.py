@@ -84,7 +84,8 @@ def infer_column_types(file_lines: DataFrame) -> DataFrame:
         .withColumn("fields", evaluate_once(split_fields("line")))
         .withColumn("width", F.size("fields"))
     )
-    place, text = ["filename", "width", "pos"], F.col("col")
+    place = ["filename", "width", "pos"]
+    text = F.col("col")
 
     def cells(rows: DataFrame) -> DataFrame:
         return rows.select("filename", "width", F.posexplode("fields"))

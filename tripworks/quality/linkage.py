@@ -23,10 +23,10 @@ def linked_trip_records(raw: DataFrame, service: Service) -> DataFrame:
     pickups to the earliest of them, so the edges never outnumber the records.
     """
     times = ["pickup_datetime", "dropoff_datetime"]
-    records = materialize(
-        raw.select(*_SCOPE, service.pickup, service.dropoff).toDF(*_SCOPE, *times).dropna().distinct()
-    )
-    by_dropoff, by_group = ["dropoff_datetime", *_SCOPE], ["group_pickup", *_SCOPE]
+    identities = raw.select(*_SCOPE, service.pickup, service.dropoff).toDF(*_SCOPE, *times)
+    records = materialize(identities.dropna().distinct())
+    by_dropoff = ["dropoff_datetime", *_SCOPE]
+    by_group = ["group_pickup", *_SCOPE]
     shared_dropoffs = (
         records.groupBy(*by_dropoff)
         .agg(F.min("pickup_datetime").alias("earliest"), F.count("*").alias("records"))
@@ -35,7 +35,8 @@ def linked_trip_records(raw: DataFrame, service: Service) -> DataFrame:
     edges = join_summary(records, materialize(shared_dropoffs), by_dropoff).select(
         _node("pickup_datetime").alias("source"), _node("earliest").alias("target")
     )
-    roots = connected_components(edges).select("node.*", F.col("root.pickup_datetime").alias("root"))
+    root_pickup = F.col("root.pickup_datetime").alias("root")
+    roots = connected_components(edges).select("node.*", root_pickup)
 
     members = join_summary(records, roots, ["pickup_datetime", *_SCOPE], "left").withColumn(
         "group_pickup", F.coalesce("root", "pickup_datetime")

@@ -31,7 +31,8 @@ def quarantine(
     raw: DataFrame, service: Service, zones: DataFrame, database: str
 ) -> tuple[DataFrame, DataFrame]:
     """Replace the tables `<service>_accepted` and `<service>_quarantine`, and return both."""
-    judged, prefix = with_refusal_reason(raw, service, zones), f"{database}.{service.name}"
+    judged = with_refusal_reason(raw, service, zones)
+    prefix = f"{database}.{service.name}"
     return (
         replace_table(judged.where(F.isnull("reason")).drop("reason"), f"{prefix}_accepted"),
         replace_table(judged.where(F.isnotnull("reason")), f"{prefix}_quarantine"),

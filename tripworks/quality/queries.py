@@ -23,7 +23,8 @@ from tripworks.sources.trip_files import month_of
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check of the warehouse and report each as pass, warn or error."""
-    zones, staged = read_zones(spark, data_dir), _stored_staging(spark, data_dir, STAGED_COLUMNS)
+    zones = read_zones(spark, data_dir)
+    staged = _stored_staging(spark, data_dir, STAGED_COLUMNS)
     models = {_model(service): rows for service, rows in staged.items()}
     models["monthly_zone_revenue"] = marts.monthly_zone_revenue(fact_trips(staged, zones))
     return union_all(
@@ -130,7 +131,7 @@ def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many trips of each monthly file belong to other months."""
     pickups = union_all(
-        read_trips(spark, data_dir, service).select("filename", F.col(service.pickup).alias("pickup"))
+        read_trips(spark, data_dir, service).selectExpr("filename", f"{service.pickup} AS pickup")
         for service in SERVICES.values()
     )
     return audits.out_of_month_trips(pickups)
@@ -138,7 +139,9 @@ def out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and refused trips apart, and total them per file and outcome."""
-    zones, database, stored = read_zones(spark, data_dir), scratch.new_database(spark), []
+    zones = read_zones(spark, data_dir)
+    database = scratch.new_database(spark)
+    stored = []
     for service in METERED:
         tables = quarantine(read_trips(spark, data_dir, service), service, zones, database)
         stored += [table.withColumn("service", F.lit(service.name)) for table in tables]

@@ -1,8 +1,23 @@
 """The results of the checks and audits in DuckDB SQL."""
 
-from tripworks.functions.sql import NUMBER_PATTERN, cents, time, time_text, total, union, usable, whole
+from tripworks.functions.sql import (
+    NUMBER_PATTERN,
+    cents,
+    time,
+    time_text,
+    total,
+    union,
+    usable,
+    whole,
+)
 from tripworks.ingest.sql import fingerprint, full_fingerprint
-from tripworks.models.sql import FACT_TRIPS, FHV_TRIPS, MONTHLY_ZONE_REVENUE, STAGE_FHV, STAGED_TRIPS
+from tripworks.models.sql import (
+    FACT_TRIPS,
+    FHV_TRIPS,
+    MONTHLY_ZONE_REVENUE,
+    STAGE_FHV,
+    STAGED_TRIPS,
+)
 from tripworks.schemas import GREEN, METERED, Service
 from tripworks.sources.sql import SPLIT_LINES
 from tripworks.streaming.sql import decoded
@@ -88,7 +103,8 @@ SELECT service, filename,
 FROM ({SPLIT_LINES}) GROUP BY service, ROLLUP (filename)"""
 
 FIND_INVALID_UTF8 = f"""
-SELECT filename, line_no, line_bytes, line_no = min(line_no) OVER (PARTITION BY filename) AS is_first
+SELECT filename, line_no, line_bytes,
+       line_no = min(line_no) OVER (PARTITION BY filename) AS is_first
 FROM ({SPLIT_LINES}) WHERE NOT is_utf8"""
 
 FIND_SHORT_ROWS = f"""

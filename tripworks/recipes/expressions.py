@@ -96,7 +96,8 @@ def parsed_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the epoch milliseconds of each event message into a time."""
-    sent = decode(read_for_parsing(spark, data_dir, "event_messages"), {"event_timestamp": "string"})
+    messages = read_for_parsing(spark, data_dir, "event_messages")
+    sent = decode(messages, {"event_timestamp": "string"})
     return sent.select("msg_id", times.from_epoch_millis("event_timestamp").alias("event_time"))
 
 
@@ -143,7 +144,9 @@ def trip_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_trips(spark, data_dir, FHV).select(FHV.pickup, FHV.dropoff, hours)
 
 
-def local_pickup_times(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
+def local_pickup_times(
+    spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin"
+) -> DataFrame:
     """Shift each for-hire pickup from UTC to a named time zone."""
     local = times.local_time(FHV.pickup, zone).alias("local_pickup")
     return read_trips(spark, data_dir, FHV).select(FHV.pickup, local)

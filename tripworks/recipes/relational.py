@@ -33,8 +33,9 @@ def fares_with_tips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yellow_with_green_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag the yellow trips with their service and give them the columns that only green has."""
-    constants = {"service_type": YELLOW.label, "trip_type": 1, "ehail_fee": 0.0}
-    return read_trips(spark, data_dir, YELLOW).withColumns({c: F.lit(v) for c, v in constants.items()})
+    return read_trips(spark, data_dir, YELLOW).withColumns(
+        {"service_type": F.lit(YELLOW.label), "trip_type": F.lit(1), "ehail_fee": F.lit(0.0)}
+    )
 
 
 def trips_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +52,20 @@ def short_paid_card_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickups_in_period(
-    spark: SparkSession, data_dir: str, start: date = date(2019, 10, 1), end: date = date(2019, 11, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2019, 10, 1),
+    end: date = date(2019, 11, 1),
 ) -> DataFrame:
     """Select the green trips picked up from `start` until just before `end`."""
     return read_trips(spark, data_dir, GREEN).where(in_period(GREEN.pickup, start, end))
 
 
 def dropoffs_between(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 3, 1), last: date = date(2024, 3, 15)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2024, 3, 1),
+    last: date = date(2024, 3, 15),
 ) -> DataFrame:
     """Select the yellow trips dropped off between two midnights, both included."""
     between = F.col(YELLOW.dropoff).between(time_literal(first), time_literal(last))
@@ -120,7 +127,8 @@ def pickup_location_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the yellow trips per pickup id; null is a group."""
-    return read_trips(spark, data_dir, YELLOW).groupBy("pulocationid").agg(F.count("*").alias("trips"))
+    locations = read_trips(spark, data_dir, YELLOW).groupBy("pulocationid")
+    return locations.agg(F.count("*").alias("trips"))
 
 
 def charges_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,7 +203,8 @@ def months_with_previous(spark: SparkSession, data_dir: str) -> DataFrame:
 def second_busiest_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each yellow pickup id's destinations of rank 2 by trips; a tie for first leaves none."""
     routes = read_trips(spark, data_dir, YELLOW).groupBy("pulocationid", "dolocationid")
-    return nth_ranked(routes.agg(F.count("*").alias("trips")), ["pulocationid"], [F.desc("trips")], 2)
+    counts = routes.agg(F.count("*").alias("trips"))
+    return nth_ranked(counts, ["pulocationid"], [F.desc("trips")], 2)
 
 
 def trips_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +215,8 @@ def trips_latest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_tips(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """List the largest yellow tips; the earlier trip wins a tie."""
-    tips = read_trips(spark, data_dir, YELLOW).select(cents("tip_amount").alias("tip"), YELLOW.pickup)
+    trips = read_trips(spark, data_dir, YELLOW)
+    tips = trips.select(cents("tip_amount").alias("tip"), YELLOW.pickup)
     return top_k(tips, [F.desc_nulls_last("tip"), F.asc_nulls_last(YELLOW.pickup)], k)
 
 

@@ -16,7 +16,8 @@ from tripworks.sources.scratch import new_table_name
 
 def create_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill a described table of green trips. Ensuring it again keeps its rows."""
-    trips, table = read_trips(spark, data_dir, GREEN), new_table_name(spark, GREEN.table)
+    trips = read_trips(spark, data_dir, GREEN)
+    table = new_table_name(spark, GREEN.table)
     catalog.ensure_table(spark, table, trips.schema, descriptions=COLUMN_DESCRIPTIONS)
     catalog.append_table(trips, table)
     catalog.ensure_table(spark, table, trips.schema, descriptions=COLUMN_DESCRIPTIONS)
@@ -43,7 +44,8 @@ def query_published_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_later_years(spark: SparkSession, data_dir: str, first_year: int = 2019) -> DataFrame:
     """Store the archive up to one year, then append all later years."""
-    archive, table = read_table(spark, data_dir, "archive_tripdata"), new_table_name(spark, "archive")
+    archive = read_table(spark, data_dir, "archive_tripdata")
+    table = new_table_name(spark, "archive")
     catalog.replace_table(archive.where(F.col("data_year") <= first_year), table)
     catalog.append_table(archive.where(F.col("data_year") > first_year), table)
     return spark.table(table)
@@ -51,7 +53,8 @@ def append_later_years(spark: SparkSession, data_dir: str, first_year: int = 201
 
 def empty_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Empty a filled table before loading it again, so that no row is doubled."""
-    archive, table = read_table(spark, data_dir, "archive_tripdata"), new_table_name(spark, "archive")
+    archive = read_table(spark, data_dir, "archive_tripdata")
+    table = new_table_name(spark, "archive")
     catalog.replace_table(archive, table)
     catalog.truncate_table(spark, table)
     catalog.append_table(archive, table)

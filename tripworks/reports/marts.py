@@ -67,7 +67,8 @@ def nth_slowest_dropoff(
     pickup_zones: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find each pickup zone's destinations of rank `n` by travel time; ties leave a gap."""
-    routes = for_month(travel_times, year, month).dropna(subset=["pickup_zone", "trip_duration_p90"])
+    required = ["pickup_zone", "trip_duration_p90"]
+    routes = for_month(travel_times, year, month).dropna(subset=required)
     if pickup_zones is not None:
         routes = routes.where(F.col("pickup_zone").isin(*pickup_zones))
     ranked = nth_ranked(routes, ["pickup_zone"], [F.desc("trip_duration_p90")], n)

@@ -40,13 +40,15 @@ def top_pickup_zones(
     spark: SparkSession, data_dir: str, day: date = date(2019, 10, 18), threshold: int = 13_000
 ) -> DataFrame:
     """List the pickup zones whose green trips took more than a threshold on one day."""
-    green, zones = read_trips(spark, data_dir, GREEN), read_zones(spark, data_dir)
+    green = read_trips(spark, data_dir, GREEN)
+    zones = read_zones(spark, data_dir)
     return trips.top_pickup_zones(green, GREEN, zones, day, threshold)
 
 
 def largest_tip_dropoff(spark: SparkSession, data_dir: str, month: date = BUSY_MONTH) -> DataFrame:
     """Find where each pickup zone's best-tipped green trip of a month ended."""
-    green, zones = read_trips(spark, data_dir, GREEN), read_zones(spark, data_dir)
+    green = read_trips(spark, data_dir, GREEN)
+    zones = read_zones(spark, data_dir)
     return trips.largest_tip_dropoff(green, GREEN, zones, month, next_month(month))
 
 
@@ -78,7 +80,8 @@ def longest_trips(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 
 def rarest_pickup_zones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """List the zone names with the fewest yellow pickups."""
-    yellow, zones = read_trips(spark, data_dir, YELLOW), read_zones(spark, data_dir)
+    yellow = read_trips(spark, data_dir, YELLOW)
+    zones = read_zones(spark, data_dir)
     return trips.rarest_pickup_zones(yellow, zones, k)
 
 
@@ -131,7 +134,8 @@ def product_records(
 ) -> DataFrame:
     """Write the chosen fields of every product as JSON records, and return them as stored."""
     pages = read_for_parsing(spark, data_dir, "product_documents")
-    return write_records(products.product_records(pages, fields), scratch.new_path(spark, "products"))
+    records = products.product_records(pages, fields)
+    return write_records(records, scratch.new_path(spark, "products"))
 
 
 def brand_average_price(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ FROM (VALUES ('up_to_1', -1e300, 1), ('1_to_3', 1, 3), ('3_to_7', 3, 7), ('7_to_
              ('over_10', 10, 1e300)) AS bands(band, low, high)"""
 
 LONGEST_TRIP_DAY = f"""
-SELECT lpep_pickup_datetime::DATE AS pickup_date, max({usable("trip_distance")}) AS max_trip_distance
+SELECT lpep_pickup_datetime::DATE AS pickup_date,
+       max({usable("trip_distance")}) AS max_trip_distance
 FROM green_tripdata
 WHERE pickup_date IN ('2019-10-11', '2019-10-24', '2019-10-26', '2019-10-31')
 GROUP BY 1 HAVING max_trip_distance IS NOT NULL ORDER BY 2 DESC, 1 LIMIT 1"""
@@ -57,7 +58,8 @@ LONGEST_TRIPS = """
 SELECT (row_number() OVER (
     ORDER BY duration_hours DESC, tpep_pickup_datetime, tpep_dropoff_datetime))::INT AS place, *
 FROM (
-    SELECT date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 3600 AS duration_hours,
+    SELECT date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 3600
+               AS duration_hours,
            tpep_pickup_datetime, tpep_dropoff_datetime
     FROM yellow_tripdata
 ) WHERE duration_hours IS NOT NULL QUALIFY place <= 5"""

@@ -43,7 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], columns: Columns) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence[object]], columns: Columns
+) -> DataFrame:
     """Turn a few rows, such as a job's report, into a frame that needs no Python workers."""
     values = list(zip(*rows, strict=True)) or [()] * len(columns)
     table = pa.table([pa.array(column) for column in values], names=list(columns))

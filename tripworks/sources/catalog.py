@@ -52,7 +52,8 @@ def replace_table(
     row groups. The rows go to a draft table that takes the name only when it is complete: a stop
     never leaves a half-written table, and the frame may read the table that it replaces.
     """
-    spark, draft = rows.sparkSession, f"{name}__draft"
+    spark = rows.sparkSession
+    draft = f"{name}__draft"
     drop_table(spark, draft)
     ensure_table(spark, draft, rows.schema, partition_by)
     append_table(rows, draft, partition_by, cluster_by)
@@ -80,7 +81,7 @@ def replace_partitions(
 ) -> None:
     """Make `rows` the content of the listed partitions, dropping those for which it has none.
 
-    The frame is evaluated twice, so cache it if it is costly. The step can be repeated after a stop.
+    The frame is evaluated twice, so cache it if it is costly. After a stop, repeat the step.
     """
     filled = partitions_of(rows, partition_by)
     if filled:

@@ -55,7 +55,8 @@ def parse_lenient(lines: DataFrame, columns: Columns) -> DataFrame:
 
 def parse_strings(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Read the fields of each UTF-8 line as text. Only fields that a line lacks are null."""
-    split = lines.where(F.is_valid_utf8("line")).withColumn("line", evaluate_once(split_fields("line")))
+    decodable = lines.where(F.is_valid_utf8("line"))
+    split = decodable.withColumn("line", evaluate_once(split_fields("line")))
     texts = [f"get(line, {position}) AS {quoted(name)}" for position, name in enumerate(names)]
     return split.selectExpr("*", *texts).drop("line")
 

@@ -35,7 +35,8 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
     A large table's scan has enough tasks by itself. Only a small one is shuffled.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    rows = read_table(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
     is_small = filesystem.total_size(spark, table_path(data_dir, name)) < cores * _SMALL_SPLIT_BYTES
     return rows.repartition(cores) if is_small else rows
 

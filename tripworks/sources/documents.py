@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import evaluate_once
 from tripworks.functions.json_text import STRICT, quote_numbers, with_json_object
 
 ABSENT = "N/A"

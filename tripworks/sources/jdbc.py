@@ -77,7 +77,8 @@ class Database:
         query = f"(SELECT {day} AS d, COUNT(*) AS n FROM {table} GROUP BY {day}) days"
         days = sorted(self.read(spark, query).dropna().collect())
         share = sum(rows for _, rows in days) / self.max_connections
-        marks, passed = [], 0
+        marks = []
+        passed = 0
         for start, rows in days:
             if passed >= share * (len(marks) + 1):
                 marks.append(f"{{ts '{start} 00:00:00'}}")

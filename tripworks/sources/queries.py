@@ -77,12 +77,14 @@ def products_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the for-hire trips as JSON records and read them back."""
-    return documents.write_records(read_trips(spark, data_dir, FHV), scratch.new_path(spark, "json"))
+    trips = read_trips(spark, data_dir, FHV)
+    return documents.write_records(trips, scratch.new_path(spark, "json"))
 
 
 def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a database table by the archived trips and read it back."""
-    database, trips = default_database(spark), read_table(spark, data_dir, "archive_tripdata")
+    database = default_database(spark)
+    trips = read_table(spark, data_dir, "archive_tripdata")
     database.write(trips, "archive_trips")
     return database.read(spark, "archive_trips", split_by="pickup_datetime")
 

@@ -73,7 +73,8 @@ def discard(spark: SparkSession, path: str) -> None:
 @contextmanager
 def cleaned_up(spark: SparkSession) -> Iterator[None]:
     """Delete the scratch data made inside the block; results that read it are then unusable."""
-    paths, databases = set(_own_paths), set(_own_databases)
+    paths = set(_own_paths)
+    databases = set(_own_databases)
     try:
         yield
     finally:
@@ -132,7 +133,8 @@ class Iterations:
 
     def advance(self, state: DataFrame) -> DataFrame:
         """Materialize the next state, then delete the one before it."""
-        previous, self._latest = self._latest, new_path(self._spark, "iteration")
+        previous = self._latest
+        self._latest = new_path(self._spark, "iteration")
         stored = materialize(state, self._latest)
         if previous is not None:
             discard(self._spark, previous)

@@ -18,7 +18,9 @@ FROM (
 )"""
 
 
-def typed_lines(service: Service, columns: Columns | None = None, extra_fields: bool = False) -> str:
+def typed_lines(
+    service: Service, columns: Columns | None = None, extra_fields: bool = False
+) -> str:
     """Select a service's data lines with their typed values and their `fault`."""
     columns = columns or service.columns
     texts = {name: f"nullif(fields[{i}], '')" for i, name in enumerate(columns, start=1)}
@@ -56,7 +58,7 @@ def product_fields(*names: str) -> str:
     return f"""
     SELECT doc_id, ordinal, {fields} FROM (
         SELECT doc_id, unnest(items) AS product, generate_subscripts(items, 1)::INT AS ordinal
-        FROM (SELECT doc_id, try(json_extract(body, '$.products[*]')) AS items FROM product_documents)
+        FROM (SELECT *, try(json_extract(body, '$.products[*]')) AS items FROM product_documents)
     ) WHERE json_type(product) = 'OBJECT'"""
 
 

@@ -59,13 +59,17 @@ def count_late_events(
             sink.upsert(totals, KEYS, run.journal(batch_id))
 
     sink.create(spark, StructType.fromDDL(ddl(_COLUMNS)), KEYS)
-    events = with_event_time(decode(run.subscribe(spark, topic), EVENT), "event_timestamp", None, run)
+    decoded = decode(run.subscribe(spark, topic), EVENT)
+    events = with_event_time(decoded, "event_timestamp", None, run)
     return run.each_batch(events.select("msg_id", "test_data", EVENT_TIME), add)
 
 
-def _count(events: DataFrame, latest_before: int | None, size: str, lateness: timedelta) -> DataFrame:
+def _count(
+    events: DataFrame, latest_before: int | None, size: str, lateness: timedelta
+) -> DataFrame:
     """Count one batch, given the greatest event time of all earlier ones in microseconds."""
-    micros, band = F.unix_micros(EVENT_TIME), F.shiftright("msg_id", _IDS_PER_BAND_BITS)
+    micros = F.unix_micros(EVENT_TIME)
+    band = F.shiftright("msg_id", _IDS_PER_BAND_BITS)
     mark = F.greatest("latest", F.lit(latest_before)) - lateness // timedelta(microseconds=1)
     late = F.coalesce(F.unix_micros("window.end") <= mark, F.lit(False))
     return (

@@ -100,7 +100,8 @@ def longest_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up the green and yellow CSV files from a folder; total the tables per file and day."""
-    database, folder = scratch.new_database(spark), restore_files(spark, data_dir, *METERED)
+    database = scratch.new_database(spark)
+    folder = restore_files(spark, data_dir, *METERED)
     tables = [TripTable(f"{database}.{service.table}", service) for service in METERED]
     load_arriving_files(spark, folder, tables, f"{database}.load_log", new_backlog_run(spark))
     trips = union_all(

@@ -34,7 +34,7 @@ class Sink(ABC):
 
     @abstractmethod
     def upsert(self, changes: DataFrame, keys: Sequence[str], journal: str) -> None:
-        """Replace or add rows by key, null matching null. `journal` is a path kept for the batch."""
+        """Replace or add rows by key, null matching null. `journal` is the batch's own path."""
 
     @abstractmethod
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -132,7 +132,8 @@ class DatabaseSink(Sink):
         done = f"{self.database.quoted(rows.sparkSession, 'batch_id')} >= {batch_id}"
         with self.database.transaction(rows.sparkSession) as sql:
             if not sql.executeQuery(f"SELECT 1 FROM {self._log} WHERE {own} AND {done}").next():
-                sql.execute(f"INSERT INTO {self.table} ({names}) SELECT {names} FROM {self._staged}")
+                staged = f"SELECT {names} FROM {self._staged}"
+                sql.execute(f"INSERT INTO {self.table} ({names}) {staged}")
                 sql.execute(f"DELETE FROM {self._log} WHERE {own}")
                 sql.execute(f"INSERT INTO {self._log} VALUES ({stream_id}, {batch_id})")
 
@@ -165,7 +166,8 @@ class DatabaseSink(Sink):
         )
         changes = ", ".join(f"{c} = s.{c}" for name, c in columns.items() if name not in keys)
         on_match = f"WHEN MATCHED THEN UPDATE SET {changes}" if update and changes else ""
-        names, values = ", ".join(columns.values()), ", ".join(f"s.{c}" for c in columns.values())
+        names = ", ".join(columns.values())
+        values = ", ".join(f"s.{c}" for c in columns.values())
         with self.database.transaction(rows.sparkSession) as sql:
             sql.execute(
                 f"MERGE INTO {self.table} t USING {self._staged} s ON {same_key} {on_match} "

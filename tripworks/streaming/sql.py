@@ -68,7 +68,9 @@ FROM (
 ) GROUP BY ALL"""
 
 SESSION_COUNTS = _sessions(
-    decoded("green_trip_messages", lpep_dropoff_datetime=TIME, pulocationid="int", dolocationid="int")
+    decoded(
+        "green_trip_messages", lpep_dropoff_datetime=TIME, pulocationid="int", dolocationid="int"
+    )
 )
 
 _ROW_MESSAGES = decoded(
