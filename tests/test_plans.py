@@ -5,18 +5,22 @@ from datetime import datetime
 import pytest
 
 from tests.builders import at, bag, raw_trips, zones
+from tests.comparison import assert_matches_sql, duck
+from tripworks.models import sql as model_sql
 from tripworks.plans.build import build_star_schema
 from tripworks.plans.refresh import RevenueTables
 from tripworks.schemas import GREEN, SERVICES, YELLOW
 from tripworks.sources import catalog
+from tripworks.sources.dataset import read_table, table_sql
 
 
 def test_an_error_skips_dependent_models_but_a_warning_does_not(spark, database):
-    raw = {service: raw_trips(spark, service, {}) for service in SERVICES.values()}
-
-    def build_with_unlisted_dropoff(service):
-        trips = raw_trips(spark, service, {}, {"pickup": at(1), "dolocationid": "99"})
-        results = build_star_schema({**raw, service: trips}, zones(spark), database)
+    def build_with_unlisted_dropoff(faulty):
+        tables = {service: f"{database}.{service.table}" for service in SERVICES.values()}
+        for service, table in tables.items():
+            unlisted = [{"pickup": at(1), "dolocationid": "99"}] if service is faulty else []
+            catalog.replace_table(raw_trips(spark, service, {}, *unlisted), table)
+        results = build_star_schema(tables, zones(spark), database)
         return {result.model: result[2:] for result in results}
 
     warned = build_with_unlisted_dropoff(YELLOW)
@@ -34,6 +38,17 @@ def test_an_error_skips_dependent_models_but_a_warning_does_not(spark, database)
     assert spark.table(f"{database}.fact_trips").count() == 2
 
 
+def test_every_built_model_can_be_read_from_another_session(spark, database, awkward_dir):
+    raw = {service: table_sql(spark, awkward_dir, service.table) for service in SERVICES.values()}
+    zone_list = read_table(spark, awkward_dir, "zone_lookup")
+    reader = spark.newSession()
+    for result in build_star_schema(raw, zone_list, database, enforce=False):
+        stored = reader.table(f"{database}.{result.model}")
+        expected = getattr(model_sql, result.model.upper())
+        columns = duck(awkward_dir).sql(expected).columns
+        assert_matches_sql(stored.select(columns), awkward_dir, expected)
+
+
 def test_a_stopped_refresh_run_again_equals_a_rebuild(spark, database, monkeypatch):
     march, april, may = (datetime(2020, month, 5) for month in (3, 4, 5))
     old = [{"pickup": march}, {"pickup": april}, {"pickup": may}, {"pickup": None}]

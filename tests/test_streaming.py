@@ -2,7 +2,9 @@
 
 import os
 from dataclasses import replace
+from pathlib import Path
 from unittest.mock import MagicMock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -123,6 +125,14 @@ def test_the_first_message_of_a_trip_stands(spark, topic, sink, backlog):
     assert bag(sink.read(spark), "total_amount") == {(5,): 1}
 
 
+def test_a_table_ignores_files_of_a_batch_that_was_not_committed(spark, topic, table, backlog):
+    send(spark, topic, event(0))
+    backlog.append(backlog.subscribe(spark, topic), table)
+    written = Path(urlparse(table.read(spark).inputFiles()[0]).path)
+    written.with_name("part-of-a-lost-task.parquet").write_bytes(written.read_bytes())
+    assert table.read(spark).count() == 1
+
+
 def test_a_database_takes_a_replayed_batch_once(spark):
     sink = DatabaseSink(default_database(spark), "results")
     rows = spark.range(2)

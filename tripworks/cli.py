@@ -10,22 +10,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tripworks.ingest import lake, loading
+from tripworks.ingest.database import copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list
 from tripworks.plans import build, refresh
 from tripworks.quality import files as file_audits
-from tripworks.schemas import METERED, SERVICES
+from tripworks.schemas import GREEN, METERED, SERVICES
 from tripworks.session import build_session, local_table
 from tripworks.sources import catalog, scratch
-from tripworks.sources.dataset import read_table
+from tripworks.sources.csv_rows import parse_lenient, parse_strings, sound_rows
+from tripworks.sources.dataset import table_sql
 from tripworks.sources.jdbc import URL_SETTING, Database
-from tripworks.sources.trip_files import find_files, month_of, read_file_lines
+from tripworks.sources.trip_files import (
+    find_file,
+    find_files,
+    month_of,
+    read_data_lines,
+    read_file_lines,
+)
 from tripworks.streaming import jobs, messages
 from tripworks.streaming.arrivals import load_arriving_files
 from tripworks.streaming.lateness import count_late_events
 from tripworks.streaming.runs import Backlog, Live, Run
 from tripworks.streaming.sinks import DatabaseSink, Sink, TableSink
-from tripworks.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic
+from tripworks.streaming.topics import EARLIEST, LATEST, FolderTopic, KafkaTopic, Topic
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +144,7 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and check the star schema."""
-    raw = {service: _source(spark, args, service.table) for service in SERVICES.values()}
+    raw = {service: _source_name(spark, args, service.table) for service in SERVICES.values()}
     zones = read_zone_list(spark, args.zones) if args.zones else _source(spark, args, "zone_lookup")
     results = build.build_star_schema(raw, zones, args.database, enforce=args.enforce)
     _show(local_table(spark, results, build.RESULT_COLUMNS), args)
@@ -153,9 +161,28 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(local_table(spark, replaced, dict.fromkeys(refresh.PARTITION_BY, "string")), args)
 
 
+def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace a table of a relational database by the sound lines of a service's files."""
+    service = SERVICES[args.service]
+    files = find_files(spark, args.files, [service])
+    if not files:
+        raise FileNotFoundError(f"{args.files} has no {service.name} files")
+    copy_files_to_database(spark, files, service, _database(spark), args.table)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send the rows of a month's green file to a topic as JSON messages."""
+    lines = read_data_lines(spark, [find_file(spark, args.files, GREEN, args.month)]).select("line")
+    if args.clean:
+        rows = messages.clean_trips(sound_rows(parse_lenient(lines, GREEN.columns)))
+    else:
+        rows = parse_strings(lines, GREEN.columns)
+    _topic(args).publish(messages.encode(rows))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a stream job from a topic into a table."""
-    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    topic = _topic(args)
     options = {}
     if args.job.startswith("copy"):
         options["fields"] = messages.EVENT if args.job == "copy-events" else messages.GREEN_ROW
@@ -180,12 +207,26 @@ def _trip_tables(args: argparse.Namespace, names: Sequence[str]) -> list[TripTab
 
 
 def _source(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame:
-    return read_table(spark, args.data, name) if args.data else spark.table(f"{args.source}.{name}")
+    return spark.sql(f"SELECT * FROM {_source_name(spark, args, name)}")
+
+
+def _source_name(spark: SparkSession, args: argparse.Namespace, name: str) -> str:
+    return table_sql(spark, args.data, name) if args.data else f"{args.source}.{name}"
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+
+
+def _database(spark: SparkSession) -> Database:
+    if url := spark.conf.get(URL_SETTING, None):
+        return Database(url)
+    raise SystemExit(f"set {URL_SETTING} to the address of the database")
 
 
 def _sink(spark: SparkSession, args: argparse.Namespace, table: str) -> Sink:
     if args.jdbc:
-        return DatabaseSink(Database(spark.conf.get(URL_SETTING)), table)
+        return DatabaseSink(_database(spark), table)
     return TableSink(f"{args.database}.{table}")
 
 
@@ -217,8 +258,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripworks", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     metered = [service.name for service in METERED]
-    files, target, layout, source, resumable, report = (
-        argparse.ArgumentParser(add_help=False) for _ in range(6)
+    files, target, layout, source, topic, resumable, report = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     files.add_argument("--files", required=True, help="folder of monthly CSV files")
     target.add_argument("--database", required=True, help="catalog database to write to")
@@ -227,6 +268,8 @@ def _parser() -> argparse.ArgumentParser:
     origin = source.add_mutually_exclusive_group(required=True)
     origin.add_argument("--data", help="data set folder that holds the raw tables")
     origin.add_argument("--source", help="catalog database that holds the raw tables")
+    topic.add_argument("--topic", required=True, help="folder of messages, or a Kafka topic's name")
+    topic.add_argument("--kafka", metavar="SERVERS", help="the Kafka servers that hold the topic")
     resumable.add_argument("--checkpoint", required=True, help="shared folder to save progress in")
     resumable.add_argument("--backlog", action="store_true", help="stop at the end of the input")
     report.add_argument("--rows", type=int, default=50, help="how many result rows to print")
@@ -266,10 +309,16 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_refresh, source, target, report)
     sub.add_argument("month", type=_month)
 
-    sub = command(_stream, target, resumable)
+    sub = command(_copy, files)
+    sub.add_argument("service", choices=list(SERVICES))
+    sub.add_argument("--table", required=True, help=f"table of the database in {URL_SETTING}")
+
+    sub = command(_publish, files, topic)
+    sub.add_argument("month", type=_month)
+    sub.add_argument("--clean", action="store_true", help="send seven typed fields with defaults")
+
+    sub = command(_stream, topic, target, resumable)
     sub.add_argument("job", choices=list(STREAM_JOBS))
-    sub.add_argument("--topic", required=True, help="folder of messages, or a Kafka topic's name")
-    sub.add_argument("--kafka", metavar="SERVERS", help="read the topic from these Kafka servers")
     sub.add_argument("--starting", choices=[EARLIEST, LATEST], default=EARLIEST)
     sub.add_argument("--table", required=True, help="table to write to")
     sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")

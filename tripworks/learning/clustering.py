@@ -52,7 +52,7 @@ def cluster_zones(facts: DataFrame, k: int = 4) -> DataFrame:
 def _with_kind(profiles: DataFrame, k: int) -> DataFrame:
     """Run k-means until no centre moves, from another start if a cluster ends up empty."""
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=k, predictionCol="kind", tol=0.0, maxIter=_MAX_STEPS)
+    kmeans = KMeans(k=k, predictionCol="kind", tol=1e-12, maxIter=_MAX_STEPS)
     for seed in _SEEDS:
         model = kmeans.setSeed(seed).fit(points)
         sizes = model.summary.clusterSizes

@@ -1,24 +1,29 @@
 """The four marts that summarize the fact tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripworks.functions.amounts import growth_ratio, ratio
+from tripworks.functions.amounts import growth_ratio
 from tripworks.functions.times import month_start, year_and_month
 from tripworks.models.facts import ROUTE, ZONE_NAMES, trip_seconds
 from tripworks.operators.percentiles import exact_percentiles
 from tripworks.schemas import TIME
 
-# Each revenue column of the monthly mart, with the fact column that it sums.
-REVENUE_COLUMNS = {
-    "revenue_monthly_fare": "fare_amount",
-    "revenue_monthly_extra": "extra",
-    "revenue_monthly_mta_tax": "mta_tax",
-    "revenue_monthly_tip_amount": "tip_amount",
-    "revenue_monthly_tolls_amount": "tolls_amount",
-    "revenue_monthly_ehail_fee": "ehail_fee",
-    "revenue_monthly_improvement_surcharge": "improvement_surcharge",
-    "revenue_monthly_total_amount": "total_amount",
+MONTHLY_MEASURES = {
+    "revenue_monthly_fare": "sum(fare_amount)",
+    "revenue_monthly_extra": "sum(extra)",
+    "revenue_monthly_mta_tax": "sum(mta_tax)",
+    "revenue_monthly_tip_amount": "sum(tip_amount)",
+    "revenue_monthly_tolls_amount": "sum(tolls_amount)",
+    "revenue_monthly_ehail_fee": "sum(ehail_fee)",
+    "revenue_monthly_improvement_surcharge": "sum(improvement_surcharge)",
+    "revenue_monthly_total_amount": "sum(total_amount)",
+    "total_monthly_trips": "count(*)",
+    "avg_monthly_passenger_count": "avg(passenger_count)",
+    # The mean of a decimal would be cut to six places.
+    "avg_monthly_trip_distance": "try_divide(double(sum(trip_distance)), count(trip_distance))",
 }
 
 QUARTER_ORDER = ("service_type", "year", "quarter")
@@ -36,18 +41,15 @@ FARE_INPUTS = (
 )
 
 
-def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
+def monthly_zone_revenue(
+    facts: DataFrame, measures: Sequence[str] = tuple(MONTHLY_MEASURES)
+) -> DataFrame:
     """Sum each charge, and count and average the trips, per pickup zone name, month and service."""
     return facts.groupBy(
         F.col("pickup_zone").alias("revenue_zone"),
         month_start("pickup_datetime").cast(TIME).alias("revenue_month"),
         "service_type",
-    ).agg(
-        *[F.sum(amount).alias(name) for name, amount in REVENUE_COLUMNS.items()],
-        F.count("*").alias("total_monthly_trips"),
-        F.avg("passenger_count").alias("avg_monthly_passenger_count"),
-        ratio(F.sum("trip_distance"), F.count("trip_distance")).alias("avg_monthly_trip_distance"),
-    )
+    ).agg(*[F.expr(f"{MONTHLY_MEASURES[name]} AS {name}") for name in measures])
 
 
 def quarterly_revenue(facts: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from tripworks.functions.amounts import cents, payment_description
 from tripworks.functions.keys import surrogate_key
 from tripworks.functions.parsing import whole_number
 from tripworks.functions.times import cut_to_second, time_text
-from tripworks.models.zones import with_location_ids
 from tripworks.operators.ranking import first_per_key
-from tripworks.schemas import CENTS, Service
+from tripworks.schemas import CENTS, FHV, Service
 from tripworks.sources.dataset import read_trips
 
 STAGED_COLUMNS = (
@@ -63,6 +62,18 @@ PREFERENCE = (
 STREET_HAIL = 1
 MISSING_PAYMENT_TYPE = 0
 
+_FHV_OUTPUTS = (
+    "dispatching_base_num",
+    "pickup_datetime",
+    "dropoff_datetime",
+    f"{whole_number.sql('pulocationid')} AS pickup_locationid",
+    f"{whole_number.sql('dolocationid')} AS dropoff_locationid",
+    "sr_flag",
+    "affiliated_base_number",
+)
+
+_KEY = ("pickup_second", "vendor_text")
+
 # The columns that are computed only for the records that are kept.
 _DERIVED = {
     "tripid": surrogate_key.sql(["vendor_text", time_text.sql("pickup_second")]),
@@ -83,14 +94,9 @@ def stage_trips(
     needed = {name.removesuffix("_description") for name in columns}
     last = max((i for i, name in enumerate(PREFERENCE) if name in needed), default=0)
     deciding = PREFERENCE[: last + 1]
-    typed = raw.where("vendorid IS NOT NULL").selectExpr(
-        f"{cut_to_second.sql(service.pickup)} AS pickup_second",
-        "vendorid AS vendor_text",
-        *[f"{_typed(name, service)} AS {name}" for name in deciding],
-    )
-    order = [F.asc_nulls_last(name) for name in deciding]
-    kept = first_per_key(typed, ["pickup_second", "vendor_text"], order)
-    return kept.selectExpr([f"{_DERIVED.get(name, name)} AS {name}" for name in columns])
+    records = raw.where(F.isnotnull(service.sender)).selectExpr(_records(service, deciding))
+    kept = first_per_key(records, _KEY, [F.asc_nulls_last(name) for name in deciding])
+    return kept.selectExpr(_outputs(columns))
 
 
 def read_staged(
@@ -102,15 +108,25 @@ def read_staged(
 
 def stage_fhv(raw: DataFrame) -> DataFrame:
     """Type the for-hire trips that name a dispatching base. Repeated rows all stay."""
-    return with_location_ids(raw.where(F.col("dispatching_base_num").isNotNull())).select(
-        "dispatching_base_num",
-        "pickup_datetime",
-        "dropoff_datetime",
-        "pickup_locationid",
-        "dropoff_locationid",
-        "sr_flag",
-        "affiliated_base_number",
-    )
+    return raw.where(F.isnotnull(FHV.sender)).selectExpr(*_FHV_OUTPUTS)
+
+
+def staging_sql(raw_table: str, service: Service) -> str:
+    """Write a service's staging model as a query on a table, to be stored as a view."""
+    raw = f"{raw_table} WHERE {service.sender} IS NOT NULL"
+    if service is FHV:
+        return f"SELECT {', '.join(_FHV_OUTPUTS)} FROM {raw}"
+    order = ", ".join(f"{name} NULLS LAST" for name in PREFERENCE)
+    return f"""
+        SELECT {", ".join(_outputs(STAGED_COLUMNS))} FROM (
+            SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY {order}) AS place
+            FROM (SELECT {", ".join(_records(service, PREFERENCE))} FROM {raw})
+        ) WHERE place = 1"""
+
+
+def model_name(service: Service) -> str:
+    """Return the name of a service's staging model."""
+    return f"stage_{service.name}"
 
 
 def trial_sample(staged: DataFrame, rows: int = 100) -> DataFrame:
@@ -118,6 +134,16 @@ def trial_sample(staged: DataFrame, rows: int = 100) -> DataFrame:
     return staged.orderBy("tripid").limit(rows)
 
 
+def _records(service: Service, columns: Sequence[str]) -> list[str]:
+    """Select the key by which duplicates are found, and some typed columns."""
+    key = [f"{cut_to_second.sql(service.pickup)} AS pickup_second", "vendorid AS vendor_text"]
+    return key + [f"{_typed(name, service)} AS {name}" for name in columns]
+
+
+def _outputs(columns: Sequence[str]) -> list[str]:
+    return [f"{_DERIVED.get(name, name)} AS {name}" for name in columns]
+
+
 def _typed(name: str, service: Service) -> str:
     """Return the SQL that gives a staged column from a service's raw columns."""
     match name:

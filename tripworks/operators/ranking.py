@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.columns import ColumnOrName
 from tripworks.operators.combine import join_summary
+from tripworks.sources.scratch import materialize
 
 
 def top_per_key(
@@ -55,4 +56,4 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     greater = Window.orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1
     ranks = rows.groupBy(count).agg(F.count("*").alias("_rows")).select(count, rank.alias(name))
-    return join_summary(rows, ranks, [count])
+    return join_summary(rows, materialize(ranks), [count])

@@ -11,7 +11,7 @@ from tripworks.models import facts, marts, staging, zones
 from tripworks.plans.refresh import PARTITION_BY, with_month
 from tripworks.quality.checks import ERROR, WARN, Check, run_checks
 from tripworks.quality.suite import model_checks
-from tripworks.schemas import FHV, GREEN, YELLOW, Columns, Service
+from tripworks.schemas import GREEN, YELLOW, Columns, Service
 from tripworks.sources import catalog
 from tripworks.sources.scratch import cached
 
@@ -30,14 +30,13 @@ RESULT_COLUMNS: Columns = {
 }
 
 
-class Model(NamedTuple):
-    """A view or table, with the function that makes it from the relations named in `inputs`.
+class Table(NamedTuple):
+    """A stored model, with the function that makes it from the models named in `inputs`.
 
-    A table with a `monthly_by` time is laid out so that `RevenueTables` can refresh it.
+    One with a `monthly_by` time is laid out so that `RevenueTables` can refresh it.
     """
 
     name: str
-    kind: str
     inputs: list[str]
     define: Callable[..., DataFrame]
     monthly_by: str | None = None
@@ -54,68 +53,65 @@ class ModelResult(NamedTuple):
     errors: int | None = None
 
 
-MODELS = (
-    Model("stage_green", VIEW, [GREEN.table], lambda raw: staging.stage_trips(raw, GREEN)),
-    Model("stage_yellow", VIEW, [YELLOW.table], lambda raw: staging.stage_trips(raw, YELLOW)),
-    Model("stage_fhv", VIEW, [FHV.table], staging.stage_fhv),
-    Model("dim_zones", TABLE, ["zone_lookup"], zones.dim_zones),
-    Model(
+TABLES = (
+    Table("dim_zones", ["zone_lookup"], zones.dim_zones),
+    Table(
         "fact_trips",
-        TABLE,
         ["stage_green", "stage_yellow", "dim_zones"],
         lambda green, yellow, dim: facts.fact_trips({GREEN: green, YELLOW: yellow}, dim),
         "pickup_datetime",
     ),
-    Model("fhv_trips", TABLE, ["stage_fhv", "dim_zones"], facts.fhv_trips),
-    Model(
-        "monthly_zone_revenue", TABLE, ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"
-    ),
-    Model("quarterly_revenue", TABLE, ["fact_trips"], marts.quarterly_revenue),
-    Model("monthly_fare_percentiles", TABLE, ["fact_trips"], marts.monthly_fare_percentiles),
-    Model("travel_time_p90", TABLE, ["fhv_trips"], marts.travel_time_p90),
+    Table("fhv_trips", ["stage_fhv", "dim_zones"], facts.fhv_trips),
+    Table("monthly_zone_revenue", ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"),
+    Table("quarterly_revenue", ["fact_trips"], marts.quarterly_revenue),
+    Table("monthly_fare_percentiles", ["fact_trips"], marts.monthly_fare_percentiles),
+    Table("travel_time_p90", ["fhv_trips"], marts.travel_time_p90),
 )
 
 
 def build_star_schema(
-    raw: Mapping[Service, DataFrame], zone_list: DataFrame, database: str, *, enforce: bool = True
+    raw_tables: Mapping[Service, str], zone_list: DataFrame, database: str, *, enforce: bool = True
 ) -> list[ModelResult]:
-    """Publish the staging views and replace the tables of a database, checking each model.
+    """Replace the staging views and the tables of a database, checking each before it is used.
 
-    A model with a check in error is itself built, but all that depend on it are skipped and keep
-    their earlier content, unless `enforce` is off. Warnings stop nothing. Each table is replaced
-    whole, so a stopped build is resumed by running it again.
+    `raw_tables` names each service's trips as SQL would. A model with a check in error is itself
+    built, but all that depend on it are skipped and keep their earlier content, unless `enforce`
+    is off. Warnings stop nothing. A stopped build is resumed by running it again.
     """
-    ready = {service.table: rows for service, rows in raw.items()}
-    ready["zone_lookup"] = catalog.replace_table(zone_list, f"{database}.zone_lookup")
-    checks = model_checks(ready["zone_lookup"])
+    spark = zone_list.sparkSession
+    usable = {"zone_lookup": catalog.replace_table(zone_list, f"{database}.zone_lookup")}
+    checks = model_checks(usable["zone_lookup"])
     results = []
-    with ExitStack() as kept:
-        for model in MODELS:
-            if not ready.keys() >= set(model.inputs):
-                results.append(ModelResult(model.name, model.kind, SKIPPED))
-                continue
-            rows = model.define(*(ready[name] for name in model.inputs))
-            if model.kind == TABLE:
-                rows = _store(model, rows, f"{database}.{model.name}")
+
+    def admit(name: str, kind: str, rows: DataFrame) -> None:
+        results.append(_inspect(name, kind, rows, checks.get(name, [])))
+        if not (enforce and results[-1].errors):
+            usable[name] = rows
+
+    with ExitStack() as until_done:
+        for service, raw_table in raw_tables.items():
+            name = staging.model_name(service)
+            query = staging.staging_sql(raw_table, service)
+            view = catalog.replace_view(spark, f"{database}.{name}", query)
+            admit(name, VIEW, until_done.enter_context(cached(view)) if name in checks else view)
+        for table in TABLES:
+            if all(name in usable for name in table.inputs):
+                rows = table.define(*(usable[name] for name in table.inputs))
+                admit(table.name, TABLE, _store(table, rows, database))
             else:
-                rows = catalog.publish_view(rows, model.name)
-                if model.name in checks:
-                    kept.enter_context(cached(rows))
-            result = _inspect(model, rows, checks.get(model.name, []))
-            results.append(result)
-            if not (enforce and result.errors):
-                ready[model.name] = rows
+                results.append(ModelResult(table.name, TABLE, SKIPPED))
     return results
 
 
-def _store(model: Model, rows: DataFrame, table: str) -> DataFrame:
-    if model.monthly_by is None:
-        return catalog.replace_table(rows, table)
-    return catalog.replace_table(with_month(rows, model.monthly_by), table, PARTITION_BY)
+def _store(table: Table, rows: DataFrame, database: str) -> DataFrame:
+    name = f"{database}.{table.name}"
+    if table.monthly_by is None:
+        return catalog.replace_table(rows, name)
+    return catalog.replace_table(with_month(rows, table.monthly_by), name, PARTITION_BY)
 
 
-def _inspect(model: Model, rows: DataFrame, checks: Sequence[Check]) -> ModelResult:
+def _inspect(name: str, kind: str, rows: DataFrame, checks: Sequence[Check]) -> ModelResult:
     row_count = rows.count()
-    report = run_checks(model.name, rows, checks).collect() if checks else []
+    report = run_checks(name, rows, checks).collect() if checks else []
     statuses = Counter(check.status for check in report)
-    return ModelResult(model.name, model.kind, BUILT, row_count, statuses[WARN], statuses[ERROR])
+    return ModelResult(name, kind, BUILT, row_count, statuses[WARN], statuses[ERROR])

@@ -8,13 +8,13 @@ from tripworks.plans import build, refresh
 from tripworks.schemas import METERED, SERVICES
 from tripworks.session import local_table
 from tripworks.sources import catalog, scratch
-from tripworks.sources.dataset import read_trips
+from tripworks.sources.dataset import read_trips, table_sql
 from tripworks.sources.trip_files import month_of
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all ten models, and report on each."""
-    raw = {service: read_trips(spark, data_dir, service) for service in SERVICES.values()}
+    raw = {service: table_sql(spark, data_dir, service.table) for service in SERVICES.values()}
     zone_list = read_zone_list(spark, restore_zone_file(spark, data_dir))
     results = build.build_star_schema(raw, zone_list, scratch.new_database(spark))
     return local_table(spark, results, build.RESULT_COLUMNS)

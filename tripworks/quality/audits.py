@@ -12,7 +12,7 @@ from tripworks.models.facts import ROUTE
 from tripworks.models.staging import stage_fhv, stage_trips
 from tripworks.models.zones import join_zone, known_zones
 from tripworks.operators.combine import join_summary, union_all
-from tripworks.schemas import FHV, Service
+from tripworks.schemas import CENTS_TOTAL, CHARGES, FHV, Service
 from tripworks.sources.trip_files import month_of
 from tripworks.streaming.messages import decode
 
@@ -20,15 +20,13 @@ from tripworks.streaming.messages import decode
 def row_loss_funnel(raw: DataFrame, service: Service, zones: DataFrame) -> DataFrame:
     """Count per pickup month how many raw rows each cleaning rule removes, and how many stay."""
     if service is FHV:
-        sender = "dispatching_base_num"
         staged = stage_fhv(raw)
         pickup = "pickup_datetime"
     else:
-        sender = "vendorid"
         pickup = "pickup_second"
         staged = stage_trips(raw, service, [pickup, *ROUTE])
     arrived = raw.groupBy(month_start(service.pickup).alias("pickup_month")).agg(
-        F.count("*").alias("raw_rows"), F.count(sender).alias("with_vendor")
+        F.count("*").alias("raw_rows"), F.count(service.sender).alias("with_vendor")
     )
     for role in ("pickup", "dropoff"):
         staged = join_zone(staged, known_zones(zones), role, "left")
@@ -104,6 +102,25 @@ def match_refunds(raw: DataFrame, service: Service) -> DataFrame:
     )
 
 
+def unbalanced_totals(raw: DataFrame, service: Service) -> DataFrame:
+    """Count per file and vendor the trips whose total is above or below the sum of its parts.
+
+    A missing part counts as 0, and a trip without a total is neither.
+    """
+    parts = [f"zeroifnull({cents.sql(name)})" for name in CHARGES if name in service.columns]
+    excess = F.col("excess")
+    return (
+        raw.withColumn("excess", F.expr(" - ".join([cents.sql("total_amount"), *parts])))
+        .groupBy(_named(service), "filename", "vendorid")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(excess > 0).alias("above_parts"),
+            F.count_if(excess < 0).alias("below_parts"),
+            F.sum(excess).cast(CENTS_TOTAL).alias("net_excess"),
+        )
+    )
+
+
 def reconcile_with_topic(trips: DataFrame, messages: DataFrame, service: Service) -> DataFrame:
     """List the trips that a file and the topic published from it hold in different numbers."""
     identity = ["vendorid", "pickup_text", "dropoff_text", "pulocationid", "dolocationid"]

@@ -9,6 +9,7 @@ from tripworks.functions.columns import evaluate_once, first_match
 from tripworks.functions.csv_text import field_count, split_fields
 from tripworks.functions.parsing import is_number, parse_time, whole_number
 from tripworks.operators.combine import join_summary
+from tripworks.sources.scratch import materialize
 from tripworks.sources.trip_files import expected_fields, service_of
 
 
@@ -49,7 +50,7 @@ def compare_totals(counts: DataFrame, expected: Mapping[str, int]) -> DataFrame:
 
 def find_invalid_utf8(file_lines: DataFrame) -> DataFrame:
     """List the lines that aren't well-formed UTF-8, marking the first of each file."""
-    invalid = file_lines.where(~F.is_valid_utf8(F.col("line_bytes").cast("string")))
+    invalid = materialize(file_lines.where(~F.is_valid_utf8(F.col("line_bytes").cast("string"))))
     firsts = invalid.groupBy("filename").agg(F.min("line_no").alias("first_line"))
     is_first = F.col("line_no") == F.col("first_line")
     return join_summary(invalid, firsts, ["filename"]).select(

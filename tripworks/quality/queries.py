@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripworks.functions.amounts import cents
 from tripworks.models import marts
 from tripworks.models.facts import ROUTE, fact_trips, read_facts
-from tripworks.models.staging import STAGED_COLUMNS, read_staged
+from tripworks.models.staging import model_name, read_staged
 from tripworks.models.zones import read_zones
 from tripworks.operators.combine import union_all
 from tripworks.operators.summaries import describe, profile_columns
@@ -24,9 +24,12 @@ from tripworks.sources.trip_files import month_of
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check of the warehouse and report each as pass, warn or error."""
     zones = read_zones(spark, data_dir)
-    staged = _stored_staging(spark, data_dir, STAGED_COLUMNS)
-    models = {_model(service): rows for service, rows in staged.items()}
-    models["monthly_zone_revenue"] = marts.monthly_zone_revenue(fact_trips(staged, zones))
+    checked = ["tripid", *ROUTE, "payment_type", "pickup_datetime", "total_amount"]
+    staged = _stored_staging(spark, data_dir, checked)
+    facts = fact_trips(staged, zones, ["service_type", "pickup_zone", *checked])
+    revenue = marts.monthly_zone_revenue(facts, [suite.REVENUE_PRESENT.column])
+    models = {model_name(service): rows for service, rows in staged.items()}
+    models["monthly_zone_revenue"] = revenue
     return union_all(
         run_checks(name, models[name], checks) for name, checks in suite.model_checks(zones).items()
     )
@@ -35,7 +38,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trip ids that repeat within a staging model or within the fact table."""
     staged = _stored_staging(spark, data_dir, ["tripid", *ROUTE])
-    models = {_model(service): rows for service, rows in staged.items()}
+    models = {model_name(service): rows for service, rows in staged.items()}
     models["fact_trips"] = fact_trips(staged, read_zones(spark, data_dir), ["tripid"])
     return union_all(
         Unique("tripid").violations(rows).select(F.lit(name).alias("model"), "*")
@@ -55,7 +58,7 @@ def check_relationship(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the location ids of staged trips that the zone list lacks."""
     trips = union_all(
         read_staged(spark, data_dir, service, ["tripid", *ROUTE]).withColumn(
-            "model", F.lit(_model(service))
+            "model", F.lit(model_name(service))
         )
         for service in METERED
     )
@@ -68,7 +71,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         suite.KNOWN_PAYMENT_TYPE.violations(
             read_staged(spark, data_dir, service, ["payment_type"])
-        ).select(F.lit(_model(service)).alias("model"), "*")
+        ).select(F.lit(model_name(service)).alias("model"), "*")
         for service in METERED
     )
 
@@ -159,6 +162,14 @@ def match_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unbalanced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per file and vendor the green and yellow trips whose charges don't add up."""
+    return union_all(
+        audits.unbalanced_totals(read_trips(spark, data_dir, service), service)
+        for service in METERED
+    )
+
+
 def reconcile_stream_with_file(
     spark: SparkSession, data_dir: str, month: str = "2019-10"
 ) -> DataFrame:
@@ -173,10 +184,6 @@ def linked_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.linked_trip_records(read_trips(spark, data_dir, YELLOW), YELLOW)
 
 
-def _model(service: Service) -> str:
-    return f"stage_{service.name}"
-
-
 def _stored_staging(
     spark: SparkSession, data_dir: str, columns: Sequence[str]
 ) -> dict[Service, DataFrame]:

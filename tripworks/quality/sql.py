@@ -18,7 +18,7 @@ from tripworks.models.sql import (
     STAGE_FHV,
     STAGED_TRIPS,
 )
-from tripworks.schemas import GREEN, METERED, Service
+from tripworks.schemas import CHARGES, GREEN, METERED, Service
 from tripworks.sources.sql import SPLIT_LINES
 from tripworks.streaming.sql import decoded
 
@@ -189,6 +189,16 @@ SELECT service, vendorid, pickup_datetime, dropoff_datetime, pulocationid, doloc
 FROM (SELECT *, {cents("total_amount")} AS paid FROM ({_RAW_METERED}))
 GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING refunds > 0"""
 
+UNBALANCED_TOTALS = f"""
+SELECT service, filename, vendorid, count(*) AS trips,
+       count(*) FILTER (paid > parts) AS above_parts, count(*) FILTER (paid < parts) AS below_parts,
+       {total("paid - parts")} AS net_excess
+FROM (
+    SELECT *, {cents("total_amount")} AS paid,
+           list_sum([0, {", ".join(map(cents, CHARGES))}]) AS parts
+    FROM ({_RAW_METERED})
+) GROUP BY ALL"""
+
 _IDENTITY = dict.fromkeys(
     ["vendorid", GREEN.pickup, GREEN.dropoff, "pulocationid", "dolocationid"], "string"
 )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.times import in_period, quarter_label
-from tripworks.models.marts import FARE_PERCENTILES, SERVICE_MONTH, valid_fares
+from tripworks.models.marts import FARE_PERCENTILES, SERVICE_MONTH
 from tripworks.operators.combine import join_summary
 from tripworks.operators.percentiles import exact_percentiles
 from tripworks.operators.ranking import nth_ranked
@@ -24,15 +24,12 @@ def recent_trips(facts: DataFrame, days_back: int = 30, as_of: date | None = Non
     return facts.where(in_period("pickup_datetime", first_recent_day(days_back, as_of), None))
 
 
-def fares_with_percentiles(facts: DataFrame) -> DataFrame:
-    """Put the high fare percentiles of its service and month beside every valid fare.
+def fares_with_percentiles(fares: DataFrame) -> DataFrame:
+    """Put the high percentiles of its service and month beside each of the `valid_fares`.
 
-    A window would pass each month through one task. Instead the percentiles are aggregated and
-    stored first, which lets Spark see that they are small enough to join without a shuffle.
+    A window would pass each month through one task. Instead the fares are read twice: once for the
+    percentiles, which are stored so that Spark sees how small they are, and once to join those.
     """
-    fares = materialize(
-        valid_fares(facts).select("service_type", "tripid", "year", "month", "fare_amount")
-    )
     monthly = exact_percentiles(fares, SERVICE_MONTH, "fare_amount", FARE_PERCENTILES)
     return join_summary(fares, materialize(monthly.drop("row_count")), SERVICE_MONTH)
 

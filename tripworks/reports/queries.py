@@ -101,7 +101,9 @@ def recent_trips(
 def fares_with_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the month's high fare percentiles beside every valid trip, to see which stand out."""
     facts = read_facts(spark, data_dir, ["tripid", *marts.FARE_INPUTS])
-    return mart_reports.fares_with_percentiles(facts)
+    columns = ["service_type", "tripid", "year", "month", "fare_amount"]
+    fares = scratch.materialize(marts.valid_fares(facts).select(columns))
+    return mart_reports.fares_with_percentiles(fares)
 
 
 def best_and_worst_quarters(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:

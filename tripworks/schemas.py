@@ -13,10 +13,14 @@ CENTS_TOTAL = "decimal(28,2)"
 
 @dataclass(frozen=True, eq=False)
 class Service:
-    """A kind of trip, with the fields of its monthly files."""
+    """A kind of trip, with the fields of its monthly files.
+
+    `sender`, `pickup` and `dropoff` name the columns that say who reported a trip and when it ran.
+    """
 
     name: str
     label: str
+    sender: str
     pickup: str
     dropoff: str
     columns: Columns
@@ -30,6 +34,7 @@ class Service:
 YELLOW = Service(
     name="yellow",
     label="Yellow",
+    sender="vendorid",
     pickup="tpep_pickup_datetime",
     dropoff="tpep_dropoff_datetime",
     columns={
@@ -57,6 +62,7 @@ YELLOW = Service(
 GREEN = Service(
     name="green",
     label="Green",
+    sender="vendorid",
     pickup="lpep_pickup_datetime",
     dropoff="lpep_dropoff_datetime",
     columns={
@@ -86,6 +92,7 @@ GREEN = Service(
 FHV = Service(
     name="fhv",
     label="FHV",
+    sender="dispatching_base_num",
     pickup="pickup_datetime",
     dropoff="dropoff_datetime",
     columns={
@@ -102,6 +109,18 @@ FHV = Service(
 METERED = (GREEN, YELLOW)
 SERVICES = {service.name: service for service in (GREEN, YELLOW, FHV)}
 
+# The amounts that should add up to a metered trip's `total_amount`.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "ehail_fee",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
+
 ZONE_COLUMNS: Columns = {
     "locationid": "string",
     "borough": "string",

@@ -39,7 +39,11 @@ def ensure_table(
     if spark.catalog.tableExists(name):
         return
     columns = ", ".join(_definition(field, descriptions or {}) for field in schema)
-    layout = f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    layout = ""
+    if partition_by:
+        # Unlike the session's setting, the table's own cannot be changed by another thread.
+        layout = " OPTIONS (partitionOverwriteMode 'dynamic')"
+        layout += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet{layout}")
 
 
@@ -132,11 +136,16 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.table(name)
 
 
+def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a view that outlives the session, and return it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS {query}")
+    return spark.table(name)
+
+
 def register_parquet_folder(
     spark: SparkSession, name: str, folder: str, schema: StructType | None = None
 ) -> DataFrame:
-    """Put an external table over all Parquet files below a folder, leaving them in place."""
-    drop_table(spark, name)
+    """Put a new external table over all Parquet files below a folder, leaving them in place."""
     return spark.catalog.createTable(name, folder, "parquet", schema, recursiveFileLookup="true")
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripworks import schemas
+from tripworks.functions.macro import quoted
 from tripworks.schemas import Columns, Service
 from tripworks.sources import filesystem
 
@@ -25,6 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_sql(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Name a table for use in SQL, in a way that holds in any session."""
+    return f"parquet.{quoted(filesystem.qualified(spark, table_path(data_dir, name)))}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))

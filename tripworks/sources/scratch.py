@@ -11,11 +11,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.session import is_single_process
+from tripworks.session import configured, is_single_process
 from tripworks.sources import catalog, filesystem
 
 _COMPLETE = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _own_paths: set[str] = set()
 _own_databases: set[str] = set()
@@ -44,7 +45,8 @@ def new_path(spark: SparkSession, purpose: str, inside: str | None = None) -> st
     The second kind is for files that are prepared on the store where they will be published.
     """
     prefix = "_tripworks" if inside else "tripworks"
-    path = _unused_path(spark, inside or shared_folder(spark), f"{prefix}-{purpose}")
+    folder = filesystem.qualified(spark, inside or shared_folder(spark))
+    path = f"{folder}/{prefix}-{new_name(purpose)}"
     _own_paths.add(path)
     return path
 
@@ -117,7 +119,8 @@ def written_ahead(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors inside the block; lost parts are computed again."""
-    rows.persist()
+    with configured(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -141,11 +144,6 @@ class Iterations:
         return stored
 
 
-def _unused_path(spark: SparkSession, folder: str, prefix: str) -> str:
-    store, location = filesystem.locate(spark, folder)
-    return f"{store.makeQualified(location).toString()}/{prefix}-{uuid.uuid4().hex}"
-
-
 def _delete(spark: SparkSession, own_path: str) -> None:
     store, location = filesystem.locate(spark, own_path)
     store.delete(location, True)

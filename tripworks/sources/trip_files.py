@@ -83,6 +83,13 @@ def find_files(
     return [file for file in files.values() if file.parts]
 
 
+def find_file(spark: SparkSession, folder: str, service: Service, month: str) -> TripFile:
+    """Return a service's delivery for one `yyyy-MM` month, which must exist."""
+    if files := find_files(spark, folder, [service], month, month):
+        return files[0]
+    raise FileNotFoundError(f"{folder} has no {service.name} file for {month}")
+
+
 def read_data_lines(
     spark: SparkSession, files: Sequence[TripFile], *, unpacked_names: bool = False
 ) -> DataFrame:

@@ -47,6 +47,8 @@ def load_arriving_files(
                 if waiting := [file for file in files if file.unpacked_name not in done]:
                     outcomes += load_files(session, waiting, table)
         catalog.append_table(local_table(session, outcomes, OUTCOME_COLUMNS), load_log)
+        for name in (load_log, *(table.name for table in tables)):
+            spark.catalog.refreshTable(name)
 
     catalog.ensure_table(spark, load_log, StructType.fromDDL(ddl(OUTCOME_COLUMNS)))
     for table in tables:

@@ -4,6 +4,7 @@ Spark moves its watermark only between batches, so what it drops depends on how
 batched. This job judges each message against all that came before it instead.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +65,26 @@ def count_late_events(
     return run.each_batch(events.select("msg_id", "test_data", EVENT_TIME), add)
 
 
+def delay_profile(events: DataFrame, time: str, allowances: Sequence[int]) -> DataFrame:
+    """Count the events that were more than each number of seconds behind an earlier message.
+
+    This shows what a choice of lateness would cost before a job is run with it. `events` has a
+    `msg_id` and is read twice.
+    """
+    timed = events.where(F.isnotnull(time))
+    band = F.shiftright("msg_id", _IDS_PER_BAND_BITS)
+    delayed = with_preceding(timed, "latest", F.max, time, order_by="msg_id", band=band)
+    counts = [
+        F.struct(
+            F.lit(seconds).alias("allowed_seconds"),
+            F.count("*").alias("messages"),
+            F.count_if(F.col("latest") - F.col(time) > timedelta(seconds=seconds)).alias("beyond"),
+        )
+        for seconds in allowances
+    ]
+    return delayed.agg(F.array(counts).alias("counts")).select(F.inline("counts"))
+
+
 def _count(
     events: DataFrame, latest_before: int | None, size: str, lateness: timedelta
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The stream jobs run over a data set's stored messages, each into a scratch table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +11,10 @@ from tripworks.ingest.trip_table import TripTable
 from tripworks.models.zones import read_zones
 from tripworks.operators.combine import union_all
 from tripworks.operators.ranking import rank_by_count
-from tripworks.schemas import GREEN, METERED, Columns
+from tripworks.schemas import GREEN, METERED, TIME, Columns
 from tripworks.sources import scratch
 from tripworks.sources.csv_rows import parse_strings
-from tripworks.sources.dataset import TOPICS, read_trips
+from tripworks.sources.dataset import TOPICS, read_for_parsing, read_trips
 from tripworks.sources.trip_files import find_files, read_data_lines, restore_files
 from tripworks.streaming import jobs, lateness, messages
 from tripworks.streaming.arrivals import load_arriving_files
@@ -44,6 +44,24 @@ def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select(*lateness.KEYS, *lateness.COUNTS)
 
 
+def message_delays(
+    spark: SparkSession, data_dir: str, allowances: Sequence[int] = (0, 1, 5, 15, 60, 3600)
+) -> DataFrame:
+    """Count each topic's messages that arrived more than some seconds out of order."""
+    event_times = {
+        "event_messages": ("event_timestamp", messages.EPOCH_MILLIS),
+        "green_row_messages": (GREEN.pickup, TIME),
+        "green_trip_messages": (GREEN.dropoff, TIME),
+    }
+    profiles = []
+    for topic, (time, kind) in event_times.items():
+        events = messages.decode(read_for_parsing(spark, data_dir, topic), {time: kind})
+        times = scratch.materialize(events.select("msg_id", time))
+        profile = lateness.delay_profile(times, time, allowances)
+        profiles.append(profile.select(F.lit(topic).alias("topic"), "*"))
+    return union_all(profiles)
+
+
 def session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each route's unbroken streaks of trips."""
     return _drained(spark, jobs.count_sessions, stored_topic(data_dir, "green_trip_messages"))

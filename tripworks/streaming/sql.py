@@ -67,12 +67,12 @@ FROM (
     FROM ({EVENTS}) WHERE event_timestamp IS NOT NULL
 ) GROUP BY ALL"""
 
-SESSION_COUNTS = _sessions(
-    decoded(
-        "green_trip_messages", lpep_dropoff_datetime=TIME, pulocationid="int", dolocationid="int"
-    )
+_TRIP_MESSAGES = decoded(
+    "green_trip_messages", lpep_dropoff_datetime=TIME, pulocationid="int", dolocationid="int"
 )
 
+SESSION_COUNTS = _sessions(_TRIP_MESSAGES)
+
 _ROW_MESSAGES = decoded(
     "green_row_messages",
     vendorid="string",
@@ -83,6 +83,24 @@ _ROW_MESSAGES = decoded(
     total_amount=CENTS,
 )
 
+MESSAGE_DELAYS = union(
+    f"""
+    SELECT '{topic}' AS topic, unnest([0, 1, 5, 15, 60, 3600]) AS allowed_seconds,
+           count(*) AS messages,
+           unnest([count(*) FILTER (delay > 0), count(*) FILTER (delay > 1000),
+                   count(*) FILTER (delay > 5000), count(*) FILTER (delay > 15000),
+                   count(*) FILTER (delay > 60000), count(*) FILTER (delay > 3600000)]) AS beyond
+    FROM (
+        SELECT date_diff('millisecond', {time}, max({time}) OVER (ORDER BY msg_id)) AS delay
+        FROM ({events}) WHERE {time} IS NOT NULL
+    )"""
+    for topic, time, events in (
+        ("event_messages", "event_timestamp", EVENTS),
+        ("green_row_messages", GREEN.pickup, _ROW_MESSAGES),
+        ("green_trip_messages", GREEN.dropoff, _TRIP_MESSAGES),
+    )
+)
+
 STREAM_SLIDING_DEMAND = f"""
 SELECT window_start, window_start + INTERVAL 15 MINUTE AS window_end, pulocationid,
        count(*) AS pickups
