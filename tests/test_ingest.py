@@ -12,6 +12,7 @@ from tripworks.ingest.database import copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.reports.trips import vendors_in_period
 from tripworks.schemas import GREEN, YELLOW
+from tripworks.sources import catalog
 from tripworks.sources.jdbc import default_database
 from tripworks.sources.trip_files import find_files
 
@@ -54,8 +55,9 @@ def test_only_the_wider_fingerprint_admits_a_corrected_fare(spark, database, tmp
 
 
 @pytest.mark.parametrize("reverse", [False, True])
-def test_a_fingerprint_is_found_in_another_partition(spark, database, reverse):
-    trips = [{"pickup": NOON, "dropoff": None}, {"pickup": None, "dropoff": NOON}]
+@pytest.mark.parametrize("twin", [{"dropoff": NOON}, {"vendorid": f"1{NOON}", "dropoff": None}])
+def test_a_fingerprint_is_found_in_another_partition(spark, database, twin, reverse):
+    trips = [{"pickup": NOON, "dropoff": None}, {"pickup": None, **twin}]
     table = WarehouseTripTable(f"{database}.trips", YELLOW)
     for trip in reversed(trips) if reverse else trips:
         table.merge(table.stamp(raw_trips(spark, YELLOW, trip)))
@@ -88,6 +90,25 @@ def test_a_backfill_equals_single_loads_and_can_be_resumed(spark, database, tmp_
     assert bag(spark.table(at_once.name)) == bag(spark.table(resumed.name))
 
 
+@pytest.mark.parametrize("left_in", ["_temporary/0/task_0", "."], ids=["uncommitted", "moved"])
+def test_files_that_a_killed_load_left_are_not_doubled(
+    spark, database, tmp_path, monkeypatch, left_in
+):
+    deliver(tmp_path, YELLOW, "2021-01", TRIP, TRIP, OTHER_TRIP)
+    table = TripTable(f"{database}.trips", YELLOW)
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/trips/{left_in}"
+
+    def write_some_files_then_die(rows, _, partition_by):
+        rows.where("vendorid = '1'").write.parquet(folder, "append", partition_by)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "append_table", write_some_files_then_die)
+        loading.load_month(spark, str(tmp_path), table, 2021, 1)
+    loading.load_month(spark, str(tmp_path), table, 2021, 1)
+    assert bag(spark.table(table.name), "vendorid") == {("1",): 2, ("2",): 1}
+
+
 def test_landing_a_month_again_replaces_only_that_month(spark, database, tmp_path):
     deliver(tmp_path, YELLOW, "2021-01", TRIP, b"cut\xff")
     deliver(tmp_path, YELLOW, "2021-02", TRIP, b"cut")

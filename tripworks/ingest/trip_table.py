@@ -12,6 +12,7 @@ from tripworks.functions.times import date_of, month_start, time_text
 from tripworks.operators.combine import unmatched_rows
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, Columns, Service, ddl
 from tripworks.sources import catalog
+from tripworks.sources.catalog import Partition
 from tripworks.sources.scratch import cached
 
 ROW_ID = "unique_row_id"
@@ -84,30 +85,34 @@ class TripTable:
         Trips are not compared with each other, so repeats within the batch all enter. Stored rows
         never change, and only the partitions that could hold a match are read.
         """
-        self.create(stamped.sparkSession)
-        could_match = catalog.in_partitions([self.partition], self._possible_partitions(stamped))
-        held = stamped.sparkSession.table(self.name).where(could_match)
+        spark = stamped.sparkSession
+        own, possible = self._partitions(stamped)
+        self.create(spark)
+        catalog.add_partitions(spark, self.name, [self.partition], own)
+        held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
         with cached(unmatched_rows(stamped, held, [ROW_ID])) as new_trips:
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
                 catalog.append_table(new_trips, self.name, [self.partition])
         return inserted
 
-    def _possible_partitions(self, trips: DataFrame) -> set[catalog.Partition]:
-        """List the partitions in which a row with the same fingerprint could lie.
+    def _partitions(self, trips: DataFrame) -> tuple[set[Partition], set[Partition]]:
+        """List the trips' own partitions, and all in which an equal fingerprint could lie.
 
-        That is not just the trip's own. Fields are joined without a separator, so a row with only
-        a pickup time matches one with only that dropoff time. What does hold is that a matching
-        row's pickup is either null or one of the times spelled out in the joined text. Unless an
-        id itself looks like part of a time, those are the trip's own two.
+        Fields are joined without a separator, so a row with only a pickup time matches one with
+        only that dropoff time. What does hold is that a matching row's pickup is either null or
+        one of the times spelled out in the joined text. Unless an id itself looks like part of a
+        time, those are the trip's own two.
         """
         text = joined_text.sql(self.identifying_fields())
         spelled = f"try_cast(regexp_extract_all({text}, '{_DAY_OF_ANY_TIME}') AS array<date>)"
-        own = f"array(date({self.service.pickup}), date({self.service.dropoff}))"
+        both_days = f"array(date({self.service.pickup}), date({self.service.dropoff}))"
         odd_ids = "contains(concat_ws('', vendorid, pulocationid, dolocationid), ':')"
-        days = trips.selectExpr(f"explode(IF({odd_ids}, {spelled}, {own})) AS day")
-        partitions = days.select(self.partition_of("day").alias(self.partition))
-        return catalog.partitions_of(partitions, [self.partition]) | {(None,)}
+        days = trips.selectExpr(self.partition, f"explode(IF({odd_ids}, {spelled}, {both_days}))")
+        pairs = catalog.partitions_of(
+            days.withColumn("possible", self.partition_of("col")), [self.partition, "possible"]
+        )
+        return {pair[:1] for pair in pairs}, {pair[1:] for pair in pairs} | {(None,)}
 
 
 class WarehouseTripTable(TripTable):

@@ -1,7 +1,7 @@
 """Predicting a trip's tip and its duration with ridge regression.
 
-Categories are hashed into a fixed number of features, so the normal equations are summed in one
-pass over the trips and have the same size however many trips and zones there are.
+All training trips count, but similar ones are averaged before the fit. Categories are hashed into a
+fixed number of features, so the normal equations have one size however many zones there are.
 """
 
 from abc import ABC, abstractmethod
@@ -17,6 +17,7 @@ from tripworks.models.facts import ROUTE, trip_seconds
 from tripworks.sources.scratch import cached
 
 _HASHED_FEATURES = 1024
+_SIMILAR_WITHIN = 0.2
 
 # A category's effect is shrunk as if it had this many further trips that showed none.
 _PRIOR_TRIPS = 10
@@ -48,7 +49,7 @@ class TripRegression(ABC):
 
     @abstractmethod
     def _numbers(self) -> dict[str, Column]:
-        """Return the numeric features, which are never null."""
+        """Return the numeric features: a logarithm, then any that follow from it. None is null."""
 
     @abstractmethod
     def _categories(self) -> dict[str, Column]:
@@ -56,18 +57,10 @@ class TripRegression(ABC):
 
     def train(self, trips: DataFrame, path: str) -> None:
         """Fit the model to eligible trips and store it in a new folder."""
-        numbers = list(self._numbers())
-        categories = list(self._categories())
-        examples = self._with_features(trips).withColumn("label", self._label())
-        with cached(examples.select("label", *numbers, *categories)) as examples:
-            count, spread = examples.agg(F.count("*"), F.stddev_pop("label")).first()
+        with cached(self._examples(trips)) as examples:
+            count, spread = examples.agg(F.sum("trips"), F.stddev_pop("label")).first()
             if count:
-                hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="hashed")
-                stages = [
-                    hasher.setInputCols(categories).setCategoricalCols(categories),
-                    VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-                    LinearRegression(regParam=_PRIOR_TRIPS * spread / count, standardization=False),
-                ]
+                stages = self._stages(penalty=_PRIOR_TRIPS * spread / count)
             else:
                 stages = [SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__")]
             Pipeline(stages=stages).fit(examples).save(path)
@@ -77,6 +70,25 @@ class TripRegression(ABC):
         estimated = PipelineModel.load(path).transform(self._with_features(trips))
         return estimated.select(*trips.columns, self._prediction(F.col("prediction")))
 
+    def _examples(self, trips: DataFrame) -> DataFrame:
+        """Average the trips with equal categories and similar numbers into weighted examples."""
+        numbers = list(self._numbers())
+        return (
+            self._with_features(trips)
+            .withColumn("label", self._label())
+            .groupBy(*self._categories(), F.floor(F.col(numbers[0]) / _SIMILAR_WITHIN).alias("bin"))
+            .agg(F.count("*").alias("trips"), *[F.avg(c).alias(c) for c in ("label", *numbers)])
+        )
+
+    def _stages(self, penalty: float) -> list:
+        categories = list(self._categories())
+        hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, outputCol="hashed")
+        return [
+            hasher.setInputCols(categories).setCategoricalCols(categories),
+            VectorAssembler(inputCols=[*self._numbers(), "hashed"], outputCol="features"),
+            LinearRegression(regParam=penalty, standardization=False, weightCol="trips"),
+        ]
+
     def _with_features(self, trips: DataFrame) -> DataFrame:
         return trips.withColumns({**self._numbers(), **self._categories()})
 

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # The JVM doesn't compile longer methods, so Spark should split its generated code instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The jobs have more generated classes than the default cache holds, and streams can share them
+    # with their session only if both use one class loader.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,6 +4,7 @@ Tables are managed by Spark, which refuses to create one over files it doesn't k
 have no transactions, so each should have one writer at a time.
 """
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -70,7 +71,9 @@ def append_table(
     rows: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
 ) -> None:
     """Add rows to a table, matching columns by name."""
-    with configured(rows.sparkSession, _SPREAD_SMALL_WRITES if partition_by else {}):
+    # Writes share a working folder by default, so this one would commit what a killed one left.
+    own_folder = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+    with configured(rows.sparkSession, own_folder | (_SPREAD_SMALL_WRITES if partition_by else {})):
         _laid_out(rows, name, partition_by, cluster_by).write.insertInto(name)
 
 
@@ -90,12 +93,18 @@ def replace_partitions(
     filled = partitions_of(rows, partition_by)
     if filled:
         overwrite_partitions(rows, name, partition_by)
-    specs = []
-    for values in set(partitions) - filled:
-        pairs = zip(partition_by, values, strict=True)
-        specs.append(f"PARTITION ({', '.join(f'{quoted(c)} = {literal(v)}' for c, v in pairs)})")
-    if specs:
-        rows.sparkSession.sql(f"ALTER TABLE {_identifier(name)} DROP IF EXISTS {', '.join(specs)}")
+    _alter_partitions(rows.sparkSession, name, partition_by, set(partitions) - filled, drop=True)
+
+
+def add_partitions(
+    spark: SparkSession, name: str, partition_by: Sequence[str], partitions: Iterable[Partition]
+) -> None:
+    """Register partitions ahead of an append that may have to be repeated.
+
+    Spark registers a new partition only after its files are in place. A stop in between would hide
+    those files from the repeated job, which would then write their rows a second time.
+    """
+    _alter_partitions(spark, name, partition_by, partitions, drop=False)
 
 
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
@@ -159,6 +168,23 @@ def _laid_out(
     return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
 
 
+def _alter_partitions(
+    spark: SparkSession,
+    name: str,
+    partition_by: Sequence[str],
+    partitions: Iterable[Partition],
+    *,
+    drop: bool,
+) -> None:
+    specs = []
+    for values in partitions:
+        pairs = zip(partition_by, values, strict=True)
+        specs.append(f"PARTITION ({', '.join(f'{quoted(c)} = {literal(v)}' for c, v in pairs)})")
+    if specs:
+        action, separator = ("DROP IF EXISTS", ", ") if drop else ("ADD IF NOT EXISTS", " ")
+        spark.sql(f"ALTER TABLE {_identifier(name)} {action} {separator.join(specs)}")
+
+
 def _definition(field: StructField, descriptions: Mapping[str, str]) -> str:
     definition = f"{quoted(field.name)} {field.dataType.simpleString()}"
     if field.name in descriptions:

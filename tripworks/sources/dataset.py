@@ -6,8 +6,7 @@ from tripworks import schemas
 from tripworks.functions.macro import quoted
 from tripworks.schemas import Columns, Service
 from tripworks.sources import filesystem
-
-_SMALL_SPLIT_BYTES = 2 * 1024 * 1024
+from tripworks.sources.parquet_files import spread_if_small
 
 TOPICS = ("event_messages", "green_row_messages", "green_trip_messages")
 
@@ -37,14 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that all cores share the work.
-
-    A large table's scan has enough tasks by itself. Only a small one is shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = filesystem.total_size(spark, table_path(data_dir, name)) < cores * _SMALL_SPLIT_BYTES
-    return rows.repartition(cores) if is_small else rows
+    """Read a table whose rows are costly to process, so that all cores share the work."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:

@@ -5,6 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.sources import filesystem
+
+_SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class WrittenFiles:
@@ -14,6 +18,16 @@ class WrittenFiles:
     mean_bytes: float
 
 
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from a path out to all cores, if its scan has too few tasks for that.
+
+    This pays when each row is costly to process. A large input is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = filesystem.total_size(rows.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def write_even_files(rows: DataFrame, folder: str, files: int) -> WrittenFiles:
     """Write rows to a new folder as `files` files of nearly equal row counts.
 

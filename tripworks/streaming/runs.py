@@ -16,10 +16,9 @@ from tripworks.sources.scratch import cached
 from tripworks.streaming.sinks import Sink
 from tripworks.streaming.topics import EARLIEST, LATEST, Topic
 
-# Used unless the session says otherwise. Even small files of messages are split, as parsing them is
-# costly. State is kept on disk, and a hot key's events are merged into sessions before the shuffle.
+# Used unless the session says otherwise. State is kept on disk rather than on the heap, and a hot
+# key's events are merged into sessions before they are shuffled.
 _STREAM_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -43,12 +42,18 @@ class Run(ABC):
         """Return the topic as this run's stream of messages."""
         return topic.stream(spark, self.starting, self.checkpoint)
 
-    def append(self, rows: DataFrame, sink: Sink, name: str = "main") -> StreamingQuery:
-        """Append a stream's rows to a sink. Each stream of a job needs its own `name`."""
-        sink.create(rows.sparkSession, rows.schema)
-        with _stream_settings(rows.sparkSession):
-            query = sink.start_appending(self._writer(rows, "append", name))
-        return self._follow(query)
+    def append(self, rows: DataFrame, sink: Sink) -> StreamingQuery:
+        """Append a stream's rows to a sink."""
+        return self.append_each(main=(rows, sink))[0]
+
+    def append_each(self, **streams: tuple[DataFrame, Sink]) -> list[StreamingQuery]:
+        """Append several streams to their sinks side by side, each saving progress by its name."""
+        queries = []
+        for name, (rows, sink) in streams.items():
+            sink.create(rows.sparkSession, rows.schema)
+            with _stream_settings(rows.sparkSession):
+                queries.append(sink.start_appending(self._writer(rows, "append", name)))
+        return [self._follow(query) for query in queries]
 
     def upsert(self, rows: DataFrame, sink: Sink, keys: Sequence[str]) -> StreamingQuery:
         """Upsert the groups that each batch changes in a streaming aggregate."""

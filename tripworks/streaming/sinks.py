@@ -74,8 +74,11 @@ class TableSink(Sink):
             catalog.overwrite_partitions(self._with_period(content, keys), self.name, [PERIOD])
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        new_rows = unmatched_rows(rows, self.rows_near(rows, keys), keys)
-        catalog.append_table(self._with_period(new_rows, keys), self.name, [PERIOD])
+        rows = self._with_period(rows, keys)
+        periods = catalog.partitions_of(rows, [PERIOD])
+        catalog.add_partitions(rows.sparkSession, self.name, [PERIOD], periods)
+        held = self._rows_in(rows.sparkSession, periods)
+        catalog.append_table(unmatched_rows(rows, held, keys), self.name, [PERIOD])
 
     def read(self, spark: SparkSession) -> DataFrame:
         spark.catalog.refreshTable(self.name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripworks.schemas import MESSAGE_COLUMNS, ddl
 from tripworks.sources import filesystem, scratch
 from tripworks.sources.dataset import table_path
+from tripworks.sources.parquet_files import spread_if_small
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -69,7 +70,7 @@ class FolderTopic(Topic):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may also be a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
+        messages = spread_if_small(reader.parquet(f"{parent}{slash}{{{name}}}"), self.path)
         if starting == EARLIEST:
             return messages
         position = f"{checkpoint}/start_after"
