@@ -108,7 +108,8 @@ def test_times_ignore_daylight_saving_and_cut_downwards(spark):
     )
     whole = ["2021-03-14 02:30:00", "1969-12-31 23:59:59"]
     assert values(moments.select(times.time_text("v"))) == whole
-    assert list(map(str, values(moments.select(times.cut_to_second("v"))))) == whole
+    cut = times.from_second_number(times.second_number.sql("v"))
+    assert list(map(str, values(moments.select(cut)))) == whole
 
 
 def test_epoch_millis_lose_their_fraction(any_mode):

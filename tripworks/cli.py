@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -80,8 +81,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tripworks").setLevel(logging.INFO)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        purposes = {name: q.__doc__.splitlines()[0] for name, q in named_queries().items()}
+        sys.stdout.write("".join(f"{name}: {purposes[name]}\n" for name in purposes))
         return 0
     spark = SparkSession.getActiveSession() or build_session(
         settings={"spark.sql.catalogImplementation": "hive"}

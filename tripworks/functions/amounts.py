@@ -32,17 +32,28 @@ def usable(amount: str) -> str:
 
 
 @Macro
-def cents(amount: str) -> str:
-    """Convert a double to two decimal places, half away from zero; null if it isn't `usable`.
+def hundredths(amount: str) -> str:
+    """Count the whole hundredths in a double, half away from zero; null if it isn't `usable`.
 
-    Spark casts a double to a decimal by way of its text. That matters only near half a cent;
-    all other amounts are built from an integer, in about half the time.
+    Spark rounds a double to a decimal by way of its text, so that 1.005 gives 1.01. That is slow,
+    and is used only where it can matter: near a half, and for very large amounts.
     """
-    hundredths = f"rint({amount} * 100D)"
+    nearest = f"rint({amount} * 100D)"
     return f"""
-        IF(abs({amount}) < 1e7 AND abs({hundredths} - {amount} * 100D) < 0.25D,
-           CAST(CAST({hundredths} AS int) * 0.01 AS {CENTS}),
-           try_cast({amount} AS {CENTS}))"""
+        IF(abs({amount}) < 1e9 AND abs({nearest} - {amount} * 100D) < 0.25D,
+           bigint({nearest}), bigint(try_cast({amount} AS {CENTS}) * 100))"""
+
+
+@Macro
+def from_hundredths(count: str) -> str:
+    """Turn a number of `hundredths` into a decimal with two places."""
+    return f"CAST({count} * 0.01 AS {CENTS})"
+
+
+@Macro
+def cents(amount: str) -> str:
+    """Convert a double to two decimal places, half away from zero; null if it isn't `usable`."""
+    return from_hundredths.sql(hundredths.sql(amount))
 
 
 @Macro

@@ -68,16 +68,21 @@ def seconds_between(start: str, end: str) -> str:
 
 
 @Macro
-def cut_to_second(time: str) -> str:
-    """Drop the fraction of a second from a time."""
-    origin = f"{TIME} '{YEAR_ZERO}'"
-    return f"{origin} + CAST({seconds_between.sql(origin, time)} AS INTERVAL SECOND)"
+def second_number(time: str) -> str:
+    """Number the second in which a time lies. Counting from year 0 cuts all fractions down."""
+    return seconds_between.sql(f"{TIME} '{YEAR_ZERO}'", time)
+
+
+@Macro
+def from_second_number(number: str) -> str:
+    """Return the start of the second with a given `second_number`."""
+    return f"{TIME} '{YEAR_ZERO}' + CAST({number} AS INTERVAL SECOND)"
 
 
 @Macro
 def hours_between(start: str, end: str) -> str:
     """Return the hours between two times, each first cut to its second."""
-    return f"{seconds_between.sql(cut_to_second.sql(start), cut_to_second.sql(end))} / 3600"
+    return f"({second_number.sql(end)} - {second_number.sql(start)}) / 3600"
 
 
 def in_period(time: ColumnOrName, start: Moment | None, end: Moment | None) -> Column:

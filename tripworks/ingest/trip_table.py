@@ -10,7 +10,7 @@ from tripworks.functions.columns import ColumnOrName
 from tripworks.functions.keys import fingerprint_binary, fingerprint_hex, joined_text
 from tripworks.functions.times import date_of, month_start, time_text
 from tripworks.operators.combine import unmatched_rows
-from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, Columns, Service, ddl
+from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
 from tripworks.sources.scratch import cached
@@ -45,6 +45,10 @@ class TripTable:
     id_type = "string"
     allows_extra_fields = False
 
+    def __post_init__(self) -> None:
+        if self.service not in METERED:
+            raise ValueError(f"{self.service.name} trips have no fingerprint; land their files")
+
     @property
     def columns(self) -> Columns:
         """The types that the fields of a file are read as."""

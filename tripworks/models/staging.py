@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.amounts import cents, payment_description
+from tripworks.functions.amounts import from_hundredths, hundredths, payment_description
 from tripworks.functions.keys import surrogate_key
 from tripworks.functions.parsing import whole_number
-from tripworks.functions.times import cut_to_second, time_text
+from tripworks.functions.times import from_second_number, second_number, time_text
 from tripworks.operators.ranking import first_per_key
-from tripworks.schemas import CENTS, FHV, Service
+from tripworks.schemas import CHARGES, FHV, Service
 from tripworks.sources.dataset import read_trips
 
 STAGED_COLUMNS = (
@@ -72,13 +72,17 @@ _FHV_OUTPUTS = (
     "affiliated_base_number",
 )
 
-_KEY = ("pickup_second", "vendor_text")
+_KEY = ("second_number", "vendor_text")
+_PICKUP_SECOND = from_second_number.sql("second_number")
+_AMOUNTS = ("trip_distance", *CHARGES, "total_amount")
 
-# The columns that are computed only for the records that are kept.
+# Records are compared and shuffled as plain integers. Only those that are kept get these columns.
 _DERIVED = {
-    "tripid": surrogate_key.sql(["vendor_text", time_text.sql("pickup_second")]),
+    "tripid": surrogate_key.sql(["vendor_text", time_text.sql(_PICKUP_SECOND)]),
+    "pickup_second": _PICKUP_SECOND,
     "vendorid": whole_number.sql("vendor_text"),
     "payment_type_description": payment_description.sql("payment_type"),
+    **{name: from_hundredths.sql(name) for name in _AMOUNTS},
 }
 
 
@@ -136,7 +140,7 @@ def trial_sample(staged: DataFrame, rows: int = 100) -> DataFrame:
 
 def _records(service: Service, columns: Sequence[str]) -> list[str]:
     """Select the key by which duplicates are found, and some typed columns."""
-    key = [f"{cut_to_second.sql(service.pickup)} AS pickup_second", "vendorid AS vendor_text"]
+    key = [f"{second_number.sql(service.pickup)} AS second_number", "vendorid AS vendor_text"]
     return key + [f"{_typed(name, service)} AS {name}" for name in columns]
 
 
@@ -145,7 +149,7 @@ def _outputs(columns: Sequence[str]) -> list[str]:
 
 
 def _typed(name: str, service: Service) -> str:
-    """Return the SQL that gives a staged column from a service's raw columns."""
+    """Return the SQL for a staged column, in the form in which records are compared by it."""
     match name:
         case "pickup_datetime":
             return service.pickup
@@ -164,8 +168,8 @@ def _typed(name: str, service: Service) -> str:
         case "trip_type" if name not in service.columns:
             return f"bigint({STREET_HAIL})"
         case "ehail_fee" if name not in service.columns:
-            return f"CAST(0 AS {CENTS})"
+            return "bigint(0)"
         case "passenger_count" | "trip_type":
             return f"try_cast({name} AS bigint)"
         case _:
-            return cents.sql(name)
+            return hundredths.sql(name)

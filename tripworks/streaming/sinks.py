@@ -22,7 +22,7 @@ _PERIOD_WIDTH = {"month": 7, "day": 10, "hour": 13}
 
 
 class Sink(ABC):
-    """A table that is appended to, or kept by keys of which the first is a time."""
+    """A table that is appended to, or kept by keys of which the first is a non-null time."""
 
     @abstractmethod
     def create(self, spark: SparkSession, schema: StructType, keys: Sequence[str] = ()) -> None:
@@ -164,8 +164,10 @@ class DatabaseSink(Sink):
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], *, update: bool) -> None:
         columns = self._stage(rows, keys)
-        same_key = " AND ".join(
-            f"(t.{c} = s.{c} OR (t.{c} IS NULL AND s.{c} IS NULL))" for c in map(columns.get, keys)
+        # The time is never null, and comparing it plainly lets the database join by hash or index.
+        time, *others = (columns[name] for name in keys)
+        same_key = f"t.{time} = s.{time}" + "".join(
+            f" AND (t.{c} = s.{c} OR (t.{c} IS NULL AND s.{c} IS NULL))" for c in others
         )
         changes = ", ".join(f"{c} = s.{c}" for name, c in columns.items() if name not in keys)
         on_match = f"WHEN MATCHED THEN UPDATE SET {changes}" if update and changes else ""

@@ -132,7 +132,11 @@ class KafkaTopic(Topic):
 
 
 def stored_topic(data_dir: str, name: str) -> FolderTopic:
-    """Return one of a data set's message tables as a topic to consume in place."""
+    """Return one of a data set's message tables as a topic to consume in place.
+
+    It is taken in one batch, since its files need not be in arrival order. To work through it in
+    steps, `replay` it into a topic that limits its batches.
+    """
     return FolderTopic(table_path(data_dir, name))
 
 
