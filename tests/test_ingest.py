@@ -91,15 +91,17 @@ def test_a_backfill_equals_single_loads_and_can_be_resumed(spark, database, tmp_
 
 
 @pytest.mark.parametrize("left_in", ["_temporary/0/task_0", "."], ids=["uncommitted", "moved"])
-def test_files_that_a_killed_load_left_are_not_doubled(
-    spark, database, tmp_path, monkeypatch, left_in
+@pytest.mark.parametrize("copies_written", [1, 2])
+def test_a_killed_load_run_again_neither_doubles_nor_loses_rows(
+    spark, database, tmp_path, monkeypatch, left_in, copies_written
 ):
     deliver(tmp_path, YELLOW, "2021-01", TRIP, TRIP, OTHER_TRIP)
     table = TripTable(f"{database}.trips", YELLOW)
     folder = f"{spark.catalog.getDatabase(database).locationUri}/trips/{left_in}"
 
     def write_some_files_then_die(rows, _, partition_by):
-        rows.where("vendorid = '1'").write.parquet(folder, "append", partition_by)
+        written = rows.where("vendorid = '1'").limit(copies_written)
+        written.write.parquet(folder, "append", partition_by)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -108,6 +110,9 @@ def test_files_that_a_killed_load_left_are_not_doubled(
     loading.load_month(spark, str(tmp_path), table, 2021, 1)
     assert bag(spark.table(table.name), "vendorid") == {("1",): 2, ("2",): 1}
 
+    deliver(tmp_path, YELLOW, "2021-01", TRIP, TRIP, TRIP, csv_line(YELLOW, tip_amount=9))
+    assert loading.load_month(spark, str(tmp_path), table, 2021, 1).rows_inserted == 0
+
 
 def test_landing_a_month_again_replaces_only_that_month(spark, database, tmp_path):
     deliver(tmp_path, YELLOW, "2021-01", TRIP, b"cut\xff")

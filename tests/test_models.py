@@ -37,8 +37,10 @@ def test_staging_fewer_columns_keeps_the_same_records(spark, awkward_dir, name):
 
 
 def test_staging_is_cut_only_on_request(spark):
-    staged = stage_trips(raw_trips(spark, GREEN, *({"pickup": at(i)} for i in range(101))), GREEN)
-    assert values(trial_sample(staged)) == sorted(values(staged))[:-1]
+    raw = raw_trips(spark, GREEN, *({"pickup": at(i // 2), "extra": -i} for i in range(202)))
+    staged = sorted(stage_trips(raw, GREEN).collect())
+    assert len(staged) == 101
+    assert sorted(trial_sample(raw, GREEN).collect()) == staged[:100]
 
 
 def test_facts_need_two_known_zones_and_no_duplicate_steps_in(spark):

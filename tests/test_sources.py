@@ -23,7 +23,7 @@ from tripworks.sources import (
     seeds,
     trip_files,
 )
-from tripworks.sources.jdbc import default_database
+from tripworks.sources.jdbc import Database, default_database
 
 
 def lines_in(spark, folder):
@@ -176,9 +176,24 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_database_table_is_read_in_even_slices_despite_wrong_clocks(spark):
     times = [None, datetime(2003, 1, 1), datetime(2071, 1, 1), *(at(i * 3600) for i in range(1600))]
     database = default_database(spark)
-    database.write(column(spark, TIME, at(0)), "moments")
-    database.write(column(spark, TIME, *times), "moments")
+    database.replace(column(spark, TIME, at(0)), "moments")
+    database.replace(column(spark, TIME, *times), "moments")
     read = database.read(spark, "moments", split_by="v")
     assert Counter(values(read)) == Counter(times)
     sizes = bag(read.select(F.spark_partition_id())).values()
     assert list(sizes) == pytest.approx([200] * database.max_connections, abs=30)
+
+
+def test_rows_that_a_repeated_task_doubled_are_written_again(spark, monkeypatch):
+    doubled = []
+
+    def write_twice_at_first(database, rows, table, mode, keys, write=Database.write):
+        write(database, rows, table, mode, keys)
+        if not doubled:
+            doubled.append(table)
+            write(database, rows, table, "append")
+
+    monkeypatch.setattr(Database, "write", write_twice_at_first)
+    database = default_database(spark)
+    database.replace(spark.range(3), "numbers")
+    assert doubled and sorted(values(database.read(spark, "numbers"))) == [0, 1, 2]

@@ -89,7 +89,7 @@ def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     database = default_database(spark)
     files = find_files(spark, restore_files(spark, data_dir, GREEN))
     names = copy_files_to_database(spark, files, GREEN, database, "green_trips")
-    database.write(read_zone_list(spark, restore_zone_file(spark, data_dir)), "zones")
+    database.replace(read_zone_list(spark, restore_zone_file(spark, data_dir)), "zones")
 
     pickup = dict(zip(GREEN.columns, names, strict=True))[GREEN.pickup]
     trips = database.read(spark, "green_trips", split_by=pickup).toDF(*GREEN.columns)

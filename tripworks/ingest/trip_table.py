@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripworks.functions.amounts import amount_text
@@ -17,6 +18,9 @@ from tripworks.sources.scratch import cached
 
 ROW_ID = "unique_row_id"
 
+# A table is flagged with the files whose rows are on their way into it.
+_MERGING = "tripworks.merging"
+
 _DAY_OF_ANY_TIME = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}) )"
 
 
@@ -87,21 +91,25 @@ class TripTable:
         """Insert the stamped trips whose fingerprint the table lacks, and count them per file.
 
         Trips are not compared with each other, so repeats within the batch all enter. Stored rows
-        never change, and only the partitions that could hold a match are read.
+        never change, and only the partitions that could hold a match are read. A merge that was
+        stopped at any point is completed by running it again.
         """
         spark = stamped.sparkSession
-        own, possible = self._partitions(stamped)
+        files, own, possible = self._extent(stamped)
         self.create(spark)
         catalog.add_partitions(spark, self.name, [self.partition], own)
         held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
-        with cached(unmatched_rows(stamped, held, [ROW_ID])) as new_trips:
+        resumed = files & catalog.flags(spark, self.name, _MERGING)
+        with cached(_still_to_insert(stamped, held, resumed)) as new_trips:
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
+                catalog.set_flags(spark, self.name, _MERGING, inserted)
                 catalog.append_table(new_trips, self.name, [self.partition])
+        catalog.clear_flags(spark, self.name, _MERGING, resumed | inserted.keys())
         return inserted
 
-    def _partitions(self, trips: DataFrame) -> tuple[set[Partition], set[Partition]]:
-        """List the trips' own partitions, and all in which an equal fingerprint could lie.
+    def _extent(self, trips: DataFrame) -> tuple[set[str], set[Partition], set[Partition]]:
+        """List the trips' files, their partitions, and all in which an equal fingerprint could lie.
 
         Fields are joined without a separator, so a row with only a pickup time matches one with
         only that dropoff time. What does hold is that a matching row's pickup is either null or
@@ -112,11 +120,16 @@ class TripTable:
         spelled = f"try_cast(regexp_extract_all({text}, '{_DAY_OF_ANY_TIME}') AS array<date>)"
         both_days = f"array(date({self.service.pickup}), date({self.service.dropoff}))"
         odd_ids = "contains(concat_ws('', vendorid, pulocationid, dolocationid), ':')"
-        days = trips.selectExpr(self.partition, f"explode(IF({odd_ids}, {spelled}, {both_days}))")
-        pairs = catalog.partitions_of(
-            days.withColumn("possible", self.partition_of("col")), [self.partition, "possible"]
+        days = trips.selectExpr("*", f"explode(IF({odd_ids}, {spelled}, {both_days})) AS day")
+        found = catalog.partitions_of(
+            days.withColumn("possible", self.partition_of("day")),
+            ["filename", self.partition, "possible"],
+        )
+        return (
+            {filename for filename, _, _ in found},
+            {(own,) for _, own, _ in found},
+            {(possible,) for _, _, possible in found} | {(None,)},
         )
-        return {pair[:1] for pair in pairs}, {pair[1:] for pair in pairs} | {(None,)}
 
 
 class WarehouseTripTable(TripTable):
@@ -146,3 +159,17 @@ class WarehouseTripTable(TripTable):
     def partition_of(self, time: ColumnOrName) -> Column:
         """Return the day of a pickup time."""
         return date_of(time)
+
+
+def _still_to_insert(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
+    """Select the trips that a merge has to write.
+
+    A stopped write may have stored some repeats of a trip and not others. For its files, the trips
+    are therefore chosen as they were the first time, less exactly the rows that did arrive.
+    """
+    if not resumed_files:
+        return unmatched_rows(trips, held, [ROW_ID])
+    resumed = F.col("filename").isin(*resumed_files)
+    as_at_first = unmatched_rows(trips.where(resumed), held.where(~resumed), [ROW_ID])
+    others = unmatched_rows(trips.where(~resumed), held, [ROW_ID])
+    return as_at_first.exceptAll(held.where(resumed)).union(others)

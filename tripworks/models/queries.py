@@ -30,7 +30,7 @@ def stage_fhv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_test_run(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """Take a repeatable sample of both metered staging models, for a quick trial run."""
     return union_all(
-        staging.trial_sample(staging.read_staged(spark, data_dir, service), rows).select(
+        staging.trial_sample(read_trips(spark, data_dir, service), service, rows).select(
             F.lit(service.label).alias("service_type"), "*"
         )
         for service in METERED

@@ -9,9 +9,11 @@ from tripworks.functions.amounts import from_hundredths, hundredths, payment_des
 from tripworks.functions.keys import surrogate_key
 from tripworks.functions.parsing import whole_number
 from tripworks.functions.times import from_second_number, second_number, time_text
+from tripworks.operators.combine import join_summary
 from tripworks.operators.ranking import first_per_key
 from tripworks.schemas import CHARGES, FHV, Service
 from tripworks.sources.dataset import read_trips
+from tripworks.sources.scratch import materialize
 
 STAGED_COLUMNS = (
     "tripid",
@@ -133,9 +135,15 @@ def model_name(service: Service) -> str:
     return f"stage_{service.name}"
 
 
-def trial_sample(staged: DataFrame, rows: int = 100) -> DataFrame:
-    """Cut a staging model to the rows with the least trip ids, the same ones on every run."""
-    return staged.orderBy("tripid").limit(rows)
+def trial_sample(raw: DataFrame, service: Service, rows: int = 100) -> DataFrame:
+    """Return the rows of `stage_trips` with the least trip ids, the same ones on every run.
+
+    The ids of all trips follow from two columns, so only the chosen trips are staged in full.
+    """
+    keys = raw.where(F.isnotnull(service.sender)).selectExpr(_records(service, [])).distinct()
+    chosen = materialize(keys.selectExpr(_outputs(["tripid", *_KEY])).orderBy("tripid").limit(rows))
+    keyed = raw.selectExpr("*", *_records(service, []))
+    return stage_trips(join_summary(keyed, chosen, _KEY, "left_semi"), service)
 
 
 def _records(service: Service, columns: Sequence[str]) -> list[str]:

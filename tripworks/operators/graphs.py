@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.operators.combine import join_summary, union_all
-from tripworks.session import shuffle_partitions, tuned_for
+from tripworks.session import fixed_partitions, tuned_for
 from tripworks.sources.scratch import Iterations, materialize
 
 _STEPS_PER_CHECK = 12
@@ -61,7 +61,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     covered = 1
     while not (heads := best.where(legs == covered)).isEmpty():
         # The join makes many rows from few, so it is spread by count rather than by input size.
-        heads = heads.repartition(shuffle_partitions(spark), "source")
+        heads = heads.repartition(fixed_partitions(spark), "source")
         longer = (
             heads.toDF("source", "via", "head")
             .join(best.toDF("via", "target", "tail"), "via")

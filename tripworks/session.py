@@ -42,9 +42,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Return the number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def fixed_partitions(spark: SparkSession) -> int:
+    """Return how many partitions to give a shuffle whose small partitions Spark won't merge."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return min(partitions, cores) if is_single_process(spark) else partitions
 
 
 def local_table(

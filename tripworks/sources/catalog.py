@@ -6,7 +6,7 @@ have no transactions, so each should have one writer at a time.
 
 import secrets
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,6 +128,26 @@ def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition])
     return F.expr(" OR ".join(alternatives) or "false")
 
 
+def flags(spark: SparkSession, name: str, kind: str) -> set[str]:
+    """Return the flags of one kind that are set on a table."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect()
+    return {row.key.removeprefix(f"{kind}.") for row in properties if row.value == kind}
+
+
+def set_flags(spark: SparkSession, name: str, kind: str, items: Collection[str]) -> None:
+    """Record flags among a table's properties, where they survive a stop."""
+    if items:
+        pairs = ", ".join(f"{literal(f'{kind}.{item}')} = {literal(kind)}" for item in items)
+        spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ({pairs})")
+
+
+def clear_flags(spark: SparkSession, name: str, kind: str, items: Collection[str]) -> None:
+    """Take flags off a table."""
+    if items:
+        keys = ", ".join(literal(f"{kind}.{item}") for item in items)
+        spark.sql(f"ALTER TABLE {_identifier(name)} UNSET TBLPROPERTIES IF EXISTS ({keys})")
+
+
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Empty a table and keep its definition."""
     spark.sql(f"TRUNCATE TABLE {_identifier(name)}")

@@ -15,6 +15,7 @@ from tripworks.sources import filesystem, scratch
 URL_SETTING = "spark.tripworks.jdbc.url"
 
 _KEY_TEXT = "VARCHAR(4000)"
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -26,10 +27,23 @@ class Database:
     max_connections: int = 8
     batch_size: int = 100_000
 
-    def write(
-        self, rows: DataFrame, table: str, mode: str = "overwrite", keys: Collection[str] = ()
-    ) -> None:
-        """Write rows in parallel batches. `overwrite` first recreates the table from the schema.
+    def replace(self, rows: DataFrame, table: str, keys: Collection[str] = ()) -> None:
+        """Recreate a table from a frame's schema and fill it with each row exactly once.
+
+        A task whose executor is lost just after it committed is run again and adds its rows twice.
+        The table's row count shows that, and the table is then written anew.
+        """
+        with scratch.cached(rows) as kept:
+            expected = kept.count()
+            for _ in range(_WRITE_ATTEMPTS):
+                self.write(kept, table, "overwrite", keys)
+                counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+                if self.read(rows.sparkSession, counted).first()[0] == expected:
+                    return
+        raise RuntimeError(f"{table} doesn't hold the {expected} rows that were written to it")
+
+    def write(self, rows: DataFrame, table: str, mode: str, keys: Collection[str] = ()) -> None:
+        """Write rows in parallel batches, in one of Spark's save modes.
 
         Text columns among `keys` get a bounded type, since not every database can compare others.
         """

@@ -85,7 +85,7 @@ def write_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a database table by the archived trips and read it back."""
     database = default_database(spark)
     trips = read_table(spark, data_dir, "archive_tripdata")
-    database.write(trips, "archive_trips")
+    database.replace(trips, "archive_trips")
     return database.read(spark, "archive_trips", split_by="pickup_datetime")
 
 

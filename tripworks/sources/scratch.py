@@ -119,6 +119,9 @@ def written_ahead(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors inside the block; lost parts are computed again."""
+    if rows.is_cached:
+        yield rows
+        return
     with configured(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
         rows.persist()
     try:

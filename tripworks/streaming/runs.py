@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripworks.session import configured, is_single_process, shuffle_partitions
+from tripworks.session import configured, fixed_partitions
 from tripworks.sources.scratch import cached
 from tripworks.streaming.sinks import Sink
 from tripworks.streaming.topics import EARLIEST, LATEST, Topic
@@ -134,8 +134,5 @@ class Backlog(Run):
 
 def _stream_settings(spark: SparkSession) -> AbstractContextManager[None]:
     settings = {key: spark.conf.get(key, None) or value for key, value in _STREAM_SETTINGS.items()}
-    if is_single_process(spark):
-        # Partitions that hold state are never merged, and each has a store of its own to commit.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    settings["spark.sql.shuffle.partitions"] = str(fixed_partitions(spark))
     return configured(spark, settings)

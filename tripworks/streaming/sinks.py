@@ -159,7 +159,7 @@ class DatabaseSink(Sink):
 
     def _stage(self, rows: DataFrame, keys: Sequence[str] = ()) -> dict[str, str]:
         """Replace the staging table by the rows, and return their columns' quoted names."""
-        self.database.write(rows, self._staged, keys=keys)
+        self.database.replace(rows, self._staged, keys)
         return {name: self.database.quoted(rows.sparkSession, name) for name in rows.columns}
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], *, update: bool) -> None:
