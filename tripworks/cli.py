@@ -232,7 +232,9 @@ def _sink(spark: SparkSession, args: argparse.Namespace, table: str) -> Sink:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    return (Backlog if args.backlog else Live)(args.checkpoint, getattr(args, "starting", EARLIEST))
+    if args.backlog:
+        return Backlog(args.checkpoint, args.starting, final=not args.keep_open)
+    return Live(args.checkpoint, args.starting)
 
 
 def _show(result: DataFrame, args: argparse.Namespace) -> None:
@@ -292,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--services", nargs="+", choices=metered, default=metered)
 
     sub = command(_watch, files, target, layout, resumable)
+    sub.set_defaults(starting=EARLIEST, keep_open=False)
     sub.add_argument("--services", nargs="+", choices=metered, default=metered)
 
     sub = command(_land, files, target, report)
@@ -321,6 +324,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(_stream, topic, target, resumable)
     sub.add_argument("job", choices=list(STREAM_JOBS))
     sub.add_argument("--starting", choices=[EARLIEST, LATEST], default=EARLIEST)
+    sub.add_argument("--keep-open", action="store_true", help="leave a backlog's windows open")
     sub.add_argument("--table", required=True, help="table to write to")
     sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")
 

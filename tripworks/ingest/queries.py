@@ -14,8 +14,8 @@ from tripworks.ingest.database import copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list, restore_zone_file
 from tripworks.operators.combine import union_all
-from tripworks.schemas import CENTS_TOTAL, GREEN, METERED, SERVICES, YELLOW
-from tripworks.session import local_table
+from tripworks.schemas import CENTS_TOTAL, GREEN, METERED, SERVICES, YELLOW, Service
+from tripworks.session import local_table, side_by_side
 from tripworks.sources import catalog, parquet_files, scratch
 from tripworks.sources.dataset import read_table, read_trips
 from tripworks.sources.jdbc import default_database
@@ -179,8 +179,12 @@ def _backfilled(
     spark: SparkSession, data_dir: str, months: tuple[str, str]
 ) -> tuple[list[TripTable], list[loading.FileOutcome]]:
     database = scratch.new_database(spark)
-    tables = [TripTable(f"{database}.{service.table}", service) for service in METERED]
-    for table in tables:
-        table.insert(table.stamp(read_trips(spark, data_dir, table.service)))
+
+    def loaded_so_far(service: Service) -> TripTable:
+        table = TripTable(f"{database}.{service.table}", service)
+        table.insert(table.stamp(read_trips(spark, data_dir, service)))
+        return table
+
+    tables = side_by_side(spark, loaded_so_far, METERED)
     folder = restore_files(spark, data_dir, *METERED)
     return tables, loading.backfill(spark, folder, tables, *months)

@@ -16,6 +16,7 @@ from tripworks.quality import audits, files, linkage, suite
 from tripworks.quality.checks import Relationship, Unique, run_checks
 from tripworks.quality.quarantine import quarantine
 from tripworks.schemas import GREEN, METERED, SERVICES, YELLOW, Service
+from tripworks.session import side_by_side
 from tripworks.sources import scratch
 from tripworks.sources.dataset import read_for_parsing, read_table, read_trips
 from tripworks.sources.trip_files import month_of
@@ -144,12 +145,13 @@ def quarantine_bad_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store accepted and refused trips apart, and total them per file and outcome."""
     zones = read_zones(spark, data_dir)
     database = scratch.new_database(spark)
-    stored = []
-    for service in METERED:
+
+    def stored(service: Service) -> DataFrame:
         tables = quarantine(read_trips(spark, data_dir, service), service, zones, database)
-        stored += [table.withColumn("service", F.lit(service.name)) for table in tables]
+        return union_all(tables).withColumn("service", F.lit(service.name))
+
     return (
-        union_all(stored)
+        union_all(side_by_side(spark, stored, METERED))
         .groupBy("service", "filename", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
         .agg(F.count("*").alias("row_count"), F.sum(cents("total_amount")).alias("total_amount"))
     )
@@ -188,4 +190,5 @@ def _stored_staging(
     spark: SparkSession, data_dir: str, columns: Sequence[str]
 ) -> dict[Service, DataFrame]:
     """Stage each service once for several checks to read."""
-    return {s: scratch.materialize(read_staged(spark, data_dir, s, columns)) for s in METERED}
+    staged = [read_staged(spark, data_dir, service, columns) for service in METERED]
+    return dict(zip(METERED, side_by_side(spark, scratch.materialize, staged), strict=True))

@@ -1,9 +1,13 @@
-"""Creating a Spark session and adjusting its settings for the length of one step."""
+"""Creating a Spark session, adjusting it for the length of one step, and sharing it out."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripworks.schemas import Columns, ddl
@@ -25,6 +29,10 @@ DEFAULT_SETTINGS = {
 _SMALL_TABLE_ROWS = 100_000
 _SMALL_SHUFFLES = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.enabled": "false"}
 
+# Per session and setting: its original value, followed by those of the blocks that are open.
+_overrides: WeakKeyDictionary[SparkSession, dict[str, list[str | None]]] = WeakKeyDictionary()
+_overrides_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -60,18 +68,36 @@ def local_table(
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings inside the block and put the earlier values back afterwards.
+
+    Blocks of different threads may overlap; a setting returns when the last of them has ended.
+    """
+    with _overrides_lock:
+        overrides = _overrides.setdefault(spark, {})
+        for key, value in settings.items():
+            overrides.setdefault(key, [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key, value in settings.items():
+                original, *active = overrides.pop(key)
+                active.remove(value)
+                if active:
+                    overrides[key] = [original, *active]
+                    spark.conf.set(key, active[-1])
+                elif original is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, original)
+
+
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a job for a few independent items at once, so that their narrow stages overlap."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        return [future.result() for future in running]
 
 
 def tuned_for(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
