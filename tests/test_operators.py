@@ -52,10 +52,22 @@ def test_exact_percentiles_skip_nulls_but_count_them(spark, groups):
     assert {key: row[2:] for key, row in result.items()} == expected
 
 
-def test_banded_percentiles_are_exact(spark, groups):
-    counts = percentiles.histogram(grouped(spark, groups), ["key"], "v")
-    result = percentiles.banded_percentiles(counts, ["key"], FRACTIONS).collect()
-    assert {r.key: r[1:] for r in result} == {k: numpy_percentiles(v) for k, v in groups.items()}
+@pytest.mark.parametrize("max_sorted", [0, 450, 500])
+def test_banded_percentiles_are_exact(spark, groups, max_sorted):
+    groups |= {"tiny": [sign * 5e-324 * 3**i for i in range(99) for sign in (-1, 0, 1)]}
+    rows = grouped(spark, {key: [None, *members] for key, members in groups.items()})
+    counts = percentiles.histogram(rows, ["key"], "v")
+    result = percentiles.histogram_percentiles(counts, ["key"], FRACTIONS, max_sorted).collect()
+    assert {r.key: r[2:] for r in result} == {k: numpy_percentiles(v) for k, v in groups.items()}
+    assert {r.key: r.row_count for r in result} == {k: len(v) + 1 for k, v in groups.items()}
+
+
+def test_a_hot_group_of_close_values_is_shortened_before_it_is_sorted(spark):
+    rows = spark.range(50_001).selectExpr("'hot' AS key", "1e9 + id / 1024 AS v")
+    counts = percentiles.histogram(rows, ["key"], "v")
+    median = percentiles.histogram_percentiles(counts, ["key"], {"p50": 0.5}, max_sorted=5_000)
+    assert median.collect() == [("hot", 50_001, 1e9 + 25_000 / 1024)]
+    assert spark.read.parquet(*median.inputFiles()).count() <= 5_000
 
 
 @pytest.mark.parametrize(
@@ -71,13 +83,14 @@ def test_describe_with_few_or_large_values(spark, members, expected):
 
 
 @pytest.mark.parametrize(("aggregate", "brute_force"), [(F.sum, sum), (F.max, max)])
-def test_preceding_aggregates_cross_bands(spark, aggregate, brute_force):
+@pytest.mark.parametrize("band_bits", [[], [5], [2, 5, 7]])
+def test_preceding_aggregates_cross_bands(spark, aggregate, brute_force, band_bits):
     rng = random.Random(0)
     places = rng.sample(range(-500, 500), 200)
     rows = [(rng.choice(["a", None]), i, rng.randint(-9, 99)) for i in places]
     frame = local_table(spark, rows, {"key": "string", "i": "int", "v": "int"})
-    band = F.shiftright("i", 5)
-    result = with_preceding(frame, "before", aggregate, "v", keys=["key"], order_by="i", band=band)
+    bands = [F.shiftright("i", bits) for bits in band_bits]
+    result = with_preceding(frame, "past", aggregate, "v", keys=["key"], order_by="i", bands=bands)
     expected = []
     for key, i, value in rows:
         earlier = [v for k, j, v in rows if k == key and j < i]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from tests.builders import at, bag, column, csv_line, deliver, values
+from tests.builders import at, bag, column, csv_line, deliver, plan, values
 from tripworks.schemas import FILE_LINE_COLUMNS, GREEN, TIME, YELLOW
 from tripworks.session import configured, local_table
 from tripworks.sources import (
@@ -56,6 +56,17 @@ def test_a_file_read_in_several_splits_loses_one_line_and_keeps_its_numbers(spar
     assert sorted(map(int, data)) == list(range(2, 3001))
 
 
+def test_many_parts_are_numbered_in_their_order_by_one_scan(spark, tmp_path):
+    folder = tmp_path / "fhv_tripdata_2021-01.csv"
+    folder.mkdir()
+    for part in range(30):
+        (folder / f"part-{part}").write_text(f"{2 * part + 1}\n{2 * part + 2}\n")
+    with configured(spark, {"spark.sql.files.minPartitionNum": "3"}):
+        numbered = trip_files.read_file_lines(spark, trip_files.find_files(spark, str(tmp_path)))
+        assert plan(numbered).count("FileScan text") == 1
+        assert bag(numbered, "line_no", "line_bytes") == {(i, b"%d" % i): 1 for i in range(1, 61)}
+
+
 def test_stored_lines_survive_being_written_as_files(spark, tmp_path):
     sizes = {"fhv_tripdata_2021-01.csv.gz": 500, "green_tripdata_2021-01.csv.gz": 1}
     rows = [(name, i + 1, b"\xff,%d" % i * (i % 3)) for name, n in sizes.items() for i in range(n)]

@@ -2,15 +2,17 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import ratio
 from tripworks.functions.columns import first_match
 from tripworks.functions.times import date_of, month_start
+from tripworks.operators.combine import join_summary
 from tripworks.operators.ranking import top_per_key
 from tripworks.operators.running import with_preceding
 from tripworks.schemas import FHV, GREEN, YELLOW
+from tripworks.sources.scratch import materialize
 
 HOURS_PER_WEEK = 168
 
@@ -80,7 +82,7 @@ def peak_concurrent_trips(facts: DataFrame) -> DataFrame:
     net = starts - F.col("ends")
     hour = F.unix_date(date_of(moment)).cast("bigint") * 24 + F.hour(moment)
     running = with_preceding(
-        changes, "before", F.sum, net, keys=["service_type"], order_by="moment", band=hour
+        changes, "before", F.sum, net, keys=["service_type"], order_by="moment", bands=[hour]
     )
     levels = (
         running.where(starts > 0)
@@ -100,13 +102,16 @@ def top_dispatch_bases(for_hire: DataFrame, k: int = 3) -> DataFrame:
     """Rank the `k` busiest bases per month and pickup borough, whatever their case or padding."""
     market = ["year", "month", "pickup_borough"]
     base = F.translate(F.trim("dispatching_base_num"), ascii_lowercase, ascii_uppercase)
-    bases = (
+    bases = materialize(
         with_pickup_time(for_hire)
         .where(F.trim("dispatching_base_num") != "")
         .groupBy(*market, base.alias("base"))
         .agg(F.count("*").alias("trips"), F.count_if(F.col("sr_flag") == "1").alias("shared_trips"))
-        .withColumn("trip_share", F.col("trips") / F.sum("trips").over(Window.partitionBy(market)))
     )
-    return top_per_key(bases, market, [F.desc("trips"), "base"], k).select(
-        *market, "place", "base", "trips", "shared_trips", "trip_share"
+    # Bases are free text, so a market may have too many of them to be totalled in a window.
+    totals = bases.groupBy(*market).agg(F.sum("trips").alias("total"))
+    busiest = top_per_key(bases, market, [F.desc("trips"), "base"], k)
+    share = ratio("trips", "total").alias("trip_share")
+    return join_summary(busiest, totals, market).select(
+        *market, "place", "base", "trips", "shared_trips", share
     )

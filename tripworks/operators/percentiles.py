@@ -1,4 +1,4 @@
-"""Percentiles that never hold a group in memory.
+"""Percentiles that never pass a large group through one task.
 
 Spark's `percentile` gathers all different values of a group in one in-memory map. Here the rows
 are first reduced to a histogram, which spreads a hot group over its values, and exact,
@@ -12,58 +12,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import ColumnOrName, as_column
-from tripworks.operators.combine import join_summary
+from tripworks.operators.combine import join_summary, union_all
+from tripworks.sources.scratch import materialize
 
 Fractions = Mapping[str, float]
 """Output column names with the fraction, from 0 to 1, that each stands for."""
 
-_BANDS_PER_E_FOLD = 512
+MAX_SORTED_VALUES = 200_000
+
+# Bands per factor of e. The coarsest cut all doubles into 24,000 bands, each further step cuts a
+# band into 4,096, and the finest leave room for only 16,384 different doubles in a band.
+_BAND_DENSITIES = (2**3, 2**15, 2**27, 2**39)
+_LOG_BELOW_LEAST_DOUBLE = -746
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """Count each `value` of each group as `frequency`, null included."""
-    return rows.groupBy(*keys, as_column(value).alias("value")).agg(F.count("*").alias("frequency"))
+    """Count each `value` of each group as `frequency`, null included, and store the counts."""
+    groups = rows.groupBy(*keys, as_column(value).alias("value"))
+    return materialize(groups.agg(F.count("*").alias("frequency")))
 
 
 def exact_percentiles(
     rows: DataFrame, keys: Sequence[str], value: ColumnOrName, fractions: Fractions
 ) -> DataFrame:
-    """Return each group's `row_count` and percentiles, which are null if it has no values.
+    """Return each group's `row_count` and percentiles, which are null if it has no values."""
+    return histogram_percentiles(histogram(rows, keys, value), keys, fractions)
 
-    Meant for values on a grid, such as cents or seconds, where a group's histogram stops growing
-    with its rows. Use `banded_percentiles` if nearly every value may be different.
-    """
-    counted = histogram(rows, keys, value).withColumn(
-        "_values", F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
-    )
-    return (
-        _with_positions(counted, keys, "value", "_values")
-        .groupBy(*keys)
-        .agg(F.sum("frequency").alias("row_count"), *_interpolated(fractions))
-    )
 
+def histogram_percentiles(
+    counts: DataFrame,
+    keys: Sequence[str],
+    fractions: Fractions,
+    max_sorted: int = MAX_SORTED_VALUES,
+) -> DataFrame:
+    """Return `exact_percentiles` from a `histogram` of finite values.
 
-def banded_percentiles(counts: DataFrame, keys: Sequence[str], fractions: Fractions) -> DataFrame:
-    """Return each group's percentiles from a `histogram` of finite doubles of any size.
-
-    Values are put into bands about 0.2% wide, of which the range of doubles has under a million.
-    The band totals show which few bands hold a wanted position, and only those are sorted.
+    Cents and seconds seldom take many values. Where a group does have more than `max_sorted`, the
+    histogram is first shortened, in ever finer bands, in a way that moves no percentile.
     """
-    magnitude = F.floor(F.log1p(F.abs("value")) * _BANDS_PER_E_FOLD)
-    banded = counts.withColumn("_band", F.signum("value").cast("bigint") * magnitude)
-    bands = banded.groupBy(*keys, "_band").agg(F.sum("frequency").alias("_values"))
-    wanted = _with_positions(bands, keys, "_band", "_values").where(
-        " OR ".join(
-            f"_before <= ceil({position}) AND _before + _values > floor({position})"
-            for position in map(_position, fractions.values())
-        )
-    )
-    so_far = F.sum("frequency").over(Window.partitionBy("_band", *keys).orderBy("value"))
+    for density in _BAND_DENSITIES:
+        if counts.groupBy(*keys).count().where(F.col("count") > max_sorted).isEmpty():
+            break
+        counts = materialize(_shortened(counts, keys, fractions, density))
     return (
-        join_summary(banded, wanted, [*keys, "_band"])
-        .withColumn("_before", F.col("_before") + so_far - F.col("frequency"))
+        _with_positions(counts, keys)
         .groupBy(*keys)
-        .agg(*_interpolated(fractions))
+        .agg(F.sum("frequency").alias("row_count"), *_interpolated(fractions))
     )
 
 
@@ -84,13 +78,32 @@ def approx_percentiles(
     )
 
 
-def _with_positions(counts: DataFrame, keys: Sequence[str], order_by: str, size: str) -> DataFrame:
-    """Add how many values of the group come `_before` each row, and its `_total`."""
-    ordered = Window.partitionBy(*keys).orderBy(order_by)
+def _shortened(
+    counts: DataFrame, keys: Sequence[str], fractions: Fractions, density: int
+) -> DataFrame:
+    """Count all values of a band as its least one, unless a wanted position lies in the band."""
+    magnitude = F.ceil((F.log(F.abs("value")) - _LOG_BELOW_LEAST_DOUBLE) * density)
+    banded = counts.withColumn("_band", F.signum("value").cast("bigint") * F.zeroifnull(magnitude))
+    totals = banded.groupBy(*keys, "_band").agg(
+        F.min("value").alias("value"), F.sum("frequency").alias("frequency")
+    )
+    bands = materialize(_with_positions(totals, keys))
+    wanted = " OR ".join(
+        f"_before <= ceil({position}) AND _before + frequency > floor({position})"
+        for position in map(_position, fractions.values())
+    )
+    in_full = join_summary(banded, bands.where(wanted), [*keys, "_band"], "left_semi")
+    return union_all([in_full, bands.where(f"NOT ({wanted})")]).select(counts.columns)
+
+
+def _with_positions(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many non-null values of the group come `_before` each row, and its `_total`."""
+    size = F.expr("nvl2(value, frequency, 0)")
+    ordered = Window.partitionBy(*keys).orderBy("value")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.withColumns(
-        {"_before": F.sum(size).over(so_far) - F.col(size), "_total": F.sum(size).over(whole)}
+        {"_before": F.sum(size).over(so_far) - size, "_total": F.sum(size).over(whole)}
     )
 
 

@@ -17,29 +17,40 @@ def with_preceding(
     *,
     keys: Sequence[str] = (),
     order_by: str,
-    band: Column,
+    bands: Sequence[Column],
 ) -> DataFrame:
     """Add `aggregate` of `value` over all earlier rows of the group; null for the first row.
 
-    A plain window would sort each group in one task. Here `band`, which must never fall as
-    `order_by` rises, cuts a group into stretches that are processed apart. Each stretch is headed
-    by one extra row that carries the aggregate of all stretches before it. The aggregate must
-    therefore combine with itself, as `F.sum`, `F.min` and `F.max` do.
+    A plain window would sort each group in one task. Here the first of `bands` cuts a group into
+    stretches that are processed apart. Each stretch is headed by one extra row that carries the
+    aggregate of all stretches before it, and the further, ever coarser bands cut up that work in
+    turn. A band must follow from `order_by` and never fall as it rises. The aggregate must combine
+    with itself, as `F.sum`, `F.min` and `F.max` do.
     """
-    banded = rows.withColumns({"_band": band, "_value": as_column(value), "_carry": F.lit(False)})
     before = (Window.unboundedPreceding, -1)
-    earlier_bands = Window.partitionBy(*keys).orderBy("_band").rowsBetween(*before)
-    carries = (
-        banded.groupBy(*keys, "_band")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_bands), "_carry": F.lit(True)})
+    rows = rows.withColumn("_value", as_column(value))
+    if not bands:
+        earlier = Window.partitionBy(*keys).orderBy(order_by).rowsBetween(*before)
+        return rows.withColumn(name, aggregate("_value").over(earlier)).drop("_value")
+
+    banded = rows.withColumns({"_band": bands[0], "_carry": F.lit(False)})
+    totals = banded.groupBy(*keys, F.col("_band").alias("_stretch")).agg(
+        F.min(order_by).alias(order_by), aggregate("_value").alias("_total")
     )
-    earlier_rows = (
+    carries = with_preceding(
+        totals, "_carried", aggregate, "_total", keys=keys, order_by=order_by, bands=bands[1:]
+    ).selectExpr(*keys, "_stretch AS _band", "_carried AS _value", "true AS _carry")
+    earlier = (
         Window.partitionBy("_band", *keys).orderBy(F.desc("_carry"), order_by).rowsBetween(*before)
     )
     return (
         union_all([banded, carries])
-        .withColumn(name, aggregate("_value").over(earlier_rows))
+        .withColumn(name, aggregate("_value").over(earlier))
         .where(~F.col("_carry"))
         .drop("_band", "_value", "_carry")
     )
+
+
+def id_bands(column: str) -> list[Column]:
+    """Return bands that put at most 65,536 different ids, however spaced, into any stretch."""
+    return [F.shiftright(column, bits) for bits in (16, 32, 48)]

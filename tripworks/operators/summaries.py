@@ -8,8 +8,7 @@ from pyspark.sql.types import NumericType
 
 from tripworks.functions.macro import literal, quoted
 from tripworks.operators.combine import join_summary
-from tripworks.operators.percentiles import banded_percentiles, histogram
-from tripworks.sources.scratch import materialize
+from tripworks.operators.percentiles import histogram, histogram_percentiles
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -40,7 +39,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     cells = rows.select([F.col(name).cast("double") for name in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )
-    counts = materialize(histogram(cells.where(F.abs(value) < float("inf")), key, value))
+    counts = histogram(cells.where(F.abs(value) < float("inf")), key, value)
     moments = counts.groupBy(*key).agg(
         F.sum(frequency).alias("value_count"),
         (F.sum(value * frequency) / F.sum(frequency)).alias("mean"),
@@ -56,7 +55,7 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame
     names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     return (
         names.join(spread, key, "left")
-        .join(banded_percentiles(counts, key, QUARTILES), key, "left")
+        .join(histogram_percentiles(counts, key, QUARTILES), key, "left")
         .fillna({"value_count": 0})
         .select(*key, "value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value")
     )

@@ -129,17 +129,17 @@ def read_file_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame
         return local_table(spark, [], FILE_LINE_COLUMNS)
     stretch = ["filename", "part", "start"]
     lines = union_all(
-        spark.read.text(part).select(
+        spark.read.text(list(file.parts)).select(
             F.lit(file.name).alias("filename"),
-            F.lit(number).alias("part"),
+            F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("start"),
             (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("position"),
             F.col("value").cast("binary").alias("line_bytes"),
         )
         for file in files
-        for number, part in enumerate(file.parts)
     )
-    through = F.sum("size").over(Window.partitionBy("filename").orderBy("part", "start"))
+    in_file = Window.partitionBy("filename").orderBy(_numbers_padded("part"), "part", "start")
+    through = F.sum("size").over(in_file)
     shifts = (
         lines.groupBy(*stretch)
         .agg(F.count("*").alias("size"), F.max("position").alias("last"))
@@ -178,3 +178,9 @@ def restore_files(spark: SparkSession, data_dir: str, *services: Service) -> str
     folder = scratch.new_path(spark, "deliveries")
     write_files(read_table(spark, data_dir, "trip_file_lines").where(wanted), folder)
     return folder
+
+
+def _numbers_padded(name: ColumnOrName) -> Column:
+    """Give all numbers in a name the same width, so that part 10 sorts after part 9."""
+    widened = F.regexp_replace(name, r"\d+", "0" * 20 + "$0")
+    return F.regexp_replace(widened, r"0*(\d{20,})", "$1")

@@ -7,13 +7,13 @@ batched. This job judges each message against all that came before it instead.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tripworks.operators.combine import join_summary
-from tripworks.operators.running import with_preceding
+from tripworks.operators.running import id_bands, with_preceding
 from tripworks.schemas import TIME, Columns, ddl
 from tripworks.sources.scratch import cached
 from tripworks.streaming.messages import EVENT, decode
@@ -35,8 +35,6 @@ _COLUMNS: Columns = {
     "last_msg_id": "bigint",
 }
 
-_IDS_PER_BAND_BITS = 16
-
 
 def count_late_events(
     spark: SparkSession,
@@ -71,9 +69,7 @@ def delay_profile(events: DataFrame, time: str, allowances: Sequence[int]) -> Da
     This shows what a choice of lateness would cost before a job is run with it. `events` has a
     `msg_id` and is read twice.
     """
-    timed = events.where(F.isnotnull(time))
-    band = F.shiftright("msg_id", _IDS_PER_BAND_BITS)
-    delayed = with_preceding(timed, "latest", F.max, time, order_by="msg_id", band=band)
+    delayed = _with_latest(events.where(F.isnotnull(time)), F.col(time))
     counts = [
         F.struct(
             F.lit(seconds).alias("allowed_seconds"),
@@ -90,11 +86,10 @@ def _count(
 ) -> DataFrame:
     """Count one batch, given the greatest event time of all earlier ones in microseconds."""
     micros = F.unix_micros(EVENT_TIME)
-    band = F.shiftright("msg_id", _IDS_PER_BAND_BITS)
     mark = F.greatest("latest", F.lit(latest_before)) - lateness // timedelta(microseconds=1)
     late = F.coalesce(F.unix_micros("window.end") <= mark, F.lit(False))
     return (
-        with_preceding(events, "latest", F.max, micros, order_by="msg_id", band=band)
+        _with_latest(events, micros)
         .withColumn("window", F.window(EVENT_TIME, size))
         .groupBy(UTC_CLOCK.time("window.start").alias("event_hour"), "test_data")
         .agg(
@@ -106,6 +101,12 @@ def _count(
     )
 
 
+def _with_latest(events: DataFrame, time: Column) -> DataFrame:
+    """Add the greatest time among the messages that arrived before each one as `latest`."""
+    bands = id_bands("msg_id")
+    return with_preceding(events, "latest", F.max, time, order_by="msg_id", bands=bands)
+
+
 def _added_to(counts: DataFrame, stored: DataFrame) -> DataFrame:
     """Add a batch's counts to the stored ones, leaving out groups that already include it."""
     before = stored.select(*KEYS, F.struct(*COUNTS, "last_msg_id").alias("before"))
