@@ -64,6 +64,16 @@ def test_a_fingerprint_is_found_in_another_partition(spark, database, twin, reve
     assert spark.table(table.name).count() == 1
 
 
+def test_a_merge_counts_each_trip_once_whatever_its_times(spark, database):
+    odd = [{}, {}, {"pickup": None, "dropoff": None}, {"dropoff": at(9_000_000)}]
+    odd += [{"vendorid": "a:b", "pickup": None, "dropoff": None}, {"vendorid": f"{at(-9e6)}"}]
+    table = TripTable(f"{database}.trips", YELLOW)
+    batches = [odd[:1], odd, odd]
+    merged = [table.merge(table.stamp(raw_trips(spark, YELLOW, *batch))) for batch in batches]
+    assert [sum(inserted.values()) for inserted in merged] == [1, 4, 0]
+    assert spark.table(table.name).count() == 5
+
+
 def test_a_merge_reads_no_unrelated_partition(spark, database):
     table = TripTable(f"{database}.trips", YELLOW)
     table.insert(table.stamp(raw_trips(spark, YELLOW, {"pickup": datetime(2019, 5, 5)})))

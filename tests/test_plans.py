@@ -4,13 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.builders import at, bag, raw_trips, zones
+from tests.builders import at, bag, plan, raw_trips, zones
 from tests.comparison import assert_matches_sql, duck
+from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models import sql as model_sql
 from tripworks.plans.build import build_star_schema
-from tripworks.plans.refresh import RevenueTables
+from tripworks.plans.refresh import RevenueTables, picked_up_in
 from tripworks.schemas import GREEN, SERVICES, YELLOW
-from tripworks.sources import catalog
+from tripworks.sources import catalog, scratch
 from tripworks.sources.dataset import read_table, table_sql
 
 
@@ -81,3 +82,20 @@ def test_a_stopped_refresh_run_again_equals_a_rebuild(spark, database, monkeypat
     assert bag(spark.table(tables.mart)) == bag(spark.table(rebuilt.mart))
     assert spark.table(tables.mart).count() == 3
     assert untouched and set(untouched) < set(spark.table(tables.facts).inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("kind", "skipping"),
+    [(None, "Pushed"), (TripTable, "Partition"), (WarehouseTripTable, "Partition")],
+)
+def test_a_refresh_asks_the_scan_for_its_months_only(spark, database, kind, skipping):
+    inside = [datetime(2020, 4, 1), datetime(2020, 4, 30, 23, 59, 59, 999_999), datetime.max, None]
+    outside = [datetime(2020, 3, 31, 23, 59, 59), datetime(2020, 5, 1)]
+    raw = scratch.materialize(raw_trips(spark, GREEN, *({"pickup": t} for t in inside + outside)))
+    if kind:
+        table = kind(f"{database}.trips", GREEN)
+        table.insert(table.stamp(raw))
+        raw = spark.table(table.name)
+    chosen = picked_up_in(raw, GREEN, ["2020-04-01", None, "9999-12-01"])
+    assert bag(chosen, GREEN.pickup) == {(time,): 1 for time in inside}
+    assert f"{skipping}Filters: [" in plan(chosen) and f"{skipping}Filters: []" not in plan(chosen)

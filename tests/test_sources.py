@@ -77,6 +77,13 @@ def test_stored_lines_survive_being_written_as_files(spark, tmp_path):
     assert bag(trip_files.read_file_lines(spark, [large, small])) == Counter(rows)
 
 
+@pytest.mark.parametrize("name", ["fhv_tripdata_2021-01.csv.gz", "fhv_tripdata_2021-01.csv"])
+def test_stored_lines_without_a_header_keep_their_first_trip(spark, tmp_path, name):
+    rows = [(name, 2, b"first"), (name, 9, b"last")]
+    trip_files.write_files(local_table(spark, rows, FILE_LINE_COLUMNS), str(tmp_path))
+    assert bag(lines_in(spark, tmp_path)) == {(name, "first"): 1, (name, "last"): 1}
+
+
 def test_each_reader_treats_short_long_and_unreadable_lines_its_own_way(spark):
     sound = csv_line(YELLOW)
     made_up = [sound, b"1,2", sound + b",", csv_line(YELLOW, fare_amount="ten"), sound + b"\xff"]
@@ -178,6 +185,13 @@ def test_only_own_scratch_folders_are_deleted(spark, tmp_path):
     assert not filesystem.exists(spark, path) and earlier.count() == 3
 
 
+def test_briefly_held_rows_are_deleted_even_after_an_error(spark):
+    with pytest.raises(InterruptedError), scratch.held_briefly(spark.range(3)) as rows:
+        files = rows.inputFiles()
+        raise InterruptedError
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,8 +1,6 @@
 """Small helpers for building column expressions."""
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,8 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    """Join conditions with OR; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    """Join conditions with OR; false if there are none. Halving keeps a long list's tree flat."""
+    conditions = list(conditions) or [F.lit(False)]
+    if half := len(conditions) // 2:
+        return any_of(conditions[:half]) | any_of(conditions[half:])
+    return conditions[0]
 
 
 def first_match(cases: Mapping[object, Column], default: object = None) -> Column:

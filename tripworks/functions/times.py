@@ -4,12 +4,13 @@
 which moves those that fall into a daylight-saving gap. These expressions never do.
 """
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import ColumnOrName, as_column
+from tripworks.functions.columns import ColumnOrName, any_of, as_column
 from tripworks.functions.macro import Macro, let
 from tripworks.functions.parsing import decimal_number
 from tripworks.schemas import TIME
@@ -101,6 +102,17 @@ def on_day(time: ColumnOrName, day: date) -> Column:
     return in_period(time, day, day + timedelta(days=1))
 
 
+def in_months(time: ColumnOrName, months: Collection[str | None]) -> Column:
+    """Test whether a time or a day lies in one of some months, in a form that reaches the scan.
+
+    Each month is given by its first day, as text, and None stands for a missing time.
+    """
+    time = as_column(time)
+    starts = [date_of(F.lit(month)) for month in sorted(filter(None, months))]
+    spans = [(time >= start) & (time < F.add_months(start, 1)) for start in starts]
+    return any_of([*spans, time.isNull()] if None in months else spans)
+
+
 def next_month(day: date) -> date:
     """Return the first day of the month after that of `day`."""
     return date(day.year + day.month // 12, day.month % 12 + 1, 1)

@@ -5,12 +5,14 @@ The lake is a catalog database. Each service has a table, and so a folder, that
 """
 
 from collections.abc import Collection
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.operators.combine import union_all
 from tripworks.schemas import Service
+from tripworks.session import side_by_side
 from tripworks.sources import catalog
 from tripworks.sources.csv_rows import faulty_lines, parse_typed, sound_rows
 from tripworks.sources.scratch import cached
@@ -27,26 +29,19 @@ def land_files(
     months: Collection[str] | None = None,
 ) -> None:
     """Land the files of some `yyyy-MM` months, or of all. Each replaces its own month only."""
-    file_month = month_of("filename")
-    for service in services:
-        found = find_files(spark, folder, [service])
-        files = [file for file in found if months is None or file.month in months]
-        parsed = parse_typed(read_data_lines(spark, files), service.columns)
-        with cached(parsed) as staged:
-            _replace(
-                sound_rows(staged).withColumn("file_month", file_month),
-                f"{lake}.{service.table}",
-                ["file_month"],
-                [(file.month,) for file in files],
-            )
-            _replace(
-                faulty_lines(staged).withColumns(
-                    {"service": F.lit(service.name), "file_month": file_month}
-                ),
-                f"{lake}.{REJECTS_TABLE}",
-                ["service", "file_month"],
-                [(service.name, file.month) for file in files],
-            )
+    files = [f for f in find_files(spark, folder, services) if months is None or f.month in months]
+
+    def land(service: Service) -> DataFrame:
+        own = [file for file in files if file.service is service]
+        parsed = parse_typed(read_data_lines(spark, own), service.columns)
+        staged = until_done.enter_context(cached(parsed))
+        _replace(sound_rows(staged), f"{lake}.{service.table}", [], [(f.month,) for f in own])
+        return faulty_lines(staged).withColumn("service", F.lit(service.name))
+
+    with ExitStack() as until_done:
+        rejected = union_all(side_by_side(spark, land, services))
+        landed = [(file.service.name, file.month) for file in files]
+        _replace(rejected, f"{lake}.{REJECTS_TABLE}", ["service"], landed)
 
 
 def lake_summary(spark: SparkSession, lake: str, services: Collection[Service]) -> DataFrame:
@@ -73,7 +68,9 @@ def lake_summary(spark: SparkSession, lake: str, services: Collection[Service])
 
 
 def _replace(
-    rows: DataFrame, table: str, partition_by: list[str], partitions: list[catalog.Partition]
+    rows: DataFrame, table: str, outer: list[str], partitions: list[catalog.Partition]
 ) -> None:
-    catalog.ensure_table(rows.sparkSession, table, rows.schema, partition_by)
-    catalog.replace_partitions(rows, table, partition_by, partitions)
+    """Replace partitions of a table that is laid out by `outer` columns and then by file month."""
+    rows = rows.withColumn("file_month", month_of("filename"))
+    catalog.ensure_table(rows.sparkSession, table, rows.schema, [*outer, "file_month"])
+    catalog.replace_partitions(rows, table, [*outer, "file_month"], partitions)

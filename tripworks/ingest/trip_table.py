@@ -10,11 +10,11 @@ from tripworks.functions.amounts import amount_text
 from tripworks.functions.columns import ColumnOrName
 from tripworks.functions.keys import fingerprint_binary, fingerprint_hex, joined_text
 from tripworks.functions.times import date_of, month_start, time_text
-from tripworks.operators.combine import unmatched_rows
+from tripworks.operators.combine import matched_rows, unmatched_rows
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
-from tripworks.sources.scratch import cached
+from tripworks.sources.scratch import held_briefly
 
 ROW_ID = "unique_row_id"
 
@@ -72,14 +72,18 @@ class TripTable:
         schema = StructType.fromDDL(ddl({**stamps, **self.columns, self.partition: "date"}))
         catalog.ensure_table(spark, self.name, schema, [self.partition], COLUMN_DESCRIPTIONS)
 
-    def stamp(self, trips: DataFrame) -> DataFrame:
-        """Give trips, which already name their file, their fingerprint and their partition."""
+    def stamp(self, trips: DataFrame, *carried: str) -> DataFrame:
+        """Give trips, which already name their file, their fingerprint and their partition.
+
+        The result has the table's columns, followed by any that are `carried` along.
+        """
         fingerprint = fingerprint_hex if self.id_type == "string" else fingerprint_binary
         return trips.select(
             fingerprint(self.identifying_fields()).alias(ROW_ID),
             "filename",
             *self.columns,
             self.partition_of(self.service.pickup).alias(self.partition),
+            *carried,
         )
 
     def insert(self, stamped: DataFrame) -> None:
@@ -93,6 +97,9 @@ class TripTable:
         Trips are not compared with each other, so repeats within the batch all enter. Stored rows
         never change, and only the partitions that could hold a match are read. A merge that was
         stopped at any point is completed by running it again.
+
+        The table is first searched for the batch's fingerprints alone. Usually it holds few of
+        them, and Spark then broadcasts those, so that whole trips are shuffled only for the write.
         """
         spark = stamped.sparkSession
         files, own, possible = self._extent(stamped)
@@ -100,7 +107,8 @@ class TripTable:
         catalog.add_partitions(spark, self.name, [self.partition], own)
         held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
         resumed = files & catalog.flags(spark, self.name, _MERGING)
-        with cached(_still_to_insert(stamped, held, resumed)) as new_trips:
+        with held_briefly(matched_rows(held.select(ROW_ID, "filename"), stamped, [ROW_ID])) as seen:
+            new_trips = _still_to_insert(stamped, held, seen, resumed)
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
                 catalog.set_flags(spark, self.name, _MERGING, inserted)
@@ -161,15 +169,17 @@ class WarehouseTripTable(TripTable):
         return date_of(time)
 
 
-def _still_to_insert(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
-    """Select the trips that a merge has to write.
+def _still_to_insert(
+    trips: DataFrame, held: DataFrame, seen: DataFrame, resumed_files: set[str]
+) -> DataFrame:
+    """Select the trips to write, given which of their fingerprints were `seen`, and in which file.
 
     A stopped write may have stored some repeats of a trip and not others. For its files, the trips
     are therefore chosen as they were the first time, less exactly the rows that did arrive.
     """
     if not resumed_files:
-        return unmatched_rows(trips, held, [ROW_ID])
+        return unmatched_rows(trips, seen, [ROW_ID])
     resumed = F.col("filename").isin(*resumed_files)
-    as_at_first = unmatched_rows(trips.where(resumed), held.where(~resumed), [ROW_ID])
-    others = unmatched_rows(trips.where(~resumed), held, [ROW_ID])
+    as_at_first = unmatched_rows(trips.where(resumed), seen.where(~resumed), [ROW_ID])
+    others = unmatched_rows(trips.where(~resumed), seen, [ROW_ID])
     return as_at_first.exceptAll(held.where(resumed)).union(others)

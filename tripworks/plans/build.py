@@ -12,8 +12,9 @@ from tripworks.plans.refresh import PARTITION_BY, with_month
 from tripworks.quality.checks import ERROR, WARN, Check, run_checks
 from tripworks.quality.suite import model_checks
 from tripworks.schemas import GREEN, YELLOW, Columns, Service
+from tripworks.session import side_by_side
 from tripworks.sources import catalog
-from tripworks.sources.scratch import cached
+from tripworks.sources.scratch import held_briefly
 
 VIEW = "view"
 TABLE = "table"
@@ -53,19 +54,24 @@ class ModelResult(NamedTuple):
     errors: int | None = None
 
 
-TABLES = (
-    Table("dim_zones", ["zone_lookup"], zones.dim_zones),
-    Table(
-        "fact_trips",
-        ["stage_green", "stage_yellow", "dim_zones"],
-        lambda green, yellow, dim: facts.fact_trips({GREEN: green, YELLOW: yellow}, dim),
-        "pickup_datetime",
-    ),
-    Table("fhv_trips", ["stage_fhv", "dim_zones"], facts.fhv_trips),
-    Table("monthly_zone_revenue", ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"),
-    Table("quarterly_revenue", ["fact_trips"], marts.quarterly_revenue),
-    Table("monthly_fare_percentiles", ["fact_trips"], marts.monthly_fare_percentiles),
-    Table("travel_time_p90", ["fhv_trips"], marts.travel_time_p90),
+# The tables of a layer depend only on earlier layers, so they are built side by side.
+LAYERS = (
+    [Table("dim_zones", ["zone_lookup"], zones.dim_zones)],
+    [
+        Table(
+            "fact_trips",
+            ["stage_green", "stage_yellow", "dim_zones"],
+            lambda green, yellow, dim: facts.fact_trips({GREEN: green, YELLOW: yellow}, dim),
+            "pickup_datetime",
+        ),
+        Table("fhv_trips", ["stage_fhv", "dim_zones"], facts.fhv_trips),
+    ],
+    [
+        Table("monthly_zone_revenue", ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"),
+        Table("quarterly_revenue", ["fact_trips"], marts.quarterly_revenue),
+        Table("monthly_fare_percentiles", ["fact_trips"], marts.monthly_fare_percentiles),
+        Table("travel_time_p90", ["fhv_trips"], marts.travel_time_p90),
+    ],
 )
 
 
@@ -81,25 +87,32 @@ def build_star_schema(
     spark = zone_list.sparkSession
     usable = {"zone_lookup": catalog.replace_table(zone_list, f"{database}.zone_lookup")}
     checks = model_checks(usable["zone_lookup"])
-    results = []
 
-    def admit(name: str, kind: str, rows: DataFrame) -> None:
-        results.append(_inspect(name, kind, rows, checks.get(name, [])))
-        if not (enforce and results[-1].errors):
+    def admit(name: str, kind: str, rows: DataFrame) -> ModelResult:
+        result = _inspect(name, kind, rows, checks.get(name, []))
+        if not (enforce and result.errors):
             usable[name] = rows
+        return result
+
+    def build_view(service: Service) -> ModelResult:
+        name = staging.model_name(service)
+        query = staging.staging_sql(raw_tables[service], service)
+        rows = catalog.replace_view(spark, f"{database}.{name}", query)
+        if name in checks:
+            # The facts are then built from the very rows that were checked, staged only once.
+            rows = until_done.enter_context(held_briefly(rows))
+        return admit(name, VIEW, rows)
+
+    def build_table(table: Table) -> ModelResult:
+        if not all(name in usable for name in table.inputs):
+            return ModelResult(table.name, TABLE, SKIPPED)
+        rows = table.define(*(usable[name] for name in table.inputs))
+        return admit(table.name, TABLE, _store(table, rows, database))
 
     with ExitStack() as until_done:
-        for service, raw_table in raw_tables.items():
-            name = staging.model_name(service)
-            query = staging.staging_sql(raw_table, service)
-            view = catalog.replace_view(spark, f"{database}.{name}", query)
-            admit(name, VIEW, until_done.enter_context(cached(view)) if name in checks else view)
-        for table in TABLES:
-            if all(name in usable for name in table.inputs):
-                rows = table.define(*(usable[name] for name in table.inputs))
-                admit(table.name, TABLE, _store(table, rows, database))
-            else:
-                results.append(ModelResult(table.name, TABLE, SKIPPED))
+        results = side_by_side(spark, build_view, raw_tables)
+        for layer in LAYERS:
+            results += side_by_side(spark, build_table, layer)
     return results
 
 

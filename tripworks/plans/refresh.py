@@ -6,19 +6,19 @@ new rows have a pickup. It reads raw trips rather than stored facts, because a n
 an old one that never reached the fact table.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.functions.times import month_start
+from tripworks.functions.times import in_months, month_start
 from tripworks.models.facts import facts_from_raw
 from tripworks.models.marts import monthly_zone_revenue
 from tripworks.operators.combine import union_all
 from tripworks.schemas import Service
 from tripworks.sources import catalog
-from tripworks.sources.scratch import cached
+from tripworks.sources.scratch import held_briefly
 
 MONTH = "pickup_month"
 PARTITION_BY = ("service_type", MONTH)
@@ -55,17 +55,22 @@ class RevenueTables:
             ),
             PARTITION_BY,
         )
-        affected = {}
-        for service, rows in raw.items():
-            months = [(month,) for label, month in touched if label == service.label]
-            in_months = catalog.in_partitions([MONTH], months)
-            affected[service] = with_month(rows, service.pickup).where(in_months)
-        with cached(_facts(affected, zones)) as facts:
+        affected = {
+            service: picked_up_in(rows, service, [m for s, m in touched if s == service.label])
+            for service, rows in raw.items()
+        }
+        with held_briefly(_facts(affected, zones)) as facts:
             catalog.replace_partitions(facts, self.facts, PARTITION_BY, touched)
             catalog.replace_partitions(_mart(facts), self.mart, PARTITION_BY, touched)
         return touched
 
 
+def picked_up_in(raw: DataFrame, service: Service, months: Collection[str | None]) -> DataFrame:
+    """Keep the trips of some months, skipping other partitions or, failing those, row groups."""
+    partition = [name for name in (MONTH, "pickup_date") if name in raw.columns]
+    return raw.where(in_months(partition[0] if partition else service.pickup, months))
+
+
 def with_month(rows: DataFrame, time: str) -> DataFrame:
     """Add the month of a time, unless the rows come from a table that is partitioned by it."""
     return rows if MONTH in rows.columns else rows.withColumn(MONTH, month_start(time))

@@ -98,6 +98,16 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def held_briefly(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` a frame for the length of the block, and delete it however the block ends."""
+    path = new_path(rows.sparkSession, "staged")
+    try:
+        yield materialize(rows, path)
+    finally:
+        discard(rows.sparkSession, path)
+
+
 @contextmanager
 def written_ahead(
     spark: SparkSession, stem: str, rows: Callable[[], DataFrame]

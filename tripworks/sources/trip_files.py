@@ -154,10 +154,15 @@ def write_files(file_lines: DataFrame, folder: str) -> None:
     """Turn a table of (`filename`, `line_no`, `line_bytes`) back into gzipped deliveries.
 
     A file whose lines were written by several tasks becomes a folder of parts. Each delivery
-    appears under its name only when it is complete.
+    appears under its name only when it is complete. If a file's line 1 is missing, that line is
+    left empty, so that no reader takes its first trip for the header.
     """
     spark = file_lines.sparkSession
     written = scratch.new_path(spark, "files", inside=folder)
+    first_lines = file_lines.groupBy("filename").agg(F.min("line_no")).collect()
+    blanks = [(name, 1, b"") for name, first in first_lines if first > 1]
+    if blanks:
+        file_lines = file_lines.unionByName(local_table(spark, blanks, FILE_LINE_COLUMNS))
     (
         file_lines.repartitionByRange("filename", "line_no")
         .sortWithinPartitions("filename", "line_no")
@@ -167,8 +172,9 @@ def write_files(file_lines: DataFrame, folder: str) -> None:
     )
     for entry in filesystem.list_folder(spark, written):
         parts = filesystem.list_folder(spark, entry.path)
-        source = parts[0] if len(parts) == 1 else entry
-        filesystem.rename(spark, source.path, f"{folder}/{entry.name.removeprefix('filename=')}")
+        name = entry.name.removeprefix("filename=")
+        source = parts[0] if len(parts) == 1 and name.endswith(".gz") else entry
+        filesystem.rename(spark, source.path, f"{folder}/{name}")
     scratch.discard(spark, written)
 
 
