@@ -89,6 +89,11 @@ def test_batches_and_a_restart_change_nothing(
     assert_matches_sql(result, awkward_dir, getattr(sql, expected))
 
 
+def test_a_missing_topic_is_an_error_rather_than_an_empty_backlog(spark, topic, table, backlog):
+    with pytest.raises(FileNotFoundError, match="no topic"):
+        jobs.count_sessions(spark, topic, table, backlog)
+
+
 def test_files_of_one_delivery_are_consumed_in_id_order(spark, topic, backlog):
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         topic.replay(messages(spark, *["{}"] * 80))

@@ -65,6 +65,8 @@ class FolderTopic(Topic):
         return spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self.path)
 
     def stream(self, spark: SparkSession, starting: str, checkpoint: str) -> DataFrame:
+        if not filesystem.exists(spark, self.path):
+            raise FileNotFoundError(f"there is no topic {self.path}")
         reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
