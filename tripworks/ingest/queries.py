@@ -62,7 +62,8 @@ def merge_new_rows(spark: SparkSession, data_dir: str, overlap: str = "2019-12")
     offered = month >= overlap
     table = TripTable(scratch.new_table_name(spark, YELLOW.table), YELLOW)
     table.insert(table.stamp(trips.where(held)))
-    inserted = table.merge(table.stamp(trips.where(offered)))
+    with scratch.cached(table.stamp(trips.where(offered))) as batch:
+        inserted = table.merge(batch)
 
     columns = {"filename": "string", "rows_inserted": "bigint"}
     inserts = local_table(spark, inserted.items(), columns)

@@ -10,7 +10,7 @@ from tripworks.functions.amounts import amount_text
 from tripworks.functions.columns import ColumnOrName
 from tripworks.functions.keys import fingerprint_binary, fingerprint_hex, joined_text
 from tripworks.functions.times import date_of, month_start, time_text
-from tripworks.operators.combine import matched_rows, unmatched_rows
+from tripworks.operators.combine import union_all, unmatched_rows
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
@@ -100,6 +100,7 @@ class TripTable:
 
         The table is first searched for the batch's fingerprints alone. Usually it holds few of
         them, and Spark then broadcasts those, so that whole trips are shuffled only for the write.
+        The batch is read several times, mostly in a few columns, so it should be stored or cached.
         """
         spark = stamped.sparkSession
         files, own, possible = self._extent(stamped)
@@ -107,7 +108,7 @@ class TripTable:
         catalog.add_partitions(spark, self.name, [self.partition], own)
         held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
         resumed = files & catalog.flags(spark, self.name, _MERGING)
-        with held_briefly(matched_rows(held.select(ROW_ID, "filename"), stamped, [ROW_ID])) as seen:
+        with held_briefly(_seen_before(stamped, held, resumed)) as seen:
             new_trips = _still_to_insert(stamped, held, seen, resumed)
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
@@ -169,10 +170,23 @@ class WarehouseTripTable(TripTable):
         return date_of(time)
 
 
+def _seen_before(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
+    """List the fingerprints on both sides, marking those that a finished write has `settled`.
+
+    Unlike a join, grouping cuts a much repeated trip to one row per task before the shuffle.
+    """
+    sides = [
+        trips.select(ROW_ID, F.lit(True).alias("offered")),
+        held.select(ROW_ID, (~F.col("filename").isin(*resumed_files)).alias("settled")),
+    ]
+    marks = [F.max(name).alias(name) for name in ("offered", "settled")]
+    return union_all(sides).groupBy(ROW_ID).agg(*marks).dropna().drop("offered")
+
+
 def _still_to_insert(
     trips: DataFrame, held: DataFrame, seen: DataFrame, resumed_files: set[str]
 ) -> DataFrame:
-    """Select the trips to write, given which of their fingerprints were `seen`, and in which file.
+    """Select the trips to write, given which of their fingerprints were `seen` before.
 
     A stopped write may have stored some repeats of a trip and not others. For its files, the trips
     are therefore chosen as they were the first time, less exactly the rows that did arrive.
@@ -180,6 +194,6 @@ def _still_to_insert(
     if not resumed_files:
         return unmatched_rows(trips, seen, [ROW_ID])
     resumed = F.col("filename").isin(*resumed_files)
-    as_at_first = unmatched_rows(trips.where(resumed), seen.where(~resumed), [ROW_ID])
+    as_at_first = unmatched_rows(trips.where(resumed), seen.where("settled"), [ROW_ID])
     others = unmatched_rows(trips.where(~resumed), seen, [ROW_ID])
     return as_at_first.exceptAll(held.where(resumed)).union(others)

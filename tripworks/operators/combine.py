@@ -28,11 +28,6 @@ def join_summary(
     return joined.drop(*renamed.values())
 
 
-def matched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows, repeats included, whose key `known` holds. Null matches null."""
-    return join_summary(rows, known.select(*keys).distinct(), keys, "left_semi")
-
-
 def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows, repeats included, whose key `known` doesn't hold. Null matches null."""
     return join_summary(rows, known.select(*keys).distinct(), keys, "left_anti")
