@@ -1,11 +1,16 @@
 """Checks and audits on planted faults."""
 
 from collections import Counter
+from datetime import date
 
 from tests.builders import at, bag, column, raw_trips
 from tripworks.models.zones import read_zones
 from tripworks.quality import queries
-from tripworks.quality.audits import fingerprint_collisions
+from tripworks.quality.audits import (
+    delivery_calendar,
+    fingerprint_collisions,
+    trips_lost_to_staging,
+)
 from tripworks.quality.checks import (
     ERROR,
     AcceptedValues,
@@ -57,6 +62,27 @@ def test_shifted_ids_collide_but_repeats_do_not(spark):
     assert found == {("five_fields", 3, 2): 1, ("seven_fields", 3, 2): 1}
 
 
+def test_only_another_route_in_the_same_second_is_a_lost_trip(spark):
+    same_trip = [{}, {}, {"fare_amount": 11}, {"pulocationid": "01", "pickup": at(0.5)}]
+    others = [{"dolocationid": "9"}, {"pickup": at(1)}, {"vendorid": "2"}, {"vendorid": None}]
+    audit = trips_lost_to_staging(raw_trips(spark, YELLOW, *same_trip, *others), YELLOW)
+    assert audit.collect() == [("yellow", date(2021, 1, 1), 3, 3, 1, 0.25)]
+
+
+def test_the_calendar_shows_gaps_and_compares_across_them(spark):
+    sizes = {"2020-11": 3, "2021-02": 1, "2021-03": 2, "2021-04": 5}
+    files = [f"green_tripdata_{month}.csv" for month in Counter(sizes).elements()]
+    calendar = delivery_calendar(column(spark, "string", *files).toDF("filename"))
+    assert [row[1:] for row in sorted(calendar.collect())] == [
+        (date(2020, 11, 1), 3, "usual"),
+        (date(2020, 12, 1), 0, "missing"),
+        (date(2021, 1, 1), 0, "missing"),
+        (date(2021, 2, 1), 1, "low"),
+        (date(2021, 3, 1), 2, "usual"),
+        (date(2021, 4, 1), 5, "high"),
+    ]
+
+
 def test_a_quarantine_changes_no_row_and_is_replaced_by_a_rerun(spark, small_data_dir, database):
     raw = read_trips(spark, small_data_dir, GREEN)
     zones = read_zones(spark, small_data_dir)

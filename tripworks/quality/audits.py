@@ -1,19 +1,19 @@
 """Audits of raw trips: what cleaning removes, and what the loads could get wrong."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import cents
 from tripworks.functions.columns import first_match
 from tripworks.functions.keys import fingerprint_hex
-from tripworks.functions.times import month_start
+from tripworks.functions.times import month_start, second_number
 from tripworks.ingest.trip_table import five_fields, seven_fields
 from tripworks.models.facts import ROUTE
 from tripworks.models.staging import stage_fhv, stage_trips
-from tripworks.models.zones import join_zone, known_zones
+from tripworks.models.zones import join_zone, known_zones, with_location_ids
 from tripworks.operators.combine import join_summary, union_all
 from tripworks.schemas import CENTS_TOTAL, CHARGES, FHV, Service
-from tripworks.sources.trip_files import month_of
+from tripworks.sources.trip_files import month_of, service_of
 from tripworks.streaming.messages import decode
 
 
@@ -49,6 +49,64 @@ def row_loss_funnel(raw: DataFrame, service: Service, zones: DataFrame) -> DataF
     )
 
 
+def trips_lost_to_staging(raw: DataFrame, service: Service) -> DataFrame:
+    """Split the rows that staging discards in each pickup month into repeats and lost trips.
+
+    Staging takes all rows of one vendor and pickup second for one trip. Rows on another route
+    cannot be that trip, so each further route is a trip that the marts lack. The busier a vendor,
+    the more often this happens.
+    """
+    key = ["second", "vendorid", "pickup_month"]
+    lost = F.sum("routes") - F.count("*")
+    return (
+        with_location_ids(raw.where(F.isnotnull("vendorid")))
+        .withColumn("second", second_number(service.pickup))
+        .withColumn("pickup_month", month_start(service.pickup))
+        .groupBy(*key, *ROUTE)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("records"), F.count("*").alias("routes"))
+        .groupBy(_named(service), "pickup_month")
+        .agg(
+            F.count("*").alias("staged_trips"),
+            (F.sum("records") - F.sum("routes")).alias("repeated_rows"),
+            lost.alias("lost_trips"),
+            (lost / F.sum("routes")).alias("lost_share"),
+        )
+    )
+
+
+def delivery_calendar(trips: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Judge every month from a service's first `filename` to its last, to see what to backfill.
+
+    A month is `missing` if no row came in its file. It is `low` or `high` if its rows differ by
+    more than `factor` from those of the delivery before it, as after a cut or a doubled load.
+    """
+    in_order = Window.partitionBy("service").orderBy("file_month")
+    file_month = month_of("filename").try_cast("date").alias("file_month")
+    until_next = F.months_between(F.lead("file_month").over(in_order), "file_month").cast("int")
+    deliveries = (
+        trips.groupBy("filename")
+        .count()
+        .groupBy(service_of("filename").alias("service"), file_month)
+        .agg(F.sum("count").alias("rows"))
+        .where(F.isnotnull("file_month"))
+        .withColumn("previous", F.lag("rows").over(in_order))
+        .withColumn("months", F.coalesce(until_next, F.lit(1)))
+    )
+    is_gap = F.col("offset") > 0
+    rows = F.col("rows")
+    previous = F.col("previous")
+    cases = {"missing": is_gap, "low": rows * factor < previous, "high": rows > previous * factor}
+    offsets = F.sequence(F.lit(0), F.col("months") - 1)
+    return deliveries.withColumn("offset", F.explode(offsets)).select(
+        "service",
+        F.add_months("file_month", "offset").alias("file_month"),
+        F.when(is_gap, 0).otherwise(rows).alias("row_count"),
+        first_match(cases, default="usual").alias("status"),
+    )
+
+
 def fingerprint_collisions(raw: DataFrame, service: Service) -> DataFrame:
     """List the fingerprints that different records share, which a merge takes for one trip."""
     kinds = {"five_fields": five_fields(service), "seven_fields": seven_fields(service)}

@@ -124,6 +124,20 @@ def row_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def trips_lost_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per month the green and yellow trips that staging mistakes for duplicates."""
+    return union_all(
+        audits.trips_lost_to_staging(read_trips(spark, data_dir, service), service)
+        for service in METERED
+    )
+
+
+def delivery_calendar(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Find the months whose file is missing from a raw table, or is unusually small or large."""
+    names = (read_trips(spark, data_dir, s).select("filename") for s in SERVICES.values())
+    return audits.delivery_calendar(union_all(names), factor)
+
+
 def fingerprint_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the different green or yellow records that share a load fingerprint."""
     return union_all(

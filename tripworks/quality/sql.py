@@ -189,6 +189,35 @@ SELECT service, vendorid, pickup_datetime, dropoff_datetime, pulocationid, doloc
 FROM (SELECT *, {cents("total_amount")} AS paid FROM ({_RAW_METERED}))
 GROUP BY 1, 2, 3, 4, 5, 6, 7 HAVING refunds > 0"""
 
+TRIPS_LOST_TO_STAGING = f"""
+SELECT service, date_trunc('month', pickup_datetime)::DATE AS pickup_month,
+       count(DISTINCT start) AS staged_trips,
+       count(*) - count(DISTINCT (start, route)) AS repeated_rows,
+       count(DISTINCT (start, route)) - staged_trips AS lost_trips,
+       lost_trips / (lost_trips + staged_trips) AS lost_share
+FROM (
+    SELECT *, (vendorid, {time_text("pickup_datetime")}) AS start,
+           ({whole("pulocationid")}, {whole("dolocationid")}) AS route
+    FROM ({_RAW_METERED}) WHERE vendorid IS NOT NULL
+) GROUP BY 1, 2"""
+
+DELIVERY_CALENDAR = f"""
+WITH deliveries AS (
+    SELECT split_part(filename, '_', 1) AS service,
+           try_cast(split_part(filename, '_', 3)[:7] || '-01' AS DATE) AS file_month,
+           count(*) AS n, lag(count(*)) OVER (PARTITION BY service ORDER BY file_month) AS previous
+    FROM ({_RAW}) GROUP BY 1, 2
+), calendar AS (
+    SELECT service,
+           unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE
+               AS file_month
+    FROM deliveries GROUP BY 1
+)
+SELECT service, file_month, coalesce(n, 0) AS row_count,
+       CASE WHEN n IS NULL THEN 'missing' WHEN 2 * n < previous THEN 'low'
+            WHEN n > 2 * previous THEN 'high' ELSE 'usual' END AS status
+FROM calendar LEFT JOIN deliveries USING (service, file_month)"""
+
 UNBALANCED_TOTALS = f"""
 SELECT service, filename, vendorid, count(*) AS trips,
        count(*) FILTER (paid > parts) AS above_parts, count(*) FILTER (paid < parts) AS below_parts,
