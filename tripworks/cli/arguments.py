@@ -97,12 +97,27 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--services", nargs="+", choices=list(SERVICES), default=list(SERVICES))
     sub.add_argument("--months", nargs="+", type=_month, help="default: all that have a file")
 
+    sub = command(commands.run_import, source, target)
+    sub.add_argument("years", nargs="+", type=int)
+
+    sub = command(commands.run_register, target)
+    sub.add_argument("folder", help="folder of Parquet files")
+    sub.add_argument("--table", required=True, help="table to create")
+
+    sub = command(commands.run_layout, target)
+    sub.add_argument("source", help="table to read, with its database")
+    sub.add_argument("--time", required=True, help="time column to partition by")
+    sub.add_argument("--day", required=True, help="name for the column that holds its day")
+    sub.add_argument("--cluster-by", nargs="+", default=[], help="columns to sort each file by")
+    sub.add_argument("--table", required=True, help="table to create or replace")
+
     sub = command(commands.run_audit, files, report)
     sub.add_argument("audit", choices=list(commands.FILE_AUDITS))
     sub.add_argument("--expect", nargs="+", type=_total, metavar="SERVICE=ROWS", default=[])
 
     sub = command(commands.run_build, source, target, report)
     sub.add_argument("--zones", help="CSV file of the zone list; default: the raw zone_lookup")
+    sub.add_argument("--trial-rows", type=int, help="stage only this many green and yellow trips")
     sub.add_argument(
         "--no-enforce", dest="enforce", action="store_false", help="build past checks in error"
     )

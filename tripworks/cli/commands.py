@@ -7,7 +7,7 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.ingest import lake, loading
+from tripworks.ingest import archive, lake, layout, loading
 from tripworks.ingest.database import copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list
@@ -19,7 +19,7 @@ from tripworks.quality.suite import model_checks
 from tripworks.reports import products
 from tripworks.schemas import GREEN, METERED, SERVICES
 from tripworks.session import local_table
-from tripworks.sources import catalog, scratch
+from tripworks.sources import catalog, filesystem, scratch
 from tripworks.sources.csv_rows import parse_lenient, parse_strings, sound_rows
 from tripworks.sources.dataset import table_sql
 from tripworks.sources.documents import read_documents
@@ -90,6 +90,25 @@ def run_land(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(lake.lake_summary(spark, args.database, services).orderBy("service", "file_month"), args)
 
 
+def run_import(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the green and yellow tables by some years of another publisher's archive."""
+    source = _source(spark, args, "archive_tripdata")
+    for service in METERED:
+        archive.import_archive(source, service, f"{args.database}.{service.table}", args.years)
+
+
+def run_register(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a new table over a folder of Parquet files, leaving them in place."""
+    folder = filesystem.qualified(spark, args.folder)
+    catalog.register_parquet_folder(spark, f"{args.database}.{args.table}", folder)
+
+
+def run_layout(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table with one partition per day, and each file sorted by some columns."""
+    target = f"{args.database}.{args.table}"
+    layout.store_by_day(spark.table(args.source), target, args.time, args.day, args.cluster_by)
+
+
 def run_audit(spark: SparkSession, args: argparse.Namespace) -> int:
     """Examine monthly files without loading them."""
     findings = FILE_AUDITS[args.audit](read_file_lines(spark, find_files(spark, args.files)))
@@ -106,7 +125,9 @@ def run_build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and check the star schema."""
     raw = {service: _source_name(spark, args, service.table) for service in SERVICES.values()}
     zones = read_zone_list(spark, args.zones) if args.zones else _source(spark, args, "zone_lookup")
-    results = build.build_star_schema(raw, zones, args.database, enforce=args.enforce)
+    results = build.build_star_schema(
+        raw, zones, args.database, enforce=args.enforce, trial_rows=args.trial_rows
+    )
     _show(local_table(spark, results, build.RESULT_COLUMNS), args)
     return int(args.enforce and any(result.errors for result in results))
 

@@ -117,17 +117,21 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     return raw.where(F.isnotnull(FHV.sender)).selectExpr(*_FHV_OUTPUTS)
 
 
-def staging_sql(raw_table: str, service: Service) -> str:
-    """Write a service's staging model as a query on a table, to be stored as a view."""
+def staging_sql(raw_table: str, service: Service, trial_rows: int | None = None) -> str:
+    """Write a service's staging model as a query on a table, to be stored as a view.
+
+    With `trial_rows`, a metered service's model has only the rows of its `trial_sample`.
+    """
     raw = f"{raw_table} WHERE {service.sender} IS NOT NULL"
     if service is FHV:
         return f"SELECT {', '.join(_FHV_OUTPUTS)} FROM {raw}"
     order = ", ".join(f"{name} NULLS LAST" for name in PREFERENCE)
+    cut = "" if trial_rows is None else f" ORDER BY tripid LIMIT {trial_rows:d}"
     return f"""
         SELECT {", ".join(_outputs(STAGED_COLUMNS))} FROM (
             SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY {order}) AS place
             FROM (SELECT {", ".join(_records(service, PREFERENCE))} FROM {raw})
-        ) WHERE place = 1"""
+        ) WHERE place = 1{cut}"""
 
 
 def model_name(service: Service) -> str:

@@ -51,7 +51,8 @@ def histogram_percentiles(
     histogram is first shortened, in ever finer bands, in a way that moves no percentile.
     """
     for density in _BAND_DENSITIES:
-        if counts.groupBy(*keys).count().where(F.col("count") > max_sorted).isEmpty():
+        long_groups = counts.groupBy(*keys).count().where(F.col("count") > max_sorted)
+        if counts.count() <= max_sorted or long_groups.isEmpty():
             break
         counts = materialize(_shortened(counts, keys, fractions, density))
     return (

@@ -76,13 +76,19 @@ LAYERS = (
 
 
 def build_star_schema(
-    raw_tables: Mapping[Service, str], zone_list: DataFrame, database: str, *, enforce: bool = True
+    raw_tables: Mapping[Service, str],
+    zone_list: DataFrame,
+    database: str,
+    *,
+    enforce: bool = True,
+    trial_rows: int | None = None,
 ) -> list[ModelResult]:
     """Replace the staging views and the tables of a database, checking each before it is used.
 
     `raw_tables` names each service's trips as SQL would. A model with a check in error is itself
     built, but all that depend on it are skipped and keep their earlier content, unless `enforce`
-    is off. Warnings stop nothing. A stopped build is resumed by running it again.
+    is off. Warnings stop nothing. A stopped build is resumed by running it again. For a quick
+    trial, `trial_rows` cuts each metered staging view to that many trips, always the same ones.
     """
     spark = zone_list.sparkSession
     usable = {"zone_lookup": catalog.replace_table(zone_list, f"{database}.zone_lookup")}
@@ -96,7 +102,7 @@ def build_star_schema(
 
     def build_view(service: Service) -> ModelResult:
         name = staging.model_name(service)
-        query = staging.staging_sql(raw_tables[service], service)
+        query = staging.staging_sql(raw_tables[service], service, trial_rows)
         rows = catalog.replace_view(spark, f"{database}.{name}", query)
         if name in checks:
             # The facts are then built from the very rows that were checked, staged only once.
