@@ -10,6 +10,7 @@ from tests.builders import NOON, at, bag, csv_line, deliver, plan, raw_trips, va
 from tripworks.ingest import lake, layout, loading
 from tripworks.ingest.database import copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
+from tripworks.operators.combine import HOT_KEY_ROWS
 from tripworks.reports.trips import vendors_in_period
 from tripworks.schemas import GREEN, YELLOW
 from tripworks.sources import catalog
@@ -74,6 +75,18 @@ def test_a_merge_counts_each_trip_once_whatever_its_times(spark, database):
     assert spark.table(table.name).count() == 5
 
 
+@pytest.mark.parametrize("kind", [TripTable, WarehouseTripTable])
+def test_a_much_repeated_trip_follows_the_same_rules(spark, database, tmp_path, kind):
+    deliver(tmp_path, YELLOW, "2021-01", *[TRIP] * HOT_KEY_ROWS)
+    deliver(tmp_path, YELLOW, "2021-02", TRIP, *[OTHER_TRIP] * HOT_KEY_ROWS)
+    deliver(tmp_path, YELLOW, "2021-03", csv_line(YELLOW, vendorid="3"))
+    table = kind(f"{database}.trips", YELLOW)
+    for expected in ([HOT_KEY_ROWS, HOT_KEY_ROWS, 1], [0, 0, 0]):
+        outcomes = loading.backfill(spark, str(tmp_path), [table], "2021-01", "2021-03")
+        assert [outcome.rows_inserted for outcome in outcomes] == expected
+    assert spark.table(table.name).count() == 2 * HOT_KEY_ROWS + 1
+
+
 def test_a_merge_reads_no_unrelated_partition(spark, database):
     table = TripTable(f"{database}.trips", YELLOW)
     table.insert(table.stamp(raw_trips(spark, YELLOW, {"pickup": datetime(2019, 5, 5)})))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag, column, plan
 from tripworks.operators import percentiles, ranking, summaries
-from tripworks.operators.combine import unmatched_rows
+from tripworks.operators.combine import hot_keys, join_around, unmatched_rows
 from tripworks.operators.components import connected_components
 from tripworks.operators.graphs import page_rank, shortest_paths
 from tripworks.operators.running import with_preceding
@@ -130,6 +130,16 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark)
         assert "skew=true" in plan(unmatched)
 
 
+def test_exact_copies_stay_in_their_tasks_during_a_join(spark):
+    rows = spark.range(0, 48_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS key")
+    hot = hot_keys(rows.groupBy("key").count(), "key", "count")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        unmatched = join_around(rows, spark.range(48_000).toDF("key"), "key", "left_anti", hot)
+        per_task = bag(unmatched.withColumn("task", F.spark_partition_id()))
+    assert hot == [-1]
+    assert [(key, count) for (key, _), count in per_task.items()] == [(-1, 2000)] * 8
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(0)
     edges = list(itertools.pairwise(rng.sample(range(300), 300)))

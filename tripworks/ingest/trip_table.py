@@ -10,7 +10,7 @@ from tripworks.functions.amounts import amount_text
 from tripworks.functions.columns import ColumnOrName
 from tripworks.functions.keys import fingerprint_binary, fingerprint_hex, joined_text
 from tripworks.functions.times import date_of, month_start, time_text
-from tripworks.operators.combine import union_all, unmatched_rows
+from tripworks.operators.combine import HOT_KEY_ROWS, hot_keys, join_around, union_all
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
@@ -108,8 +108,8 @@ class TripTable:
         catalog.add_partitions(spark, self.name, [self.partition], own)
         held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
         resumed = files & catalog.flags(spark, self.name, _MERGING)
-        with held_briefly(_seen_before(stamped, held, resumed)) as seen:
-            new_trips = _still_to_insert(stamped, held, seen, resumed)
+        with held_briefly(_tally(stamped, held, resumed)) as tallies:
+            new_trips = _still_to_insert(stamped, held, tallies, resumed)
             inserted = dict(new_trips.groupBy("filename").count().collect())
             if inserted:
                 catalog.set_flags(spark, self.name, _MERGING, inserted)
@@ -170,30 +170,40 @@ class WarehouseTripTable(TripTable):
         return date_of(time)
 
 
-def _seen_before(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
-    """List the fingerprints on both sides, marking those that a finished write has `settled`.
+def _tally(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
+    """Count the `copies` of the batch's fingerprints that are held already or are much repeated.
 
+    `settled` tells whether a finished write stored the fingerprint, and is null if it isn't held.
     Unlike a join, grouping cuts a much repeated trip to one row per task before the shuffle.
     """
     sides = [
         trips.select(ROW_ID, F.lit(True).alias("offered")),
         held.select(ROW_ID, (~F.col("filename").isin(*resumed_files)).alias("settled")),
     ]
-    marks = [F.max(name).alias(name) for name in ("offered", "settled")]
-    return union_all(sides).groupBy(ROW_ID).agg(*marks).dropna().drop("offered")
+    return (
+        union_all(sides)
+        .groupBy(ROW_ID)
+        .agg(F.count("offered").alias("copies"), F.max("settled").alias("settled"))
+        .where(f"copies > 0 AND settled IS NOT NULL OR copies >= {HOT_KEY_ROWS}")
+    )
 
 
 def _still_to_insert(
-    trips: DataFrame, held: DataFrame, seen: DataFrame, resumed_files: set[str]
+    trips: DataFrame, held: DataFrame, tallies: DataFrame, resumed_files: set[str]
 ) -> DataFrame:
-    """Select the trips to write, given which of their fingerprints were `seen` before.
+    """Select the trips that a merge has to write.
 
     A stopped write may have stored some repeats of a trip and not others. For its files, the trips
     are therefore chosen as they were the first time, less exactly the rows that did arrive.
     """
+    hot = hot_keys(tallies, ROW_ID, "copies")
+    seen = tallies.where(F.isnotnull("settled"))
+
+    def without(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return join_around(rows, known, ROW_ID, "left_anti", hot)
+
     if not resumed_files:
-        return unmatched_rows(trips, seen, [ROW_ID])
+        return without(trips, seen)
     resumed = F.col("filename").isin(*resumed_files)
-    as_at_first = unmatched_rows(trips.where(resumed), seen.where("settled"), [ROW_ID])
-    others = unmatched_rows(trips.where(~resumed), seen, [ROW_ID])
-    return as_at_first.exceptAll(held.where(resumed)).union(others)
+    as_at_first = without(trips.where(resumed), seen.where("settled"))
+    return as_at_first.exceptAll(held.where(resumed)).union(without(trips.where(~resumed), seen))

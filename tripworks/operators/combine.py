@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.macro import quoted
 
+HOT_KEY_ROWS = 10_000
+_MOST_HOT_KEYS = 1_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name, keeping repeats; a column that a frame lacks is null."""
@@ -31,3 +34,24 @@ def join_summary(
 def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows, repeats included, whose key `known` doesn't hold. Null matches null."""
     return join_summary(rows, known.select(*keys).distinct(), keys, "left_anti")
+
+
+def hot_keys(tallies: DataFrame, key: str, count: str) -> list:
+    """List the keys that have the most rows, out of those with at least `HOT_KEY_ROWS`."""
+    hot = tallies.where(F.col(count) >= HOT_KEY_ROWS).orderBy(F.desc(count)).limit(_MOST_HOT_KEYS)
+    return [row[key] for row in hot.collect()]
+
+
+def join_around(
+    rows: DataFrame, summary: DataFrame, key: str, how: str, hot: Sequence[object]
+) -> DataFrame:
+    """Do `join_summary` on a non-null key without shuffling the rows of some `hot_keys`.
+
+    Adaptive execution finds a hot key by its compressed bytes, and so overlooks exact copies. The
+    part of the summary that is broadcast has at most one row per listed key.
+    """
+    if not hot:
+        return join_summary(rows, summary, [key], how)
+    is_hot = F.col(key).isin(*hot)
+    in_place = join_summary(rows.where(is_hot), F.broadcast(summary.where(is_hot)), [key], how)
+    return join_summary(rows.where(~is_hot), summary, [key], how).union(in_place)

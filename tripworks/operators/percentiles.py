@@ -20,9 +20,9 @@ Fractions = Mapping[str, float]
 
 MAX_SORTED_VALUES = 200_000
 
-# Bands per factor of e. The coarsest cut all doubles into 24,000 bands, each further step cuts a
-# band into 4,096, and the finest leave room for only 16,384 different doubles in a band.
-_BAND_DENSITIES = (2**3, 2**15, 2**27, 2**39)
+# Bands per factor of e. The coarsest cut all doubles into 93,000 bands, each further step cuts a
+# band into 4,096, and the finest leave room for only about as many different doubles in a band.
+_BAND_DENSITIES = (2**5, 2**17, 2**29, 2**41)
 _LOG_BELOW_LEAST_DOUBLE = -746
 
 
