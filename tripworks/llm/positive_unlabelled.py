@@ -34,24 +34,23 @@ class SparseRows:
 class Descent:
     """The steps of Adam, and the penalties on the weights' sum and sum of squares, per positive."""
 
-    steps: int = 300
-    learning_rate: float = 0.1
-    l1_penalty: float = 0.02
-    l2_penalty: float = 0.002
+    steps: int = 200
+    learning_rate: float = 0.15
+    l1_penalty: float = 0.25
+    l2_penalty: float = 0.005
 
 
 def risk_gradient(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> np.ndarray:
-    """Return the slope of the non-negative logistic risk in each row's margin.
+    """Return the slope of the non-negative risk, under the sigmoid loss, in each row's margin.
 
-    If the estimated risk on negatives is below zero, the model has begun to learn the labelled
-    positives by heart. The slope then leads back up to zero instead.
+    An estimated risk on negatives below zero means that the model has begun to learn the labelled
+    positives by heart. It then counts as zero, so that going further earns nothing.
     """
     positive_weight = is_positive * (prior / is_positive.sum())
     negative_weight = ~is_positive / (~is_positive).sum() - positive_weight
     predicted = sigmoid(margins)
-    if negative_weight @ np.logaddexp(0, margins) < 0:
-        return -negative_weight * predicted
-    return positive_weight * (predicted - 1) + negative_weight * predicted
+    is_clipped = negative_weight @ predicted < 0
+    return predicted * (1 - predicted) * ((0 if is_clipped else negative_weight) - positive_weight)
 
 
 def fit_positive_unlabelled(
@@ -67,7 +66,7 @@ def fit_positive_unlabelled(
     has_both = is_positive.any() and not is_positive.all()
     for step in range(1, descent.steps * has_both + 1):
         slopes = risk_gradient(features.times(weights) + parameters[-1], is_positive, prior)
-        penalty = (descent.l1_penalty + descent.l2_penalty * weights) / is_positive.sum()
+        penalty = (descent.l1_penalty + descent.l2_penalty * weights) * prior / is_positive.sum()
         gradient = np.append(features.transposed_times(slopes) + penalty, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         scale += 0.01 * (gradient**2 - scale)

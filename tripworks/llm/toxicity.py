@@ -39,9 +39,11 @@ MAX_TERMS = 2_000
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _CANDIDATES_PER_TERM = 100
+# A term must occur in so many examples, point so far from the prior towards certain toxicity, and
+# be more common there than chance allows by so large a log-likelihood ratio.
 _MIN_EXAMPLES = 2
 _MIN_PRECISION = 0.4
-_MIN_EVIDENCE = 5.0
+_MIN_EVIDENCE = 4.0
 
 
 @dataclass(frozen=True)
