@@ -1,7 +1,7 @@
 """Plain and slow statements of what the corpus operators compute."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Hashable, Iterable, Mapping
 from itertools import combinations
 
@@ -18,9 +18,9 @@ def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", lower_ascii(text))
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
+def shingles(text: str | None) -> set[str]:
     found = words(text)
-    return {tuple(found[i : i + 5]) for i in range(max(len(found) - 4, 1)) if found}
+    return {" ".join(found[i : i + 5]) for i in range(max(len(found) - 4, 1)) if found}
 
 
 def components[T: Hashable](nodes: Iterable[T], links: Iterable[tuple[T, T]]) -> dict[T, T]:
@@ -39,9 +39,11 @@ def components[T: Hashable](nodes: Iterable[T], links: Iterable[tuple[T, T]]) ->
 
 def near_duplicate_components(texts: Mapping[int, str | None]) -> dict[int, int]:
     sets = {key: shingles(text) for key, text in texts.items()}
+    frequency = Counter(shingle for found in sets.values() for shingle in found)
     holders = defaultdict(list)
     for key, found in sets.items():
-        for shingle in found:
+        # Two sets that are similar enough must meet within the rarest quarter of each.
+        for shingle in sorted(found, key=lambda s: (frequency[s], s))[: len(found) // 4 + 1]:
             holders[shingle].append(key)
     sharing = {pair for keys in set(map(tuple, holders.values())) for pair in combinations(keys, 2)}
     links = [(a, b) for a, b in sharing if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]

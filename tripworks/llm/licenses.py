@@ -23,12 +23,13 @@ MIN_CONTAINMENT = 0.9
 MAX_TEMPLATE_WORDS = 200_000
 
 # Names that identify a license wherever their words stand in a row.
-PHRASES = {
+CORE_PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
     "cc by": "cc-by",
     "mit license": "mit",
 }
+PHRASES = {**CORE_PHRASES, "cc by nc": "cc-by-nc", "cc by nd": "cc-by-nd", "cc by sa": "cc-by-sa"}
 
 # The notices that the licenses ask for or open with, and their common short forms.
 TEMPLATES = {
@@ -45,8 +46,8 @@ TEMPLATES = {
     ),
     "cc-by": ("licensed under a Creative Commons Attribution License", "Licensed under CC BY 4.0"),
     "cc-by-nc": ("Creative Commons Attribution-NonCommercial", "Licensed under CC BY-NC"),
-    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives", "Licensed under CC BY-ND"),
-    "cc-by-sa": ("Creative Commons Attribution-ShareAlike", "Licensed under CC BY-SA"),
+    "cc-by-nd": ("Creative Commons Attribution-NoDerivatives",),
+    "cc-by-sa": ("Creative Commons Attribution-ShareAlike",),
     "cc0": ("CC0 1.0 Universal Public Domain Dedication",),
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms "

@@ -92,22 +92,23 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each document with the licenses that it names or whose notices it holds.
 
-    The score is the best containment of a notice, or 1 if a license is named in full.
+    The base columns cover the four core phrases. The score is the best containment of a notice, or
+    1 if a license is named in full.
     """
 
     def joined(labels: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
 
-    named, noticed = F.col("mentions.label"), F.col("notices.label")
+    base = F.filter("mentions", lambda place: place["label"].isin(*licenses.CORE_PHRASES.values()))
     is_named = (F.size("mentions") > 0).cast("double")
     return licenses.scan_licenses(read(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
-        F.size("mentions").cast("long").alias("n_base"),
-        F.array_min("mentions.word").cast("long").alias("first_word"),
-        F.array_max("mentions.word").cast("long").alias("last_word"),
-        joined(named).alias("base_labels"),
-        joined(F.concat(named, noticed)).alias("labels"),
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["word"]).cast("long").alias("first_word"),
+        F.array_max(base["word"]).cast("long").alias("last_word"),
+        joined(base["label"]).alias("base_labels"),
+        joined(F.concat("mentions.label", "notices.label")).alias("labels"),
         F.greatest(F.array_max("notices.containment"), is_named).alias("score"),
     )
 
