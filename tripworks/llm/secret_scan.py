@@ -154,7 +154,8 @@ def redact_secrets(
     """Replace what `find_secrets` finds by marks such as `[HEX]`, and change nothing else."""
     packed = docs.select(F.struct("*").alias("doc"), F.expr(f"{quoted(text_column)} AS text"))
     cleaned = F.col("doc").withField(quoted(text_column), spans.redacted("text", "spans"))
-    return find_secrets(packed, model, "text", min_bits).select(F.inline(F.array(cleaned)))
+    found = find_secrets(packed, model, "text", min_bits)
+    return found.select(cleaned.alias("doc")).select("doc.*")
 
 
 def _proposals(text: str, rules: tuple[Rule, ...]) -> Column:
