@@ -13,7 +13,9 @@ def store_by_day(
     rows: DataFrame, table: str, time: str, day: str, cluster_by: Sequence[str] = ()
 ) -> DataFrame:
     """Replace a table by rows partitioned on `day`, a new column that holds the date of `time`."""
-    return catalog.replace_table(rows.withColumn(day, date_of(time)), table, [day], cluster_by)
+    dated = rows.withColumn(day, date_of(time))
+    sizes = catalog.partition_sizes(dated, [day])
+    return catalog.replace_table(dated, table, [day], cluster_by, sizes)
 
 
 def between_times(rows: DataFrame, time: str, day: str, first: Moment, last: Moment) -> DataFrame:

@@ -7,17 +7,20 @@ have no transactions, so each should have one writer at a time.
 import secrets
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tripworks.functions.macro import literal, quoted
+from tripworks.functions.macro import Macro, literal, quoted
 from tripworks.session import configured
 
 Partition = tuple[str | None, ...]
 """The values of a table's partition columns, as text."""
 
+ROWS_PER_WRITER = 500_000
+
 # A partitioned write costs per file rather than per byte, so even a small one needs all cores.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
@@ -26,7 +29,7 @@ _ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database unless it exists, by default in the session's warehouse folder."""
     place = "" if location is None else f" LOCATION {literal(location)}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{place}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{place}")
 
 
 def ensure_table(
@@ -45,42 +48,97 @@ def ensure_table(
         # Unlike the session's setting, the table's own cannot be changed by another thread.
         layout = " OPTIONS (partitionOverwriteMode 'dynamic')"
         layout += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({columns}) USING parquet{layout}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({columns}) USING parquet{layout}")
 
 
 def replace_table(
-    rows: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    sizes: Mapping[Partition, int] | None = None,
 ) -> DataFrame:
     """Create or replace a table from a frame and return it as stored.
 
     Each file's rows are in the order of `cluster_by`, so that filters on those columns can skip
-    row groups. The rows go to a draft table that takes the name only when it is complete: a stop
-    never leaves a half-written table, and the frame may read the table that it replaces.
+    row groups. The rows go to a draft table that takes the name only when it is complete, so the
+    frame may read the table that it replaces. The old table is set aside until then, and a run
+    that was stopped in between is undone by `recover_table`.
     """
     spark = rows.sparkSession
     draft = f"{name}__draft"
+    recover_table(spark, name)
     drop_table(spark, draft)
     ensure_table(spark, draft, rows.schema, partition_by)
-    append_table(rows, draft, partition_by, cluster_by)
-    drop_table(spark, name)
-    spark.sql(f"ALTER TABLE {_identifier(draft)} RENAME TO {_identifier(name)}")
+    append_table(rows, draft, partition_by, cluster_by, sizes)
+    try:
+        if spark.catalog.tableExists(name):
+            rename_table(spark, name, f"{name}__former")
+        rename_table(spark, draft, name)
+    finally:
+        recover_table(spark, name)
     return spark.table(name).selectExpr(*map(quoted, rows.columns))
 
 
+def recover_table(spark: SparkSession, name: str) -> None:
+    """Put back a table that `replace_table` set aside, or drop it if its successor is in place."""
+    former = f"{name}__former"
+    if spark.catalog.tableExists(name):
+        drop_table(spark, former)
+    elif spark.catalog.tableExists(former):
+        rename_table(spark, former, name)
+
+
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    """Give a table another name within its database."""
+    spark.sql(f"ALTER TABLE {identifier(name)} RENAME TO {identifier(new_name)}")
+
+
 def append_table(
-    rows: DataFrame, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()
-) -> None:
-    """Add rows to a table, matching columns by name."""
+    rows: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    sizes: Mapping[Partition, int] | None = None,
+    counted: Sequence[Column] = (),
+) -> list[int]:
+    """Add rows to a table, matching columns by name, and `spread` them by any known `sizes`.
+
+    Returns how many of the written rows meet each of the `counted` conditions.
+    """
+    rows = _laid_out(rows, name, partition_by, cluster_by, sizes)
+    written = Observation()
+    if counted:
+        rows = rows.observe(written, F.array(*map(F.count_if, counted)).alias("counts"))
     # Writes share a working folder by default, so this one would commit what a killed one left.
     own_folder = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
     with configured(rows.sparkSession, own_folder | (_SPREAD_SMALL_WRITES if partition_by else {})):
-        _laid_out(rows, name, partition_by, cluster_by).write.insertInto(name)
+        rows.write.insertInto(name)
+    return written.get["counts"] if counted else []
 
 
 def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which the frame has rows and leave all others as they are."""
     with configured(rows.sparkSession, {**_SPREAD_SMALL_WRITES, **_ONLY_WRITTEN_PARTITIONS}):
-        _laid_out(rows, name, partition_by, ()).write.insertInto(name, overwrite=True)
+        _laid_out(rows, name, partition_by).write.insertInto(name, overwrite=True)
+
+
+def spread(
+    rows: DataFrame, partition_by: Sequence[str], sizes: Mapping[Partition, int] | None = None
+) -> DataFrame:
+    """Arrange rows so that a small partition is written by one task and a large one by many.
+
+    Adaptive execution splits a partition by its compressed bytes, and so overlooks exact copies.
+    One that is known to have over `ROWS_PER_WRITER` rows is therefore also salted, by the task
+    that each row comes from.
+    """
+    by_writers = defaultdict(list)
+    for partition, size in (sizes or {}).items():
+        if size > ROWS_PER_WRITER:
+            by_writers[1 << ((size - 1) // ROWS_PER_WRITER).bit_length()].append(partition)
+    writers = [F.when(in_partitions(partition_by, large), n) for n, large in by_writers.items()]
+    salt = F.spark_partition_id() % F.coalesce(*writers) if writers else F.lit(0)
+    return rows.withColumn("_salt", salt).hint("rebalance", *partition_by, "_salt").drop("_salt")
 
 
 def replace_partitions(
@@ -93,7 +151,7 @@ def replace_partitions(
     filled = partitions_of(rows, partition_by)
     if filled:
         overwrite_partitions(rows, name, partition_by)
-    _alter_partitions(rows.sparkSession, name, partition_by, set(partitions) - filled, drop=True)
+    drop_partitions(rows.sparkSession, name, partition_by, set(partitions) - filled)
 
 
 def add_partitions(
@@ -107,13 +165,33 @@ def add_partitions(
     _alter_partitions(spark, name, partition_by, partitions, drop=False)
 
 
+def partition_sizes(rows: DataFrame, partition_by: Sequence[str]) -> dict[Partition, int]:
+    """Count a frame's rows in each partition in which it has any."""
+    texts = [f"CAST({quoted(name)} AS string)" for name in partition_by]
+    counted = rows.groupBy(*partition_by).agg(F.count("*").alias("_rows"))
+    return {tuple(values): size for *values, size in counted.selectExpr(*texts, "_rows").collect()}
+
+
 def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition]:
     """List the partitions in which a frame has rows."""
-    texts = [f"CAST({quoted(name)} AS string)" for name in partition_by]
-    return set(map(tuple, rows.select(*partition_by).distinct().selectExpr(*texts).collect()))
+    return set(partition_sizes(rows, partition_by))
+
+
+def stored_partitions(spark: SparkSession, name: str) -> set[Partition]:
+    """List the partitions of a table that has no null in its partition columns."""
+    paths = (row[0] for row in spark.sql(f"SHOW PARTITIONS {identifier(name)}").collect())
+    return {tuple(unquote(part.partition("=")[2]) for part in path.split("/")) for path in paths}
+
+
+def drop_partitions(
+    spark: SparkSession, name: str, partition_by: Sequence[str], partitions: Iterable[Partition]
+) -> None:
+    """Take partitions out of a table."""
+    _alter_partitions(spark, name, partition_by, partitions, drop=True)
 
 
-def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> Column:
+@Macro
+def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition]) -> str:
     """Return a filter by which a scan reads only the listed partitions."""
     *outer, inner = map(quoted, partition_by)
     inner_values = defaultdict(set)
@@ -125,12 +203,12 @@ def in_partitions(partition_by: Sequence[str], partitions: Iterable[Partition])
         listed = f"{inner} IN ({', '.join(sorted(map(literal, values)))})"
         among = f"({listed} OR {inner} IS NULL)" if None in values else listed
         alternatives.append(" AND ".join([*same, among]))
-    return F.expr(" OR ".join(alternatives) or "false")
+    return " OR ".join(alternatives) or "false"
 
 
 def flags(spark: SparkSession, name: str, kind: str) -> set[str]:
     """Return the flags of one kind that are set on a table."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {_identifier(name)}").collect()
+    properties = spark.sql(f"SHOW TBLPROPERTIES {identifier(name)}").collect()
     return {row.key.removeprefix(f"{kind}.") for row in properties if row.value == kind}
 
 
@@ -138,25 +216,25 @@ def set_flags(spark: SparkSession, name: str, kind: str, items: Collection[str])
     """Record flags among a table's properties, where they survive a stop."""
     if items:
         pairs = ", ".join(f"{literal(f'{kind}.{item}')} = {literal(kind)}" for item in items)
-        spark.sql(f"ALTER TABLE {_identifier(name)} SET TBLPROPERTIES ({pairs})")
+        spark.sql(f"ALTER TABLE {identifier(name)} SET TBLPROPERTIES ({pairs})")
 
 
 def clear_flags(spark: SparkSession, name: str, kind: str, items: Collection[str]) -> None:
     """Take flags off a table."""
     if items:
         keys = ", ".join(literal(f"{kind}.{item}") for item in items)
-        spark.sql(f"ALTER TABLE {_identifier(name)} UNSET TBLPROPERTIES IF EXISTS ({keys})")
+        spark.sql(f"ALTER TABLE {identifier(name)} UNSET TBLPROPERTIES IF EXISTS ({keys})")
 
 
 def truncate_table(spark: SparkSession, name: str) -> None:
     """Empty a table and keep its definition."""
-    spark.sql(f"TRUNCATE TABLE {_identifier(name)}")
+    spark.sql(f"TRUNCATE TABLE {identifier(name)}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a table if it exists."""
     if spark.catalog.tableExists(name):
-        spark.sql(f"DROP TABLE {_identifier(name)}")
+        spark.sql(f"DROP TABLE {identifier(name)}")
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
@@ -167,7 +245,7 @@ def publish_view(rows: DataFrame, name: str) -> DataFrame:
 
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Create or replace a view that outlives the session, and return it."""
-    spark.sql(f"CREATE OR REPLACE VIEW {_identifier(name)} AS {query}")
+    spark.sql(f"CREATE OR REPLACE VIEW {identifier(name)} AS {query}")
     return spark.table(name)
 
 
@@ -178,13 +256,21 @@ def register_parquet_folder(
     return spark.catalog.createTable(name, folder, "parquet", schema, recursiveFileLookup="true")
 
 
+def identifier(name: str) -> str:
+    """Quote the name of a table, perhaps with its database, for use in SQL."""
+    return ".".join(map(quoted, name.split(".")))
+
+
 def _laid_out(
-    rows: DataFrame, name: str, partition_by: Sequence[str], cluster_by: Sequence[str]
+    rows: DataFrame,
+    name: str,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str] = (),
+    sizes: Mapping[Partition, int] | None = None,
 ) -> DataFrame:
-    """Arrange rows for a table. Rebalancing gives a small partition one file, a hot one many."""
     rows = rows.selectExpr(*map(quoted, rows.sparkSession.table(name).columns))
     if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+        rows = spread(rows, partition_by, sizes)
     return rows.sortWithinPartitions(*partition_by, *cluster_by) if cluster_by else rows
 
 
@@ -202,7 +288,7 @@ def _alter_partitions(
         specs.append(f"PARTITION ({', '.join(f'{quoted(c)} = {literal(v)}' for c, v in pairs)})")
     if specs:
         action, separator = ("DROP IF EXISTS", ", ") if drop else ("ADD IF NOT EXISTS", " ")
-        spark.sql(f"ALTER TABLE {_identifier(name)} {action} {separator.join(specs)}")
+        spark.sql(f"ALTER TABLE {identifier(name)} {action} {separator.join(specs)}")
 
 
 def _definition(field: StructField, descriptions: Mapping[str, str]) -> str:
@@ -210,7 +296,3 @@ def _definition(field: StructField, descriptions: Mapping[str, str]) -> str:
     if field.name in descriptions:
         definition += f" COMMENT {literal(descriptions[field.name])}"
     return definition
-
-
-def _identifier(name: str) -> str:
-    return ".".join(map(quoted, name.split(".")))

@@ -1,20 +1,21 @@
 """Tables in a relational database."""
 
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.schemas import ddl
-from tripworks.session import is_single_process
+from tripworks.schemas import Columns, ddl
+from tripworks.session import is_single_process, local_table
 from tripworks.sources import filesystem, scratch
 
 URL_SETTING = "spark.tripworks.jdbc.url"
 
-_KEY_TEXT = "VARCHAR(4000)"
+_KEY_TEXT = "VARCHAR(64)"
 _WRITE_ATTEMPTS = 3
 
 
@@ -45,13 +46,30 @@ class Database:
     def write(self, rows: DataFrame, table: str, mode: str, keys: Collection[str] = ()) -> None:
         """Write rows in parallel batches, in one of Spark's save modes.
 
-        Text columns among `keys` get a bounded type, since not every database can compare others.
+        `keys` are short texts, such as hashes. They get a bounded type that any database can index.
         """
         options = {"batchsize": self.batch_size, "numPartitions": self.max_connections}
-        if bounded := [name for name, kind in rows.dtypes if name in keys and kind == "string"]:
-            options["createTableColumnTypes"] = ddl(dict.fromkeys(bounded, _KEY_TEXT))
+        if keys:
+            options["createTableColumnTypes"] = ddl(dict.fromkeys(keys, _KEY_TEXT))
         rows.write.options(**options).jdbc(self.url, table, mode, dict(self.properties))
 
+    def ensure_table(
+        self, spark: SparkSession, table: str, columns: Columns, hash_column: str, *, unique: bool
+    ) -> None:
+        """Create a table with an index on a column of hashes, as far as they don't exist yet."""
+        self.write(local_table(spark, [], columns), table, "ignore", [hash_column])
+        with self.transaction(spark) as sql:
+            about = sql.getConnection().getMetaData()
+            stored = table.upper() if about.storesUpperCaseIdentifiers() else table
+            stored = table.lower() if about.storesLowerCaseIdentifiers() else stored
+            schema, _, name = stored.rpartition(".")
+            indexes = about.getIndexInfo(None, schema or None, name, unique, True)
+            while indexes.next():
+                if indexes.getString("COLUMN_NAME") == hash_column:
+                    return
+            kind = "UNIQUE INDEX" if unique else "INDEX"
+            sql.execute(f"CREATE {kind} {name}_key ON {table} ({self.quoted(spark, hash_column)})")
+
     def read(self, spark: SparkSession, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, over parallel connections if a time column is given to split it by."""
         slices = self._time_slices(spark, table, split_by) if split_by else None
@@ -107,7 +125,7 @@ def default_database(spark: SparkSession) -> Database:
     """Return the database named by `spark.tripworks.jdbc.url`.
 
     Without that setting, a single-process session gets a new embedded database, which needs no
-    server and which no other process can see.
+    server and which no other process can see. It is dropped along with the scratch folders.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
@@ -115,4 +133,12 @@ def default_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
     log = filesystem.locate(spark, scratch.new_path(spark, "derby-log"))[1].toUri().getPath()
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", log)
-    return Database(f"jdbc:derby:memory:{scratch.new_name('tripworks')};create=true")
+    url = f"jdbc:derby:memory:{scratch.new_name('tripworks')}"
+
+    def drop() -> None:
+        # Derby reports even a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+    scratch.own_database(url, drop)
+    return Database(f"{url};create=true")

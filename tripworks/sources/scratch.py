@@ -6,6 +6,7 @@ deletes files, and it deletes only folders that it named itself in the same proc
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,7 +20,7 @@ _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 _own_paths: set[str] = set()
-_own_databases: set[str] = set()
+_own_databases: dict[str, Callable[[], object]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,6 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
+        warn_if_local(spark, folder)
         return folder
     if not is_single_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
@@ -34,6 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def warn_if_local(spark: SparkSession, folder: str) -> None:
+    """Warn of a `file:` folder on a cluster, which works only if every machine has mounted it."""
+    if not is_single_process(spark) and filesystem.qualified(spark, folder).startswith("file:"):
+        warnings.warn(f"{folder} must be a mount that all executors share", stacklevel=2)
+
+
 def new_name(prefix: str) -> str:
     """Return a name that nothing else has."""
     return f"{prefix}_{uuid.uuid4().hex}"
@@ -55,10 +63,15 @@ def new_database(spark: SparkSession) -> str:
     """Create an empty catalog database in the shared folder and return its name."""
     name = new_name("tripworks")
     catalog.ensure_database(spark, name, new_path(spark, "database"))
-    _own_databases.add(name)
+    own_database(name, lambda: spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE"))
     return name
 
 
+def own_database(name: str, drop: Callable[[], object]) -> None:
+    """Have `cleaned_up` drop a database that this process has just made under a `new_name`."""
+    _own_databases[name] = drop
+
+
 def new_table_name(spark: SparkSession, name: str) -> str:
     """Qualify a table name with a `new_database`."""
     return f"{new_database(spark)}.{name}"
@@ -80,9 +93,8 @@ def cleaned_up(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
-        for name in _own_databases - databases:
-            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
-            _own_databases.remove(name)
+        for name in _own_databases.keys() - databases:
+            _own_databases.pop(name)()
         for path in _own_paths - paths:
             discard(spark, path)
 
