@@ -24,9 +24,8 @@ from tripworks.streaming.arrivals import load_arriving_files
 from tripworks.streaming.lateness import count_late_events
 from tripworks.streaming.messages import EVENT
 from tripworks.streaming.runs import Backlog, Live
-from tripworks.streaming.sinks import DatabaseSink, TableSink
+from tripworks.streaming.sinks import CheckpointError, DatabaseSink, TableSink
 from tripworks.streaming.topics import LATEST, FolderTopic, KafkaTopic
-from tripworks.streaming.windows import late_rows_dropped
 
 NOON_MILLIS = 1_610_712_000_000
 
@@ -116,6 +115,70 @@ def test_a_copy_from_the_latest_message_resumes_and_sets_bad_ones_aside(
     assert bag(rejects.read(spark), "payload") == {("ping",): 1}
 
 
+def test_a_file_with_an_old_time_reaches_a_resumed_stream(spark, topic, table, backlog):
+    send(spark, topic, "first")
+    backlog.append(backlog.subscribe(spark, topic), table)
+    send(spark, topic, "moved in later")
+    moved_in = max(Path(topic.path).glob("*.parquet"))
+    os.utime(moved_in, (0, moved_in.stat().st_mtime - 8 * 86_400))
+    backlog.append(backlog.subscribe(spark, topic), table)
+    assert bag(table.read(spark), "payload") == {("first",): 1, ("moved in later",): 1}
+
+
+def test_a_table_refuses_a_second_checkpoint_before_it_consumes(spark, topic, table, tmp_path):
+    first, second = (Backlog(f"{tmp_path}/{name}") for name in ("first", "second"))
+    send(spark, topic, "message")
+    first.append(first.subscribe(spark, topic), table)
+    with pytest.raises(CheckpointError, match="another checkpoint"):
+        second.append(second.subscribe(spark, topic), table)
+    other = TableSink(f"{table.name}_again")
+    second.append(second.subscribe(spark, topic), other)
+    assert table.read(spark).count() == other.read(spark).count() == 1
+
+
+def test_an_upsert_writes_only_its_own_keys_into_a_large_day(spark, table):
+    day = spark.range(5000).selectExpr(f"TIMESTAMP_NTZ '{NOON}' AS at", "id", "0 AS hits")
+    table.create_for_upserts(spark, day.schema, ["at", "id"])
+    table.upsert(day, ["at", "id"])
+    files = set(spark.table(table.changes).inputFiles())
+    table.upsert(day.where("id = 7").withColumn("hits", F.lit(1)), ["at", "id"])
+    assert files < set(spark.table(table.changes).inputFiles())
+    assert spark.table(table.changes).count() == 5001
+    assert bag(spark.newSession().table(table.name), "hits") == {(0,): 4999, (1,): 1}
+
+
+def test_merged_segments_keep_the_latest_rows_even_after_a_stop(spark, table, monkeypatch):
+    table = replace(table, merge_at=2)
+    rows = spark.range(4).selectExpr(f"TIMESTAMP_NTZ '{NOON}' AS at", "id", "0 AS batch")
+    table.create_for_upserts(spark, rows.schema, ["at", "id"])
+
+    def upsert(batch):
+        table.upsert(rows.where(rows.id >= batch).withColumn("batch", F.lit(batch)), ["at", "id"])
+
+    def drop_the_newest_then_stop(*arguments, drop=catalog.drop_partitions):
+        drop(*arguments[:-1], [max(arguments[-1])])
+        raise InterruptedError
+
+    upsert(0)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(catalog, "drop_partitions", drop_the_newest_then_stop)
+        upsert(1)
+    upsert(2)
+    upsert(3)
+    assert bag(table.read(spark), "id", "batch") == {(i, i): 1 for i in range(4)}
+    assert len(catalog.stored_partitions(spark, table.changes)) == 2
+
+
+def test_a_database_keeps_keys_of_any_length_unique(spark, topic, backlog):
+    sink = DatabaseSink(default_database(spark), "trips")
+    for _ in range(2):
+        send(spark, topic, {"VendorID": "v" * 5000, GREEN.pickup: NOON})
+        jobs.dedupe_trips(spark, topic, sink, backlog)
+    assert values(sink.read(spark)) == ["v" * 5000]
+    with pytest.raises(Exception, match="duplicate key"), sink.database.transaction(spark) as own:
+        own.execute("INSERT INTO trips SELECT * FROM trips")
+
+
 def test_upserts_replace_rows_by_key_even_a_null_one(spark, topic, sink, backlog):
     send(spark, topic, event(0), event(0, None), event(60))
     send(spark, topic, event(59), event(1, None))
@@ -141,29 +204,29 @@ def test_a_table_ignores_files_of_a_batch_that_was_not_committed(spark, topic, t
 def test_a_database_takes_a_replayed_batch_once(spark):
     sink = DatabaseSink(default_database(spark), "results")
     rows = spark.range(2)
-    sink.create(spark, rows.schema)
+    sink.create_for_appends(spark, rows.schema, "any")
     for stream_id, batch_id in [(1, 0), (1, 0), (1, 1), (1, 1), (2, 0)]:
         sink.append(rows, stream_id, batch_id)
     assert bag(sink.read(spark)) == {(0,): 3, (1,): 3}
 
 
 @pytest.mark.parametrize("job", [jobs.count_per_window, count_late_events])
-def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(
+def test_a_stop_in_the_middle_of_an_upsert_loses_nothing(
     spark, topic, table, backlog, monkeypatch, job
 ):
     send(spark, topic, event(0), event(0, 2))
     job(spark, topic, table, backlog)
-    send(spark, topic, event(1))
+    send(spark, topic, event(1), event(90, 3))
 
-    def lose_old_rows_then_stop(rows, name, _):
-        catalog.truncate_table(rows.sparkSession, name)
+    def write_the_last_event_then_stop(rows, *table, append=catalog.append_table):
+        append(rows.where("test_data = 3"), *table)
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(catalog, "overwrite_partitions", lose_old_rows_then_stop)
+        patch.setattr(catalog, "append_table", write_the_last_event_then_stop)
         job(spark, topic, table, backlog)
     job(spark, topic, table, backlog)
-    assert bag(table.read(spark), "test_data", "num_hits") == {(1, 2): 1, (2, 1): 1}
+    assert bag(table.read(spark), "test_data", "num_hits") == {(1, 2): 1, (2, 1): 1, (3, 1): 1}
 
 
 def test_late_counts_are_not_added_twice_after_a_stop(spark, topic, table, backlog, monkeypatch):
@@ -190,7 +253,8 @@ def test_counts_can_catch_up_and_then_go_live_dropping_late_events(spark, topic,
         send(spark, topic, event(seconds))
         query.processAllAvailable()
     assert bag(table.read(spark)) == {(NOON, 1, 2): 1, (at(60), 1, 2): 1}
-    assert late_rows_dropped(query) == 1
+    operators = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert sum(state.numRowsDroppedByWatermark for state in operators) == 1
 
 
 def test_live_sessions_close_after_gap_and_lateness_across_a_restart(spark, topic, table, tmp_path):
@@ -211,8 +275,20 @@ def test_messages_after_a_final_backlog_are_an_error(spark, topic, table, backlo
         jobs.count_sessions(spark, topic, table, backlog)
     assert table.read(spark).count() == 1
     send(spark, topic, dropoff(1))
-    with pytest.raises(RuntimeError, match="declared final"):
-        jobs.count_sessions(spark, topic, table, backlog)
+    saved = sorted(Path(backlog.checkpoint).glob("main/offsets/*"))
+    for run in (backlog, backlog, Live(backlog.checkpoint)):
+        with pytest.raises(CheckpointError, match="declared final"):
+            jobs.count_sessions(spark, topic, table, run)
+    assert sorted(Path(backlog.checkpoint).glob("main/offsets/*")) == saved
+
+
+def test_a_session_opened_in_a_backlog_closes_once_in_a_live_run(spark, topic, table, backlog):
+    send(spark, topic, dropoff(0))
+    jobs.count_sessions(spark, topic, table, replace(backlog, final=False))
+    send(spark, topic, dropoff(200), dropoff(900))
+    live = Live(backlog.checkpoint, interval="0 seconds")
+    jobs.count_sessions(spark, topic, table, live).processAllAvailable()
+    assert table.read(spark).collect() == [(NOON, at(500), 1, 2, 2)]
 
 
 def test_arriving_files_are_loaded_once_and_in_name_order(spark, database, tmp_path, backlog):
@@ -232,6 +308,17 @@ def test_arriving_files_are_loaded_once_and_in_name_order(spark, database, tmp_p
     assert outcomes == [("loaded", 1), ("failed", 0), ("loaded", 0), ("loaded", 1)]
 
 
+def test_a_repaired_file_is_loaded_at_the_next_start(spark, database, tmp_path, backlog):
+    folder = tmp_path / "files"
+    trips = TripTable(f"{database}.trips", YELLOW)
+    folder.mkdir()
+    for line in (b"cut", csv_line(YELLOW)):
+        deliver(folder, YELLOW, "2021-01", line)
+        load_arriving_files(spark, str(folder), [trips], f"{database}.log", backlog)
+    assert bag(spark.table(f"{database}.log"), "status") == {("failed",): 1, ("loaded",): 1}
+    assert spark.table(trips.name).count() == 1
+
+
 @pytest.mark.usefixtures("spark")
 def test_kafka_is_subscribed_to_with_the_chosen_start():
     session = MagicMock()

@@ -7,19 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripworks.ingest.loading import OUTCOME_COLUMNS, load_files
+from tripworks.ingest.loading import LOADED, OUTCOME_COLUMNS, FileOutcome, load_files
 from tripworks.ingest.trip_table import TripTable
 from tripworks.schemas import ddl
 from tripworks.session import local_table
 from tripworks.sources import catalog
 from tripworks.sources.trip_files import FILE_NAME, find_files, month_of, service_of
 from tripworks.streaming.runs import Run
+from tripworks.streaming.topics import ANY_AGE
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
-# A file that is moved in keeps its old modification time, and Spark would ignore it after a week.
-_ANY_AGE = "100000d"
-
 
 def load_arriving_files(
     spark: SparkSession,
@@ -33,28 +31,33 @@ def load_arriving_files(
 
     The stream carries only paths, in order of arrival. Which file owns a repeated trip depends on
     name order, so a batch takes all waiting files up to the last name that it saw. A damaged file
-    is logged as failed and the stream goes on. Files must appear whole, for example by renaming.
+    is logged as failed and the stream goes on. It is tried again at each start and whenever a later
+    file arrives, so it can be repaired in place. Files must appear whole, for example by renaming.
     """
 
-    def load(arrived: DataFrame, _: int) -> None:
-        session = arrived.sparkSession
-        newest = dict(arrived.groupBy(service_of("name")).agg(F.max(month_of("name"))).collect())
-        done = {row.filename for row in session.table(load_log).select("filename").collect()}
+    def load_waiting(names: DataFrame) -> None:
+        session = names.sparkSession
+        newest = dict(names.groupBy(service_of("name")).agg(F.max(month_of("name"))).collect())
+        logged = {FileOutcome(*row) for row in session.table(load_log).collect()}
+        done = {outcome.filename for outcome in logged if outcome.status == LOADED}
         outcomes = []
         for table in tables:
             if last_month := newest.get(table.service.name):
                 files = find_files(session, folder, [table.service], last_month=last_month)
                 if waiting := [file for file in files if file.unpacked_name not in done]:
                     outcomes += load_files(session, waiting, table)
-        catalog.append_table(local_table(session, outcomes, OUTCOME_COLUMNS), load_log)
+        if news := [outcome for outcome in outcomes if outcome not in logged]:
+            catalog.append_table(local_table(session, news, OUTCOME_COLUMNS), load_log)
         for name in (load_log, *(table.name for table in tables)):
             spark.catalog.refreshTable(name)
 
     catalog.ensure_table(spark, load_log, StructType.fromDDL(ddl(OUTCOME_COLUMNS)))
     for table in tables:
         table.create(spark)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", _ANY_AGE)
+    load_waiting(spark.table(load_log).selectExpr("filename AS name"))
+    reader = spark.readStream.format("binaryFile").schema(_LISTING).option("maxFileAge", ANY_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     name = F.regexp_extract("path", rf"/({FILE_NAME})(?:/[^/]+)?\z", 1).alias("name")
-    return run.each_batch(reader.load(folder, recursiveFileLookup=True).select(name), load)
+    arrivals = reader.load(folder, recursiveFileLookup=True).select(name)
+    return run.each_batch(arrivals, lambda names, _: load_waiting(names))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tripworks.operators.combine import join_summary
 from tripworks.operators.running import id_bands, with_preceding
 from tripworks.schemas import TIME, Columns, ddl
-from tripworks.sources.scratch import cached
+from tripworks.sources.scratch import cached, written_ahead
 from tripworks.streaming.messages import EVENT, decode
 from tripworks.streaming.runs import Run
 from tripworks.streaming.sinks import TableSink
@@ -55,9 +55,11 @@ def count_late_events(
         latest_before = stored.agg(F.max("latest_micros")).first()[0]
         with cached(_count(batch, latest_before, size, lateness)) as counts:
             totals = _added_to(counts, sink.rows_near(counts, KEYS))
-            sink.upsert(totals, KEYS, run.journal(batch_id))
+            # After a half-finished write, a replay would judge its messages by a later mark.
+            with written_ahead(batch.sparkSession, run.journal(batch_id), lambda: totals) as kept:
+                sink.upsert(kept, KEYS)
 
-    sink.create(spark, StructType.fromDDL(ddl(_COLUMNS)), KEYS)
+    sink.create_for_upserts(spark, StructType.fromDDL(ddl(_COLUMNS)), KEYS)
     decoded = decode(run.subscribe(spark, topic), EVENT)
     events = with_event_time(decoded, "event_timestamp", None, run)
     return run.each_batch(events.select("msg_id", "test_data", EVENT_TIME), add)

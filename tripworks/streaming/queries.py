@@ -14,13 +14,13 @@ from tripworks.operators.ranking import rank_by_count
 from tripworks.schemas import GREEN, METERED, TIME, Columns
 from tripworks.sources import scratch
 from tripworks.sources.csv_rows import parse_strings
-from tripworks.sources.dataset import TOPICS, read_for_parsing, read_trips
+from tripworks.sources.dataset import TOPICS, read_table, read_trips
 from tripworks.sources.trip_files import find_files, read_data_lines, restore_files
 from tripworks.streaming import jobs, lateness, messages
 from tripworks.streaming.arrivals import load_arriving_files
 from tripworks.streaming.runs import Backlog
 from tripworks.streaming.sinks import TableSink
-from tripworks.streaming.topics import FolderTopic, Topic, stored_topic
+from tripworks.streaming.topics import FolderTopic, Topic, replayed_topic, stored_topic
 
 
 def copy_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events per minute and value, apart for those that came after the minute closed."""
-    counts = _drained(spark, lateness.count_late_events, stored_topic(data_dir, "event_messages"))
+    topic = replayed_topic(spark, data_dir, "event_messages")
+    counts = _drained(spark, lateness.count_late_events, topic)
     return counts.select(*lateness.KEYS, *lateness.COUNTS)
 
 
@@ -55,7 +56,7 @@ def message_delays(
     }
     profiles = []
     for topic, (time, kind) in event_times.items():
-        events = messages.decode(read_for_parsing(spark, data_dir, topic), {time: kind})
+        events = messages.decode(read_table(spark, data_dir, topic), {time: kind})
         times = scratch.materialize(events.select("msg_id", time))
         profile = lateness.delay_profile(times, time, allowances)
         profiles.append(profile.select(F.lit(topic).alias("topic"), "*"))
@@ -80,7 +81,7 @@ def stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first message of each vendor and pickup time."""
-    return _drained(spark, jobs.dedupe_trips, stored_topic(data_dir, "green_row_messages"))
+    return _drained(spark, jobs.dedupe_trips, replayed_topic(spark, data_dir, "green_row_messages"))
 
 
 def publish_clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripworks.session import configured, fixed_partitions
-from tripworks.sources.scratch import cached
+from tripworks.sources import filesystem
+from tripworks.sources.scratch import cached, new_name
 from tripworks.streaming.sinks import Sink
 from tripworks.streaming.topics import EARLIEST, LATEST, Topic
 
@@ -48,21 +49,19 @@ class Run(ABC):
 
     def append_each(self, **streams: tuple[DataFrame, Sink]) -> list[StreamingQuery]:
         """Append several streams to their sinks side by side, each saving progress by its name."""
+        for name, (rows, sink) in streams.items():
+            spark = rows.sparkSession
+            sink.create_for_appends(spark, rows.schema, self._stream_id(spark, name))
         queries = []
         for name, (rows, sink) in streams.items():
-            sink.create(rows.sparkSession, rows.schema)
             with _stream_settings(rows.sparkSession):
                 queries.append(sink.start_appending(self._writer(rows, "append", name)))
         return [self._follow(query) for query in queries]
 
     def upsert(self, rows: DataFrame, sink: Sink, keys: Sequence[str]) -> StreamingQuery:
         """Upsert the groups that each batch changes in a streaming aggregate."""
-        sink.create(rows.sparkSession, rows.schema, keys)
-
-        def write(changes: DataFrame, batch_id: int) -> None:
-            sink.upsert(changes, keys, self.journal(batch_id))
-
-        return self.each_batch(rows, write, "update")
+        sink.create_for_upserts(rows.sparkSession, rows.schema, keys)
+        return self.each_batch(rows, lambda changes, _: sink.upsert(changes, keys), "update")
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
@@ -81,9 +80,16 @@ class Run(ABC):
         return self._follow(query)
 
     def journal(self, batch_id: int) -> str:
-        """Return the path under which a sink may keep a batch while it writes it."""
+        """Return the path under which a job may keep a batch while it writes it."""
         return f"{self.checkpoint}/journal/{batch_id}"
 
+    def _stream_id(self, spark: SparkSession, name: str) -> str:
+        """Name a stream's saved progress. A checkpoint that is begun anew gets another name."""
+        path = f"{self.checkpoint}/{name}/stream_id"
+        if not filesystem.exists(spark, path):
+            filesystem.write_text(spark, path, new_name("stream"))
+        return filesystem.read_text(spark, path)
+
     def _writer(self, rows: DataFrame, mode: str, name: str) -> DataStreamWriter:
         writer = rows.writeStream.outputMode(mode).trigger(**self._trigger())
         return writer.option("checkpointLocation", f"{self.checkpoint}/{name}")
@@ -119,7 +125,7 @@ class Backlog(Run):
     """Work through the messages that are there, treat none as late, and return when done.
 
     A `final` run ends the input, so that jobs which deliver only closed windows deliver them all.
-    Otherwise those windows stay open for a later backlog run.
+    Otherwise those windows stay open for a later run of either kind.
     """
 
     final: bool = True

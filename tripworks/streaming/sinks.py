@@ -2,6 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,31 +11,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tripworks.operators.combine import unmatched_rows
+from tripworks.functions.macro import quoted
+from tripworks.operators.combine import join_summary, unmatched_rows
+from tripworks.schemas import Columns
 from tripworks.session import local_table
-from tripworks.sources import catalog, scratch
+from tripworks.sources import catalog
 from tripworks.sources.jdbc import Database
 
 PERIOD = "period"
+VERSION = "version"
+ROW_KEY = "row_key"
 
 # How much of `yyyy-MM-dd HH:mm:ss` names a period of each length.
-_PERIOD_WIDTH = {"month": 7, "day": 10, "hour": 13}
+PERIOD_WIDTHS = {"month": 7, "day": 10, "hour": 13}
+
+# The changes of one batch to one period form a segment of tier 0, named by its last version.
+_SEGMENT = (PERIOD, "tier", "segment")
+_FED_BY = "tripworks.fed_by"
+
+
+class CheckpointError(RuntimeError):
+    """A job refused to start from a checkpoint with which it would lose messages."""
 
 
 class Sink(ABC):
     """A table that is appended to, or kept by keys of which the first is a non-null time."""
 
     @abstractmethod
-    def create(self, spark: SparkSession, schema: StructType, keys: Sequence[str] = ()) -> None:
-        """Create the table unless it exists."""
+    def create_for_appends(self, spark: SparkSession, schema: StructType, stream_id: str) -> None:
+        """Create the table unless it exists, and make sure that it can take the stream's rows."""
+
+    @abstractmethod
+    def create_for_upserts(
+        self, spark: SparkSession, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        """Create the table for `upsert` unless it exists."""
+
+    @abstractmethod
+    def create_for_new_keys(self, spark: SparkSession, schema: StructType) -> None:
+        """Create the table for `insert_new` unless it exists."""
 
     @abstractmethod
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream that adds each of its rows exactly once."""
 
     @abstractmethod
-    def upsert(self, changes: DataFrame, keys: Sequence[str], journal: str) -> None:
-        """Replace or add rows by key, null matching null. `journal` is the batch's own path."""
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or add rows by key, null matching null."""
 
     @abstractmethod
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -47,59 +70,118 @@ class Sink(ABC):
 
 @dataclass(frozen=True)
 class TableSink(Sink):
-    """A Parquet table in the catalog.
+    """A Parquet table in the catalog. A keyed one is partitioned by the `period` of its time.
 
-    A keyed table is partitioned by the `period` (month, day or hour) of its time, and a batch
-    reads and rewrites only the periods that it touches.
+    An upsert writes only the changed rows, with a rising version, to `<name>__changes`. The name
+    itself is then a view of each key's latest version. Whenever a period has `merge_at` segments
+    of one tier, they become one of the next, so a row is rewritten a logarithmic number of times.
     """
 
     name: str
     period: str = "day"
-
-    def create(self, spark: SparkSession, schema: StructType, keys: Sequence[str] = ()) -> None:
-        if keys:
-            schema = StructType([*schema]).add(PERIOD, "string")
-        catalog.ensure_table(spark, self.name, schema, [PERIOD] if keys else [])
+    merge_at: int = 16
+
+    def create_for_appends(self, spark: SparkSession, schema: StructType, stream_id: str) -> None:
+        # Spark skips the batch numbers that the table has seen, whichever stream they came from.
+        catalog.ensure_table(spark, self.name, schema)
+        if catalog.flags(spark, self.name, _FED_BY) - {stream_id}:
+            raise CheckpointError(f"{self.name} is fed from another checkpoint; name a new table")
+        catalog.set_flags(spark, self.name, _FED_BY, [stream_id])
+
+    def create_for_upserts(
+        self, spark: SparkSession, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        added = StructType.fromDDL(f"{VERSION} bigint, {PERIOD} string, tier int, segment bigint")
+        catalog.ensure_table(spark, self.changes, StructType([*schema, *added]), _SEGMENT)
+        latest = self._latest_sql(schema.names, keys)
+        catalog.replace_view(spark, self.name, f"SELECT * EXCEPT ({VERSION}) FROM ({latest})")
+
+    def create_for_new_keys(self, spark: SparkSession, schema: StructType) -> None:
+        with_period = StructType([*schema]).add(PERIOD, "string")
+        catalog.ensure_table(spark, self.name, with_period, [PERIOD])
 
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
         return writer.format("parquet").toTable(self.name)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], journal: str) -> None:
-        def merged() -> DataFrame:
-            return unmatched_rows(self.rows_near(changes, keys), changes, keys).unionByName(changes)
-
-        # Overwriting a partition is not atomic. If a stop interrupts it, the replayed batch must
-        # find the complete new content rather than merge with what is left of the old.
-        with scratch.written_ahead(changes.sparkSession, journal, merged) as content:
-            catalog.overwrite_partitions(self._with_period(content, keys), self.name, [PERIOD])
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        spark = changes.sparkSession
+        segments = catalog.stored_partitions(spark, self.changes)
+        version = 1 + max((int(segment) for _, _, segment in segments), default=0)
+        versioned = self._with_period(changes, keys).withColumn(VERSION, F.lit(version))
+        self._add_segment(versioned, 0, version)
+        self._merge_segments(spark, changes.columns, keys, version)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        spark = rows.sparkSession
         rows = self._with_period(rows, keys)
-        periods = catalog.partitions_of(rows, [PERIOD])
-        catalog.add_partitions(rows.sparkSession, self.name, [PERIOD], periods)
-        held = self._rows_in(rows.sparkSession, periods)
-        catalog.append_table(unmatched_rows(rows, held, keys), self.name, [PERIOD])
+        time = F.col(keys[0])
+        bounds = (F.min(time).cast("string"), F.max(time).cast("string"))
+        spans = rows.groupBy(PERIOD).agg(*bounds).collect()
+        periods = {(period,) for period, _, _ in spans}
+        catalog.add_partitions(spark, self.name, [PERIOD], periods)
+        # Each file holds one batch, so the span of times lets the scan skip nearly all of them.
+        ends = sorted(end for _, *both in spans for end in both) or [None]
+        first, last = (F.lit(ends[i]).cast(rows.schema[keys[0]].dataType) for i in (0, -1))
+        near = self._rows_in(spark, periods).where(time.between(first, last))
+        known = join_summary(near.select(*keys), rows.select(*keys), keys, "left_semi")
+        catalog.append_table(unmatched_rows(rows, known, keys), self.name, [PERIOD])
 
     def read(self, spark: SparkSession) -> DataFrame:
-        spark.catalog.refreshTable(self.name)
+        for name in filter(spark.catalog.tableExists, (self.changes, self.name)):
+            spark.catalog.refreshTable(name)
         return spark.table(self.name).drop(PERIOD)
 
+    @property
+    def changes(self) -> str:
+        """The table in which upserts are stored."""
+        return f"{self.name}__changes"
+
     def rows_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Read the stored rows of the periods in which `rows` lie."""
         periods = catalog.partitions_of(self._with_period(rows, keys), [PERIOD])
         return self._rows_in(rows.sparkSession, periods)
 
     def latest_rows(self, spark: SparkSession) -> DataFrame:
-        """Read the stored rows of the last period."""
-        last = spark.sql(f"SHOW PARTITIONS {self.name}").agg(F.max("partition")).first()[0]
-        return self._rows_in(spark, {(last.removeprefix(f"{PERIOD}="),)} if last else set())
+        """Read the upserted rows of the last period."""
+        periods = sorted(segment[:1] for segment in catalog.stored_partitions(spark, self.changes))
+        return self._rows_in(spark, set(periods[-1:]))
+
+    def _latest_sql(self, columns: Sequence[str], keys: Sequence[str], among: str = "true") -> str:
+        """Select each key's latest version among the changes that meet a condition."""
+        values = ", ".join(quoted(name) for name in [*columns, VERSION] if name not in keys)
+        grouped = ", ".join(map(quoted, [PERIOD, *keys]))
+        outputs = (quoted(c) if c in keys else f"latest.{quoted(c)}" for c in [*columns, VERSION])
+        return f"""
+        SELECT {", ".join(outputs)}, {PERIOD} FROM (
+            SELECT {grouped}, max_by(struct({values}), {VERSION}) AS latest
+            FROM {catalog.identifier(self.changes)} WHERE {among} GROUP BY {grouped})"""
+
+    def _add_segment(self, rows: DataFrame, tier: int, version: int) -> None:
+        placed = rows.withColumns({"tier": F.lit(tier), "segment": F.lit(version)})
+        catalog.append_table(placed, self.changes, _SEGMENT)
+
+    def _merge_segments(
+        self, spark: SparkSession, columns: Sequence[str], keys: Sequence[str], version: int
+    ) -> None:
+        """Merge the full tiers. Rows keep their versions, so a stop leaves harmless copies only."""
+        tiers = defaultdict(list)
+        for segment in catalog.stored_partitions(spark, self.changes):
+            tiers[segment[:2]].append(segment)
+        full = defaultdict(list)
+        for (_, tier), segments in tiers.items():
+            if len(segments) >= self.merge_at:
+                full[int(tier)] += segments
+        for tier, segments in full.items():
+            latest = self._latest_sql(columns, keys, catalog.in_partitions.sql(_SEGMENT, segments))
+            self._add_segment(spark.sql(latest), tier + 1, version)
+            catalog.drop_partitions(spark, self.changes, _SEGMENT, segments)
 
     def _rows_in(self, spark: SparkSession, periods: set[catalog.Partition]) -> DataFrame:
         return spark.table(self.name).where(catalog.in_partitions([PERIOD], periods)).drop(PERIOD)
 
     def _with_period(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         time = F.col(keys[0]).cast("string")
-        return rows.withColumn(PERIOD, F.substring(time, 1, _PERIOD_WIDTH[self.period]))
+        return rows.withColumn(PERIOD, F.substring(time, 1, PERIOD_WIDTHS[self.period]))
 
 
 @dataclass(frozen=True)
@@ -108,18 +190,28 @@ class DatabaseSink(Sink):
 
     Executors write each batch to a staging table in parallel, and one transaction then moves it
     into the target. Appended batches are recorded in that transaction, so each enters only once.
+
+    A keyed table has a unique index on `row_key`, a hash of the keys. Unlike the keys themselves,
+    that is never null and never too long to be indexed.
     """
 
     database: Database
     table: str
     split_reads_by: str | None = None
 
-    def create(self, spark: SparkSession, schema: StructType, keys: Sequence[str] = ()) -> None:
-        columns = {field.name: field.dataType.simpleString() for field in schema}
-        self.database.write(local_table(spark, [], columns), self.table, "ignore", keys)
-        if not keys:
-            log = local_table(spark, [], {"stream_id": "bigint", "batch_id": "bigint"})
-            self.database.write(log, self._log, "ignore")
+    def create_for_appends(self, spark: SparkSession, schema: StructType, stream_id: str) -> None:
+        self.database.write(local_table(spark, [], _columns(schema)), self.table, "ignore")
+        log = local_table(spark, [], {"stream_id": "bigint", "batch_id": "bigint"})
+        self.database.write(log, self._log, "ignore")
+
+    def create_for_upserts(
+        self, spark: SparkSession, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        self.create_for_new_keys(spark, schema)
+
+    def create_for_new_keys(self, spark: SparkSession, schema: StructType) -> None:
+        columns = {**_columns(schema), ROW_KEY: "string"}
+        self.database.ensure_table(spark, self.table, columns, ROW_KEY, unique=True)
 
     def start_appending(self, writer: DataStreamWriter) -> StreamingQuery:
         def write(rows: DataFrame, batch_id: int) -> None:
@@ -140,14 +232,14 @@ class DatabaseSink(Sink):
                 sql.execute(f"DELETE FROM {self._log} WHERE {own}")
                 sql.execute(f"INSERT INTO {self._log} VALUES ({stream_id}, {batch_id})")
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], journal: str) -> None:
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         self._merge(changes, keys, update=True)
 
     def insert_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._merge(rows, keys, update=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.database.read(spark, self.table, self.split_reads_by)
+        return self.database.read(spark, self.table, self.split_reads_by).drop(ROW_KEY)
 
     @property
     def _staged(self) -> str:
@@ -163,13 +255,11 @@ class DatabaseSink(Sink):
         return {name: self.database.quoted(rows.sparkSession, name) for name in rows.columns}
 
     def _merge(self, rows: DataFrame, keys: Sequence[str], *, update: bool) -> None:
-        columns = self._stage(rows, keys)
-        # The time is never null, and comparing it plainly lets the database join by hash or index.
-        time, *others = (columns[name] for name in keys)
-        same_key = f"t.{time} = s.{time}" + "".join(
-            f" AND (t.{c} = s.{c} OR (t.{c} IS NULL AND s.{c} IS NULL))" for c in others
-        )
-        changes = ", ".join(f"{c} = s.{c}" for name, c in columns.items() if name not in keys)
+        texts = F.to_json(F.array([F.col(name).cast("string") for name in keys]))
+        columns = self._stage(rows.withColumn(ROW_KEY, F.sha2(texts, 256)), [ROW_KEY])
+        same_key = f"t.{columns[ROW_KEY]} = s.{columns[ROW_KEY]}"
+        changed = [c for name, c in columns.items() if name not in (*keys, ROW_KEY)]
+        changes = ", ".join(f"{c} = s.{c}" for c in changed)
         on_match = f"WHEN MATCHED THEN UPDATE SET {changes}" if update and changes else ""
         names = ", ".join(columns.values())
         values = ", ".join(f"s.{c}" for c in columns.values())
@@ -178,3 +268,7 @@ class DatabaseSink(Sink):
                 f"MERGE INTO {self.table} t USING {self._staged} s ON {same_key} {on_match} "
                 f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
             )
+
+
+def _columns(schema: StructType) -> Columns:
+    return {field.name: field.dataType.simpleString() for field in schema}

@@ -1,6 +1,7 @@
 """Topics: sequences of (`msg_id`, `payload`) messages whose ids rise in arrival order."""
 
 import json
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -12,19 +13,26 @@ from pyspark.sql import functions as F
 from tripworks.schemas import MESSAGE_COLUMNS, ddl
 from tripworks.sources import filesystem, scratch
 from tripworks.sources.dataset import table_path
-from tripworks.sources.parquet_files import spread_if_small
 
 EARLIEST = "earliest"
 LATEST = "latest"
 
+FILES_PER_BATCH = 256
+
+# A file that is moved in keeps its old modification time, and Spark would ignore it after a week.
+ANY_AGE = "100000d"
+
 
 class Topic(ABC):
     """Where messages are published and consumed."""
 
-    @property
     @abstractmethod
-    def limits_batches(self) -> bool:
-        """Whether a stream may leave waiting messages for a later batch."""
+    def exceeds_one_batch(self, spark: SparkSession) -> bool:
+        """Tell whether a stream might leave some of the present messages for a later batch."""
+
+    def extent(self, spark: SparkSession) -> list[int | None]:
+        """Return the number of messages and their greatest id, which any delivery changes."""
+        return list(self.read(spark).agg(F.count("*"), F.max("msg_id")).first())
 
     @abstractmethod
     def publish(self, payloads: DataFrame) -> None:
@@ -44,11 +52,10 @@ class FolderTopic(Topic):
     """A topic kept as Parquet files, which needs no broker. It takes one publisher at a time."""
 
     path: str
-    files_per_batch: int | None = None
+    files_per_batch: int | None = FILES_PER_BATCH
 
-    @property
-    def limits_batches(self) -> bool:
-        return self.files_per_batch is not None
+    def exceeds_one_batch(self, spark: SparkSession) -> bool:
+        return len(self.read(spark).inputFiles()) > (self.files_per_batch or math.inf)
 
     def publish(self, payloads: DataFrame) -> None:
         filesystem.make_folder(payloads.sparkSession, self.path)
@@ -67,12 +74,12 @@ class FolderTopic(Topic):
     def stream(self, spark: SparkSession, starting: str, checkpoint: str) -> DataFrame:
         if not filesystem.exists(spark, self.path):
             raise FileNotFoundError(f"there is no topic {self.path}")
-        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS))
+        reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("maxFileAge", ANY_AGE)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # Written as a pattern, the path may also be a single file.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        messages = spread_if_small(reader.parquet(f"{parent}{slash}{{{name}}}"), self.path)
+        messages = reader.parquet(f"{parent}{slash}{{{name}}}")
         if starting == EARLIEST:
             return messages
         position = f"{checkpoint}/start_after"
@@ -82,7 +89,7 @@ class FolderTopic(Topic):
         return messages if last_skipped is None else messages.where(F.col("msg_id") > last_skipped)
 
     def _last_id(self, spark: SparkSession) -> int | None:
-        return self.read(spark).agg(F.max("msg_id")).first()[0]
+        return self.extent(spark)[1]
 
     def _deliver(self, messages: DataFrame) -> None:
         """Write files out of sight, then reveal them in id order.
@@ -112,8 +119,7 @@ class KafkaTopic(Topic):
     messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    @property
-    def limits_batches(self) -> bool:
+    def exceeds_one_batch(self, spark: SparkSession) -> bool:
         return self.messages_per_batch is not None
 
     def publish(self, payloads: DataFrame) -> None:
@@ -136,11 +142,17 @@ class KafkaTopic(Topic):
 def stored_topic(data_dir: str, name: str) -> FolderTopic:
     """Return one of a data set's message tables as a topic to consume in place.
 
-    It is taken in one batch, since its files need not be in arrival order. To work through it in
-    steps, `replay` it into a topic that limits its batches.
+    Its files need not be in arrival order. A job that depends on that takes a `replayed_topic`.
     """
     return FolderTopic(table_path(data_dir, name))
 
 
+def replayed_topic(spark: SparkSession, data_dir: str, name: str) -> FolderTopic:
+    """Send one of a data set's message tables to a scratch topic, in the order of its ids."""
+    topic = FolderTopic(scratch.new_path(spark, "topic"))
+    topic.replay(stored_topic(data_dir, name).read(spark))
+    return topic
+
+
 def _messages(records: DataFrame) -> DataFrame:
     return records.select("offset", F.col("value").cast("string")).toDF(*MESSAGE_COLUMNS)
