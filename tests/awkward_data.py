@@ -58,6 +58,7 @@ _ZONES = [
 ]
 
 _NOT_OBJECTS = [None, "", "ping", "[{}]", '{"a": 1', '{"a": 1} x', "{},{}", "{'a': 1}", "null", "7"]
+_NOT_OBJECTS += ['{"test_data":1}],"x":[1', '{"products":[{}]}],"x":[1']
 
 
 def write(folder: Path, rows: int = 1500, seed: int = 1) -> str:

@@ -168,6 +168,7 @@ def test_json_objects_are_read_as_python_does(spark):
     rng = random.Random(0)
     sound = '{"a": "x", "b": [1, {"a": -2e3}], "c": "\\"3,", "a": 9.90}'
     texts = [sound, "{}", "[{}]", '{"a": NaN}', '{"a": 01}', '{"a": 1}]}', '{"A": 1}', "", "null"]
+    texts += ['{"a":1}],"x":[1', '{"a":2},{}]}', '{"a":3},{}],"x":[{}', '{"a":4}],"damage":null}']
     for _ in range(4000):
         start = rng.randrange(len(sound) + 1)
         insert = rng.choice(["", *'{}[]",:\\ 1.-e'])

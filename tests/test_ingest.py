@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import NOON, at, bag, csv_line, deliver, plan, raw_trips, values
 from tripworks.ingest import lake, layout, loading
-from tripworks.ingest.database import copy_files_to_database
+from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.operators.combine import HOT_KEY_ROWS
 from tripworks.reports.trips import vendors_in_period
@@ -37,7 +37,7 @@ def test_a_damaged_file_is_named_and_loads_nothing(spark, database, tmp_path):
     with pytest.raises(loading.DamagedFileError, match="yellow_tripdata_2021-01.csv"):
         loading.load_month(spark, str(tmp_path), table, 2021, 1)
     assert spark.table(table.name).isEmpty()
-    in_place = spark.table("yellow_tripdata_2021_01_ext")
+    in_place = spark.newSession().table(f"{table.name}_2021_01_ext")
     assert bag(in_place, "fault") == {(None,): 1, ("too_few_fields",): 1}
     with pytest.raises(FileNotFoundError, match="2021-02"):
         loading.load_month(spark, str(tmp_path), table, 2021, 2)
@@ -122,7 +122,7 @@ def test_a_killed_load_run_again_neither_doubles_nor_loses_rows(
     table = TripTable(f"{database}.trips", YELLOW)
     folder = f"{spark.catalog.getDatabase(database).locationUri}/trips/{left_in}"
 
-    def write_some_files_then_die(rows, _, partition_by):
+    def write_some_files_then_die(rows, name, partition_by, **_):
         written = rows.where("vendorid = '1'").limit(copies_written)
         written.write.parquet(folder, "append", partition_by)
         raise InterruptedError
@@ -163,6 +163,17 @@ def test_database_columns_are_named_from_the_header(spark, tmp_path):
     assert bag(database.read(spark, "trips"), GREEN.pickup) == {(NOON,): 1}
 
 
+def test_a_database_table_takes_each_fingerprint_from_its_first_file(spark, tmp_path):
+    deliver(tmp_path, YELLOW, "2021-01", TRIP, TRIP)
+    deliver(tmp_path, YELLOW, "2021-02", TRIP, OTHER_TRIP)
+    deliver(tmp_path, YELLOW, "2021-03", CORRECTED_FARE, b"cut")
+    table = DatabaseTripTable("trips", YELLOW, default_database(spark))
+    for expected in ([2, 1, 0], [0, 0, 0]):
+        outcomes = loading.backfill(spark, str(tmp_path), [table], "2021-01", "2021-03")
+        assert [outcome.rows_inserted for outcome in outcomes] == expected
+    assert bag(table.database.read(spark, "trips"), "vendorid") == {("1",): 2, ("2",): 1}
+
+
 def test_a_day_table_is_clustered_and_pruned(spark, database):
     midnight = datetime(2021, 1, 15)
     trips = [{"vendorid": str(i % 7), "dropoff": at(i)} for i in range(50)]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import at, bag, facts, plan, raw_trips, values, zones
 from tripworks.models import marts
-from tripworks.models.facts import ROUTE, facts_from_raw, fhv_trips, read_facts
+from tripworks.models.facts import ROUTE, ZONE_NAMES, facts_from_raw, fhv_trips, read_facts
 from tripworks.models.staging import read_staged, stage_fhv, stage_trips, trial_sample
 from tripworks.schemas import FHV, GREEN, METERED, YELLOW
 
@@ -74,10 +74,16 @@ def test_fare_percentiles_interpolate_between_valid_fares(spark):
 @pytest.mark.parametrize(("seconds", "expected"), [(600, [600]), (60, [60, 600])])
 def test_routes_that_share_names_merge_only_if_equal(spark, seconds, expected):
     raw = raw_trips(spark, FHV, {}, {"dolocationid": "3", "dropoff": at(seconds)})
-    mart = marts.travel_time_p90(fhv_trips(stage_fhv(raw), zones(spark)))
+    mart = marts.travel_time_p90(fhv_trips(stage_fhv(raw), zones(spark)), zones(spark))
     assert sorted(values(mart.select("trip_duration_p90"))) == expected
 
 
+def test_travel_times_are_computed_without_zone_names(spark):
+    for_hire = fhv_trips(stage_fhv(raw_trips(spark, FHV, {})), zones(spark)).drop(*ZONE_NAMES)
+    mart = marts.travel_time_p90(for_hire, zones(spark))
+    assert mart.collect() == [(2021, 1, "North", "Zone 1", "North", "Zone 2", 600)]
+
+
 def test_facts_cost_one_shuffle_per_service(spark, data_dir):
     physical = plan(read_facts(spark, data_dir))
     assert physical.count("Exchange hashpartitioning") == 2

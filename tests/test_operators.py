@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.builders import bag, column, plan
 from tripworks.operators import percentiles, ranking, summaries
-from tripworks.operators.combine import hot_keys, join_around, unmatched_rows
+from tripworks.operators.combine import (
+    HOT_KEY_ROWS,
+    hot_keys,
+    join_around,
+    subtract_rows,
+    unmatched_rows,
+)
 from tripworks.operators.components import connected_components
 from tripworks.operators.graphs import page_rank, shortest_paths
 from tripworks.operators.running import with_preceding
@@ -132,7 +138,7 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark)
 
 def test_exact_copies_stay_in_their_tasks_during_a_join(spark):
     rows = spark.range(0, 48_000, 1, 8).selectExpr("IF(id % 3 = 0, -1, id) AS key")
-    hot = hot_keys(rows.groupBy("key").count(), "key", "count")
+    hot = hot_keys(rows.groupBy("key").count(), "key", "count", 48_000)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         unmatched = join_around(rows, spark.range(48_000).toDF("key"), "key", "left_anti", hot)
         per_task = bag(unmatched.withColumn("task", F.spark_partition_id()))
@@ -140,6 +146,20 @@ def test_exact_copies_stay_in_their_tasks_during_a_join(spark):
     assert [(key, count) for (key, _), count in per_task.items()] == [(-1, 2000)] * 8
 
 
+@pytest.mark.parametrize(("partitions", "expected"), [(1200, 1200), (8, 0)])
+def test_every_key_that_fills_a_partition_is_hot(spark, partitions, expected):
+    tallies = spark.range(1200).withColumn("rows", F.lit(HOT_KEY_ROWS))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        assert len(hot_keys(tallies, "id", "rows", 1200 * HOT_KEY_ROWS)) == expected
+
+
+def test_subtracting_rows_leaves_many_copies_in_several_tasks(spark):
+    rows = spark.range(8 * HOT_KEY_ROWS + 3).selectExpr("IF(id < 2, id, NULL) AS v")
+    left = subtract_rows(rows, column(spark, "bigint", 0, 0, None, 7))
+    assert bag(left) == {(1,): 1, (None,): 8 * HOT_KEY_ROWS}
+    assert len(bag(left.select(F.spark_partition_id()))) > 2
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(0)
     edges = list(itertools.pairwise(rng.sample(range(300), 300)))

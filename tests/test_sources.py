@@ -19,10 +19,12 @@ from tripworks.sources import (
     documents,
     filesystem,
     parquet_files,
+    queries,
     scratch,
     seeds,
     trip_files,
 )
+from tripworks.sources.dataset import read_table
 from tripworks.sources.jdbc import Database, default_database
 
 
@@ -47,6 +49,18 @@ def test_only_the_first_line_and_empty_lines_are_skipped(spark, tmp_path):
     assert sorted(lines) == [" ", "first", "head", "last"]
 
 
+def test_files_that_share_one_scan_and_one_task_each_lose_their_header(spark, tmp_path):
+    folder = tmp_path / "a [folder], {oddly} named"
+    folder.mkdir()
+    sizes = {f"fhv_tripdata_2021-0{i}.csv": n for i, n in enumerate([2046, 0, 2047, 1, 5000], 1)}
+    for name, size in sizes.items():
+        (folder / name).write_text("same\n" * (size + 1))
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        lines = lines_in(spark, folder)
+        assert plan(lines).count("FileScan text") == 1
+        assert bag(lines, "filename") == {(name,): size for name, size in sizes.items() if size}
+
+
 def test_a_file_read_in_several_splits_loses_one_line_and_keeps_its_numbers(spark, tmp_path):
     (tmp_path / "fhv_tripdata_2021-01.csv").write_text("".join(f"{i}\n" for i in range(1, 3001)))
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
@@ -108,6 +122,60 @@ def test_a_strict_read_fails_even_when_rows_are_only_counted(spark, tmp_path):
         csv_rows.parse_or_fail(lines_in(spark, tmp_path), YELLOW.columns).count()
 
 
+@pytest.mark.parametrize(
+    ("reader", "service"),
+    [
+        (queries.read_csv_typed, "yellow"),
+        (queries.read_csv_strings, "fhv"),
+        (queries.external_csv_table, "green"),
+    ],
+)
+def test_a_reader_accounts_for_every_data_line(spark, awkward_dir, reader, service):
+    stored = read_table(spark, awkward_dir, "trip_file_lines")
+    data = stored.where(f"filename LIKE '{service}%' AND line_no > 1 AND length(line_bytes) > 0")
+    assert bag(reader(spark, awkward_dir), "filename") == bag(data, "filename")
+
+
+@pytest.mark.parametrize("reader", [queries.read_csv_typed, queries.external_csv_table])
+def test_a_strict_reader_names_a_damaged_file(spark, awkward_dir, reader):
+    with pytest.raises(PySparkException, match="2021-0[24].csv.gz has a faulty line"):
+        reader(spark, awkward_dir, strict=True).count()
+
+
+def test_fields_read_as_text_are_null_when_empty(spark):
+    lines = column(spark, "binary", b'a,""', b",b,c", b"\xff,b").selectExpr("string(v) AS line")
+    assert csv_rows.parse_typed(lines, {"x": "string", "y": "string"}).collect() == [
+        ("a", None, None, None),
+        (None, "b", "too_many_fields", b",b,c"),
+        (None, None, "not_utf8", b"\xff,b"),
+    ]
+
+
+def test_inferred_types_keep_every_archived_trip(spark, small_data_dir):
+    inferred = queries.read_csv_with_inferred_types(spark, small_data_dir)
+    archive = read_table(spark, small_data_dir, "archive_tripdata")
+    columns = ["service", "data_year", "pickup_datetime", "fare_amount"]
+    assert [dict(inferred.dtypes)[name] for name in columns] == ["string", "int", TIME, "double"]
+    as_doubles = archive.withColumn("fare_amount", F.col("fare_amount").cast("double"))
+    assert bag(inferred, *columns) == bag(as_doubles, *columns)
+
+
+def test_every_page_gets_a_count_even_a_bare_array(spark):
+    expected = {
+        '{"products": [{}, 1, "{}", {"a": [{}]}]}': 2,
+        ' [{}, null, "{", {}]': 2,
+        '{"products": []}': 0,
+        "[]": 0,
+        "{}": 0,
+        '{"products": 7}': None,
+        '{"products": [{}]': None,
+        '[{}]],"x":[[1]': None,
+        None: None,
+    }
+    pages = column(spark, "string", *expected).selectExpr("v AS doc_id", "v AS body")
+    assert dict(documents.count_records(pages, "products").collect()) == expected
+
+
 def test_seeds_keep_their_text(spark, tmp_path):
     rows = [(1, "NA"), (2, ' a, "b" '), (3, None), (4, "back\\slash"), (5, "two\nlines")]
     seeds.write_seed(local_table(spark, rows, {"id": "int", "name": "string"}), f"{tmp_path}/seed")
@@ -145,6 +213,31 @@ def test_files_are_even_whatever_the_skew_and_never_overwritten(spark, tmp_path)
     assert (written.count, written.mean_bytes) == (4, sum(p.stat().st_size for p in paths) / 4)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 4])
+def test_few_rows_still_give_the_requested_files(spark, tmp_path, rows):
+    parquet_files.write_even_files(spark.range(0, rows, 1, 4), f"{tmp_path}/out", 4)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/*.parquet")]
+    assert (len(sizes), sum(sizes)) == (4, rows)
+
+
+def test_a_partition_of_exact_copies_is_dealt_to_several_writers(spark, monkeypatch):
+    monkeypatch.setattr(catalog, "ROWS_PER_WRITER", 1000)
+    rows = spark.range(0, 8000, 1, 8).selectExpr("IF(id % 10 = 0, 'small', 'hot') AS part")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = catalog.spread(rows, ["part"], catalog.partition_sizes(rows, ["part"]))
+        writers = Counter(part for part, _ in bag(dealt.withColumn("task", F.spark_partition_id())))
+    assert writers["small"] == 1 and writers["hot"] > 2
+
+
+def test_a_table_that_a_killed_replacement_set_aside_comes_back(spark, database):
+    table = f"{database}.numbers"
+    catalog.replace_table(spark.range(3), table)
+    catalog.rename_table(spark, table, f"{table}__former")
+    with pytest.raises(Exception, match="stopped"):
+        catalog.replace_table(spark.range(1).where("isnull(assert_true(id > 0, 'stopped'))"), table)
+    assert spark.table(table).count() == 3
+
+
 def test_a_failed_replacement_leaves_the_old_table(spark, database):
     table = f"{database}.numbers"
     catalog.replace_table(spark.range(3), table)
@@ -198,6 +291,21 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_folder_on_a_cluster_draws_a_warning(spark, monkeypatch):
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "is_single_process", lambda _: False)
+    with pytest.warns(UserWarning, match="all executors share"):
+        scratch.shared_folder(spark)
+
+
+def test_an_embedded_database_goes_with_the_scratch_folders(spark):
+    with scratch.cleaned_up(spark):
+        database = default_database(spark)
+        database.replace(spark.range(3), "numbers")
+    with pytest.raises(Exception, match="not found"):
+        Database(database.url.removesuffix(";create=true")).read(spark, "numbers")
+
+
 def test_a_database_table_is_read_in_even_slices_despite_wrong_clocks(spark):
     times = [None, datetime(2003, 1, 1), datetime(2071, 1, 1), *(at(i * 3600) for i in range(1600))]
     database = default_database(spark)

@@ -5,6 +5,7 @@ and passes numbers through a double, so that `9.90` comes back as `9.9`. The rea
 only one complete object and return its numbers as they were written.
 """
 
+import secrets
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from tripworks.schemas import Columns, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
 _STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:(?>[^"0-9-]+)|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
@@ -26,18 +29,34 @@ def quote_numbers(json: ColumnOrName, tag: str = "") -> Column:
 
 
 def with_json_object(rows: DataFrame, name: str, json: ColumnOrName, keys: Columns) -> DataFrame:
-    """Add a struct of the given keys, which is null unless `json` is one complete object.
+    """Add a struct of the given keys, which is null unless `json` is one complete object."""
+    kind = f"struct<{ddl({**keys, _SEAL: 'string'})}>"
+    sealed = _with_sealed_value(rows, name, json, kind, f'{{"{_SEAL}":"{_SEAL}"}}', _SEAL)
+    return sealed.withColumn(name, F.col(name).dropFields(_SEAL))
+
+
+def with_json_array(rows: DataFrame, name: str, json: ColumnOrName) -> DataFrame:
+    """Add the elements of `json` as texts, or null unless it is one complete array."""
+    return _with_sealed_value(rows, name, json, "array<string>", f'["{_SEAL}"]', 0)
+
+
+def _with_sealed_value(
+    rows: DataFrame, name: str, json: ColumnOrName, kind: str, seal: str, seal_at: str | int
+) -> DataFrame:
+    """Parse a text as the first of two elements of an array, of which a seal must be the second.
 
-    The text is parsed as the only element of an array inside an envelope. The parser reaches the
-    envelope's last key only if the text ends where the object does.
+    A text that goes on after its value parts the two. It cannot make up for that by spelling out
+    the seal or the array's key, since it cannot know them.
     """
-    wrapped = F.concat(F.lit('{"objects":['), as_column(json), F.lit('],"envelope_end":true}'))
-    schema = f"objects array<struct<{ddl(keys)}>>, envelope_end boolean, damage string"
-    parsed = F.from_json(wrapped, schema, {**STRICT, "columnNameOfCorruptRecord": "damage"})
-    envelope = F.col(name)
-    complete = envelope.envelope_end & envelope.damage.isNull() & (F.size(envelope.objects) == 1)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(json), F.lit(f",{seal}]}}"))
+    options = {**STRICT, "columnNameOfCorruptRecord": "damage"}
+    parsed = F.from_json(wrapped, f"{_SEAL} array<{kind}>, damage string", options)
+    elements = F.col(name)[_SEAL]
+    last = F.get(elements, 1)
+    mark = last[seal_at] if isinstance(seal_at, str) else F.get(last, seal_at)
+    complete = F.col(name).damage.isNull() & (F.size(elements) == 2) & (mark == _SEAL)
     return rows.withColumn(name, evaluate_once(parsed)).withColumn(
-        name, F.when(complete, F.get(envelope.objects, 0))
+        name, F.when(complete, F.get(elements, 0))
     )
 
 

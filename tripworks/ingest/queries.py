@@ -10,7 +10,7 @@ from tripworks.functions.amounts import cents
 from tripworks.functions.parsing import whole_number
 from tripworks.functions.times import date_of
 from tripworks.ingest import archive, lake, layout, loading
-from tripworks.ingest.database import copy_files_to_database
+from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list, restore_zone_file
 from tripworks.operators.combine import union_all
@@ -114,6 +114,16 @@ def csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def merge_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the first yellow file into a database table, then all of them, and read the table."""
+    database = default_database(spark)
+    table = DatabaseTripTable(scratch.new_name("yellow"), YELLOW, database)
+    files = find_files(spark, restore_files(spark, data_dir, YELLOW))
+    for delivered in (files[:1], files):
+        loading.load_files(spark, delivered, table)
+    return database.read(spark, table.name, split_by=YELLOW.pickup)
+
+
 def import_archive(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)
 ) -> DataFrame:

@@ -35,6 +35,8 @@ def _backfilled_rows(service: Service) -> str:
 
 LOAD_MONTH = first_deliveries(typed_lines(YELLOW), full_fingerprint(YELLOW))
 
+MERGE_INTO_DATABASE = LOAD_MONTH
+
 _WAREHOUSE_TYPES = {
     name: {"int": "bigint", "double": "decimal(18,2)"}.get(kind, kind)
     for name, kind in {**GREEN.columns, "trip_type": "string"}.items()

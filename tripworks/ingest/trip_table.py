@@ -1,6 +1,8 @@
 """A table of loaded trips, into which deliveries are merged by fingerprint."""
 
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +12,18 @@ from tripworks.functions.amounts import amount_text
 from tripworks.functions.columns import ColumnOrName
 from tripworks.functions.keys import fingerprint_binary, fingerprint_hex, joined_text
 from tripworks.functions.times import date_of, month_start, time_text
-from tripworks.operators.combine import HOT_KEY_ROWS, hot_keys, join_around, union_all
+from tripworks.operators.combine import (
+    hot_key_rows,
+    hot_keys,
+    join_around,
+    subtract_rows,
+    union_all,
+)
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
 from tripworks.sources.scratch import held_briefly
+from tripworks.sources.trip_files import month_of
 
 ROW_ID = "unique_row_id"
 
@@ -35,6 +44,15 @@ def seven_fields(service: Service) -> list[str]:
     return [*five_fields(service), *map(amount_text.sql, ["fare_amount", "trip_distance"])]
 
 
+@dataclass
+class FileExtent:
+    """A file's rows per partition, its faulty rows, and where equal fingerprints could lie."""
+
+    sizes: Counter[Partition] = field(default_factory=Counter)
+    faulty: int = 0
+    possible: set[Partition] = field(default_factory=set)
+
+
 @dataclass(frozen=True)
 class TripTable:
     """One metered service's trips, typed as in its files and partitioned by pickup month.
@@ -89,36 +107,11 @@ class TripTable:
     def insert(self, stamped: DataFrame) -> None:
         """Add stamped trips without asking whether the table holds them already."""
         self.create(stamped.sparkSession)
-        catalog.append_table(stamped, self.name, [self.partition])
+        sizes = catalog.partition_sizes(stamped, [self.partition])
+        catalog.append_table(stamped, self.name, [self.partition], sizes=sizes)
 
-    def merge(self, stamped: DataFrame) -> dict[str, int]:
-        """Insert the stamped trips whose fingerprint the table lacks, and count them per file.
-
-        Trips are not compared with each other, so repeats within the batch all enter. Stored rows
-        never change, and only the partitions that could hold a match are read. A merge that was
-        stopped at any point is completed by running it again.
-
-        The table is first searched for the batch's fingerprints alone. Usually it holds few of
-        them, and Spark then broadcasts those, so that whole trips are shuffled only for the write.
-        The batch is read several times, mostly in a few columns, so it should be stored or cached.
-        """
-        spark = stamped.sparkSession
-        files, own, possible = self._extent(stamped)
-        self.create(spark)
-        catalog.add_partitions(spark, self.name, [self.partition], own)
-        held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
-        resumed = files & catalog.flags(spark, self.name, _MERGING)
-        with held_briefly(_tally(stamped, held, resumed)) as tallies:
-            new_trips = _still_to_insert(stamped, held, tallies, resumed)
-            inserted = dict(new_trips.groupBy("filename").count().collect())
-            if inserted:
-                catalog.set_flags(spark, self.name, _MERGING, inserted)
-                catalog.append_table(new_trips, self.name, [self.partition])
-        catalog.clear_flags(spark, self.name, _MERGING, resumed | inserted.keys())
-        return inserted
-
-    def _extent(self, trips: DataFrame) -> tuple[set[str], set[Partition], set[Partition]]:
-        """List the trips' files, their partitions, and all in which an equal fingerprint could lie.
+    def extents(self, stamped: DataFrame) -> dict[str, FileExtent]:
+        """Measure each file among some stamped trips, which may have a `fault`, in one pass.
 
         Fields are joined without a separator, so a row with only a pickup time matches one with
         only that dropoff time. What does hold is that a matching row's pickup is either null or
@@ -129,16 +122,58 @@ class TripTable:
         spelled = f"try_cast(regexp_extract_all({text}, '{_DAY_OF_ANY_TIME}') AS array<date>)"
         both_days = f"array(date({self.service.pickup}), date({self.service.dropoff}))"
         odd_ids = "contains(concat_ws('', vendorid, pulocationid, dolocationid), ':')"
-        days = trips.selectExpr("*", f"explode(IF({odd_ids}, {spelled}, {both_days})) AS day")
-        found = catalog.partitions_of(
-            days.withColumn("possible", self.partition_of("day")),
-            ["filename", self.partition, "possible"],
-        )
-        return (
-            {filename for filename, _, _ in found},
-            {(own,) for _, own, _ in found},
-            {(possible,) for _, _, possible in found} | {(None,)},
+        days = F.expr(f"IF({odd_ids}, {spelled}, {both_days})")
+        possible = F.transform(days, lambda day: self.partition_of(day)).alias("possible")
+        fault = F.col("fault") if "fault" in stamped.columns else F.lit(None)
+        groups = (
+            stamped.groupBy("filename", F.col(self.partition).alias("own"), possible)
+            .agg(F.count("*").alias("n"), F.count(fault).alias("faulty"))
+            .selectExpr("filename", "string(own)", "CAST(possible AS array<string>)", "n", "faulty")
         )
+        extents = defaultdict(FileExtent)
+        for filename, own, others, rows, faulty in groups.collect():
+            extents[filename].sizes[own,] += rows
+            extents[filename].possible.update((other,) for other in [*others, None])
+            extents[filename].faulty += faulty
+        return dict(extents)
+
+    def merge(
+        self,
+        stamped: DataFrame,
+        extents: Mapping[str, FileExtent] | None = None,
+        *,
+        file_by_file: bool = False,
+    ) -> dict[str, int]:
+        """Insert the stamped trips whose fingerprint the table lacks, and count them per file.
+
+        Repeats within the batch all enter or, `file_by_file`, only those in their earliest file.
+        Stored rows never change, and only the partitions that could hold a match are read. A merge
+        that was stopped at any point is completed by running it again.
+
+        The table is first searched for the batch's fingerprints alone. Usually it holds few of
+        them, and Spark then broadcasts those, so that whole trips are shuffled only for the write.
+        The batch is read for that search, for the write and, unless they are given, for its
+        `extents`, so it should be stored or cached.
+        """
+        spark = stamped.sparkSession
+        files = self.extents(stamped) if extents is None else extents
+        sizes = sum((extent.sizes for extent in files.values()), Counter())
+        possible = set().union(*(extent.possible for extent in files.values()))
+        self.create(spark)
+        catalog.add_partitions(spark, self.name, [self.partition], sizes)
+        held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
+        resumed = files.keys() & catalog.flags(spark, self.name, _MERGING)
+        turn = month_number() if file_by_file else F.lit(0)
+        with held_briefly(_tally(stamped, held, resumed, turn, sizes.total())) as tallies:
+            hot = hot_keys(tallies, ROW_ID, "copies", sizes.total())
+            new_trips = _still_to_insert(stamped, held, resumed, turn, tallies, hot)
+            catalog.set_flags(spark, self.name, _MERGING, files)
+            in_each = [F.col("filename") == name for name in files]
+            counts = catalog.append_table(
+                new_trips, self.name, [self.partition], sizes=sizes, counted=in_each
+            )
+        catalog.clear_flags(spark, self.name, _MERGING, files)
+        return dict(zip(files, counts, strict=True))
 
 
 class WarehouseTripTable(TripTable):
@@ -170,40 +205,53 @@ class WarehouseTripTable(TripTable):
         return date_of(time)
 
 
-def _tally(trips: DataFrame, held: DataFrame, resumed_files: set[str]) -> DataFrame:
-    """Count the `copies` of the batch's fingerprints that are held already or are much repeated.
+def month_number() -> Column:
+    """Give a trip's file month as a number, which unlike a text is aggregated without sorting."""
+    return F.replace(month_of("filename"), F.lit("-")).cast("int")
+
+
+def _tally(
+    trips: DataFrame, held: DataFrame, resumed_files: set[str], turn: Column, trip_count: int
+) -> DataFrame:
+    """List the batch's fingerprints that are held already, come in several turns or are hot.
 
     `settled` tells whether a finished write stored the fingerprint, and is null if it isn't held.
     Unlike a join, grouping cuts a much repeated trip to one row per task before the shuffle.
     """
     sides = [
-        trips.select(ROW_ID, F.lit(True).alias("offered")),
+        trips.select(ROW_ID, turn.alias("turn")),
         held.select(ROW_ID, (~F.col("filename").isin(*resumed_files)).alias("settled")),
     ]
+    is_hot = f"copies >= {hot_key_rows(trips.sparkSession, trip_count)}"
     return (
         union_all(sides)
         .groupBy(ROW_ID)
-        .agg(F.count("offered").alias("copies"), F.max("settled").alias("settled"))
-        .where(f"copies > 0 AND settled IS NOT NULL OR copies >= {HOT_KEY_ROWS}")
+        .agg(
+            F.count("turn").alias("copies"),
+            F.min("turn").alias("first_turn"),
+            F.max("turn").alias("last_turn"),
+            F.max("settled").alias("settled"),
+        )
+        .where(f"copies > 0 AND settled IS NOT NULL OR first_turn != last_turn OR {is_hot}")
     )
 
 
 def _still_to_insert(
-    trips: DataFrame, held: DataFrame, tallies: DataFrame, resumed_files: set[str]
+    trips: DataFrame,
+    held: DataFrame,
+    resumed_files: set[str],
+    turn: Column,
+    tallies: DataFrame,
+    hot: Sequence[object],
 ) -> DataFrame:
     """Select the trips that a merge has to write.
 
     A stopped write may have stored some repeats of a trip and not others. For its files, the trips
     are therefore chosen as they were the first time, less exactly the rows that did arrive.
     """
-    hot = hot_keys(tallies, ROW_ID, "copies")
-    seen = tallies.where(F.isnotnull("settled"))
-
-    def without(rows: DataFrame, known: DataFrame) -> DataFrame:
-        return join_around(rows, known, ROW_ID, "left_anti", hot)
-
-    if not resumed_files:
-        return without(trips, seen)
     resumed = F.col("filename").isin(*resumed_files)
-    as_at_first = without(trips.where(resumed), seen.where("settled"))
-    return as_at_first.exceptAll(held.where(resumed)).union(without(trips.where(~resumed), seen))
+    is_new = F.isnull("settled") | resumed & ~F.col("settled")
+    is_first = F.isnull("first_turn") | (turn == F.col("first_turn"))
+    tallied = join_around(trips, tallies, ROW_ID, "left", hot)
+    chosen = tallied.where(is_new & is_first).select(trips.columns)
+    return subtract_rows(chosen, held.where(resumed)) if resumed_files else chosen

@@ -98,9 +98,14 @@ def read_fhv_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fhv_trips(stage_fhv(read_trips(spark, data_dir, FHV)), read_zones(spark, data_dir))
 
 
-def read_pickups(spark: SparkSession, data_dir: str, **selection: object) -> DataFrame:
-    """Like `read_facts`, but only who went where and when, with the pickup cut to the second."""
-    columns = ["service_type", *ROUTE, *ZONE_NAMES, "pickup_second"]
+def read_pickups(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = ("service_type", *ROUTE, *ZONE_NAMES, "pickup_datetime"),
+    **selection: object,
+) -> DataFrame:
+    """Like `read_facts`, but with the pickup cut to the second, which leaves less to stage."""
+    columns = ["pickup_second" if name == "pickup_datetime" else name for name in columns]
     facts = read_facts(spark, data_dir, columns, **selection)
     return facts.withColumnRenamed("pickup_second", "pickup_datetime")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripworks.functions.amounts import growth_ratio
 from tripworks.functions.times import month_start, year_and_month
 from tripworks.models.facts import ROUTE, ZONE_NAMES, trip_seconds
+from tripworks.models.zones import join_zone_roles, known_zones
 from tripworks.operators.percentiles import exact_percentiles
 from tripworks.schemas import TIME
 
@@ -85,15 +86,15 @@ def monthly_fare_percentiles(facts: DataFrame) -> DataFrame:
     return monthly.drop("row_count")
 
 
-def travel_time_p90(for_hire: DataFrame) -> DataFrame:
+def travel_time_p90(for_hire: DataFrame, zones: DataFrame) -> DataFrame:
     """Give the exact 90th percentile of for-hire trip seconds per month and route.
 
     Routes are pairs of ids but are shown by name. Since ids can share a name, one pair of names
     has as many rows as its routes have different percentiles.
     """
-    keys = [*ROUTE, "year", "month", *ZONE_NAMES]
+    routes = exact_percentiles(for_hire, [*ROUTE, "year", "month"], trip_seconds(), {"p90": 0.9})
     return (
-        exact_percentiles(for_hire, keys, trip_seconds(), {"p90": 0.9})
+        join_zone_roles(routes, known_zones(zones))
         .select("year", "month", *ZONE_NAMES, F.round("p90", 1).alias("trip_duration_p90"))
         .distinct()
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.models import marts, staging, zones
-from tripworks.models.facts import read_facts, read_fhv_trips
+from tripworks.models.facts import read_facts, read_fhv_trips, read_pickups
 from tripworks.operators.combine import union_all
 from tripworks.schemas import FHV, GREEN, METERED, YELLOW
 from tripworks.sources import scratch
@@ -66,13 +66,15 @@ def quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the high fare percentiles per service and month."""
-    mart = marts.monthly_fare_percentiles(read_facts(spark, data_dir, marts.FARE_INPUTS))
+    mart = marts.monthly_fare_percentiles(read_pickups(spark, data_dir, marts.FARE_INPUTS))
     return _stored(mart, "monthly_fare_percentiles")
 
 
 def travel_time_p90(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the 90th percentile of for-hire travel time per month and route."""
-    return _stored(marts.travel_time_p90(read_fhv_trips(spark, data_dir)), "travel_time_p90")
+    for_hire = read_fhv_trips(spark, data_dir)
+    mart = marts.travel_time_p90(for_hire, zones.read_zones(spark, data_dir))
+    return _stored(mart, "travel_time_p90")
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:

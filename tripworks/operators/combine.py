@@ -3,13 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.macro import quoted
+from tripworks.session import fixed_partitions
 
 HOT_KEY_ROWS = 10_000
-_MOST_HOT_KEYS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -36,9 +36,17 @@ def unmatched_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Da
     return join_summary(rows, known.select(*keys).distinct(), keys, "left_anti")
 
 
-def hot_keys(tallies: DataFrame, key: str, count: str) -> list:
-    """List the keys that have the most rows, out of those with at least `HOT_KEY_ROWS`."""
-    hot = tallies.where(F.col(count) >= HOT_KEY_ROWS).orderBy(F.desc(count)).limit(_MOST_HOT_KEYS)
+def hot_key_rows(spark: SparkSession, total_rows: int) -> int:
+    """Return from how many rows on a key is hot: when it alone would fill a shuffle partition.
+
+    A table therefore has no more hot keys than there are partitions.
+    """
+    return max(HOT_KEY_ROWS, -(-total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def hot_keys(tallies: DataFrame, key: str, count: str, total_rows: int) -> list:
+    """List every key that has `hot_key_rows` of a table's rows."""
+    hot = tallies.where(F.col(count) >= hot_key_rows(tallies.sparkSession, total_rows))
     return [row[key] for row in hot.collect()]
 
 
@@ -55,3 +63,18 @@ def join_around(
     is_hot = F.col(key).isin(*hot)
     in_place = join_summary(rows.where(is_hot), F.broadcast(summary.where(is_hot)), [key], how)
     return join_summary(rows.where(~is_hot), summary, [key], how).union(in_place)
+
+
+def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """Do `exceptAll`, but spread the remaining copies of a much repeated row over many tasks."""
+
+    def signed(side: DataFrame, sign: int) -> DataFrame:
+        return side.select(F.struct(*map(quoted, rows.columns)).alias("row"), F.lit(sign).alias("n"))
+
+    left = signed(rows, 1).union(signed(removed, -1)).groupBy("row").agg(F.sum("n").alias("n"))
+    return (
+        left.where("n > 0")
+        .selectExpr("*", f"explode(sequence(1, n, {HOT_KEY_ROWS})) AS first")
+        .repartition(fixed_partitions(rows.sparkSession), "row", "first")
+        .selectExpr(f"inline(array_repeat(row, int(least(n - first + 1, {HOT_KEY_ROWS}))))")
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.operators.combine import join_summary, union_all
-from tripworks.session import fixed_partitions, tuned_for
+from tripworks.session import fixed_partitions
 from tripworks.sources.scratch import Iterations, materialize
 
 _STEPS_PER_CHECK = 12
@@ -23,18 +23,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     edges = materialize(edges)
-    with tuned_for(edges.sparkSession, edges.count()):
-        nodes = materialize(_nodes(edges))
-        node_count = max(nodes.count(), 1)
-        moves = materialize(_moves_with_hub(edges, nodes, node_count, damping))
-        scores = nodes.withColumn("score", F.lit(1 / node_count))
-        change = math.inf
-        while change >= tolerance:
-            previous = scores
-            scores = materialize(_walk(scores, moves, _STEPS_PER_CHECK))
-            compared = scores.join(previous.toDF("node", "before"), "node")
-            totals = ["zeroifnull(sum(abs(score - before)))", "sum(score)"]
-            change, outside_hub = compared.selectExpr(totals).first()
+    nodes = materialize(_nodes(edges))
+    node_count = max(nodes.count(), 1)
+    moves = materialize(_moves_with_hub(edges, nodes, node_count, damping))
+    passes = Iterations(edges.sparkSession)
+    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    change = math.inf
+    while change >= tolerance:
+        walked = _walk(scores, moves, _STEPS_PER_CHECK)
+        compared = passes.advance(walked.join(scores.toDF("node", "before"), "node", "left"))
+        totals = ["zeroifnull(sum(abs(score - before)))", "sum(score)"]
+        change, outside_hub = compared.selectExpr(totals).first()
+        scores = compared.drop("before")
     return scores.dropna().withColumn("score", F.col("score") / F.lit(outside_hub))
 
 

@@ -70,7 +70,7 @@ LAYERS = (
         Table("monthly_zone_revenue", ["fact_trips"], marts.monthly_zone_revenue, "revenue_month"),
         Table("quarterly_revenue", ["fact_trips"], marts.quarterly_revenue),
         Table("monthly_fare_percentiles", ["fact_trips"], marts.monthly_fare_percentiles),
-        Table("travel_time_p90", ["fhv_trips"], marts.travel_time_p90),
+        Table("travel_time_p90", ["fhv_trips", "dim_zones"], marts.travel_time_p90),
     ],
 )
 

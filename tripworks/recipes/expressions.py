@@ -8,19 +8,22 @@ from tripworks.functions.parsing import parse_time, whole_number
 from tripworks.ingest.trip_table import ROW_ID, five_fields, seven_fields
 from tripworks.recipes.relational import months_with_previous
 from tripworks.schemas import FHV, GREEN, YELLOW
-from tripworks.sources.dataset import read_for_parsing, read_table, read_trips
+from tripworks.session import configured
+from tripworks.sources.dataset import read_table, read_trips
 from tripworks.sources.documents import explode_records
 from tripworks.streaming.messages import decode, encode
 
 
 def strictly_cast_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert archived values to other types. In ANSI mode one that doesn't fit is an error."""
-    return read_table(spark, data_dir, "archive_tripdata").select(
-        F.col("passenger_count").cast("bigint"),
-        F.col("fare_amount").cast("decimal(38,9)"),
-        F.col("trip_distance").cast("double"),
-        F.col("payment_type").cast("string"),
-    )
+    """Convert archived values to other types. A year too large for two bytes is an error."""
+    with configured(spark, {"spark.sql.ansi.enabled": "true"}):
+        return read_table(spark, data_dir, "archive_tripdata").select(
+            F.col("data_year").cast("smallint"),
+            F.col("passenger_count").cast("bigint"),
+            F.col("fare_amount").cast("decimal(38,9)"),
+            F.col("trip_distance").cast("double"),
+            F.col("payment_type").cast("string"),
+        )
 
 
 def ids_as_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +93,13 @@ def binary_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_pickup_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the pickup text of each trip message beside the time that it is read as."""
-    sent = decode(read_for_parsing(spark, data_dir, "green_row_messages"), {GREEN.pickup: "string"})
+    sent = decode(read_table(spark, data_dir, "green_row_messages"), {GREEN.pickup: "string"})
     return sent.select("msg_id", GREEN.pickup, parse_time(GREEN.pickup).alias("pickup_datetime"))
 
 
 def event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the epoch milliseconds of each event message into a time."""
-    messages = read_for_parsing(spark, data_dir, "event_messages")
+    messages = read_table(spark, data_dir, "event_messages")
     sent = decode(messages, {"event_timestamp": "string"})
     return sent.select("msg_id", times.from_epoch_millis("event_timestamp").alias("event_time"))
 
@@ -154,7 +157,7 @@ def local_pickup_times(
 
 def product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each element of the catalogue pages' product arrays into a row."""
-    pages = read_for_parsing(spark, data_dir, "product_documents")
+    pages = read_table(spark, data_dir, "product_documents")
     return explode_records(pages, "products", ["id", "title", "category", "tags"])
 
 

@@ -159,7 +159,8 @@ METERED_TRIPS = union(
 # Expressions
 
 STRICTLY_CAST_FIGURES = """
-SELECT passenger_count::BIGINT AS passenger_count, fare_amount::DECIMAL(38,9) AS fare_amount,
+SELECT data_year::SMALLINT AS data_year,
+       passenger_count::BIGINT AS passenger_count, fare_amount::DECIMAL(38,9) AS fare_amount,
        trip_distance::DOUBLE AS trip_distance, payment_type::VARCHAR AS payment_type
 FROM archive_tripdata"""
 

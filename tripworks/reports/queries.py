@@ -14,7 +14,7 @@ from tripworks.reports import products, trips
 from tripworks.schemas import GREEN, YELLOW
 from tripworks.sources import scratch
 from tripworks.sources.catalog import publish_view
-from tripworks.sources.dataset import read_for_parsing, read_trips
+from tripworks.sources.dataset import read_table, read_trips
 from tripworks.sources.documents import write_records
 
 BUSY_MONTH = date(2019, 10, 1)
@@ -127,7 +127,8 @@ def nth_slowest_dropoff(
     """Find each pickup zone's destination with the nth longest for-hire travel time in a month."""
     start = date(year, month, 1)
     in_month = in_period("pickup_datetime", start, next_month(start))
-    travel_times = marts.travel_time_p90(read_fhv_trips(spark, data_dir).where(in_month))
+    for_hire = read_fhv_trips(spark, data_dir).where(in_month)
+    travel_times = marts.travel_time_p90(for_hire, read_zones(spark, data_dir))
     return mart_reports.nth_slowest_dropoff(travel_times, year, month, n)
 
 
@@ -135,7 +136,7 @@ def product_records(
     spark: SparkSession, data_dir: str, fields: Sequence[str] = ("brand", "price")
 ) -> DataFrame:
     """Write the chosen fields of every product as JSON records, and return them as stored."""
-    pages = read_for_parsing(spark, data_dir, "product_documents")
+    pages = read_table(spark, data_dir, "product_documents")
     records = products.product_records(pages, fields)
     return write_records(records, scratch.new_path(spark, "products"))
 

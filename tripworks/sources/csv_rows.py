@@ -9,7 +9,6 @@ from tripworks.functions.columns import evaluate_once
 from tripworks.functions.csv_text import split_fields, strip_invalid_utf8
 from tripworks.functions.macro import let, quoted
 from tripworks.functions.parsing import INTEGER_TYPES, is_number, parse_as
-from tripworks.operators.combine import unmatched_rows
 from tripworks.schemas import TIME, Columns
 
 NOT_UTF8 = "not_utf8"
@@ -17,31 +16,36 @@ TOO_FEW_FIELDS = "too_few_fields"
 TOO_MANY_FIELDS = "too_many_fields"
 UNREADABLE_VALUE = "unreadable_value"
 
+_DECODABLE_LINE = "try_validate_utf8(line)"
+_PARSED = ("typed.*", "fault", "IF(fault IS NULL, NULL, binary(line)) AS line_bytes")
+_MUST_BE_SOUND = """
+    isnull(assert_true(fault IS NULL, concat(filename, ' has a faulty line: ', fault)))"""
+
 
 def parse_typed(lines: DataFrame, columns: Columns, *, extra_fields: bool = False) -> DataFrame:
     """Read the declared columns by position. A bad line also gets a `fault` and its `line_bytes`.
 
-    With `extra_fields`, whatever follows the last declared field is ignored.
+    With `extra_fields`, whatever follows the last declared field is ignored. A line that isn't
+    UTF-8 has no values.
     """
-    unreadable = [
-        _is_unreadable(name, position, sql_type)
-        for position, (name, sql_type) in enumerate(columns.items())
-        if sql_type != "string"
-    ]
-    fault = f"""
-        CASE WHEN NOT is_valid_utf8(line) THEN '{NOT_UTF8}'
-             WHEN size(fields) < {len(columns)} THEN '{TOO_FEW_FIELDS}'
-             WHEN size(fields) > {len(columns)} AND NOT {extra_fields} THEN '{TOO_MANY_FIELDS}'
-             WHEN {" OR ".join(unreadable) or "false"} THEN '{UNREADABLE_VALUE}' END"""
-    return _parse(lines, "line", columns, fault)
+    return _parse(lines, _DECODABLE_LINE, columns, _first_fault(columns, extra_fields))
+
+
+def typed_sql(
+    lines: str, columns: Columns, *, extra_fields: bool = False, strict: bool = False
+) -> str:
+    """State `parse_typed`, or `parse_or_fail` if `strict`, on a query of (`filename`, `line`)."""
+    judged = _judged(_DECODABLE_LINE, columns, _first_fault(columns, extra_fields))
+    rows = f"(SELECT *, {judged} FROM ({lines}))"
+    if strict:
+        return f"SELECT filename, typed.* FROM {rows} WHERE {_MUST_BE_SOUND}"
+    return f"SELECT filename, {', '.join(_PARSED)} FROM {rows}"
 
 
 def parse_or_fail(lines: DataFrame, columns: Columns, *, extra_fields: bool = False) -> DataFrame:
     """Like `parse_typed`, but any query over a faulty line fails, whichever columns it uses."""
-    message = F.format_string("%s has a faulty line: %s", "filename", "fault")
     parsed = parse_typed(lines, columns, extra_fields=extra_fields)
-    checked = parsed.where(F.assert_true(F.isnull("fault"), message).isNull())
-    return checked.drop("fault", "line_bytes")
+    return parsed.where(_MUST_BE_SOUND).drop("fault", "line_bytes")
 
 
 def parse_lenient(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -66,17 +70,17 @@ def sound_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NULL").drop("fault", "line_bytes")
 
 
-def rows_of_sound_files(parsed: DataFrame) -> DataFrame:
-    """Keep the rows of the files that have no fault at all. `parsed` is read twice."""
-    return unmatched_rows(sound_rows(parsed), faulty_lines(parsed), ["filename"])
-
-
 def faulty_lines(parsed: DataFrame) -> DataFrame:
     """List the faulty lines with their file, as the bytes that were read."""
     return parsed.where("fault IS NOT NULL").select("filename", "fault", "line_bytes")
 
 
 def _parse(lines: DataFrame, line: str, columns: Columns, fault: str) -> DataFrame:
+    others = [quoted(name) for name in lines.columns if name != "line"]
+    return lines.selectExpr("*", _judged(line, columns, fault)).selectExpr(*others, *_PARSED)
+
+
+def _judged(line: str, columns: Columns, fault: str) -> str:
     """Type each line once. The `fault` expression can use its `fields` and their `typed` values."""
     fields = f"transform({split_fields.sql(line)}, text -> IF(text = '', NULL, text))"
     typed = ", ".join(
@@ -84,12 +88,20 @@ def _parse(lines: DataFrame, line: str, columns: Columns, fault: str) -> DataFra
         for position, (name, sql_type) in enumerate(columns.items())
     )
     judged = let.sql("typed", f"struct({typed})", f"named_struct('typed', typed, 'fault', {fault})")
-    return lines.selectExpr("*", f"inline(array({let.sql('fields', fields, judged)}))").selectExpr(
-        *[quoted(name) for name in lines.columns if name != "line"],
-        "typed.*",
-        "fault",
-        "IF(fault IS NULL, NULL, binary(line)) AS line_bytes",
-    )
+    return f"inline(array({let.sql('fields', fields, judged)}))"
+
+
+def _first_fault(columns: Columns, extra_fields: bool) -> str:
+    unreadable = [
+        _is_unreadable(name, position, sql_type)
+        for position, (name, sql_type) in enumerate(columns.items())
+        if sql_type != "string"
+    ]
+    return f"""
+        CASE WHEN NOT is_valid_utf8(line) THEN '{NOT_UTF8}'
+             WHEN size(fields) < {len(columns)} THEN '{TOO_FEW_FIELDS}'
+             WHEN size(fields) > {len(columns)} AND NOT {extra_fields} THEN '{TOO_MANY_FIELDS}'
+             WHEN {" OR ".join(unreadable) or "false"} THEN '{UNREADABLE_VALUE}' END"""
 
 
 def _is_unreadable(name: str, position: int, sql_type: str) -> str:

@@ -6,7 +6,6 @@ from tripworks import schemas
 from tripworks.functions.macro import quoted
 from tripworks.schemas import Columns, Service
 from tripworks.sources import filesystem
-from tripworks.sources.parquet_files import spread_if_small
 
 TOPICS = ("event_messages", "green_row_messages", "green_trip_messages")
 
@@ -35,11 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, so that all cores share the work."""
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
-
-
 def read_trips(spark: SparkSession, data_dir: str, service: Service) -> DataFrame:
     """Read the raw trips of a service."""
     return read_table(spark, data_dir, service.table)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.json_text import STRICT, quote_numbers, with_json_object
+from tripworks.functions.json_text import STRICT, quote_numbers, with_json_array, with_json_object
 
 ABSENT = "N/A"
 
@@ -39,9 +39,7 @@ def explode_records(
         texts = F.transform(matches, lambda entry: _unmarked(entry.value))
         return F.try_element_at(F.array_prepend(texts, default), F.lit(-1)).alias(name)
 
-    marked = F.regexp_replace(
-        quote_numbers("body", _WAS_NUMBER), _STRING_OPENING_WITH_BRACE, f"$1{_IS_TEXT}"
-    )
+    marked = _texts_marked(quote_numbers("body", _WAS_NUMBER))
     parsed = with_json_object(documents, "document", marked, {array_key: "array<string>"})
     entries = F.map_entries(F.from_json("col", "map<string,string>", STRICT))
     return (
@@ -52,12 +50,32 @@ def explode_records(
     )
 
 
+def count_records(documents: DataFrame, array_key: str) -> DataFrame:
+    """Give each `doc_id` the number of objects in its array, in a column named `array_key`.
+
+    A body is that array itself, or an object that has it under that key. The number is 0 if the
+    object lacks the key, and null if the body is unreadable or the key holds something else.
+    """
+    body = _texts_marked(F.col("body"))
+    is_array = F.col("body").rlike(r"^\s*\[")
+    keyed = {array_key: "array<string>"}
+    parsed = with_json_object(documents, "document", F.when(~is_array, body), keyed)
+    parsed = with_json_array(parsed, "bare", F.when(is_array, body))
+    inside = F.when(F.isnotnull("document"), F.coalesce(F.col("document")[array_key], F.array()))
+    objects = F.filter(F.coalesce("bare", inside), lambda element: element.startswith("{"))
+    return parsed.select("doc_id", F.array_size(objects).cast("bigint").alias(array_key))
+
+
 def write_records(records: DataFrame, path: str) -> DataFrame:
     """Write records to a new folder as JSON lines, nulls included, and return them as stored."""
     records.write.option("timestampNTZFormat", _FULL_TIME).json(path, ignoreNullFields=False)
     return records.sparkSession.read.schema(records.schema).json(path)
 
 
+def _texts_marked(json: Column) -> Column:
+    return F.regexp_replace(json, _STRING_OPENING_WITH_BRACE, f"$1{_IS_TEXT}")
+
+
 def _unmarked(text: Column) -> Column:
     restored = F.regexp_replace(text, f'"{_WAS_NUMBER}([^"]*)"|[{_WAS_NUMBER}{_IS_TEXT}]', "$1")
     return F.when(text.contains(_WAS_NUMBER) | text.contains(_IS_TEXT), restored).otherwise(text)

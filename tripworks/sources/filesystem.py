@@ -38,12 +38,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """Return the bytes of a file, or of all files below a folder; 0 if there is neither."""
-    store, location = locate(spark, path)
-    return store.getContentSummary(location).getLength() if store.exists(location) else 0
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     store, location = locate(spark, path)

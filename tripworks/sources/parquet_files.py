@@ -5,9 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripworks.sources import filesystem
-
-_SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
+from tripworks.sources.catalog import partition_sizes, spread
 
 
 @dataclass(frozen=True)
@@ -18,28 +16,24 @@ class WrittenFiles:
     mean_bytes: float
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows read from a path out to all cores, if its scan has too few tasks for that.
+def write_even_files(rows: DataFrame, folder: str, files: int) -> WrittenFiles:
+    """Write rows to a new folder as exactly `files` files of nearly equal row counts.
 
-    This pays when each row is costly to process. A large input is never shuffled.
+    Rows are dealt out in turn, so skew in their values has no effect. With very few rows, some
+    files are empty. If the folder exists, nothing is changed.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = filesystem.total_size(rows.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
 
+    def written() -> WrittenFiles:
+        listing = rows.sparkSession.read.format("binaryFile").load(folder)
+        return WrittenFiles(*listing.agg(F.count("*"), F.avg("length")).first())
 
-def write_even_files(rows: DataFrame, folder: str, files: int) -> WrittenFiles:
-    """Write rows to a new folder as `files` files of nearly equal row counts.
-
-    Rows are dealt out in turn, so skew in their values has no effect. There are fewer files only
-    if there are too few rows to put one in each. If the folder exists, nothing is changed.
-    """
     rows.repartition(files).write.mode("errorifexists").parquet(folder)
-    listing = rows.sparkSession.read.format("binaryFile").load(folder)
-    return WrittenFiles(*listing.agg(F.count("*"), F.avg("length")).first())
+    while (result := written()).count < files:
+        rows.limit(0).write.mode("append").parquet(folder)
+    return result
 
 
 def write_apart(rows: DataFrame, folder: str, column: str) -> None:
     """Write rows to a new folder so that no file mixes values of a column, which the files keep."""
-    rows = rows.withColumn("part", F.col(column)).hint("rebalance", "part")
-    rows.write.partitionBy("part").parquet(folder)
+    rows = rows.withColumn("part", F.col(column))
+    spread(rows, ["part"], partition_sizes(rows, ["part"])).write.partitionBy("part").parquet(folder)

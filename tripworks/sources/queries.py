@@ -6,19 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.schemas import FHV, GREEN, YELLOW, Service
-from tripworks.sources import csv_rows, documents, parquet_files, scratch
-from tripworks.sources.catalog import publish_view
-from tripworks.sources.dataset import read_for_parsing, read_table, read_trips, table_path
+from tripworks.sources import csv_rows, documents, parquet_files, scratch, seeds
+from tripworks.sources.catalog import publish_view, replace_view
+from tripworks.sources.dataset import read_table, read_trips, table_path
 from tripworks.sources.jdbc import default_database
-from tripworks.sources.trip_files import find_files, read_data_lines, restore_files
+from tripworks.sources.trip_files import data_lines_sql, find_files, read_data_lines, restore_files
 
 log = logging.getLogger(__name__)
 
 
-def read_csv_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the yellow files with their declared types, leaving out any file with a bad line."""
-    parsed = csv_rows.parse_typed(_lines(spark, data_dir, YELLOW), YELLOW.columns)
-    return csv_rows.rows_of_sound_files(scratch.materialize(parsed))
+def read_csv_typed(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Read each yellow line with the declared types, marking the files that a load would refuse.
+
+    If `strict`, the first bad line fails the read with the name of its file instead.
+    """
+    lines = _lines(spark, data_dir, YELLOW)
+    if strict:
+        return csv_rows.parse_or_fail(lines, YELLOW.columns)
+    parsed = scratch.materialize(csv_rows.parse_typed(lines, YELLOW.columns))
+    refused = dict(csv_rows.faulty_lines(parsed).groupBy("filename").count().collect())
+    for filename, bad_lines in sorted(refused.items()):
+        log.warning("%s has %d bad lines", filename, bad_lines)
+    return parsed.withColumn("file_refused", F.col("filename").isin(*refused))
 
 
 def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +36,15 @@ def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the for-hire files with every field as text."""
-    return csv_rows.parse_strings(_lines(spark, data_dir, FHV), FHV.columns)
+    """Read the for-hire files with every field as text; a damaged line has a `fault`."""
+    return csv_rows.parse_typed(_lines(spark, data_dir, FHV), dict.fromkeys(FHV.columns, "string"))
+
+
+def read_csv_with_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the archived trips as headed CSV, and read them back without a declared schema."""
+    folder = scratch.new_path(spark, "csv")
+    seeds.write_seed(read_table(spark, data_dir, "archive_tripdata"), folder)
+    return seeds.read_inferred(spark, folder)
 
 
 def read_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +58,14 @@ def read_csv_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_rows.sound_rows(parsed)
 
 
-def external_csv_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the green files in place by name, ignoring fields after the declared ones."""
-    parsed = csv_rows.parse_typed(_lines(spark, data_dir, GREEN), GREEN.columns, extra_fields=True)
-    publish_view(parsed, "green_files")
-    return spark.sql("SELECT * EXCEPT (fault, line_bytes) FROM green_files WHERE fault IS NULL")
+def external_csv_table(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Query the green files in place by a lasting name, ignoring fields after the declared ones.
+
+    A bad line has a `fault` or, if `strict`, fails every query with the name of its file.
+    """
+    lines = data_lines_sql(spark, find_files(spark, restore_files(spark, data_dir, GREEN)))
+    query = csv_rows.typed_sql(lines, GREEN.columns, extra_fields=True, strict=strict)
+    return replace_view(spark, scratch.new_table_name(spark, "green_files"), query)
 
 
 def lines_with_filename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,10 +88,8 @@ def write_parquet(spark: SparkSession, data_dir: str, files: int = 4) -> DataFra
 
 
 def products_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each catalogue page as one JSON document and count its products."""
-    pages = read_for_parsing(spark, data_dir, "product_documents")
-    products = documents.explode_records(pages, "products", fields=[])
-    return products.groupBy("doc_id").agg(F.count("*").alias("products"))
+    """Parse each catalogue page as one JSON document and count its products; null if unreadable."""
+    return documents.count_records(read_table(spark, data_dir, "product_documents"), "products")
 
 
 def write_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ def typed_lines(
 ) -> str:
     """Select a service's data lines with their typed values and their `fault`."""
     columns = columns or service.columns
-    texts = {name: f"nullif(fields[{i}], '')" for i, name in enumerate(columns, start=1)}
+    texts = {
+        name: f"if(is_utf8, nullif(fields[{i}], ''), NULL)" for i, name in enumerate(columns, 1)
+    }
     values = ", ".join(f"{typed(texts[name], kind)} AS {name}" for name, kind in columns.items())
     lost = " OR ".join(f"({text} IS NOT NULL AND {name} IS NULL)" for name, text in texts.items())
     return f"""
@@ -31,14 +33,16 @@ def typed_lines(
            CASE WHEN NOT is_utf8 THEN 'not_utf8'
                 WHEN len(fields) < {len(columns)} THEN 'too_few_fields'
                 WHEN len(fields) > {len(columns)} AND NOT {extra_fields} THEN 'too_many_fields'
-                WHEN {lost} THEN 'unreadable_value' END AS fault
+                WHEN {lost} THEN 'unreadable_value' END AS fault,
+           if(fault IS NULL, NULL, line_bytes) AS line_bytes
     FROM ({SPLIT_LINES}) WHERE is_data AND service = '{service.name}'"""
 
 
 def sound_files(lines: str) -> str:
     """Select the typed lines of the files without a fault."""
     return f"""
-    SELECT * EXCLUDE (fault) FROM ({lines}) QUALIFY count(fault) OVER (PARTITION BY filename) = 0"""
+    SELECT * EXCLUDE (fault, line_bytes) FROM ({lines})
+    QUALIFY count(fault) OVER (PARTITION BY filename) = 0"""
 
 
 def text_fields(service: Service) -> str:
@@ -62,11 +66,14 @@ def product_fields(*names: str) -> str:
     ) WHERE json_type(product) = 'OBJECT'"""
 
 
-READ_CSV_TYPED = sound_files(typed_lines(YELLOW))
+READ_CSV_TYPED = f"""
+SELECT *, count(fault) OVER (PARTITION BY filename) > 0 AS file_refused
+FROM ({typed_lines(YELLOW)})"""
 
-READ_CSV_GZIP = f"SELECT * EXCLUDE (fault) FROM ({typed_lines(GREEN)}) WHERE fault IS NULL"
+READ_CSV_GZIP = f"""
+SELECT * EXCLUDE (fault, line_bytes) FROM ({typed_lines(GREEN)}) WHERE fault IS NULL"""
 
-READ_CSV_STRINGS = text_fields(FHV)
+READ_CSV_STRINGS = typed_lines(FHV, dict.fromkeys(FHV.columns, "string"))
 
 _LENIENT_VALUES = ", ".join(
     typed(f"nullif(fields[{i}], '')", kind) + f" AS {name}"
@@ -77,8 +84,7 @@ READ_CSV_LENIENT = f"""
 SELECT filename, {_LENIENT_VALUES} FROM ({SPLIT_LINES})
 WHERE is_data AND service = 'fhv' AND len(fields) <= 7"""
 
-EXTERNAL_CSV_TABLE = f"""
-SELECT * EXCLUDE (fault) FROM ({typed_lines(GREEN, extra_fields=True)}) WHERE fault IS NULL"""
+EXTERNAL_CSV_TABLE = typed_lines(GREEN, extra_fields=True)
 
 LINES_WITH_FILENAME = """
 SELECT replace(filename, '.gz', '') AS filename, line_bytes FROM trip_file_lines
@@ -88,8 +94,20 @@ READ_PARQUET = "SELECT * FROM yellow_tripdata"
 
 WRITE_PARQUET = "SELECT * FROM fhv_tripdata"
 
-PRODUCTS_PER_DOCUMENT = f"""
-SELECT doc_id, count(*) AS products FROM ({product_fields("id")}) GROUP BY ALL"""
+PRODUCTS_PER_DOCUMENT = """
+SELECT doc_id,
+       CASE json_type(items)
+           WHEN 'NULL' THEN 0
+           WHEN 'ARRAY' THEN len(list_filter(json_type(items, '$[*]'), lambda t: t = 'OBJECT'))
+       END AS products
+FROM (
+    SELECT doc_id, try_cast(body AS JSON) AS page,
+           CASE json_type(page)
+               WHEN 'ARRAY' THEN page
+               WHEN 'OBJECT' THEN coalesce(json_extract(page, '$.products'), 'null')
+           END AS items
+    FROM product_documents
+)"""
 
 WRITE_JSON = "SELECT * FROM fhv_tripdata"
 

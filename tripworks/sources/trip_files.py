@@ -9,13 +9,14 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from posixpath import basename, commonprefix
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import ColumnOrName, any_of, first_match
 from tripworks.functions.csv_text import split_fields
-from tripworks.operators.combine import union_all
+from tripworks.functions.macro import literal, quoted
 from tripworks.schemas import FILE_LINE_COLUMNS, SERVICES, Service
 from tripworks.session import local_table
 from tripworks.sources import filesystem, scratch
@@ -25,6 +26,7 @@ FILE_NAME = rf"({'|'.join(SERVICES)})_tripdata_(\d{{4}}-\d{{2}})\.csv(?:\.gz)?"
 
 # The lower 33 bits of `monotonically_increasing_id` number the rows of a task.
 _ROWS_PER_TASK = 1 << 33
+_CHUNK_LINES = 2048
 
 
 @dataclass(frozen=True)
@@ -93,24 +95,37 @@ def find_file(spark: SparkSession, folder: str, service: Service, month: str) ->
 def read_data_lines(
     spark: SparkSession, files: Sequence[TripFile], *, unpacked_names: bool = False
 ) -> DataFrame:
-    """Read the non-empty lines after each file's first as (`filename`, `line`), bytes unchanged.
+    """Read the non-empty lines after each file's first as (`filename`, `line`), bytes unchanged."""
+    return spark.sql(data_lines_sql(spark, files, unpacked_names=unpacked_names))
 
-    The lines are spread evenly before they are returned, so that only the unpacking of a file,
-    and none of its parsing, is left to a single task.
+
+def data_lines_sql(
+    spark: SparkSession, files: Sequence[TripFile], *, unpacked_names: bool = False
+) -> str:
+    """State `read_data_lines` as a query that holds in any session, with one scan for all files.
+
+    The lines are dealt out in chunks, so that only the unpacking of a file, and none of its
+    parsing, is left to a single task. A line opens its file if the line before it came from
+    another, and so each chunk also borrows the last line of the chunk before.
     """
     if not files:
-        return local_table(spark, [], {"filename": "string", "line": "string"})
-    opens_task = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
-    is_header = opens_task & (F.col("_metadata.file_block_start") == 0)
-    scans = []
-    for file in files:
-        # A scan of its own keeps a file from sharing a task, which would hide where it starts.
-        lines = spark.read.text(file.parts[0]).where(~is_header)
-        if file.parts[1:]:
-            lines = lines.union(spark.read.text(list(file.parts[1:])))
-        name = file.unpacked_name if unpacked_names else file.name
-        scans.append(lines.select(F.lit(name).alias("filename"), F.col("value").alias("line")))
-    return union_all(scans).where(F.col("line") != "").hint("rebalance")
+        return "SELECT '' AS filename, '' AS line WHERE false"
+    first_parts = ", ".join(literal(f"{file.name}/{basename(file.parts[0])}") for file in files)
+    name = "regexp_replace(filename, '[.]gz$', '')" if unpacked_names else "filename"
+    return f"""
+    SELECT {name} AS filename, line FROM (
+        SELECT *, lag(opening) OVER (PARTITION BY chunk ORDER BY place) AS opening_before
+        FROM (
+            SELECT filename, line, place,
+                   IF(start = 0 AND concat(filename, '/', part) IN ({first_parts}), filename, NULL)
+                       AS opening,
+                   explode(sequence(place DIV {_CHUNK_LINES}, (place + 1) DIV {_CHUNK_LINES}))
+                       AS chunk
+            FROM ({_scan_sql(spark, files)})
+        )
+    )
+    WHERE CASE WHEN opening IS NULL OR opening = opening_before
+               THEN chunk = place DIV {_CHUNK_LINES} AND line != '' END"""
 
 
 def read_header(spark: SparkSession, file: TripFile) -> list[str]:
@@ -128,15 +143,8 @@ def read_file_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame
     if not files:
         return local_table(spark, [], FILE_LINE_COLUMNS)
     stretch = ["filename", "part", "start"]
-    lines = union_all(
-        spark.read.text(list(file.parts)).select(
-            F.lit(file.name).alias("filename"),
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_block_start").alias("start"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("position"),
-            F.col("value").cast("binary").alias("line_bytes"),
-        )
-        for file in files
+    lines = spark.sql(_scan_sql(spark, files)).selectExpr(
+        *stretch, f"place % {_ROWS_PER_TASK} AS position", "binary(line) AS line_bytes"
     )
     in_file = Window.partitionBy("filename").orderBy(_numbers_padded("part"), "part", "start")
     through = F.sum("size").over(in_file)
@@ -186,6 +194,25 @@ def restore_files(spark: SparkSession, data_dir: str, *services: Service) -> str
     return folder
 
 
+def _scan_sql(spark: SparkSession, files: Sequence[TripFile]) -> str:
+    """Select each `line` with its `filename`, `part`, split's `start` and `place` in the scan."""
+    parts = [part for file in files for part in file.parts]
+    folder = commonprefix(parts).rpartition("/")[0]
+    choices = ",".join(_glob_escaped(part.removeprefix(f"{folder}/")) for part in parts)
+    pattern = f"{_glob_escaped(filesystem.qualified(spark, folder))}/{{{choices}}}"
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    names = ", ".join(literal(file.name) for file in files)
+    return f"""
+    SELECT IF({parent} IN ({names}), {parent}, _metadata.file_name) AS filename,
+           url_decode(replace(_metadata.file_name, '+', '%2B')) AS part,
+           _metadata.file_block_start AS start, monotonically_increasing_id() AS place, value AS line
+    FROM text.{quoted(pattern)}"""
+
+
+def _glob_escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 def _numbers_padded(name: ColumnOrName) -> Column:
     """Give all numbers in a name the same width, so that part 10 sorts after part 9."""
     widened = F.regexp_replace(name, r"\d+", "0" * 20 + "$0")
