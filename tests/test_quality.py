@@ -3,7 +3,8 @@
 from collections import Counter
 from datetime import date
 
-from tests.builders import at, bag, column, raw_trips
+from tests.builders import at, bag, column, plan, raw_trips, zones
+from tripworks.models.staging import read_staged
 from tripworks.models.zones import read_zones
 from tripworks.quality import queries
 from tripworks.quality.audits import (
@@ -21,6 +22,7 @@ from tripworks.quality.checks import (
 )
 from tripworks.quality.linkage import linked_trip_records
 from tripworks.quality.quarantine import quarantine
+from tripworks.quality.suite import model_checks
 from tripworks.schemas import GREEN, YELLOW
 from tripworks.sources.dataset import read_trips
 
@@ -97,3 +99,10 @@ def test_a_long_chain_of_corrections_is_one_group(spark):
     strangers = [{"vendorid": "01"}, {"dolocationid": None}, {"pickup": at(5), "dropoff": at(6)}]
     linked = linked_trip_records(raw_trips(spark, YELLOW, *chain, *chain, *strangers), YELLOW)
     assert bag(linked) == Counter(("1", "1", "2", *pair, *min(times), 60) for pair in times)
+
+
+def test_five_checks_of_a_model_take_two_scans(spark, small_data_dir):
+    checks = model_checks(zones(spark))["stage_green"]
+    report = run_checks("stage_green", read_staged(spark, small_data_dir, GREEN), checks)
+    assert plan(report).count("FileScan") == 2
+    assert report.count() == 5

@@ -4,13 +4,16 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from tests.builders import at, facts, raw_trips, values, zones
 from tripworks.models.queries import quarterly_revenue
+from tripworks.recipes.expressions import strictly_cast_figures
 from tripworks.recipes.relational import trips_latest_first
 from tripworks.reports import marts, products, queries, trips
 from tripworks.schemas import GREEN, YELLOW
-from tripworks.session import local_table
+from tripworks.session import configured, local_table
+from tripworks.sources.dataset import table_path
 from tripworks.streaming.queries import longest_streaks
 
 
@@ -80,3 +83,33 @@ def test_mean_prices_are_rounded_once_and_listed_highest_first(spark):
 def test_ordered_results_come_in_order(spark, small_data_dir, query, key):
     keys = [key(row) for row in query(spark, small_data_dir).collect()]
     assert keys == sorted(keys)
+
+
+def test_a_mean_price_is_rounded_only_once(spark):
+    means = {
+        "1.00": ["1.0049999999999999"],
+        "-1.00": ["-1.0049999999999999"],
+        "0.01": ["1.5", "-1.49"],
+        "-0.01": ["-1.5", "1.49"],
+        "0.00": ["-0.004999999999999999999"],
+        "9000000000000000.01": ["9000000000000000.005"] * 3,
+    }
+    rows = [(mean, price) for mean, prices in means.items() for price in prices]
+    records = local_table(spark, rows, {"brand": "string", "price": "string"})
+    assert dict(products.brand_average_price(records).collect()) == {m: Decimal(m) for m in means}
+
+
+def test_the_longest_trip_may_be_of_any_length(spark):
+    distances = [5.0, 1e17, float("nan")]
+    days = [at(86_400 * day) for day in range(3)]
+    made = [{"pickup": day, "trip_distance": d} for day, d in zip(days, distances, strict=True)]
+    longest = trips.longest_trip_day(raw_trips(spark, GREEN, *made), GREEN, [d.date() for d in days])
+    assert longest.collect() == [(date(2021, 1, 16), 1e17)]
+
+
+def test_a_strict_cast_fails_even_in_a_lenient_session(spark, tmp_path):
+    archive = local_table(spark, [(40_000,)], {"data_year": "int"})
+    archive.write.parquet(table_path(str(tmp_path), "archive_tripdata"))
+    with configured(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(ArithmeticException, match="CAST_OVERFLOW"):
+            strictly_cast_figures(spark, str(tmp_path)).collect()

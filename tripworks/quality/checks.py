@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.operators.combine import union_all
@@ -29,6 +29,14 @@ class Check(ABC):
         """Return one row per failure."""
 
 
+class RowCheck(Check):
+    """A check that judges each row on its own, and so can share a scan with others."""
+
+    @abstractmethod
+    def counted(self, rows: DataFrame, spare: str) -> tuple[DataFrame, Column]:
+        """Return the same rows, perhaps with a `spare` column, and an aggregate of the failures."""
+
+
 @dataclass(frozen=True)
 class Unique(Check):
     """No value but null may occur twice."""
@@ -42,7 +50,7 @@ class Unique(Check):
 
 
 @dataclass(frozen=True)
-class NotNull(Check):
+class NotNull(RowCheck):
     """Every row must have a value."""
 
     name = "not_null"
@@ -51,9 +59,13 @@ class NotNull(Check):
         """List the rows without a value."""
         return rows.where(F.col(self.column).isNull())
 
+    def counted(self, rows: DataFrame, spare: str) -> tuple[DataFrame, Column]:
+        """Count the rows without a value."""
+        return rows, F.count_if(F.isnull(self.column))
+
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(RowCheck):
     """Every value but null must occur in a column of a parent table."""
 
     name = "relationships"
@@ -66,9 +78,15 @@ class Relationship(Check):
         listed = self.parent.select(self.parent_column).toDF("_listed")
         return rows.where(value.isNotNull()).join(listed, value == F.col("_listed"), "left_anti")
 
+    def counted(self, rows: DataFrame, spare: str) -> tuple[DataFrame, Column]:
+        """Count the rows whose value finds no partner among the parent's different values."""
+        listed = self.parent.select(self.parent_column).distinct().toDF(spare)
+        joined = rows.join(listed, F.col(self.column) == F.col(spare), "left")
+        return joined, F.count(self.column) - F.count(spare)
+
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """Every value but null must be one of a list."""
 
     name = "accepted_values"
@@ -78,23 +96,39 @@ class AcceptedValues(Check):
         """List the other values with their `n_records`."""
         return _value_counts(rows.where(~F.col(self.column).isin(*self.values)), self.column)
 
+    def counted(self, rows: DataFrame, spare: str) -> tuple[DataFrame, Column]:
+        """Count the different other values."""
+        value = F.col(self.column)
+        return rows, F.count_distinct(F.when(~value.isin(*self.values), value))
+
 
 def run_checks(model: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Count each check's failures and give its status.
 
-    Every check scans its own column, so `rows` should be stored or cached.
+    All row checks share one scan. Any other check, such as uniqueness, takes a scan of its own.
     """
-    status = F.when(F.col("failures") == 0, PASS).otherwise(F.col("severity"))
-    return union_all(
-        check.violations(rows).agg(
+
+    def result(check: Check, failures: Column) -> Column:
+        return F.struct(
             F.lit(model).alias("model"),
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),
             F.lit(check.severity).alias("severity"),
-            F.count("*").alias("failures"),
+            failures.alias("failures"),
+            F.when(failures == 0, PASS).otherwise(check.severity).alias("status"),
         )
-        for check in checks
-    ).withColumn("status", status)
+
+    scans, shared, prepared = [], [], rows
+    for number, check in enumerate(checks):
+        if isinstance(check, RowCheck):
+            prepared, failures = check.counted(prepared, f"_check_{number}")
+            shared.append(result(check, failures))
+        else:
+            scans.append((check.violations(rows), [result(check, F.count("*"))]))
+    if shared:
+        scans.append((prepared, shared))
+    reports = (scanned.agg(F.array(results).alias("results")) for scanned, results in scans)
+    return union_all(reports).select(F.inline("results"))
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

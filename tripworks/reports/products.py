@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.functions.columns import evaluate_once
 from tripworks.functions.parsing import decimal_number
 from tripworks.schemas import CENTS
 from tripworks.sources.documents import explode_records
@@ -16,14 +17,25 @@ def product_records(pages: DataFrame, fields: Sequence[str] = ("brand", "price")
 
 
 def brand_average_price(records: DataFrame) -> DataFrame:
-    """Give each brand the mean of its prices that are numbers, to the cent, highest first."""
-    price = decimal_number("price", "decimal(28,12)")
+    """Give each brand the mean of its prices that are numbers, to the cent, highest first.
+
+    Prices count to 22 places. No decimal could hold their sum, so their whole parts and their
+    fractions are summed apart, and joined only as a whole number of half cents.
+    """
+    price = evaluate_once(decimal_number("price", "decimal(38,22)"))
+    below, above = (f"(wholes * 200 + {cut}(fractions * 200))" for cut in ("floor", "ceil"))
+    half_cents = f"IF({below} < 0, {above}, {below})"
     # Decimal division would round before the cents do. Integer division rounds exactly once.
-    half_up = F.expr("sign(total)::int * ((abs(total) + 0.005 * prices) div (0.01 * prices))")
+    half_up = F.expr(f"sign({half_cents})::int * ((abs({half_cents}) + prices) div (2 * prices))")
     mean = F.when(F.col("prices") > 0, (half_up * F.expr("0.01")).try_cast(CENTS))
     return (
-        records.groupBy("brand")
-        .agg(F.sum(price).alias("total"), F.count(price).alias("prices"))
+        records.select("brand", price.alias("price"))
+        .groupBy("brand")
+        .agg(
+            F.expr("sum(CAST(price div 1 AS decimal(18,0))) AS wholes"),
+            F.expr("sum(price % 1) AS fractions"),
+            F.count("price").alias("prices"),
+        )
         .select("brand", mean.alias("avg_price"))
         .orderBy(F.desc_nulls_last("avg_price"), F.asc_nulls_last("brand"))
     )

@@ -23,9 +23,9 @@ SELECT band, (
 FROM (VALUES ('up_to_1', -1e300, 1), ('1_to_3', 1, 3), ('3_to_7', 3, 7), ('7_to_10', 7, 10),
              ('over_10', 10, 1e300)) AS bands(band, low, high)"""
 
-LONGEST_TRIP_DAY = f"""
+LONGEST_TRIP_DAY = """
 SELECT lpep_pickup_datetime::DATE AS pickup_date,
-       max({usable("trip_distance")}) AS max_trip_distance
+       max(trip_distance) FILTER (NOT isnan(trip_distance)) AS max_trip_distance
 FROM green_tripdata
 WHERE pickup_date IN ('2019-10-11', '2019-10-24', '2019-10-26', '2019-10-31')
 GROUP BY 1 HAVING max_trip_distance IS NOT NULL ORDER BY 2 DESC, 1 LIMIT 1"""

@@ -41,9 +41,9 @@ def longest_trip_day(trips: DataFrame, service: Service, days: Sequence[date]) -
         trips.where(any_of(on_day(service.pickup, day) for day in days))
         .select(
             date_of(service.pickup).alias("pickup_date"),
-            usable("trip_distance").alias("max_trip_distance"),
+            F.col("trip_distance").alias("max_trip_distance"),
         )
-        .where(F.isnotnull("max_trip_distance"))
+        .dropna(subset="max_trip_distance")
         .orderBy(F.desc("max_trip_distance"), "pickup_date")
         .limit(1)
     )
