@@ -11,6 +11,7 @@ from tripworks.cli.named import describe_queries, named_queries
 from tripworks.ingest.loading import DamagedFileError
 from tripworks.session import build_session
 from tripworks.sources import catalog, scratch
+from tripworks.streaming.sinks import CheckpointError
 
 __all__ = ["main", "named_queries"]
 
@@ -30,9 +31,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     )
     if "location" in args:
         catalog.ensure_database(spark, args.database, args.location)
+        scratch.warn_if_local(spark, spark.catalog.getDatabase(args.database).locationUri)
     try:
         with scratch.cleaned_up(spark):
             return args.run(spark, args) or 0
-    except (FileNotFoundError, DamagedFileError) as error:
+    except (FileNotFoundError, DamagedFileError, CheckpointError) as error:
         log.error("%s", error)
         return 1

@@ -9,6 +9,7 @@ from tripworks.cli import commands
 from tripworks.cli.named import Query, named_queries, read_parameters
 from tripworks.schemas import METERED, SERVICES
 from tripworks.sources.jdbc import URL_SETTING
+from tripworks.streaming.sinks import PERIOD_WIDTHS
 from tripworks.streaming.topics import EARLIEST, LATEST
 
 
@@ -87,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(commands.run_backfill, files, target, layout, report)
     sub.add_argument("first", type=_month)
     sub.add_argument("last", type=_month)
+    sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")
     sub.add_argument("--services", nargs="+", choices=metered, default=metered)
 
     sub = command(commands.run_watch, files, target, layout, resumable)
@@ -104,6 +106,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="folder of Parquet files")
     sub.add_argument("--table", required=True, help="table to create")
 
+    sub = command(commands.run_external, files, target)
+    sub.add_argument("service", choices=list(SERVICES))
+    sub.add_argument("--table", required=True, help="view to create or replace")
+    sub.add_argument("--strict", action="store_true", help="let a bad line fail every query")
+
+    sub = command(commands.run_convert, report)
+    sub.add_argument("source", help="CSV file, or folder of them, with a header")
+    sub.add_argument("--times", nargs="+", default=[], help="columns to read as times")
+
     sub = command(commands.run_layout, target)
     sub.add_argument("source", help="table to read, with its database")
     sub.add_argument("--time", required=True, help="time column to partition by")
@@ -148,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(commands.run_stream, topic, target, resumable, tunable)
     sub.add_argument("job", choices=list(commands.STREAM_JOBS))
     sub.add_argument("--starting", choices=[EARLIEST, LATEST], default=EARLIEST)
+    sub.add_argument("--period", choices=list(PERIOD_WIDTHS), default="day", help="of keyed tables")
     sub.add_argument("--keep-open", action="store_true", help="leave a backlog's windows open")
     sub.add_argument("--table", required=True, help="table to write to")
     sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")

@@ -8,7 +8,7 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripworks.ingest import archive, lake, layout, loading
-from tripworks.ingest.database import copy_files_to_database
+from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list
 from tripworks.operators.combine import union_all
@@ -20,12 +20,14 @@ from tripworks.reports import products
 from tripworks.schemas import GREEN, METERED, SERVICES
 from tripworks.session import local_table
 from tripworks.sources import catalog, filesystem, scratch
-from tripworks.sources.csv_rows import parse_lenient, parse_strings, sound_rows
+from tripworks.sources.csv_rows import parse_lenient, parse_strings, sound_rows, typed_sql
 from tripworks.sources.dataset import table_sql
 from tripworks.sources.documents import read_documents
 from tripworks.sources.jdbc import URL_SETTING, Database
 from tripworks.sources.parquet_files import write_even_files
+from tripworks.sources.seeds import read_inferred
 from tripworks.sources.trip_files import (
+    data_lines_sql,
     find_file,
     find_files,
     month_of,
@@ -70,6 +72,8 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load a range of monthly files into the trip tables."""
     tables = _trip_tables(args, args.services)
+    if args.jdbc:
+        tables = [DatabaseTripTable(t.service.table, t.service, _database(spark)) for t in tables]
     outcomes = loading.backfill(spark, args.files, tables, args.first, args.last)
     _show(local_table(spark, outcomes, loading.OUTCOME_COLUMNS), args)
     return int(any(outcome.status == loading.FAILED for outcome in outcomes))
@@ -103,6 +107,19 @@ def run_register(spark: SparkSession, args: argparse.Namespace) -> None:
     catalog.register_parquet_folder(spark, f"{args.database}.{args.table}", folder)
 
 
+def run_external(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put a lasting view over a service's monthly files, leaving them in place."""
+    service = SERVICES[args.service]
+    lines = data_lines_sql(spark, find_files(spark, args.files, [service]))
+    query = typed_sql(lines, service.columns, extra_fields=True, strict=args.strict)
+    catalog.replace_view(spark, f"{args.database}.{args.table}", query)
+
+
+def run_convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read any headed CSV file with inferred types; `--output` stores it as Parquet."""
+    _show(read_inferred(spark, args.source, args.times), args)
+
+
 def run_layout(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a table with one partition per day, and each file sorted by some columns."""
     target = f"{args.database}.{args.table}"
@@ -241,7 +258,7 @@ def _database(spark: SparkSession) -> Database:
 def _sink(spark: SparkSession, args: argparse.Namespace, table: str) -> Sink:
     if args.jdbc:
         return DatabaseSink(_database(spark), table)
-    return TableSink(f"{args.database}.{table}")
+    return TableSink(f"{args.database}.{table}", args.period)
 
 
 def _run(args: argparse.Namespace) -> Run:
