@@ -22,7 +22,8 @@ BLOCK_BYTES = 2 << 20
 # Tells which of some other members are similar to one member. All are given by their positions.
 type Similar = Callable[[int, np.ndarray], np.ndarray]
 
-# A member weighs at least this much, which also bounds the number of members in a block.
+# A member weighs at least this much, which bounds the number of members in a block. It weighs at
+# most half a block, so that a few huge members don't make a group of many empty blocks.
 _MIN_MEMBER_BYTES = 2 << 10
 
 
@@ -37,8 +38,8 @@ def spanning_links(
     `members` has `group`, `node` and `bytes`, the size of the node's entry in the (`node`,
     `payload`) table. `compare` prepares some payloads for comparison.
     """
-    weighed = members.withColumn("bytes", F.greatest("bytes", F.lit(_MIN_MEMBER_BYTES)))
-    dealt = scratch.materialize(_dealt(weighed, ["group"], block_bytes))
+    weight = F.least(F.greatest("bytes", F.lit(_MIN_MEMBER_BYTES)), F.lit(block_bytes // 2))
+    dealt = scratch.materialize(_dealt(members.withColumn("bytes", weight), ["group"], block_bytes))
     is_leading = F.col("block") == 0
     later_blocks = F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1)
     tiles = F.when(is_leading, later_blocks).otherwise(F.array("block"))
