@@ -122,7 +122,7 @@ def fit_secret_model(samples: DataFrame) -> SecretModel:
 def find_secrets(
     docs: DataFrame, model: SecretModel, text_column: str = "text", min_bits: float = MIN_BITS
 ) -> DataFrame:
-    """Add `spans`: the `kind`, `start`, `end` and `bits` of each secret, in reading order.
+    """Add `spans`: the `kind`, `start`, `end` and `bits` of each secret, by start, rules first.
 
     What the `RULES` find always counts. Any other token of 16 or more signs is of the kind `random`
     if the model gives it `min_bits`. A null or empty text has no spans, and a text of any length is
@@ -139,7 +139,9 @@ def find_secrets(
         named_struct('kind', span.kind, 'start', span.start, 'end', span.end, 'bits', bits))"""
     is_secret = f"""place.span.kind != {literal(_LONG_TOKEN.kind)}
         OR place.span.bits >= {min_bits}D AND place.span.end > place.covered"""
-    found = f"filter({spans.in_reading_order.sql(scored)}, place -> {is_secret}).span"
+    kept = f"filter({spans.in_reading_order.sql(scored)}, place -> {is_secret})"
+    keyed = f"place.span.start, place.span.kind = {literal(_LONG_TOKEN.kind)}, place.span AS span"
+    found = f"sort_array(transform({kept}, place -> struct({keyed}))).span"
     return (
         docs.withColumn(proposed, _proposals(quoted(text_column), (*RULES, _LONG_TOKEN)))
         .withColumn(bits, F.arrow_udf(list_bits, "array<double>")(F.col(proposed)["secret"]))
