@@ -5,11 +5,15 @@ which holds `documents`, `labels` and `benchmark`. No stage needs ids to be uniq
 be filled, an empty table stays empty, and further columns pass through.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.llm import decontamination, minhash, mixing, pii, queries, toxicity
-from tripworks.sources.scratch import Iterations
+from tripworks.session import build_session
+from tripworks.sources import scratch
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +32,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and set `n_chars` to the length of the new text."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks, and give each changed text its new `n_chars`."""
+    original = scratch.new_name("original")
+    redacted = pii.redact_personal_data(docs.withColumn(original, F.col("text")))
+    length = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", length).drop(original)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +56,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, passing each result on as Parquet in the shared folder."""
-    results = Iterations(spark)
+    results = scratch.Iterations(spark)
     docs = queries.read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write a data set's training mix to a new folder, and delete the intermediate results."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder to write the mix to, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch.cleaned_up(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

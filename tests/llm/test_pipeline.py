@@ -11,8 +11,9 @@ from tripworks.llm import queries
 from tripworks.sources import scratch
 
 
-def test_the_mix_holds_no_copies_leaks_or_personal_data(spark, data_dir):
-    mix = corpus_pipeline.run(spark, data_dir)
+def test_the_mix_holds_no_copies_leaks_or_personal_data(spark, data_dir, tmp_path):
+    corpus_pipeline.main([data_dir, f"{tmp_path}/mix"])
+    mix = spark.read.parquet(f"{tmp_path}/mix")
     assert mix.columns == [*DOCUMENT_COLUMNS, "epoch"]
     rows = mix.collect()
     texts = {row.doc_id: row.text for row in rows}
