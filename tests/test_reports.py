@@ -103,7 +103,8 @@ def test_the_longest_trip_may_be_of_any_length(spark):
     distances = [5.0, 1e17, float("nan")]
     days = [at(86_400 * day) for day in range(3)]
     made = [{"pickup": day, "trip_distance": d} for day, d in zip(days, distances, strict=True)]
-    longest = trips.longest_trip_day(raw_trips(spark, GREEN, *made), GREEN, [d.date() for d in days])
+    raw = raw_trips(spark, GREEN, *made)
+    longest = trips.longest_trip_day(raw, GREEN, [day.date() for day in days])
     assert longest.collect() == [(date(2021, 1, 16), 1e17)]
 
 

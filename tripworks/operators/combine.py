@@ -69,7 +69,8 @@ def subtract_rows(rows: DataFrame, removed: DataFrame) -> DataFrame:
     """Do `exceptAll`, but spread the remaining copies of a much repeated row over many tasks."""
 
     def signed(side: DataFrame, sign: int) -> DataFrame:
-        return side.select(F.struct(*map(quoted, rows.columns)).alias("row"), F.lit(sign).alias("n"))
+        row = F.struct(*map(quoted, rows.columns))
+        return side.select(row.alias("row"), F.lit(sign).alias("n"))
 
     left = signed(rows, 1).union(signed(removed, -1)).groupBy("row").agg(F.sum("n").alias("n"))
     return (

@@ -32,7 +32,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     while change >= tolerance:
         walked = _walk(scores, moves, _STEPS_PER_CHECK)
         compared = passes.advance(walked.join(scores.toDF("node", "before"), "node", "left"))
-        totals = ["zeroifnull(sum(abs(score - before)))", "sum(score)"]
+        totals = ["zeroifnull(sum(abs(score - before)))", "sum(nvl2(node, score, 0))"]
         change, outside_hub = compared.selectExpr(totals).first()
         scores = compared.drop("before")
     return scores.dropna().withColumn("score", F.col("score") / F.lit(outside_hub))

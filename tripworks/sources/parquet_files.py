@@ -36,4 +36,5 @@ def write_even_files(rows: DataFrame, folder: str, files: int) -> WrittenFiles:
 def write_apart(rows: DataFrame, folder: str, column: str) -> None:
     """Write rows to a new folder so that no file mixes values of a column, which the files keep."""
     rows = rows.withColumn("part", F.col(column))
-    spread(rows, ["part"], partition_sizes(rows, ["part"])).write.partitionBy("part").parquet(folder)
+    sizes = partition_sizes(rows, ["part"])
+    spread(rows, ["part"], sizes).write.partitionBy("part").parquet(folder)

@@ -205,7 +205,8 @@ def _scan_sql(spark: SparkSession, files: Sequence[TripFile]) -> str:
     return f"""
     SELECT IF({parent} IN ({names}), {parent}, _metadata.file_name) AS filename,
            url_decode(replace(_metadata.file_name, '+', '%2B')) AS part,
-           _metadata.file_block_start AS start, monotonically_increasing_id() AS place, value AS line
+           _metadata.file_block_start AS start, monotonically_increasing_id() AS place,
+           value AS line
     FROM text.{quoted(pattern)}"""
 
 
