@@ -54,8 +54,9 @@ def test_inflected_insults_count_by_their_stems(spark, model):
 
 
 def test_odd_rows_are_judged_by_their_whole_texts(spark, model):
-    docs = odd_documents(spark, " ".join(INSULTS * 20))
-    assert [s >= 0.5 for s in by_id(score_toxicity(docs, model), "score")] == [False] * 3 + [True] * 4
+    docs = odd_documents(spark, " ".join(INSULTS))
+    scores = by_id(score_toxicity(docs, model), "score")
+    assert [score >= 0.5 for score in scores] == [False] * 3 + [True] * 4
     assert remove_toxic(docs, model).collect() == docs.collect()[:3]
     assert score_toxicity(docs.limit(0), model).isEmpty()
 

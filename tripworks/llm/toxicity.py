@@ -6,7 +6,7 @@ by non-negative positive-unlabelled learning.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -27,6 +27,7 @@ from tripworks.llm.texts import (
     blocks,
     map_texts,
     mix,
+    ranges,
     tally,
     well_formed,
 )
@@ -36,7 +37,9 @@ THRESHOLD = 0.5
 MAX_POSITIVES = 10_000
 MAX_UNLABELLED = 30_000
 MAX_TERMS = 2_000
+PASSAGE_WORDS = 400
 
+_SMOOTHING_WORDS = 100
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _CANDIDATES_PER_TERM = 100
 # A term must occur in so many examples, point so far from the prior towards certain toxicity, and
@@ -46,6 +49,25 @@ _MIN_PRECISION = 0.4
 _MIN_EVIDENCE = 4.0
 
 
+@dataclass(frozen=True)
+class Occurrences:
+    """The word `places` and `numbers` of found terms, in consecutive texts of some `lengths`."""
+
+    places: np.ndarray
+    numbers: np.ndarray
+    lengths: np.ndarray
+    term_count: int
+
+    def features(self) -> SparseRows:
+        """Measure each term in each text. Repeats and length both count less than in proportion."""
+        owners = np.repeat(np.arange(len(self.lengths)), self.lengths)[self.places]
+        cells, counts = tally(owners << 32 | self.numbers)
+        rows = cells >> 32
+        passages = (self.lengths[rows] + _SMOOTHING_WORDS) / PASSAGE_WORDS
+        values = np.log1p(counts) / passages**0.25
+        return SparseRows(rows, cells & 0xFFFFFFFF, values, (len(self.lengths), self.term_count))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Numbers some terms, which are given by their hashes."""
@@ -56,19 +78,11 @@ class Lexicon:
     def _index(self) -> pd.Index:
         return pd.Index(self.terms)
 
-    def features(self, texts: Texts) -> SparseRows:
-        """Measure the listed terms in each text.
-
-        Repeats and length both count less than in proportion, so that a stray word doesn't condemn
-        a long text and a long text doesn't hide an abusive passage.
-        """
-        owners, terms, word_counts = _terms(texts)
+    def find(self, texts: Texts) -> Occurrences:
+        """Locate the listed terms in some texts."""
+        places, terms, lengths = _terms(texts)
         numbers = self._index.get_indexer(terms)
-        known = numbers >= 0
-        cells, counts = tally(owners[known] << 32 | numbers[known])
-        rows = cells >> 32
-        values = np.log1p(counts) * (400 / (word_counts[rows] + 100)) ** 0.25
-        return SparseRows(rows, cells & 0xFFFFFFFF, values, (len(texts), len(self.terms)))
+        return Occurrences(places[numbers >= 0], numbers[numbers >= 0], lengths, len(self.terms))
 
 
 @dataclass(frozen=True)
@@ -80,12 +94,18 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column) -> Column:
-        """Return the probability that a text is toxic."""
-
-        def scores(texts: Texts) -> pa.Array:
-            return pa.array(sigmoid(self.lexicon.features(texts).times(self.weights) + self.bias))
+        """Return how toxic a text is as a whole or in its worst passage, whichever is more."""
+        return map_texts(text, self._scores, "double")
 
-        return map_texts(text, scores, "double")
+    def _scores(self, texts: Texts) -> pa.Array:
+        whole = self.lexicon.find(texts)
+        counts = -(-whole.lengths // PASSAGE_WORDS)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        evenly = (whole.lengths[owners] + ranges(np.zeros_like(counts), counts)) // counts[owners]
+        margins = whole.features().times(self.weights)
+        passages = replace(whole, lengths=evenly)
+        np.maximum.at(margins, owners, passages.features().times(self.weights))
+        return pa.array(sigmoid(margins + self.bias))
 
 
 def fit_toxicity_model(
@@ -130,14 +150,15 @@ def fit_from_labels(
     """
     agreed = agreed_labels(labels, label_column, id_column)
     toxic, labelled = agreed.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    positives = labelled_texts(docs, agreed.where("label = 1"), max_positives, id_column, text_column)
+    confirmed = agreed.where("label = 1")
+    positives = labelled_texts(docs, confirmed, max_positives, id_column, text_column)
     corpus = docs.select(column(text_column).alias("text"))
     prior = (toxic + 0.1) / (labelled + 1)
     return fit_toxicity_model(positives, corpus, prior, "text", max_positives, max_unlabelled)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add `score`, the probability of being toxic, which depends on the text alone.
+    """Add `score`, from 0 to 1 for toxic, which depends on the text alone.
 
     A null or empty text gets the model's lowest score, and a text of any length is read whole.
     Every row is kept, repeats included, with its other columns; one named `score` is replaced.
@@ -153,26 +174,27 @@ def remove_toxic(
 
 
 def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the text and the hash of each word and stem, and each text's number of words."""
+    """Return the place and the hash of each word and stem, and each text's number of words."""
     lower = texts.lower()
     words = lower.terms()
-    owners, terms = [words.owners], [lower.hashes(words)]
+    places, terms = [np.arange(len(words.starts))], [lower.hashes(words)]
     for size in _STEM_BYTES:
         long_enough = np.flatnonzero(words.lengths >= size)
-        owners.append(words.owners[long_enough])
+        places.append(long_enough)
         terms.append(mix(lower.heads(words.starts[long_enough], size)))
-    return np.concatenate(owners), np.concatenate(terms).view(np.int64), words.counts
+    return np.concatenate(places), np.concatenate(terms).view(np.int64), words.counts
 
 
 def _telling_terms(examples: DataFrame, corpus: DataFrame, prior: float, most: int) -> Lexicon:
     """Choose the terms whose frequency among the examples is hardest to explain by chance."""
 
-    def different_terms(texts: Texts) -> pa.Array:
-        owners, terms, _ = _terms(texts)
+    def all_terms(texts: Texts) -> pa.Array:
+        places, terms, lengths = _terms(texts)
+        owners = np.repeat(np.arange(len(texts)), lengths)[places]
         in_order = terms[np.argsort(owners, kind="stable")]
         return as_lists(in_order, np.bincount(owners, minlength=len(texts)))
 
-    terms = F.array_distinct(map_texts(F.col("text"), different_terms, "array<long>"))
+    terms = F.array_distinct(map_texts(F.col("text"), all_terms, "array<long>"))
     common = (
         examples.select(F.explode(terms).alias("term"))
         .groupBy("term")
@@ -198,7 +220,7 @@ def _corpus_shares(lexicon: Lexicon, corpus: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size + 1, np.int64)
         for block in (block for batch in batches for block in blocks(batch["text"])):
-            np.add.at(counts, lexicon.features(block).columns, 1)
+            np.add.at(counts, lexicon.find(block).features().columns, 1)
             counts[size] += len(block)
         numbers = np.flatnonzero(counts)
         yield pa.record_batch({"number": numbers, "count": counts[numbers]})
@@ -217,7 +239,7 @@ def _training_rows(
     """Fetch the features of both bounded samples in a fixed order, and tell which are examples."""
 
     def entries(texts: Texts) -> pa.Array:
-        found = lexicon.features(texts)
+        found = lexicon.find(texts).features()
         pairs = as_structs(number=found.columns.astype(np.int32), value=found.values.astype("f4"))
         return as_lists(pairs, np.bincount(found.rows, minlength=len(texts)))
 
