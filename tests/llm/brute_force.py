@@ -87,7 +87,11 @@ def personal_spans(text: str | None) -> list[Span]:
 
 def secret_spans(text: str | None) -> list[Span]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    kinds = {"assign": (assignment, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    kinds = {
+        "assign": (assignment, 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
     found = [
         (kind, *match.span())
         for kind, (pattern, group, least) in kinds.items()

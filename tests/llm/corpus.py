@@ -35,8 +35,11 @@ def prose(seed: int, length: int = 60) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Build documents from (`doc_id`, `text`) or (`doc_id`, `text`, `source`)."""
-    full = [(key, text, "en", (*source, "web")[0], text and len(text)) for key, text, *source in rows]
-    return local_table(spark, [(*row[:4], row[4] or 0) for row in full], DOCUMENT_COLUMNS)
+
+    def document(key: int | None, text: str | None, source: str | None = "web") -> tuple:
+        return key, text, "en", source, len(text or "")
+
+    return local_table(spark, [document(*row) for row in rows], DOCUMENT_COLUMNS)
 
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
@@ -49,7 +52,8 @@ def odd_documents(spark: SparkSession, planted: str) -> DataFrame:
 
     Document 5 is very long and holds it at its very end. All rows have the `CLASHING` columns.
     """
-    rows = [(1, None, None), (2, ""), (3, " \n\t"), (4, planted), (4, planted), (None, planted, None)]
+    rows = [(1, None, None), (2, ""), (3, " \n\t")]
+    rows += [(4, planted), (4, planted), (None, planted, None)]
     return with_clashes(documents(spark, [*rows, (5, f"{prose(5, 200_000)} {planted}")]))
 
 

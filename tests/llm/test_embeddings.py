@@ -23,8 +23,8 @@ def test_links_and_components_are_exact_across_blocks(spark, length, block_rows)
     vectors[-100:] = vectors[-1]
     ids = rng.permutation(len(vectors)).tolist()
     rows = [(key, vector, key % 2) for key, vector in zip(ids, vectors.tolist(), strict=True)]
-    table = local_table(spark, rows, COLUMNS)
-    groups = similar_vector_groups(table, label_column="label", join=GridJoin(block_rows=block_rows))
+    table, join = local_table(spark, rows, COLUMNS), GridJoin(block_rows=block_rows)
+    groups = similar_vector_groups(table, label_column="label", join=join)
     assert {row[0]: row[1:] for row in groups.collect()} == brute_force.vector_groups(rows)
 
 
@@ -40,7 +40,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2, start=100)]
     alone = [(1, [1.0, 2.0], None), (2, [1.0, 2.0], None), (3, [1.0, 2.0], 2)]
     alone += [(4, [1.0, 2.0, 0.0], 1), (None, [1.0, 2.0], 1), (5, [-1.0, -2.0], 1)]
-    linked = [(7, [1.0, 2.0], 1), (7, [1.0, 2.0], 1), (8, [1e200, 2e200], 1), (9, [1e-200, 2e-200], 1)]
+    linked = [(key, [x, 2 * x], 1) for key, x in [(7, 1.0), (7, 1.0), (8, 1e200), (9, 1e-200)]]
     table = with_clashes(local_table(spark, rows + alone + linked, COLUMNS))
     expected = {(key, 0, key): 1 for key, _, _ in rows + alone}
     groups = similar_vector_groups(table, label_column="label")

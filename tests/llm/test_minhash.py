@@ -58,7 +58,8 @@ def test_every_pair_within_the_signature_distance_is_found(spark, errors):
     rows = enumerate(signature.tobytes() for signature in signatures)
     table = local_table(spark, rows, {"node": "bigint", "signature": "binary"})
     assert len(close) == 50
-    assert set(bag(signature_clusters(table, minhash))) == {(a, n) for a, b in close for n in (a, b)}
+    expected = {(pair[0], node): 1 for pair in close for node in pair}
+    assert bag(signature_clusters(table, minhash)) == expected
 
 
 def test_the_threshold_short_texts_and_case_follow_the_definition(spark):
@@ -74,7 +75,8 @@ def test_odd_rows_each_get_a_row_and_link_only_by_words_and_ids(spark):
     docs = odd_documents(spark, "the same few words")
     groups = near_duplicate_groups(docs)
     assert by_id(groups, "component_id") == [1, 2, 3, 4, 4, 5, None]
-    assert by_id(groups, "n_shingles") == [len(brute_force.shingles(t)) for t in by_id(docs, "text")]
+    sizes = [len(brute_force.shingles(text)) for text in by_id(docs, "text")]
+    assert by_id(groups, "n_shingles") == sizes
     kept = remove_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert by_id(kept, "doc_id") == [1, 2, 3, 4, 5, None]

@@ -39,7 +39,8 @@ def test_trees_learn_an_interaction_and_equal_a_walk_node_by_node():
         for tree, leaves in enumerate(forest.leaves):
             node = 0
             while node < 7:
-                node = 2 * node + 1 + (row[forest.features[tree, node]] > forest.thresholds[tree, node])
+                goes_right = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+                node = 2 * node + 1 + goes_right
             margin += leaves[node - 7]
         assert probability == pytest.approx(1 / (1 + np.exp(-margin)))
 

@@ -10,7 +10,12 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import by_id, numbered, odd_documents, prose, spans_by_id
 from tripworks.llm import queries
-from tripworks.llm.secret_scan import find_secrets, fit_secret_model, labelled_samples, redact_secrets
+from tripworks.llm.secret_scan import (
+    find_secrets,
+    fit_secret_model,
+    labelled_samples,
+    redact_secrets,
+)
 from tripworks.session import local_table
 from tripworks.sources import scratch
 
@@ -36,7 +41,8 @@ def test_rule_spans_equal_the_plain_patterns(spark, model):
 
 def test_held_out_keys_and_identifiers_are_told_apart(model):
     rng = random.Random(1)
-    alphabets = (string.ascii_letters + string.digits, string.hexdigits.upper(), string.ascii_letters)
+    letters = string.ascii_letters
+    alphabets = (letters + string.digits, string.hexdigits.upper(), letters)
     keys = ["".join(rng.choices(alphabet, k=24)) for alphabet in alphabets * 200]
     parts = [prose(seed, 5).lower().rstrip(".").split() for seed in range(1000, 1300)]
     names = ["_".join(words) for words in parts] + ["".join(map(str.title, w)) for w in parts]

@@ -60,11 +60,12 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
         leaves=np.zeros((boosting.trees, splits + 1)),
     )
     chance = np.random.default_rng(boosting.seed)
+    features_per_tree = max(round(boosting.feature_share * len(edges)), 1)
     margins = np.full(len(rows), forest.bias)
     for tree in range(boosting.trees):
         predicted = sigmoid(margins)
         slopes = np.array([predicted - labels, predicted * (1 - predicted)])
-        offered = chance.permutation(len(edges))[: max(round(boosting.feature_share * len(edges)), 1)]
+        offered = chance.permutation(len(edges))[:features_per_tree]
         nodes = np.zeros(len(rows), np.int64)
         for level in range(boosting.depth):
             first = 2**level - 1
@@ -94,8 +95,8 @@ def _split_gains(
 ) -> np.ndarray:
     """Return how much the loss falls, by node of a level, feature, and last bin on the left."""
     cells = bins + nodes * _BINS
-    histograms = np.array([[np.bincount(c, slope, width * _BINS) for c in cells] for slope in slopes])
-    left = histograms.reshape(2, len(bins), width, _BINS).cumsum(axis=-1)
+    histograms = [np.bincount(own, slope, width * _BINS) for slope in slopes for own in cells]
+    left = np.reshape(histograms, (2, len(bins), width, _BINS)).cumsum(axis=-1)
     whole = left[..., -1:]
 
     def fit(sums: np.ndarray) -> np.ndarray:

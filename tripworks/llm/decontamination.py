@@ -1,7 +1,7 @@
 """Finding benchmark items in a corpus, even with other numbers, names or units filled in.
 
-Both sides are cut into windows of template tokens, which are joined by their hashes. A bit filter of
-fixed size keeps nearly all windows of the corpus out of that join. Windows that line up form a
+Both sides are cut into windows of template tokens, which are joined by their hashes. A bit filter
+of fixed size keeps nearly all windows of the corpus out of that join. Windows that line up form a
 passage. It counts if its slots are consistent: where the item repeats a value the passage must too,
 and different names must stay different.
 """

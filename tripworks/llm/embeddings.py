@@ -83,11 +83,12 @@ def similar_vector_groups(
     others = met.select("key", "links").union(points.select("key", F.col("copies") - 1))
     degrees = others.groupBy("key").agg(F.sum("links").alias("n_links"))
     firsts = degrees.join(points.select("key", F.col("node").alias("root")), "key")
-    counted = scratch.materialize(join_summary(keyed.select("key", "node"), firsts, ["key"], "left"))
+    members = keyed.select("key", "node")
+    counted = scratch.materialize(join_summary(members, firsts, ["key"], "left"))
     links = met.select("node", "root").union(counted.select("node", "root"))
-    return counted.drop("root").join(
-        connected_components(links.toDF("source", "target")), "node", "left"
-    ).select(
+    roots = connected_components(links.toDF("source", "target"))
+    grouped = counted.drop("root").join(roots, "node", "left")
+    return grouped.select(
         F.col("node").alias(id_column),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("root", "node").alias("component_id"),
@@ -131,7 +132,7 @@ def _principal_axes(points: DataFrame, width: int, count: int) -> np.ndarray:
 
 
 def _in_grid_order(points: DataFrame, join: GridJoin) -> DataFrame:
-    """Add each point's principal coordinates as `place`, its `rank` in grid order and its `block`."""
+    """Add each point's principal coordinates as `place`, its `rank` in grid order and `block`."""
     longest = points.agg(F.max(F.size("vector"))).first()[0] or 1
     width = min(max(longest, join.dimensions), _MAX_AXIS_LENGTH)
     axes = _principal_axes(points, width, join.dimensions)

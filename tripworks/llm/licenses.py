@@ -159,8 +159,8 @@ def _blocks(vocabulary: set[str], stride: int) -> Column:
         word -> word IN ({_listed(sorted(vocabulary))}))"""
     last = f"greatest(CAST((size(words) - 1) DIV {stride} AS INT), 1)"
     strides = f"transform(sequence(0, {last}), k -> {known})"
-    paired = "transform(sequence(1, size(strides) - 1), k -> array_union(strides[k - 1], strides[k]))"
-    return let("strides", strides, paired)
+    both = "array_union(strides[k - 1], strides[k])"
+    return let("strides", strides, f"transform(sequence(1, size(strides) - 1), k -> {both})")
 
 
 def _rarest_first(profiles: DataFrame, vocabulary: set[str]) -> list[str]:

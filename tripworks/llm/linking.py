@@ -1,9 +1,9 @@
 """Linking the similar members of groups without listing their pairs, however large a group is.
 
 A group is dealt into blocks of bounded size, and a task compares the members of one or two blocks,
-which it returns as a spanning forest. First every block meets the group's leading block. All members
-that reach the leading block's largest component, the core, are then known to be connected, so a
-group of near copies is finished in linear work. Only the remaining strays meet all other blocks.
+which it returns as a spanning forest. First every block meets the group's leading block. All
+members that reach the leading block's largest component, the core, are then known to be connected,
+which takes linear work. Only the remaining strays meet all other blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,14 +55,17 @@ def spanning_links(
 
 
 def _dealt(members: DataFrame, keys: list[str], block_bytes: int) -> DataFrame:
-    """Add the number of `blocks` that the members with the same keys need, and each one's `block`."""
+    """Add the number of `blocks` that members with the same keys need, and each one's `block`."""
     needed = F.ceil(F.sum("bytes") / block_bytes).cast("int").alias("blocks")
     counted = join_summary(members, members.groupBy(*keys).agg(needed), keys)
     return counted.withColumn("block", F.pmod(F.hash("node", *keys), F.col("blocks")))
 
 
 def _stray_links(
-    members: DataFrame, payloads: DataFrame, compare: Callable[[pa.Array], Similar], block_bytes: int
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Callable[[pa.Array], Similar],
+    block_bytes: int,
 ) -> DataFrame:
     """Let each block of strays meet every other block of its group. The strays come first."""
     dealt = _dealt(members, ["group", "in_core"], block_bytes)

@@ -86,7 +86,7 @@ class MinHash:
         return shingles[is_new], np.bincount(owners[is_new], minlength=len(texts))
 
     def sketches(self, texts: Texts) -> pa.Array:
-        """Return each text's number of shingles, a 128-bit fingerprint of them, and its signature."""
+        """Return each text's number of shingles, their 128-bit fingerprint, and its signature."""
         shingles, sizes = self.shingle_sets(texts)
         filled = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[filled]

@@ -166,7 +166,8 @@ def _proposals(text: str, rules: tuple[Rule, ...]) -> Column:
     def of_rule(rule: Rule) -> str:
         secret = f"regexp_extract(hit.value, {literal(rule.pattern)}, {rule.group})"
         found = f"""transform({spans.matches.sql("content", rule.pattern)}, hit -> named_struct(
-            'kind', {literal(rule.kind)}, 'start', hit.start, 'end', hit.end, 'secret', {secret}))"""
+            'kind', {literal(rule.kind)}, 'start', hit.start, 'end', hit.end,
+            'secret', {secret}))"""
         return f"filter({found}, span -> length(span.secret) >= {rule.min_length})"
 
     return let("content", f"coalesce({text}, '')", f"concat({', '.join(map(of_rule, rules))})")
@@ -204,8 +205,9 @@ def _ordinary_strings(texts: DataFrame) -> DataFrame:
 
 def _trigrams(values: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Return the string and the trigram number of each known sign."""
-    states = np.frombuffer(bytes(2) + values.data.translate(_STATE_OF_BYTE), np.uint8)
-    first, second, third = (part.astype(np.int64) for part in (states[:-2], states[1:-1], states[2:]))
+    padded = bytes(2) + values.data.translate(_STATE_OF_BYTE)
+    states = np.frombuffer(padded, np.uint8).astype(np.int64)
+    first, second, third = states[:-2], states[1:-1], states[2:]
     trigrams = (first * (second > 0) * _STATES + second) * _STATES + third
     owners = np.repeat(np.arange(len(values)), np.diff(values.offsets))
     return owners[third > 0], trigrams[third > 0]

@@ -74,8 +74,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_column: str = "text"
     own process opens the file.
     """
     shared = docs.sparkSession.sparkContext.broadcast(CompiledTokenizer.from_file(tokenizer_file))
+
+    def counts(texts: Texts) -> pa.Array:
+        return pa.array(shared.value.count(texts))
+
     text = F.coalesce(column(text_column), F.lit(""))
-    tokens = map_texts(text, lambda texts: pa.array(shared.value.count(texts)), "long", _BLOCK_BYTES)
+    tokens = map_texts(text, counts, "long", _BLOCK_BYTES)
     return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": tokens})
 
 
