@@ -4,8 +4,9 @@ A source is first taken whole as often as its target allows. For the rest, each
 exponential key that is divided by its quality, and documents are taken in the order of their keys
 until the running sum of their sizes meets the target.
 
-No source is sorted in one task. A histogram of the keys finds the narrow band in which the target is
-met, only that band is sorted, and the result is one cutoff per source.
+No source is sorted in one task. Ever finer histograms of the keys find the narrow band in which the
+target is met, only that band is sorted, and the result is one cutoff per source. Only the
+table of sources, with one row for each, passes through a single task.
 """
 
 from collections.abc import Sequence
@@ -21,8 +22,9 @@ from tripworks.sources import scratch
 
 _MIN_QUALITY = 1e-6
 _MAX_QUALITY = 1e6
-# A band holds at most about one in 16,000 documents of its source.
-_BANDS_PER_DOUBLING = 4096
+# Each histogram has a few hundred bands per source. One of the finest holds at most about one in
+# a million of the source's documents.
+_BANDS_PER_DOUBLING = (2**2, 2**10, 2**18)
 _ROUNDING_ALLOWANCE = 1e-12
 
 
@@ -78,11 +80,12 @@ def plan_mix(
     """
     source = column(source_column)
     size = F.greatest(size.cast("long"), F.lit(0))
-    key = _sampling_key(column(id_column), size, quality, mix.seed)
+    key = sampling_key(column(id_column), size, quality, mix.seed)
     drawn = docs.select(source.alias("source"), size.alias("size"), key.alias("key"))
     with scratch.held_briefly(drawn) as stored:
         targets = scratch.materialize(_targets(stored, weights, mix))
-        plan = scratch.materialize(join_summary(targets, _cutoffs(stored, targets), ["source"], "left"))
+        cutoffs = _cutoffs(stored, targets)
+        plan = scratch.materialize(join_summary(targets, cutoffs, ["source"], "left"))
 
     packed = docs.select(F.struct("*").alias("row"), source.alias("source"), key.alias("key"))
     planned = look_up(_with_place_among_ties(packed, plan), plan, {"source": F.col("source")})
@@ -107,7 +110,7 @@ def mix_sources(
     source_column: str = "source",
     mix: Mix = Mix(),
 ) -> DataFrame:
-    """Return each row as often as `plan_mix` takes it, with the copies numbered from 0 as `epoch`."""
+    """Return each row as often as `plan_mix` takes it, numbering the copies from 0 as `epoch`."""
     packed = docs.select(
         F.struct("*").alias("doc"),
         column(id_column).alias("id"),
@@ -117,10 +120,11 @@ def mix_sources(
     )
     planned = plan_mix(packed, weights, F.col("size"), F.col("quality"), "id", "source", mix)
     repeated = planned.selectExpr("doc", "explode(slice(sequence(0, copies), 1, copies)) AS epoch")
-    return repeated.select(F.col("doc").withField("epoch", F.col("epoch")).alias("doc")).select("doc.*")
+    numbered = F.col("doc").withField("epoch", F.col("epoch"))
+    return repeated.select(numbered.alias("doc")).select("doc.*")
 
 
-def _sampling_key(identifier: Column, size: Column, quality: Column, seed: int) -> Column:
+def sampling_key(identifier: Column, size: Column, quality: Column, seed: int) -> Column:
     """Draw from the exponential distribution by hashing, so that a retried task draws the same."""
     known = F.nanvl(quality.cast("double"), F.lit(0.0))
     weight = F.least(F.greatest(known, F.lit(_MIN_QUALITY)), F.lit(_MAX_QUALITY))
@@ -138,11 +142,12 @@ def _targets(drawn: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     sizes = drawn.groupBy("source").agg(F.sum("size").alias("source_size"))
     given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     most = F.when(F.col("weight").isNotNull(), F.col("source_size") * mix.max_epochs).otherwise(0)
-    filling = Window.orderBy(most / F.col("weight"), "source")
+    fills_at = most / F.col("weight")
+    filling = Window.orderBy(fills_at, "source")
     everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     budget = F.sum("source_size").over(everything) * float(mix.share)
     in_full_sources = F.sum(most).over(filling.rowsBetween(Window.unboundedPreceding, 0)) - most
-    open_weight = F.sum("weight").over(Window.orderBy((most / F.col("weight")).desc(), F.desc("source")))
+    open_weight = F.sum("weight").over(Window.orderBy(fills_at.desc(), F.desc("source")))
     epochs = F.floor(F.col("target") / F.greatest("source_size", F.lit(1)) + _ROUNDING_ALLOWANCE)
     return (
         join_summary(sizes, given, ["source"], "left")
@@ -154,20 +159,21 @@ def _targets(drawn: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _cutoffs(drawn: DataFrame, targets: DataFrame) -> DataFrame:
-    """Find the key at which each source's `rest` is met, and how many rows with that key to take."""
+    """Find the key at which each source's `rest` is met, and how many of its rows to take."""
 
     def where_met(sums: DataFrame, order: str) -> DataFrame:
         running = F.sum("size").over(Window.partitionBy("source").orderBy(order))
         left = sums.withColumn("rest", F.col("rest") - (running - F.col("size")))
         return left.where("rest > 0 AND rest <= size")
 
-    banded = drawn.withColumn("band", F.floor(F.log2("key") * _BANDS_PER_DOUBLING))
-    histogram = banded.groupBy("source", "band").agg(F.sum("size").alias("size"))
-    bands = where_met(join_summary(histogram, targets.select("source", "rest"), ["source"]), "band")
-    keys = (
-        join_summary(banded, bands.drop("size"), ["source", "band"])
-        .groupBy("source", "key", "rest")
-        .agg(F.sum("size").alias("size"), F.count("*").alias("ties"))
+    near = join_summary(drawn, targets.select("source", "rest"), ["source"])
+    for density in _BANDS_PER_DOUBLING:
+        band = F.floor(F.log2("key") * density).alias("band")
+        histogram = near.groupBy("source", band, "rest").agg(F.sum("size").alias("size"))
+        met = where_met(histogram, "band").drop("size")
+        near = join_summary(drawn.select("*", band), met, ["source", "band"])
+    keys = near.groupBy("source", "key", "rest").agg(
+        F.sum("size").alias("size"), F.count("*").alias("ties")
     )
     return where_met(keys, "key").selectExpr(
         "source", "key AS cutoff", "ties", "round(ties * rest / size) AS ties_taken"
