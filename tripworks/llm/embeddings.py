@@ -217,14 +217,15 @@ def _join_pair(pair: pa.Table, join: GridJoin) -> pa.Table:
     right = slice(np.searchsorted(block, block[-1]), len(block))
 
     links = np.zeros(len(pair), np.int64)
-    roots = np.arange(len(pair))
+    roots = order = np.arange(len(pair))
     for one, other in close_intervals(spaces, places, left, right, join.epsilon):
         is_close = vectors[one] @ vectors[other].T >= join.min_cosine
-        firsts, seconds = np.nonzero(is_close & (spaces[one, None] == spaces[other]))
-        ends = np.array([firsts + one.start, seconds + other.start])
-        ends = ends[:, ends[0] < ends[1]]
-        np.add.at(links, ends.ravel(), copies[ends[::-1].ravel()])
-        roots = _united(roots, ends)
+        is_close &= (spaces[one, None] == spaces[other]) & (order[one, None] < order[other])
+        if is_close.any():
+            links[one] += is_close @ copies[other]
+            links[other] += copies[one] @ is_close
+            joining = np.argwhere(is_close & (roots[one, None] != roots[other]))
+            roots = _united(roots, (joining + (one.start, other.start)).T)
     found = {"key": pair["key"], "node": pair["node"], "links": links}
     return pa.table({**found, "root": pair["node"].take(roots)}).filter(links > 0)
 
