@@ -7,6 +7,7 @@ only one complete object and return its numbers as they were written.
 
 import secrets
 from collections.abc import Mapping
+from json import dumps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +30,22 @@ def quote_numbers(json: ColumnOrName, tag: str = "") -> Column:
 
 
 def with_json_object(rows: DataFrame, name: str, json: ColumnOrName, keys: Columns) -> DataFrame:
-    """Add a struct of the given keys, which is null unless `json` is one complete object."""
-    kind = f"struct<{ddl({**keys, _SEAL: 'string'})}>"
-    sealed = _with_sealed_value(rows, name, json, kind, f'{{"{_SEAL}":"{_SEAL}"}}', _SEAL)
-    return sealed.withColumn(name, F.col(name).dropFields(_SEAL))
+    """Add a struct of the given keys, which is null unless `json` is one complete object.
+
+    The first key must hold a text or an array of texts.
+    """
+    key, kind = next(iter(keys.items()))
+    seal = {key: _SEAL if kind == "string" else [_SEAL]}
+    return _with_sealed_value(rows, name, json, f"struct<{ddl(keys)}>", dumps(seal))
 
 
 def with_json_array(rows: DataFrame, name: str, json: ColumnOrName) -> DataFrame:
     """Add the elements of `json` as texts, or null unless it is one complete array."""
-    return _with_sealed_value(rows, name, json, "array<string>", f'["{_SEAL}"]', 0)
+    return _with_sealed_value(rows, name, json, "array<string>", dumps([_SEAL]))
 
 
 def _with_sealed_value(
-    rows: DataFrame, name: str, json: ColumnOrName, kind: str, seal: str, seal_at: str | int
+    rows: DataFrame, name: str, json: ColumnOrName, kind: str, seal: str
 ) -> DataFrame:
     """Parse a text as the first of two elements of an array, of which a seal must be the second.
 
@@ -52,9 +56,8 @@ def _with_sealed_value(
     options = {**STRICT, "columnNameOfCorruptRecord": "damage"}
     parsed = F.from_json(wrapped, f"{_SEAL} array<{kind}>, damage string", options)
     elements = F.col(name)[_SEAL]
-    last = F.get(elements, 1)
-    mark = last[seal_at] if isinstance(seal_at, str) else F.get(last, seal_at)
-    complete = F.col(name).damage.isNull() & (F.size(elements) == 2) & (mark == _SEAL)
+    is_sealed = (F.size(elements) == 2) & F.get(elements, 1).cast("string").contains(_SEAL)
+    complete = F.col(name).damage.isNull() & is_sealed
     return rows.withColumn(name, evaluate_once(parsed)).withColumn(
         name, F.when(complete, F.get(elements, 0))
     )
