@@ -25,7 +25,7 @@ from tripworks.streaming.lateness import count_late_events
 from tripworks.streaming.messages import EVENT
 from tripworks.streaming.runs import Backlog, Live
 from tripworks.streaming.sinks import CheckpointError, DatabaseSink, TableSink
-from tripworks.streaming.topics import LATEST, FolderTopic, KafkaTopic
+from tripworks.streaming.topics import FILES_PER_BATCH, LATEST, FolderTopic, KafkaTopic
 
 NOON_MILLIS = 1_610_712_000_000
 
@@ -103,6 +103,16 @@ def test_files_of_one_delivery_are_consumed_in_id_order(spark, topic, backlog):
     assert sum(batches, []) == list(range(1, 81))
 
 
+def test_a_backlog_of_many_files_saves_its_progress_on_the_way(spark, topic, table, backlog):
+    send(spark, topic, "message")
+    (file,) = Path(topic.path).glob("*.parquet")
+    for copy in range(FILES_PER_BATCH):
+        file.with_name(f"copy-{copy}.parquet").write_bytes(file.read_bytes())
+    backlog.append(backlog.subscribe(spark, FolderTopic(topic.path)), table)
+    assert len(list(Path(backlog.checkpoint).glob("main/commits/[0-9]*"))) == 2
+    assert table.read(spark).count() == FILES_PER_BATCH + 1
+
+
 def test_a_copy_from_the_latest_message_resumes_and_sets_bad_ones_aside(
     spark, topic, sink, backlog, database
 ):
