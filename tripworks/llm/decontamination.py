@@ -33,10 +33,10 @@ _FILTER_SHIFTS = (20, 26, 32)
 class Matching:
     """When a document counts as holding an item.
 
-    Its consistent passages must cover `min_tokens` of the item, or the share `min_coverage` of a
-    short one. In a consistent passage, the share `min_consistency` of the slots agree. An item that
-    is shorter than a `window` must be there whole, and one below `min_item_tokens` is too short to
-    tell from chance. A window that is mostly slots says too little, and is matched literally only.
+    One consistent passage must have `min_tokens` of the item in a row, or all together the share
+    `min_coverage` of it. In a consistent passage, the share `min_consistency` of the slots agree.
+    An item that is shorter than a `window` must be there whole, and one below `min_item_tokens` is
+    too short to tell from chance. A window that is mostly slots is matched literally only.
     """
 
     window: int = 8
@@ -218,7 +218,7 @@ def _passages(hits: DataFrame) -> DataFrame:
         "item",
         "is_literal",
         "length",
-        "tokens.place AS places",
+        "sort_array(tokens.place) AS places",
         "exists(slots, slot -> slot.given != slot.found) AS reparameterized",
         f"1 - ({conflicts}) / greatest(size(slots), 1) AS consistency",
     )
@@ -226,6 +226,8 @@ def _passages(hits: DataFrame) -> DataFrame:
 
 def _covered_items(passages: DataFrame, matching: Matching) -> DataFrame:
     """Add up the consistent passages of each reading, and keep the better one if it suffices."""
+    reach = matching.min_tokens - 1
+    run_starts = F.filter("places", lambda place, i: F.get("places", i + reach) == place + reach)
     covered = (
         passages.where(F.col("consistency") >= matching.min_consistency)
         .drop("consistency")
@@ -233,14 +235,14 @@ def _covered_items(passages: DataFrame, matching: Matching) -> DataFrame:
         .groupBy("text_key", "item", "is_literal", "length")
         .agg(
             F.expr("bigint(size(array_distinct(flatten(collect_set(places))))) AS matched_tokens"),
+            F.bool_or(F.size(run_starts) > 0).alias("has_long_run"),
             F.bool_or("reparameterized").alias("reparameterized"),
         )
         .withColumn("coverage", F.col("matched_tokens") / F.col("length"))
     )
-    is_long = F.col("matched_tokens") >= matching.min_tokens
     reading = F.struct("coverage", "is_literal", "matched_tokens", "reparameterized")
     return (
-        covered.where(is_long | (F.col("coverage") >= matching.min_coverage))
+        covered.where(F.col("has_long_run") | (F.col("coverage") >= matching.min_coverage))
         .groupBy("text_key", "item")
         .agg(F.max(reading).alias("best"))
         .select(
