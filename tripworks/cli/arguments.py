@@ -7,6 +7,7 @@ from datetime import datetime
 import tripworks
 from tripworks.cli import commands
 from tripworks.cli.named import Query, named_queries, read_parameters
+from tripworks.ingest.compaction import ROWS_PER_FILE
 from tripworks.schemas import METERED, SERVICES
 from tripworks.sources.jdbc import URL_SETTING
 from tripworks.streaming.sinks import PERIOD_WIDTHS
@@ -91,6 +92,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--jdbc", action="store_true", help=f"write to the database in {URL_SETTING}")
     sub.add_argument("--services", nargs="+", choices=metered, default=metered)
 
+    sub = command(commands.run_withdraw, files, target, layout, report)
+    sub.add_argument("service", choices=metered)
+    sub.add_argument("month", type=_month)
+
+    sub = command(commands.run_compact, target, report)
+    sub.add_argument("table", help="partitioned table to compact")
+    sub.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+
+    sub = command(commands.run_chain, files, target, report)
+    sub.set_defaults(by_day=False)
+    sub.add_argument("first", type=_month)
+    sub.add_argument("last", type=_month)
+    sub.add_argument("--zones", required=True, help="CSV file of the zone list")
+
     sub = command(commands.run_watch, files, target, layout, resumable)
     sub.set_defaults(starting=EARLIEST, keep_open=False)
     sub.add_argument("--services", nargs="+", choices=metered, default=metered)
@@ -111,6 +126,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", required=True, help="view to create or replace")
     sub.add_argument("--strict", action="store_true", help="let a bad line fail every query")
 
+    command(commands.run_catalog, files, target)
+    command(commands.run_validate, files, report)
+
+    sub = command(commands.run_infer, files, target)
+    sub.add_argument("service", choices=list(SERVICES))
+    sub.add_argument("--times", nargs="+", default=[], help="columns to read as times")
+    sub.add_argument("--table", required=True, help="table to create or replace")
+
+    sub = command(commands.run_arrays, target)
+    sub.add_argument("pages", help="JSON file, or folder of them, with one array per file")
+    sub.add_argument("--table", required=True, help="table to create or replace")
+
     sub = command(commands.run_convert, report)
     sub.add_argument("source", help="CSV file, or folder of them, with a header")
     sub.add_argument("--times", nargs="+", default=[], help="columns to read as times")

@@ -7,22 +7,22 @@ from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.ingest import archive, lake, layout, loading
+from tripworks.ingest import archive, compaction, inferred, lake, layout, loading, withdrawal
 from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list
 from tripworks.operators.combine import union_all
-from tripworks.plans import build, refresh
+from tripworks.plans import build, chain, refresh
 from tripworks.quality import files as file_audits
 from tripworks.quality.checks import ERROR, run_checks
 from tripworks.quality.suite import model_checks
 from tripworks.reports import products
-from tripworks.schemas import GREEN, METERED, SERVICES
+from tripworks.schemas import GREEN, METERED, PRODUCT_COLUMNS, SERVICES
 from tripworks.session import local_table
-from tripworks.sources import catalog, filesystem, scratch
+from tripworks.sources import catalog, external, filesystem, scratch, strict
 from tripworks.sources.csv_rows import parse_lenient, parse_strings, sound_rows, typed_sql
 from tripworks.sources.dataset import table_sql
-from tripworks.sources.documents import read_documents
+from tripworks.sources.documents import load_arrays, read_documents
 from tripworks.sources.jdbc import URL_SETTING, Database
 from tripworks.sources.parquet_files import write_even_files
 from tripworks.sources.seeds import read_inferred
@@ -79,6 +79,31 @@ def run_backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(any(outcome.status == loading.FAILED for outcome in outcomes))
 
 
+def run_withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a month's file out of its trip table; the folder must hold just the loaded files."""
+    (table,) = _trip_tables(args, [args.service])
+    moves = withdrawal.withdraw_file(spark, args.files, table, *map(int, args.month.split("-")))
+    rows = [(name, move, n) for move, files in moves._asdict().items() for name, n in files.items()]
+    columns = {"filename": "string", "change": "string", "row_count": "bigint"}
+    _show(local_table(spark, sorted(rows), columns), args)
+
+
+def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the small files of a partitioned table in place."""
+    table = f"{args.database}.{args.table}"
+    _show(compaction.compact_table(spark, table, args.rows_per_file).where("rewritten"), args)
+
+
+def run_chain(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load a range of green and yellow files, then rebuild and check their facts and marts."""
+    tables = _trip_tables(args, [service.name for service in METERED])
+    zones = read_zone_list(spark, args.zones)
+    report = chain.run_chain(args.files, tables, zones, args.database, args.first, args.last)
+    _show(report.months.orderBy("service_type", "pickup_month"), args)
+    damaged = any(file.status == loading.FAILED for file in report.files)
+    return int(damaged or any(check.status == ERROR for check in report.checks))
+
+
 def run_watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each monthly file as it arrives in a folder."""
     tables = _trip_tables(args, args.services)
@@ -115,6 +140,32 @@ def run_external(spark: SparkSession, args: argparse.Namespace) -> None:
     catalog.replace_view(spark, f"{args.database}.{args.table}", query)
 
 
+def run_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Register each monthly file as a lasting table of its own, leaving it in place."""
+    for name in external.register_months(spark, find_files(spark, args.files), args.database):
+        log.info("registered %s.%s", args.database, name)
+
+
+def run_validate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Read monthly files strictly, and say where and why each damaged one fails."""
+    report = scratch.materialize(strict.report_on_files(spark, find_files(spark, args.files)))
+    _show(report.orderBy("filename"), args)
+    return int(not report.where(report.status == strict.FAILED).isEmpty())
+
+
+def run_infer(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a service's files into one table, with column types inferred from all of them."""
+    files = find_files(spark, args.files, [SERVICES[args.service]])
+    if not files:
+        raise FileNotFoundError(f"{args.files} has no {args.service} files")
+    inferred.load_inferred(spark, files, args.times, f"{args.database}.{args.table}")
+
+
+def run_arrays(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load JSON files that each hold an array of products into a typed table."""
+    load_arrays(read_documents(spark, args.pages), PRODUCT_COLUMNS, f"{args.database}.{args.table}")
+
+
 def run_convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Read any headed CSV file with inferred types; `--output` stores it as Parquet."""
     _show(read_inferred(spark, args.source, args.times), args)

@@ -17,9 +17,13 @@ from tripworks.schemas import Columns, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+TEXT_TAG = "s"
+NUMBER_TAG = "#"
+
 _SEAL = f"seal_{secrets.token_hex(8)}"
 
-_STRING = r'"(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+"'
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.(?>[^"\\]*))*+'
+_STRING = f'"{_CHARACTERS}"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:(?>[^"0-9-]+)|{_STRING})*+)({_NUMBER})(?=\s*[,\]}}])'
 
@@ -29,6 +33,16 @@ def quote_numbers(json: ColumnOrName, tag: str = "") -> Column:
     return F.regexp_replace(json, _UP_TO_NEXT_NUMBER, f'$1"{tag}$2"')
 
 
+def tag_scalars(json: ColumnOrName) -> Column:
+    """Start every key and string with `TEXT_TAG`, and quote every number behind `NUMBER_TAG`.
+
+    A value that is then read as text still shows what it was: `"true"` differs from `true`, `"1"`
+    from `1`, and `"{}"` from an object. Invalid JSON stays invalid.
+    """
+    texts = F.regexp_replace(json, f'"({_CHARACTERS}"?)', f'"{TEXT_TAG}$1')
+    return quote_numbers(texts, NUMBER_TAG)
+
+
 def with_json_object(rows: DataFrame, name: str, json: ColumnOrName, keys: Columns) -> DataFrame:
     """Add a struct of the given keys, which is null unless `json` is one complete object.
 

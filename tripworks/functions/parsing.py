@@ -64,6 +64,15 @@ def parse_as(text: str, sql_type: str) -> str:
     raise ValueError(f"text cannot be read as {sql_type}")
 
 
+@Macro
+def narrowest_type(text: str) -> str:
+    """Name the first of `bigint`, `double`, `timestamp` and `string` that can hold a text."""
+    return f"""
+        CASE WHEN {whole_number.sql(text)} IS NOT NULL THEN 'bigint'
+             WHEN {is_number.sql(text)} THEN 'double'
+             WHEN {parse_time.sql(text)} IS NOT NULL THEN 'timestamp' ELSE 'string' END"""
+
+
 def _consists_of(text: str, characters: str) -> str:
     return f"btrim({text}, '{characters}') = ''"
 

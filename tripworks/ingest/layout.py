@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.functions.times import Moment, date_of, time_literal
+from tripworks.session import fixed_partitions
 from tripworks.sources import catalog
 
 
@@ -18,6 +19,21 @@ def store_by_day(
     return catalog.replace_table(dated, table, [day], cluster_by, sizes)
 
 
+def append_deliveries(trips: DataFrame, table: str, time: str, day: str) -> None:
+    """Append many deliveries in one write, each to its own file in every `day` that it reaches.
+
+    That is the layout which appending them singly leaves. The table is created if it is absent.
+    """
+    spark = trips.sparkSession
+    dated = trips.withColumn(day, date_of(time))
+    catalog.ensure_table(spark, table, dated.schema, [day])
+    names = sorted(name for (name,) in trips.select("filename").distinct().collect())
+    writers = max(len(names), fixed_partitions(spark))
+    delivery = F.array_position(F.lit(names).cast("array<string>"), F.col("filename"))
+    writer = F.pmod(F.hash(day) + delivery, F.lit(writers)).cast("int")
+    catalog.append_table(dated.repartitionById(writers, writer), table)
+
+
 def between_times(rows: DataFrame, time: str, day: str, first: Moment, last: Moment) -> DataFrame:
     """Keep the rows from `first` to `last`, both included, skipping other days' partitions.
 

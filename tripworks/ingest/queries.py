@@ -1,21 +1,21 @@
 """The loading jobs run on a data set, each into scratch tables from which its result is read."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import cents
 from tripworks.functions.parsing import whole_number
-from tripworks.functions.times import date_of
-from tripworks.ingest import archive, lake, layout, loading
-from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database
+from tripworks.functions.times import date_of, time_text
+from tripworks.ingest import archive, compaction, inferred, lake, layout, loading, withdrawal
+from tripworks.ingest.database import DatabaseTripTable, copy_files_to_database, merge_month
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models.zones import read_zone_list, restore_zone_file
-from tripworks.operators.combine import union_all
-from tripworks.schemas import CENTS_TOTAL, GREEN, METERED, SERVICES, YELLOW, Service
-from tripworks.session import local_table, side_by_side
+from tripworks.operators.combine import join_summary, union_all
+from tripworks.schemas import CENTS_TOTAL, GREEN, METERED, SERVICES, TIME, YELLOW, Service
+from tripworks.session import local_table
 from tripworks.sources import catalog, parquet_files, scratch
 from tripworks.sources.dataset import read_table, read_trips
 from tripworks.sources.jdbc import default_database
@@ -29,13 +29,15 @@ BACKFILL_MONTHS = ("2021-01", "2021-07")
 def load_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yellow files one by one, then the first once more, and return the table."""
     table = TripTable(scratch.new_table_name(spark, YELLOW.table), YELLOW)
-    return _load_each_month(spark, data_dir, table).drop(table.partition)
+    _load_each_month(spark, data_dir, table, loading.load_month)
+    return spark.table(table.name).drop(table.partition)
 
 
 def load_month_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the same with the green files and a warehouse table partitioned by pickup day."""
     table = WarehouseTripTable(scratch.new_table_name(spark, GREEN.table), GREEN)
-    return _load_each_month(spark, data_dir, table)
+    _load_each_month(spark, data_dir, table, loading.load_month)
+    return spark.table(table.name)
 
 
 def backfill(
@@ -77,6 +79,47 @@ def merge_new_rows(spark: SparkSession, data_dir: str, overlap: str = "2019-12")
     )
 
 
+def withdraw_month(
+    spark: SparkSession, data_dir: str, year: int = 2019, month: int = 10
+) -> DataFrame:
+    """Merge all green deliveries, withdraw one month's, and account for each file's rows."""
+    table = TripTable(scratch.new_table_name(spark, GREEN.table), GREEN)
+    with scratch.cached(table.stamp(read_trips(spark, data_dir, GREEN))) as deliveries:
+        before = table.merge(deliveries, file_by_file=True)
+        removed, restored = withdrawal.withdraw_month(table, deliveries, year, month)
+
+    moves = [(f, rows, removed.get(f, 0), restored.get(f, 0)) for f, rows in before.items()]
+    counts = dict.fromkeys(["rows_before", "rows_removed", "rows_restored"], "bigint")
+    after = _totals(spark.table(table.name), "filename", "rows_after")
+    files = local_table(spark, moves, {"filename": "string", **counts})
+    return files.join(after, "filename", "left").fillna({"rows_after": 0})
+
+
+def compact_trip_table(
+    spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Append the green deliveries to a table by pickup day, compact it, and report on each day."""
+    table = scratch.new_table_name(spark, GREEN.table)
+    layout.append_deliveries(read_trips(spark, data_dir, GREEN), table, GREEN.pickup, "pickup_date")
+    days = compaction.compact_table(spark, table, rows_per_file)
+    totals = _totals(spark.table(table), "pickup_date", "row_count")
+    return join_summary(days, totals, ["pickup_date"], "left")
+
+
+def load_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the green files with inferred types, and return the rows as text that shows the types.
+
+    A whole number has plain digits and a double two places. Pickup and dropoff stay times.
+    """
+    files = find_files(spark, restore_files(spark, data_dir, GREEN))
+    times = [GREEN.pickup, GREEN.dropoff]
+    table = scratch.new_table_name(spark, GREEN.table)
+    stored = inferred.load_inferred(spark, files, times, table, names=list(GREEN.columns))
+    shown = {"double": cents, TIME: time_text}
+    others = stored.drop(*times).dtypes
+    return stored.withColumns({c: shown.get(kind, F.col)(c).cast("string") for c, kind in others})
+
+
 def land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every CSV file in a lake and summarize it per service and month."""
     services = SERVICES.values()
@@ -124,6 +167,20 @@ def merge_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(spark, table.name, split_by=YELLOW.pickup)
 
 
+def merge_month_into_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the green and yellow files singly into database tables, and read both back stacked."""
+    database = default_database(spark)
+
+    def merged(service: Service) -> DataFrame:
+        table = DatabaseTripTable(scratch.new_name(service.name), service, database)
+        _load_each_month(spark, data_dir, table, merge_month)
+        trips = database.read(spark, table.name, split_by=service.pickup)
+        times = {service.pickup: "pickup_datetime", service.dropoff: "dropoff_datetime"}
+        return trips.select(F.lit(service.name).alias("service"), "*").withColumnsRenamed(times)
+
+    return union_all(map(merged, METERED))
+
+
 def import_archive(
     spark: SparkSession, data_dir: str, years: Sequence[int] = (2019, 2020)
 ) -> DataFrame:
@@ -174,28 +231,27 @@ def repartition_parquet(spark: SparkSession, data_dir: str, files: int = 4) -> D
     return spark.read.schema(trips.schema).parquet(folder)
 
 
-def _load_each_month(spark: SparkSession, data_dir: str, table: TripTable) -> DataFrame:
+def _load_each_month(spark: SparkSession, data_dir: str, table: TripTable, load: Callable) -> None:
+    """Load the files of a table's service one by one, and then the first once more."""
     folder = restore_files(spark, data_dir, table.service)
     months = [file.first_day for file in find_files(spark, folder)]
     table.create(spark)
     for month in months + months[:1]:
         try:
-            loading.load_month(spark, folder, table, month.year, month.month)
+            load(spark, folder, table, month.year, month.month)
         except loading.DamagedFileError as error:
             log.info("going on with the next month: %s", error)
-    return spark.table(table.name)
+
+
+def _totals(trips: DataFrame, key: str, count: str) -> DataFrame:
+    amount = F.sum(cents("total_amount")).alias("total_amount")
+    return trips.groupBy(key).agg(F.count("*").alias(count), amount)
 
 
 def _backfilled(
     spark: SparkSession, data_dir: str, months: tuple[str, str]
 ) -> tuple[list[TripTable], list[loading.FileOutcome]]:
-    database = scratch.new_database(spark)
-
-    def loaded_so_far(service: Service) -> TripTable:
-        table = TripTable(f"{database}.{service.table}", service)
-        table.insert(table.stamp(read_trips(spark, data_dir, service)))
-        return table
-
-    tables = side_by_side(spark, loaded_so_far, METERED)
+    history = {service: read_trips(spark, data_dir, service) for service in METERED}
+    tables = loading.start_tables(spark, history, scratch.new_database(spark))
     folder = restore_files(spark, data_dir, *METERED)
     return tables, loading.backfill(spark, folder, tables, *months)

@@ -1,6 +1,6 @@
 """The results of the loading jobs in DuckDB SQL."""
 
-from tripworks.functions.sql import cents, time_text, total, union, whole
+from tripworks.functions.sql import cents, number, time, time_text, total, union, whole
 from tripworks.schemas import GREEN, METERED, SERVICES, YELLOW, Service
 from tripworks.sources.sql import sound_files, typed_lines
 
@@ -27,16 +27,59 @@ def first_deliveries(lines: str, row_id: str) -> str:
     ) QUALIFY filename = min(filename) OVER (PARTITION BY unique_row_id)"""
 
 
-def _backfilled_rows(service: Service) -> str:
+def backfilled_rows(service: Service) -> str:
+    """Select the rows that a service's files add to its loaded trips."""
     return f"""
-    SELECT filename FROM ({first_deliveries(typed_lines(service), full_fingerprint(service))})
+    SELECT * FROM ({first_deliveries(typed_lines(service), full_fingerprint(service))})
     WHERE unique_row_id NOT IN (SELECT {full_fingerprint(service)} FROM {service.table})"""
 
 
+def _shown_as_inferred(name: str) -> str:
+    """Write a text column's values in the form of the narrowest type that fits them all."""
+    if name in (GREEN.pickup, GREEN.dropoff):
+        return f"{time(name)} AS {name}"
+    return f"""
+    CASE count({name}) OVER ()
+        WHEN count({whole(name)}) OVER () THEN ({whole(name)})::VARCHAR
+        WHEN count({number(name)}) OVER () THEN {cents(f"({number(name)})")}::VARCHAR
+        ELSE {name} END AS {name}"""
+
+
 LOAD_MONTH = first_deliveries(typed_lines(YELLOW), full_fingerprint(YELLOW))
 
 MERGE_INTO_DATABASE = LOAD_MONTH
 
+MERGE_MONTH_INTO_DATABASE = union(
+    f"""SELECT '{s.name}' AS service,
+               * RENAME ({s.pickup} AS pickup_datetime, {s.dropoff} AS dropoff_datetime)
+        FROM ({first_deliveries(typed_lines(s), full_fingerprint(s))})"""
+    for s in METERED
+)
+
+LOAD_CSV_INFERRED = f"""
+SELECT filename, {", ".join(map(_shown_as_inferred, GREEN.columns))}
+FROM ({typed_lines(GREEN, dict.fromkeys(GREEN.columns, "string"))}) WHERE fault IS NULL"""
+
+WITHDRAW_MONTH = f"""
+WITH trips AS (
+    SELECT filename, {cents("total_amount")} AS amount,
+           filename = min(filename) OVER same AS was_held,
+           filename = min(filename) FILTER (filename NOT LIKE '%2019-10%') OVER same AS is_held
+    FROM green_tripdata WINDOW same AS (PARTITION BY {full_fingerprint(GREEN)})
+)
+SELECT filename, count(*) FILTER (was_held) AS rows_before,
+       count(*) FILTER (was_held AND is_held IS NOT TRUE) AS rows_removed,
+       count(*) FILTER (is_held AND NOT was_held) AS rows_restored,
+       count(*) FILTER (is_held) AS rows_after, {total("if(is_held, amount, NULL)")} AS total_amount
+FROM trips GROUP BY filename"""
+
+COMPACT_TRIP_TABLE = f"""
+SELECT lpep_pickup_datetime::DATE AS pickup_date, count(DISTINCT filename) AS files_before,
+       least(files_before, ceil(count(*) / 1000000)::BIGINT) AS files_after,
+       files_after < files_before AS rewritten, count(*) AS row_count,
+       {total(cents("total_amount"))} AS total_amount
+FROM green_tripdata GROUP BY 1"""
+
 _WAREHOUSE_TYPES = {
     name: {"int": "bigint", "double": "decimal(18,2)"}.get(kind, kind)
     for name, kind in {**GREEN.columns, "trip_type": "string"}.items()
@@ -47,7 +90,7 @@ LOAD_MONTH_PARTITIONED = f"""
 SELECT *, lpep_pickup_datetime::DATE AS pickup_date
 FROM ({first_deliveries(_WAREHOUSE_LINES, f"unhex({fingerprint(GREEN)})")})"""
 
-_BACKFILLED_ROWS = union(map(_backfilled_rows, METERED))
+_BACKFILLED_ROWS = union(f"SELECT filename FROM ({backfilled_rows(s)})" for s in METERED)
 _METERED_LINES = union(f"SELECT filename, fault FROM ({typed_lines(s)})" for s in METERED)
 
 BACKFILL = f"""

@@ -1,7 +1,7 @@
 """A table of loaded trips, into which deliveries are merged by fingerprint."""
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +22,16 @@ from tripworks.operators.combine import (
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
+from tripworks.sources.rewrites import finish_rewrite
 from tripworks.sources.scratch import held_briefly
 from tripworks.sources.trip_files import month_of
 
 ROW_ID = "unique_row_id"
 
-# A table is flagged with the files whose rows are on their way into it.
+# A table is flagged with the files whose rows are on their way into it, and with the months whose
+# files were taken out again.
 _MERGING = "tripworks.merging"
+WITHDRAWN = "tripworks.withdrawn"
 
 _DAY_OF_ANY_TIME = r"(?=([0-9]{4}-[0-9]{2}-[0-9]{2}) )"
 
@@ -85,10 +88,11 @@ class TripTable:
         return month_start(time)
 
     def create(self, spark: SparkSession) -> None:
-        """Create the table unless it exists."""
+        """Create the table unless it exists, and complete any stopped withdrawal or compaction."""
         stamps = {ROW_ID: self.id_type, "filename": "string"}
         schema = StructType.fromDDL(ddl({**stamps, **self.columns, self.partition: "date"}))
         catalog.ensure_table(spark, self.name, schema, [self.partition], COLUMN_DESCRIPTIONS)
+        finish_rewrite(spark, self.name)
 
     def stamp(self, trips: DataFrame, *carried: str) -> DataFrame:
         """Give trips, which already name their file, their fingerprint and their partition.
@@ -163,7 +167,7 @@ class TripTable:
         catalog.add_partitions(spark, self.name, [self.partition], sizes)
         held = spark.table(self.name).where(catalog.in_partitions([self.partition], possible))
         resumed = files.keys() & catalog.flags(spark, self.name, _MERGING)
-        turn = month_number() if file_by_file else F.lit(0)
+        turn = _place_among(files) if file_by_file else F.lit(0)
         with held_briefly(_tally(stamped, held, resumed, turn, sizes.total())) as tallies:
             hot = hot_keys(tallies, ROW_ID, "copies", sizes.total())
             new_trips = _still_to_insert(stamped, held, resumed, turn, tallies, hot)
@@ -172,6 +176,8 @@ class TripTable:
             counts = catalog.append_table(
                 new_trips, self.name, [self.partition], sizes=sizes, counted=in_each
             )
+        months = {name.rpartition("_tripdata_")[2][:7] for name in files}
+        catalog.clear_flags(spark, self.name, WITHDRAWN, months)
         catalog.clear_flags(spark, self.name, _MERGING, files)
         return dict(zip(files, counts, strict=True))
 
@@ -210,6 +216,11 @@ def month_number() -> Column:
     return F.replace(month_of("filename"), F.lit("-")).cast("int")
 
 
+def _place_among(filenames: Iterable[str]) -> Column:
+    """Give a trip's file its place in name order, which also tells apart two files of one month."""
+    return F.array_position(F.lit(sorted(filenames)).cast("array<string>"), F.col("filename"))
+
+
 def _tally(
     trips: DataFrame, held: DataFrame, resumed_files: set[str], turn: Column, trip_count: int
 ) -> DataFrame:

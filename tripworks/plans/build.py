@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from tripworks.models import facts, marts, staging, zones
 from tripworks.plans.refresh import PARTITION_BY, with_month
@@ -82,6 +82,7 @@ def build_star_schema(
     *,
     enforce: bool = True,
     trial_rows: int | None = None,
+    on_check: Callable[[Row], object] = lambda result: None,
 ) -> list[ModelResult]:
     """Replace the staging views and the tables of a database, checking each before it is used.
 
@@ -89,13 +90,14 @@ def build_star_schema(
     built, but all that depend on it are skipped and keep their earlier content, unless `enforce`
     is off. Warnings stop nothing. A stopped build is resumed by running it again. For a quick
     trial, `trial_rows` cuts each metered staging view to that many trips, always the same ones.
+    `on_check` is given the result of each check.
     """
     spark = zone_list.sparkSession
     usable = {"zone_lookup": catalog.replace_table(zone_list, f"{database}.zone_lookup")}
     checks = model_checks(usable["zone_lookup"])
 
     def admit(name: str, kind: str, rows: DataFrame) -> ModelResult:
-        result = _inspect(name, kind, rows, checks.get(name, []))
+        result = _inspect(name, kind, rows, checks.get(name, []), on_check)
         if not (enforce and result.errors):
             usable[name] = rows
         return result
@@ -129,8 +131,12 @@ def _store(table: Table, rows: DataFrame, database: str) -> DataFrame:
     return catalog.replace_table(with_month(rows, table.monthly_by), name, PARTITION_BY)
 
 
-def _inspect(name: str, kind: str, rows: DataFrame, checks: Sequence[Check]) -> ModelResult:
+def _inspect(
+    name: str, kind: str, rows: DataFrame, checks: Sequence[Check], on_check: Callable
+) -> ModelResult:
     row_count = rows.count()
     report = run_checks(name, rows, checks).collect() if checks else []
+    for result in report:
+        on_check(result)
     statuses = Counter(check.status for check in report)
     return ModelResult(name, kind, BUILT, row_count, statuses[WARN], statuses[ERROR])

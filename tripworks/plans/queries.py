@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripworks.ingest.loading import start_tables
+from tripworks.ingest.queries import BACKFILL_MONTHS
 from tripworks.models.zones import read_zone_list, read_zones, restore_zone_file
-from tripworks.plans import build, refresh
+from tripworks.plans import build, chain, refresh
 from tripworks.schemas import METERED, SERVICES
 from tripworks.session import local_table
 from tripworks.sources import catalog, scratch
 from tripworks.sources.dataset import read_trips, table_sql
-from tripworks.sources.trip_files import month_of
+from tripworks.sources.trip_files import month_of, restore_files
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,18 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, results, build.RESULT_COLUMNS)
 
 
+def files_to_marts(
+    spark: SparkSession, data_dir: str, months: tuple[str, str] = BACKFILL_MONTHS
+) -> DataFrame:
+    """Extend the loaded trips by some files, rebuild and test the marts, and report each month."""
+    database = scratch.new_database(spark)
+    history = {service: read_trips(spark, data_dir, service) for service in METERED}
+    tables = start_tables(spark, history, database)
+    folder = restore_files(spark, data_dir, *METERED)
+    zone_list = read_zone_list(spark, restore_zone_file(spark, data_dir))
+    return chain.run_chain(folder, tables, zone_list, database, *months).months
+
+
 def refresh_revenue_incrementally(
     spark: SparkSession, data_dir: str, month: str = "2020-12"
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of the warehouse build and refresh in DuckDB SQL."""
 
-from tripworks.functions.sql import union
+from tripworks.functions.sql import total, union
+from tripworks.ingest.sql import backfilled_rows
 from tripworks.models import sql as models
 from tripworks.quality.sql import QUALITY_REPORT
 from tripworks.schemas import METERED
@@ -50,3 +51,34 @@ SELECT *, EXISTS (
     FROM ({_ARRIVALS}) WHERE label = service_type AND month IS NOT DISTINCT FROM revenue_month
 ) AS refreshed
 FROM ({models.MONTHLY_ZONE_REVENUE})"""
+
+_TARGETS = ", ".join(
+    f"{s.name}_target AS MATERIALIZED ({union([f'FROM {s.table}', backfilled_rows(s)])})"
+    for s in METERED
+)
+_LOADED_MONTHS = union(
+    f"""
+    SELECT '{s.label}' AS service_type, date_trunc('month', {s.pickup})::DATE AS pickup_month,
+           count(*) AS loaded_rows
+    FROM {s.table} GROUP BY ALL"""
+    for s in METERED
+)
+
+# The inner names hide the raw tables, so that the models read the extended ones.
+FILES_TO_MARTS = f"""
+WITH {_TARGETS}
+FROM (
+    WITH green_tripdata AS (FROM green_target), yellow_tripdata AS (FROM yellow_target)
+    SELECT l.*, coalesce(trips, 0) AS trips, revenue, p95 AS fare_p95, yoy_growth AS quarter_growth
+    FROM ({_LOADED_MONTHS}) l
+    LEFT JOIN (
+        SELECT service_type, revenue_month, sum(total_monthly_trips)::BIGINT AS trips,
+               {total("revenue_monthly_total_amount")} AS revenue
+        FROM ({models.MONTHLY_ZONE_REVENUE}) GROUP BY ALL
+    ) r ON r.service_type = l.service_type AND revenue_month IS NOT DISTINCT FROM pickup_month
+    LEFT JOIN ({models.MONTHLY_FARE_PERCENTILES}) f ON f.service_type = l.service_type
+        AND make_date(f.year, f.month, 1) IS NOT DISTINCT FROM pickup_month
+    LEFT JOIN ({models.QUARTERLY_REVENUE}) q ON q.service_type = l.service_type
+        AND q.year IS NOT DISTINCT FROM year(pickup_month)
+        AND q.quarter IS NOT DISTINCT FROM quarter(pickup_month)
+)"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.columns import evaluate_once, first_match
 from tripworks.functions.csv_text import field_count, split_fields
-from tripworks.functions.parsing import is_number, parse_time, whole_number
+from tripworks.functions.parsing import narrowest_type
 from tripworks.operators.combine import join_summary
 from tripworks.sources.scratch import materialize
 from tripworks.sources.trip_files import expected_fields, service_of
@@ -91,15 +91,7 @@ def infer_column_types(file_lines: DataFrame) -> DataFrame:
     def cells(rows: DataFrame) -> DataFrame:
         return rows.select("filename", "width", F.posexplode("fields"))
 
-    kind = first_match(
-        {
-            "empty": text == "",
-            "bigint": whole_number("col").isNotNull(),
-            "double": is_number("col"),
-            "timestamp": parse_time("col").isNotNull(),
-        },
-        default="string",
-    )
+    kind = F.when(text == "", "empty").otherwise(narrowest_type("col"))
     tallies = (
         cells(lines.where("is_data"))
         .groupBy(*place, kind.alias("kind"))

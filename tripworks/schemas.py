@@ -155,6 +155,13 @@ ARCHIVE_COLUMNS: Columns = {
 FILE_LINE_COLUMNS: Columns = {"filename": "string", "line_no": "bigint", "line_bytes": "binary"}
 MESSAGE_COLUMNS: Columns = {"msg_id": "bigint", "payload": "string"}
 DOCUMENT_COLUMNS: Columns = {"doc_id": "bigint", "body": "string"}
+PRODUCT_COLUMNS: Columns = {
+    "id": "bigint",
+    "title": "string",
+    "category": "string",
+    "brand": "string",
+    "price": CENTS,
+}
 
 # The columns that file headers and JSON messages spell with capitals.
 PUBLISHED_SPELLING = {

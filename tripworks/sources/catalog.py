@@ -117,8 +117,11 @@ def append_table(
     return written.get["counts"] if counted else []
 
 
-def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions for which the frame has rows and leave all others as they are."""
+def overwrite_partitions(rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the partitions for which the frame has rows and leave all others as they are.
+
+    Without `partition_by` the rows are not `spread`, and each task writes those that it holds.
+    """
     with configured(rows.sparkSession, {**_SPREAD_SMALL_WRITES, **_ONLY_WRITTEN_PARTITIONS}):
         _laid_out(rows, name, partition_by).write.insertInto(name, overwrite=True)
 
@@ -177,6 +180,12 @@ def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> set[Partition
     return set(partition_sizes(rows, partition_by))
 
 
+def partition_columns(spark: SparkSession, name: str) -> list[str]:
+    """Return the columns by which a table is partitioned."""
+    described = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {identifier(name)}").collect()]
+    return described[described.index("# col_name") + 1 :] if "# col_name" in described else []
+
+
 def stored_partitions(spark: SparkSession, name: str) -> set[Partition]:
     """List the partitions of a table that has no null in its partition columns."""
     paths = (row[0] for row in spark.sql(f"SHOW PARTITIONS {identifier(name)}").collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.columns import evaluate_once
 from tripworks.functions.csv_text import split_fields, strip_invalid_utf8
-from tripworks.functions.macro import let, quoted
+from tripworks.functions.macro import Macro, let, literal, quoted
 from tripworks.functions.parsing import INTEGER_TYPES, is_number, parse_as
 from tripworks.schemas import TIME, Columns
 
@@ -75,6 +75,22 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("fault IS NOT NULL").select("filename", "fault", "line_bytes")
 
 
+@Macro
+def faulty_column(line: str, columns: Columns) -> str:
+    """Name the first column that a short line lacks, or else the leftmost unreadable one.
+
+    The name is null for a line that is sound, isn't UTF-8 or has too many fields.
+    """
+    unreadable = " ".join(
+        f"WHEN {_is_unreadable(name, position, sql_type)} THEN {literal(name)}"
+        for position, (name, sql_type) in enumerate(columns.items())
+        if sql_type != "string"
+    )
+    missing = f"get(array({', '.join(map(literal, columns))}), size(fields))"
+    name = f"CASE WHEN size(fields) != {len(columns)} THEN {missing} {unreadable} END"
+    return _with_values(f"try_validate_utf8({line})", columns, name)
+
+
 def _parse(lines: DataFrame, line: str, columns: Columns, fault: str) -> DataFrame:
     others = [quoted(name) for name in lines.columns if name != "line"]
     return lines.selectExpr("*", _judged(line, columns, fault)).selectExpr(*others, *_PARSED)
@@ -82,13 +98,17 @@ def _parse(lines: DataFrame, line: str, columns: Columns, fault: str) -> DataFra
 
 def _judged(line: str, columns: Columns, fault: str) -> str:
     """Type each line once. The `fault` expression can use its `fields` and their `typed` values."""
+    judged = _with_values(line, columns, f"named_struct('typed', typed, 'fault', {fault})")
+    return f"inline(array({judged}))"
+
+
+def _with_values(line: str, columns: Columns, body: str) -> str:
     fields = f"transform({split_fields.sql(line)}, text -> IF(text = '', NULL, text))"
     typed = ", ".join(
         f"{parse_as.sql(f'get(fields, {position})', sql_type)} AS {quoted(name)}"
         for position, (name, sql_type) in enumerate(columns.items())
     )
-    judged = let.sql("typed", f"struct({typed})", f"named_struct('typed', typed, 'fault', {fault})")
-    return f"inline(array({let.sql('fields', fields, judged)}))"
+    return let.sql("fields", fields, let.sql("typed", f"struct({typed})", body))
 
 
 def _first_fault(columns: Columns, extra_fields: bool) -> str:

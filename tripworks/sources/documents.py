@@ -1,14 +1,35 @@
 """Whole JSON documents that hold an array of records, such as downloaded catalogue pages."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.json_text import STRICT, quote_numbers, with_json_array, with_json_object
+from tripworks.functions.columns import evaluate_once, first_match
+from tripworks.functions.json_text import (
+    NUMBER_TAG,
+    STRICT,
+    TEXT_TAG,
+    quote_numbers,
+    tag_scalars,
+    with_json_array,
+    with_json_object,
+)
+from tripworks.functions.macro import let, literal, quoted
+from tripworks.functions.parsing import parse_as
+from tripworks.schemas import Columns, ddl
+from tripworks.sources.catalog import replace_table
+
+log = logging.getLogger(__name__)
 
 ABSENT = "N/A"
 
+RECORD = "record"
+NOT_OBJECT = "not_object"
+EMPTY = "empty"
+UNREADABLE = "unreadable"
+
 _FULL_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 # Two of the code points that Unicode reserves for use inside a program. While a document is taken
@@ -66,6 +87,47 @@ def count_records(documents: DataFrame, array_key: str) -> DataFrame:
     return parsed.select("doc_id", F.array_size(objects).cast("bigint").alias(array_key))
 
 
+def array_elements(documents: DataFrame, columns: Columns) -> DataFrame:
+    """Return a typed row for each element of the documents whose whole body is one array.
+
+    A row has `doc_id`, the element's `ordinal` from 1, a `status` and the `columns`, taken from the
+    element's own keys. Text columns take only JSON strings, and the others numbers or strings; any
+    other value is null. The status is `RECORD` for an object and `NOT_OBJECT` for other elements.
+    An `EMPTY` array and an `UNREADABLE` body get one row with ordinal 0, so no document is lost.
+    """
+
+    def typed(name: str, sql_type: str) -> Column:
+        value = f"record.{quoted(TEXT_TAG + name)}"
+        tags = [TEXT_TAG] if sql_type == "string" else [TEXT_TAG, NUMBER_TAG]
+        fits = f"left({value}, 1) IN ({', '.join(map(literal, tags))})"
+        text = f"IF({fits}, substring({value}, 2), NULL)"
+        return let("text", text, parse_as.sql("text", sql_type)).alias(name)
+
+    is_object = F.col("col").startswith("{")
+    keys = ddl({TEXT_TAG + name: "string" for name in columns})
+    cases = {UNREADABLE: F.col("unreadable"), EMPTY: F.isnull("pos"), RECORD: is_object}
+    return (
+        with_json_array(documents.select("doc_id", "body"), "items", tag_scalars("body"))
+        .withColumn("unreadable", F.isnull("items"))
+        .select("doc_id", "unreadable", F.posexplode_outer("items"))
+        .withColumn("record", evaluate_once(F.from_json(F.when(is_object, F.col("col")), keys)))
+        .select(
+            "doc_id",
+            F.coalesce(F.col("pos") + 1, F.lit(0)).alias("ordinal"),
+            first_match(cases, default=NOT_OBJECT).alias("status"),
+            *(typed(name, sql_type) for name, sql_type in columns.items()),
+        )
+    )
+
+
+def load_arrays(documents: DataFrame, columns: Columns, table: str) -> DataFrame:
+    """Replace a table by the documents' `array_elements` and return it; warn of unreadable ones."""
+    stored = replace_table(array_elements(documents, columns), table)
+    if unreadable := stored.where(F.col("status") == UNREADABLE).count():
+        log.warning("%d documents are unreadable; see their status in %s", unreadable, table)
+    return stored
+
+
 def write_records(records: DataFrame, path: str) -> DataFrame:
     """Write records to a new folder as JSON lines, nulls included, and return them as stored."""
     records.write.option("timestampNTZFormat", _FULL_TIME).json(path, ignoreNullFields=False)

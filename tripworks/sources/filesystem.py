@@ -91,6 +91,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Read the first bytes of a file, unpacked if its name ends like that of a packed one."""
+    store, location = locate(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(store.getConf())
+    codec = codecs.getCodec(location)
+    raw = store.open(location)
+    with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def set_modified(spark: SparkSession, path: str, millis: int) -> None:
     """Set a file's modification time, on stores that allow it."""
     store, location = locate(spark, path)

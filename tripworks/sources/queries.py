@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.schemas import FHV, GREEN, YELLOW, Service
-from tripworks.sources import csv_rows, documents, parquet_files, scratch, seeds
+from tripworks.schemas import FHV, GREEN, METERED, SERVICES, YELLOW, Service
+from tripworks.sources import csv_rows, documents, external, parquet_files, scratch, seeds
 from tripworks.sources.catalog import publish_view, replace_view
 from tripworks.sources.dataset import read_table, read_trips, table_path
 from tripworks.sources.jdbc import default_database
+from tripworks.sources.strict import report_on_files
 from tripworks.sources.trip_files import data_lines_sql, find_files, read_data_lines, restore_files
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,12 @@ def read_csv_typed(spark: SparkSession, data_dir: str, strict: bool = False) ->
     return parsed.withColumn("file_refused", F.col("filename").isin(*refused))
 
 
+def read_csv_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every monthly file strictly, and say where and why each damaged one failed."""
+    folder = restore_files(spark, data_dir, *SERVICES.values())
+    return report_on_files(spark, find_files(spark, folder))
+
+
 def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the gzipped green files and return every sound line as a typed row."""
     return csv_rows.sound_rows(csv_rows.parse_typed(_lines(spark, data_dir, GREEN), GREEN.columns))
@@ -68,6 +75,16 @@ def external_csv_table(spark: SparkSession, data_dir: str, strict: bool = False)
     return replace_view(spark, scratch.new_table_name(spark, "green_files"), query)
 
 
+def catalog_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register each green and yellow file as a table, and summarize them from another session."""
+    database = scratch.new_database(spark)
+    files = find_files(spark, restore_files(spark, data_dir, *METERED))
+    names = external.register_months(spark, files, database)
+    path = scratch.new_path(spark, "summary")
+    external.summarize_months(spark.newSession(), database, names).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def lines_with_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp each line of the yellow files with the unpacked name of its file."""
     files = find_files(spark, restore_files(spark, data_dir, YELLOW))

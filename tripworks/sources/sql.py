@@ -1,7 +1,7 @@
 """The results of the file queries in DuckDB SQL."""
 
-from tripworks.functions.sql import typed
-from tripworks.schemas import FHV, GREEN, YELLOW, Columns, Service
+from tripworks.functions.sql import cents, total, typed, union
+from tripworks.schemas import FHV, GREEN, METERED, SERVICES, YELLOW, Columns, Service
 
 SPLIT_LINES = """
 SELECT filename, line_no, line_bytes, split_part(filename, '_', 1) AS service,
@@ -66,6 +66,56 @@ def product_fields(*names: str) -> str:
     ) WHERE json_type(product) = 'OBJECT'"""
 
 
+def _line_faults(service: Service) -> str:
+    """Select a service's data lines with their `fault` and the column that is to blame."""
+    width = len(service.columns)
+    unreadable = " ".join(
+        f"WHEN fields[{i}] <> '' AND ({typed(f'fields[{i}]', kind)}) IS NULL THEN '{name}'"
+        for i, (name, kind) in enumerate(service.columns.items(), start=1)
+    )
+    return f"""
+    SELECT filename, line_no, CASE {unreadable} END AS unreadable,
+           CASE WHEN NOT is_utf8 THEN 'encoding' WHEN len(fields) < {width} THEN 'short'
+                WHEN len(fields) > {width} THEN 'long' WHEN unreadable IS NOT NULL THEN 'value'
+           END AS fault,
+           CASE fault WHEN 'short' THEN {list(service.columns)}[len(fields) + 1]
+                      WHEN 'value' THEN unreadable END AS column_name
+    FROM ({SPLIT_LINES}) WHERE is_data AND service = '{service.name}'"""
+
+
+READ_CSV_STRICT = f"""
+WITH judged AS ({union(map(_line_faults, SERVICES.values()))}), placed AS (
+    SELECT filename, line_no, (min(line_no) OVER so_far > 1)::INT AS blank_header,
+           blank_header + row_number() OVER so_far AS line_number,
+           (blank_header + sum(size) OVER so_far - size)::BIGINT AS byte_offset
+    FROM (SELECT *, octet_length(line_bytes) + 1 AS size FROM trip_file_lines)
+    WINDOW so_far AS (PARTITION BY filename ORDER BY line_no)
+), first_faults AS (
+    SELECT * FROM judged JOIN placed USING (filename, line_no) WHERE fault IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY line_no) = 1
+)
+SELECT filename, if(fault IS NULL, 'read', 'failed') AS status,
+       if(fault IS NULL, coalesce(lines, 0), 0) AS row_count,
+       fault, line_number, byte_offset, column_name
+FROM (SELECT DISTINCT filename FROM trip_file_lines)
+LEFT JOIN (SELECT filename, count(*) AS lines FROM judged GROUP BY ALL) USING (filename)
+LEFT JOIN first_faults USING (filename)"""
+
+_METERED_ROWS = union(
+    f"""SELECT filename, fault IS NULL AS sound, {s.pickup} AS pickup,
+               if(sound, {cents("total_amount")}, NULL) AS amount
+        FROM ({typed_lines(s, extra_fields=True)})"""
+    for s in METERED
+)
+
+CATALOG_MONTHLY_FILES = f"""
+SELECT replace(split_part(filename, '.', 1), '-', '_') || '_ext' AS table_name,
+       count(*) FILTER (sound) AS sound_rows, count(*) FILTER (NOT sound) AS error_rows,
+       min(pickup) FILTER (sound) AS first_pickup, max(pickup) FILTER (sound) AS last_pickup,
+       {total("amount")} AS total_amount
+FROM (SELECT DISTINCT filename FROM trip_file_lines WHERE filename NOT LIKE 'fhv%')
+LEFT JOIN ({_METERED_ROWS}) USING (filename) GROUP BY 1"""
+
 READ_CSV_TYPED = f"""
 SELECT *, count(fault) OVER (PARTITION BY filename) > 0 AS file_refused
 FROM ({typed_lines(YELLOW)})"""

@@ -6,6 +6,7 @@ file cut into parts, in name order.
 """
 
 import re
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +28,7 @@ FILE_NAME = rf"({'|'.join(SERVICES)})_tripdata_(\d{{4}}-\d{{2}})\.csv(?:\.gz)?"
 # The lower 33 bits of `monotonically_increasing_id` number the rows of a task.
 _ROWS_PER_TASK = 1 << 33
 _CHUNK_LINES = 2048
+_HEADER_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -134,6 +136,16 @@ def read_header(spark: SparkSession, file: TripFile) -> list[str]:
     return [] if first is None else first[0]
 
 
+def framing_bytes(spark: SparkSession, file: TripFile) -> tuple[int, int]:
+    """Return the sizes of what Spark's reader hides: a file's byte order mark and its line ends.
+
+    All lines are taken to end like the first.
+    """
+    start = filesystem.read_start(spark, file.parts[0], _HEADER_BYTES)
+    mark = len(BOM_UTF8) if start.startswith(BOM_UTF8) else 0
+    return mark, 2 if re.match(rb"[^\r\n]*\r\n", start) else 1
+
+
 def read_file_lines(spark: SparkSession, files: Sequence[TripFile]) -> DataFrame:
     """Read every line of some files as (`filename`, `line_no`, `line_bytes`), for auditing.
 

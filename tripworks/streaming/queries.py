@@ -15,11 +15,12 @@ from tripworks.schemas import GREEN, METERED, TIME, Columns
 from tripworks.sources import scratch
 from tripworks.sources.csv_rows import parse_strings
 from tripworks.sources.dataset import TOPICS, read_table, read_trips
+from tripworks.sources.jdbc import default_database
 from tripworks.sources.trip_files import find_files, read_data_lines, restore_files
 from tripworks.streaming import jobs, lateness, messages
 from tripworks.streaming.arrivals import load_arriving_files
 from tripworks.streaming.runs import Backlog
-from tripworks.streaming.sinks import TableSink
+from tripworks.streaming.sinks import DatabaseSink, TableSink
 from tripworks.streaming.topics import FolderTopic, Topic, replayed_topic, stored_topic
 
 
@@ -38,6 +39,18 @@ def tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drained(spark, jobs.count_per_window, stored_topic(data_dir, "event_messages"))
 
 
+def stream_counts_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the counts per minute and value in a keyed database table, and replay the topic into it.
+
+    The replay starts without the first run's progress, and replaces rows instead of adding any.
+    """
+    topic = stored_topic(data_dir, "event_messages")
+    sink = DatabaseSink(default_database(spark), scratch.new_name("counts"), "event_hour")
+    for run in (new_backlog_run(spark), new_backlog_run(spark)):
+        jobs.count_per_window(spark, topic, sink, run)
+    return sink.read(spark)
+
+
 def drop_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events per minute and value, apart for those that came after the minute closed."""
     topic = replayed_topic(spark, data_dir, "event_messages")

@@ -57,6 +57,8 @@ TUMBLING_COUNTS = f"""
 SELECT date_trunc('minute', event_timestamp) AS event_hour, test_data, count(*) AS num_hits
 FROM ({EVENTS}) WHERE event_timestamp IS NOT NULL GROUP BY ALL"""
 
+STREAM_COUNTS_TO_DATABASE = TUMBLING_COUNTS
+
 DROP_LATE_ROWS = f"""
 SELECT event_hour, test_data, count(*) FILTER (late IS NOT TRUE) AS num_hits,
        count(*) FILTER (late) AS late_hits
