@@ -9,7 +9,12 @@ from tests.builders import bag
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes
 from tripworks.llm import queries
-from tripworks.llm.embeddings import GridJoin, close_intervals, similar_vector_groups
+from tripworks.llm.embeddings import (
+    GridJoin,
+    close_intervals,
+    deal_to_block_pairs,
+    similar_vector_groups,
+)
 from tripworks.session import local_table
 
 COLUMNS = {"vec_id": "bigint", "embedding": "array<double>", "label": "int"}
@@ -35,6 +40,21 @@ def test_distant_intervals_are_skipped():
     assert len(pairs) == 32 + 31
 
 
+def test_a_point_meets_another_block_only_near_its_box_and_in_its_spaces(spark):
+    rows = [(1, 0, 6, [1.0]), (2, 0, 7, [0.0]), (3, 0, 7, [0.9]), (4, 1, 7, [1.0])]
+    rows += [(5, 1, 7, [2.0]), (6, 2, 7, [3.0])]
+    columns = {"node": "bigint", "block": "bigint", "space": "bigint", "place": "array<double>"}
+    dealt = deal_to_block_pairs(local_table(spark, rows, columns), GridJoin(dimensions=1))
+    at_home = {(block, block, node): 1 for node, block, _, _ in rows}
+    assert bag(dealt, "left", "right", "node") == at_home | {(0, 1, 3): 1, (0, 1, 4): 1}
+
+
+@pytest.mark.parametrize("cut", [0, 3])
+def test_an_empty_interval_meets_nothing(cut):
+    intervals = slice(0, cut), slice(cut, 3)
+    assert not list(close_intervals(np.zeros(3), np.zeros((3, 1)), *intervals, epsilon=0.2))
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(key, vector, 1) for key, vector in enumerate(unusable * 2, start=100)]

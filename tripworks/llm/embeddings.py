@@ -5,7 +5,8 @@ in a grid of that width over the leading principal dimensions. Two intervals of
 joined by splitting them, and a pair of parts is skipped if the boxes around them are more than
 epsilon apart. A projection never lengthens a distance, so no link is lost.
 
-Spark does the recursion down to pairs of blocks, and a task continues it within one such pair.
+Spark does the recursion down to pairs of blocks, and a task continues it within one such pair. It
+is sent only those vectors of either block that lie within epsilon of the other block's box.
 """
 
 import math
@@ -155,15 +156,20 @@ def _in_grid_order(points: DataFrame, join: GridJoin) -> DataFrame:
     return ranked.withColumn("block", F.shiftright("rank", 33) * stride + in_partition)
 
 
-def _close_blocks(points: DataFrame, join: GridJoin) -> DataFrame:
-    """Split the whole sequence, level by level, into the (`left`, `right`) blocks that may link."""
+def _block_boxes(points: DataFrame, join: GridJoin) -> DataFrame:
+    """Give each `block` the bounds of its spaces and of each of its principal coordinates."""
     axes = {"space": F.col("space")} | {str(k): F.col("place")[k] for k in range(join.dimensions)}
-    blocks = scratch.materialize(
+    return scratch.materialize(
         points.groupBy("block").agg(
             *(F.min(value).alias(f"low_{axis}") for axis, value in axes.items()),
             *(F.max(value).alias(f"high_{axis}") for axis, value in axes.items()),
         )
     )
+
+
+def _close_blocks(blocks: DataFrame, join: GridJoin) -> DataFrame:
+    """Split the whole sequence, level by level, into the (`left`, `right`) blocks that may link."""
+    axes = ["space", *range(join.dimensions)]
     box = F.struct(
         *(F.min(f"low_{axis}").alias(f"low_{axis}") for axis in axes),
         *(F.max(f"high_{axis}").alias(f"high_{axis}") for axis in axes),
@@ -192,13 +198,31 @@ def _close_blocks(points: DataFrame, join: GridJoin) -> DataFrame:
     return scratch.materialize(pairs)
 
 
+def deal_to_block_pairs(points: DataFrame, join: GridJoin) -> DataFrame:
+    """Copy each point to those (`left`, `right`) pairs of its `block` in which it may have a link.
+
+    Two boxes often touch where few of their points lie. So each point's `space` and `place` are
+    measured against the other block's box before the point is shuffled.
+    """
+    boxes = _block_boxes(points, join)
+    facing = (
+        _close_blocks(boxes, join)
+        .selectExpr("*", "explode(array_distinct(array(left, right))) AS block")
+        .selectExpr("*", "left + right - block AS other")
+        .join(boxes.withColumnRenamed("block", "other"), "other")
+    )
+    squared_gaps = " + ".join(
+        f"pow(greatest(low_{k} - place[{k}], place[{k}] - high_{k}, 0), 2)"
+        for k in range(join.dimensions)
+    )
+    may_link = f"space BETWEEN low_space AND high_space AND {squared_gaps} <= {join.epsilon**2}D"
+    return points.join(facing, "block").where(may_link).select("left", "right", *points.columns)
+
+
 def _join_blocks(points: DataFrame, join: GridJoin) -> DataFrame:
     """For each pair of close blocks, give each point with links there their number and a root."""
-    sides = _close_blocks(points, join).selectExpr(
-        "*", "explode(array_distinct(array(left, right))) AS block"
-    )
     return (
-        points.join(sides, "block")
+        deal_to_block_pairs(points, join)
         .groupBy("left", "right")
         .applyInArrow(
             lambda pair: _join_pair(pair, join),
@@ -213,8 +237,8 @@ def _join_pair(pair: pa.Table, join: GridJoin) -> pa.Table:
     vectors = _as_matrix(stored, pc.max(pc.list_value_length(stored)).as_py())
     places = _as_matrix(pair["place"].combine_chunks(), join.dimensions)
     spaces, copies, block = (pair[name].to_numpy() for name in ("space", "copies", "block"))
-    left = slice(0, np.searchsorted(block, block[0], "right"))
-    right = slice(np.searchsorted(block, block[-1]), len(block))
+    left = slice(0, np.searchsorted(block, pair["left"][0].as_py(), "right"))
+    right = slice(np.searchsorted(block, pair["right"][0].as_py()), len(block))
 
     links = np.zeros(len(pair), np.int64)
     roots = order = np.arange(len(pair))
@@ -234,9 +258,11 @@ def close_intervals(
     spaces: np.ndarray, places: np.ndarray, one: slice, other: slice, epsilon: float
 ) -> Iterator[tuple[slice, slice]]:
     """Halve two intervals of a sorted sequence into the short pairs that may hold a link."""
+    first, second = places[one], places[other]
+    if not (len(first) and len(second)):
+        return
     if one.start >= other.stop or spaces[one.stop - 1] < spaces[other.start]:
         return
-    first, second = places[one], places[other]
     gaps = np.maximum(first.min(0) - second.max(0), second.min(0) - first.max(0)).clip(0)
     if gaps @ gaps > epsilon**2:
         return
