@@ -12,19 +12,17 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.amounts import cents
 from tripworks.operators.combine import union_all
-from tripworks.schemas import CENTS_TOTAL, SERVICES, TIME, Columns
+from tripworks.schemas import CENTS, SERVICES, TIME, Columns
 from tripworks.session import local_table
 from tripworks.sources.catalog import replace_view
 from tripworks.sources.csv_rows import typed_sql
 from tripworks.sources.trip_files import TripFile, data_lines_sql
 
-SUMMARY_COLUMNS: Columns = {
+_LINE_COLUMNS: Columns = {
     "table_name": "string",
-    "sound_rows": "bigint",
-    "error_rows": "bigint",
-    "first_pickup": TIME,
-    "last_pickup": TIME,
-    "total_amount": CENTS_TOTAL,
+    "is_sound": "boolean",
+    "pickup": TIME,
+    "amount": CENTS,
 }
 
 
@@ -46,16 +44,25 @@ def register_months(spark: SparkSession, files: Iterable[TripFile], database: st
 def summarize_months(spark: SparkSession, database: str, names: Sequence[str]) -> DataFrame:
     """Count the sound and bad rows of registered green and yellow tables; total the sound ones."""
 
-    def summary(name: str) -> DataFrame:
+    def lines(name: str) -> DataFrame:
         sound = F.isnull("fault")
-        pickup = F.when(sound, F.col(SERVICES[name.partition("_")[0]].pickup))
-        return spark.table(f"{database}.{name}").agg(
+        return spark.table(f"{database}.{name}").select(
             F.lit(name).alias("table_name"),
-            F.count_if(sound).alias("sound_rows"),
-            F.count("fault").alias("error_rows"),
-            F.min(pickup).alias("first_pickup"),
-            F.max(pickup).alias("last_pickup"),
-            F.sum(F.when(sound, cents("total_amount"))).alias("total_amount"),
+            sound.alias("is_sound"),
+            F.when(sound, F.col(SERVICES[name.partition("_")[0]].pickup)).alias("pickup"),
+            F.when(sound, cents("total_amount")).alias("amount"),
         )
 
-    return union_all([local_table(spark, [], SUMMARY_COLUMNS), *map(summary, names)])
+    # A row of nulls counts for nothing, but gives even an empty table its group.
+    blanks = local_table(spark, [(name, None, None, None) for name in names], _LINE_COLUMNS)
+    return (
+        union_all([blanks, *map(lines, dict.fromkeys(names))])
+        .groupBy("table_name")
+        .agg(
+            F.count_if("is_sound").alias("sound_rows"),
+            F.count_if(~F.col("is_sound")).alias("error_rows"),
+            F.min("pickup").alias("first_pickup"),
+            F.max("pickup").alias("last_pickup"),
+            F.sum("amount").alias("total_amount"),
+        )
+    )
