@@ -68,6 +68,23 @@ def test_without_a_toxic_text_to_learn_from_nothing_is_removed(spark, given):
     assert remove_toxic(docs, fit_from_labels(docs.limit(7 * bool(given)), labels)).count() == 7
 
 
+@pytest.mark.parametrize("labelled", [1000, 1500], ids=["copies unlabelled", "copies labelled"])
+def test_a_toxic_text_that_fills_a_third_of_the_rows_counts_once(spark, labelled):
+    seeds = [*range(1000), *[0] * 500]
+    docs = numbered(spark, [prose(i) if i % 5 else abusive(i) for i in seeds])
+    given = [(key, int(seeds[key] % 5 == 0)) for key in range(0, labelled, 2)]
+    labels = local_table(spark, given, {"doc_id": "bigint", "toxic": "int"})
+
+    def scores(corpus):
+        fitted = fit_from_labels(corpus, labels, max_positives=100)
+        return by_id(score_toxicity(docs, fitted), "score")
+
+    with_copies = scores(docs)
+    assert sum(score >= 0.5 for score in with_copies) == 700
+    assert [score >= 0.5 for score in with_copies] == [i % 5 == 0 for i in seeds]
+    assert with_copies == pytest.approx(scores(docs.where("doc_id < 1000")))
+
+
 def test_held_out_sample_documents_are_judged_rightly(spark, large_data_dir):
     scores = queries.toxicity_scores(spark, large_data_dir)
     judged = scores.join(queries.read(spark, large_data_dir, "labels"), "doc_id").collect()

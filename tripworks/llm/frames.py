@@ -69,6 +69,18 @@ def unlisted(rows: DataFrame, narrow: DataFrame, keys: Mapping[str, Column]) ->
     return _join_packed(rows, narrow, keys, "left_anti")[0]
 
 
+def different_texts(docs: DataFrame, text_column: str) -> DataFrame:
+    """Return every non-null text once, as the column `text`.
+
+    Only hashes and the texts that have copies are shuffled, as long as those texts are few.
+    """
+    texts = docs.select(column(text_column).alias("text")).dropna()
+    keys = {"hash": F.xxhash64("text")}
+    counted = texts.groupBy(keys["hash"].alias("hash")).count()
+    copied = scratch.materialize(counted.where(F.col("count") > 1).select("hash"))
+    return unlisted(texts, copied, keys).union(listed(texts, copied, keys).distinct())
+
+
 def sample_texts(docs: DataFrame, text_column: str, most: int) -> DataFrame:
     """Draw at most `most` different texts by their hashes, as the column `text`.
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.llm.boosting import sigmoid
-from tripworks.llm.frames import column, sample_texts, share_package
-from tripworks.llm.labels import agreed_labels, labelled_texts
+from tripworks.llm.frames import column, different_texts, listed, sample_texts, share_package
+from tripworks.llm.labels import agreed_labels
 from tripworks.llm.positive_unlabelled import Descent, SparseRows, fit_positive_unlabelled
 from tripworks.llm.texts import (
     Texts,
@@ -120,6 +120,7 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from toxic texts and from a corpus in which the share `prior` is thought to be toxic.
 
+    Copies of a text count once throughout, so `prior` is a share of the different texts.
     The `max_terms` features are chosen by counts over all unlabelled texts. Their weights are
     fitted on at most `max_positives` and `max_unlabelled` different texts. Null texts are ignored,
     and if either side has no text the model gives every text the prior.
@@ -127,9 +128,9 @@ def fit_toxicity_model(
     if not 0 < prior < 1:
         raise ValueError("prior must lie between 0 and 1")
     with scratch.held_briefly(sample_texts(positives, text_column, max_positives)) as examples:
-        corpus = unlabelled.select(column(text_column).alias("text")).dropna()
+        corpus = different_texts(unlabelled, text_column)
         lexicon = _telling_terms(examples, corpus, prior, max_terms)
-        sides = (examples, sample_texts(corpus, "text", max_unlabelled))
+        sides = (examples, sample_texts(unlabelled, text_column, max_unlabelled))
         features, is_positive = _training_rows(lexicon, *sides)
     return ToxicityModel(lexicon, *fit_positive_unlabelled(features, is_positive, prior, descent))
 
@@ -147,12 +148,14 @@ def fit_from_labels(
 
     Labels of 0 serve only to estimate the prior, so the labelled documents should be a fair sample.
     Null and contradictory labels are ignored. Without any label of 1, no text reaches `THRESHOLD`.
+    Copies of a text count once, as toxic if any of them is labelled 1.
     """
-    agreed = agreed_labels(labels, label_column, id_column)
-    toxic, labelled = agreed.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
-    confirmed = agreed.where("label = 1")
-    positives = labelled_texts(docs, confirmed, max_positives, id_column, text_column)
-    corpus = docs.select(column(text_column).alias("text"))
+    agreed = scratch.materialize(agreed_labels(labels, label_column, id_column))
+    corpus = docs.select(column(id_column).alias("id"), column(text_column).alias("text"))
+    hashes = corpus.dropna().select("id", F.xxhash64("text").alias("hash"))
+    per_text = hashes.join(agreed, "id").groupBy("hash").agg(F.max("label").alias("label"))
+    toxic, labelled = per_text.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+    positives = listed(corpus, agreed.where("label = 1"), {"id": F.col("id")})
     prior = (toxic + 0.1) / (labelled + 1)
     return fit_toxicity_model(positives, corpus, prior, "text", max_positives, max_unlabelled)
 
@@ -246,8 +249,8 @@ def _training_rows(
     both = examples.withColumn("is_positive", F.lit(True)).union(
         unlabelled.withColumn("is_positive", F.lit(False))
     )
-    listed = map_texts(F.col("text"), entries, "array<struct<number: int, value: float>>")
-    table = both.select("is_positive", F.xxhash64("text").alias("draw"), listed.alias("entries"))
+    found = map_texts(F.col("text"), entries, "array<struct<number: int, value: float>>")
+    table = both.select("is_positive", F.xxhash64("text").alias("draw"), found.alias("entries"))
     table = table.toArrow().sort_by([("is_positive", "ascending"), ("draw", "ascending")])
     lists = table["entries"].combine_chunks()
     numbers, values = (field.to_numpy() for field in lists.flatten().flatten())
