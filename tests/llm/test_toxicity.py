@@ -85,6 +85,16 @@ def test_a_toxic_text_that_fills_a_third_of_the_rows_counts_once(spark, labelled
     assert with_copies == pytest.approx(scores(docs.where("doc_id < 1000")))
 
 
+def test_a_rare_insult_is_chosen_however_many_ordinary_terms_are_more_common(spark):
+    ordinary = prose(0, 300)
+    texts = [f"{ordinary} {i}" if i % 5 else f"{ordinary} {i} grolk" for i in range(200)]
+    docs = numbered(spark, texts)
+    fitted = fit_toxicity_model(numbered(spark, [*texts[::5], ordinary]), docs, 0.2, max_terms=2)
+    assert len(fitted.lexicon.terms) == 2
+    scores = by_id(score_toxicity(docs, fitted), "score")
+    assert [score >= 0.5 for score in scores] == [i % 5 == 0 for i in range(200)]
+
+
 def test_held_out_sample_documents_are_judged_rightly(spark, large_data_dir):
     scores = queries.toxicity_scores(spark, large_data_dir)
     judged = scores.join(queries.read(spark, large_data_dir, "labels"), "doc_id").collect()

@@ -8,6 +8,7 @@ by non-negative positive-unlabelled learning.
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ PASSAGE_WORDS = 400
 
 _SMOOTHING_WORDS = 100
 _STEM_BYTES = (4, 5, 6, 7, 8)
-_CANDIDATES_PER_TERM = 100
+_BLOCKS_PER_SUM = 16
 # A term must occur in so many examples, point so far from the prior towards certain toxicity, and
 # be more common there than chance allows by so large a log-likelihood ratio.
 _MIN_EXAMPLES = 2
@@ -190,50 +191,45 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _telling_terms(examples: DataFrame, corpus: DataFrame, prior: float, most: int) -> Lexicon:
     """Choose the terms whose frequency among the examples is hardest to explain by chance."""
-
-    def all_terms(texts: Texts) -> pa.Array:
-        places, terms, lengths = _terms(texts)
-        owners = np.repeat(np.arange(len(texts)), lengths)[places]
-        in_order = terms[np.argsort(owners, kind="stable")]
-        return as_lists(in_order, np.bincount(owners, minlength=len(texts)))
-
-    terms = F.array_distinct(map_texts(F.col("text"), all_terms, "array<long>"))
-    common = (
-        examples.select(F.explode(terms).alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count") >= _MIN_EXAMPLES)
-        .orderBy(F.desc("count"), "term")
-        .limit(most * _CANDIDATES_PER_TERM)
-        .toArrow()
-    )
-    candidates, seen = common["term"].to_numpy(), common["count"].to_numpy()
-    expected = examples.count() * _corpus_shares(Lexicon(candidates), corpus)
-    precision = prior * seen / expected
-    evidence = seen * np.log(seen / expected) - (seen - expected)
-    is_telling = (precision >= prior + _MIN_PRECISION * (1 - prior)) & (evidence >= _MIN_EVIDENCE)
-    best_first = np.argsort(-evidence[is_telling], kind="stable")
-    return Lexicon(candidates[is_telling][best_first[:most]])
-
-
-def _corpus_shares(lexicon: Lexicon, corpus: DataFrame) -> np.ndarray:
-    """Return the share of all texts that hold each term, counting at least one text."""
-    size = len(lexicon.terms)
+    in_examples = _partial_counts(examples).groupBy("term").agg(F.sum("count").alias("seen"))
+    with scratch.held_briefly(in_examples.where(F.col("seen") >= _MIN_EXAMPLES)) as candidates:
+        in_corpus = listed(_partial_counts(corpus), candidates, {"term": F.col("term")})
+        held = scratch.materialize(in_corpus.groupBy("term").agg(F.sum("count").alias("held")))
+        texts = held.where("term IS NULL").agg(F.sum("held")).first()[0] or 1
+        seen, expected = F.col("seen"), F.coalesce("held", F.lit(1)) * (examples.count() / texts)
+        precision = prior * seen / expected
+        evidence = seen * F.log(seen / expected) - (seen - expected)
+        telling = (
+            candidates.dropna()
+            .join(held, "term", "left")
+            .where(precision >= prior + _MIN_PRECISION * (1 - prior))
+            .where(evidence >= _MIN_EVIDENCE)
+        )
+        best = telling.orderBy(evidence.desc(), "term").limit(most).select("term")
+        return Lexicon(best.toArrow()["term"].to_numpy())
+
+
+def _partial_counts(docs: DataFrame) -> DataFrame:
+    """Give each `term` the `count` of texts that hold it, batch by batch; null counts all texts."""
+
+    def held_terms(block: Texts) -> pa.Table:
+        places, terms, lengths = _terms(block)
+        numbers, different = pd.factorize(terms)
+        owners = np.repeat(np.arange(len(block)), lengths)[places]
+        counts = np.bincount(tally(owners << 32 | numbers)[0] & 0xFFFFFFFF)
+        with_null = pa.concat_arrays([pa.array(different), pa.nulls(1, pa.int64())])
+        return pa.table({"term": with_null, "count": np.append(counts, len(block))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size + 1, np.int64)
-        for block in (block for batch in batches for block in blocks(batch["text"])):
-            np.add.at(counts, lexicon.find(block).features().columns, 1)
-            counts[size] += len(block)
-        numbers = np.flatnonzero(counts)
-        yield pa.record_batch({"number": numbers, "count": counts[numbers]})
-
-    share_package(corpus.sparkSession)
-    texts = corpus.select(well_formed(F.col("text")).alias("text"))
-    partial = texts.mapInArrow(count, "number long, count long")
-    summed = partial.groupBy("number").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.bincount(summed["number"].to_numpy(), summed["count"].to_numpy(), size + 1).clip(1)
-    return counts[:size] / counts[size]
+        tables = (held_terms(block) for batch in batches for block in blocks(batch["text"]))
+        for some in batched(tables, _BLOCKS_PER_SUM):
+            grouped = pa.concat_tables(some).group_by("term", use_threads=False)
+            summed = grouped.aggregate([("count", "sum")])
+            yield from summed.rename_columns({"count_sum": "count"}).to_batches()
+
+    share_package(docs.sparkSession)
+    texts = docs.select(well_formed(F.col("text")).alias("text"))
+    return texts.mapInArrow(count, "term long, count long")
 
 
 def _training_rows(
