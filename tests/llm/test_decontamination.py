@@ -63,6 +63,34 @@ def test_short_items_must_be_whole_and_bare_numbers_must_be_the_same(spark):
     assert [row.n_items for row in flags(spark, texts, *items, items[0])] == [1, 0, 0, 1, 0]
 
 
+def test_items_that_are_mostly_slots_are_caught_with_other_values(spark):
+    weights = "{} has {} kg, {} has {} kg, {} has {} kg. Who wins?"
+    ages = "and {}, {}; {}, {}; {}, {}"
+    for template in (weights, ages, f"{ages}; 1; 2; 4"):
+        item = template.format("Tom", 3, "Ada", 5, "Bo", 7)
+        variant = template.format("Kim", 40, "Noor", 6, "Li", 11)
+        inconsistent = template.format("Kim", 40, "Kim", 6, "Kim", 11)
+        found = flags(spark, [f"{text} so" for text in (item, variant, inconsistent)], item)
+        figures = [(row.coverage, row.reparameterized) for row in found]
+        assert figures == [(1, False), (1, True), (0, None)]
+
+
+def test_long_rows_of_slots_count_along_with_the_words_beside_them(spark):
+    given, other = ("; ".join(map(str, range(first, first + 40))) for first in (1, 100))
+    templates = ["sort these numbers by size: {}", "{} is a row to sum", "add up {} and halve it"]
+    texts = [*(template.format(other) for template in templates), other]
+    found = flags(spark, texts, *(template.format(given) for template in templates))
+    assert [(row.item_id, row.coverage) for row in found] == [(0, 1), (1, 1), (2, 1), (None, 0)]
+
+
+def test_items_in_unspaced_scripts_are_caught_inside_running_text(spark):
+    item = "小明有3个苹果，小红有5个梨，他们把水果放在一起，一共有多少个？"
+    copies = [item, item.replace("3", "12"), item.replace("，", ", ")]
+    found = flags(spark, [*(f"请回答{copy}谢谢" for copy in copies), "小明有一只猫。"], item)
+    figures = [(row.coverage, row.reparameterized) for row in found]
+    assert figures == [(1, False), (1, True), (1, False), (0, None)]
+
+
 def test_a_saturated_filter_changes_no_result(spark, monkeypatch):
     expected = flags(spark, [ITEM, VARIANT, ""], ITEM)
     monkeypatch.setattr(decontamination, "_bit_filter", lambda _: np.full(1 << 20, -1))

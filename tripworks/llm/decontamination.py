@@ -6,8 +6,9 @@ passage. It counts if its slots are consistent: where the item repeats a value t
 and different names must stay different.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,15 @@ from pyspark.sql import functions as F
 
 from tripworks.llm.frames import column, look_up, unlisted
 from tripworks.llm.templates import Kind, Tokens, readings
-from tripworks.llm.texts import Texts, as_lists, as_structs, map_texts, ranges, windows
+from tripworks.llm.texts import (
+    Texts,
+    as_lists,
+    as_structs,
+    map_texts,
+    ranges,
+    stretch_hasher,
+    windows,
+)
 from tripworks.sources import scratch
 
 _WINDOW = """array<struct<
@@ -36,7 +45,9 @@ class Matching:
     One consistent passage must have `min_tokens` of the item in a row, or all together the share
     `min_coverage` of it. In a consistent passage, the share `min_consistency` of the slots agree.
     An item that is shorter than a `window` must be there whole, and one below `min_item_tokens` is
-    too short to tell from chance. A window that is mostly slots is matched literally only.
+    too short to tell from chance. Where a template is mostly slots, its windows are widened until
+    they hold half a `window` of plain words, or the whole item. An item without any plain word is
+    matched literally only.
     """
 
     window: int = 8
@@ -65,12 +76,13 @@ def find_leaks(
     )
     item = F.struct("item_id", F.xxhash64("text").alias("key")).alias("item")
     wanted = scratch.materialize(items.select(item, F.inline(_item_windows(matching))))
-    widths = [row[0] for row in wanted.select(F.size("kinds")).distinct().collect()]
+    widths = [row[0] for row in wanted.select(F.size("kinds")).distinct().collect() if row[0]]
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(wanted))
 
     texts = docs.select(column(text_column).alias("text"))
     # The outer form keeps Spark from computing the windows once more to filter out empty lists.
-    probed = texts.select(text_key("text").alias("text_key"), F.inline_outer(_probe(bits, widths)))
+    probe = F.inline_outer(_probe(bits, widths, matching.window))
+    probed = texts.select(text_key("text").alias("text_key"), probe)
     found = probed.dropna(subset="hash").selectExpr(
         "text_key", "is_literal", "hash", "position AS found_at", "values AS found"
     )
@@ -131,11 +143,42 @@ def _item_windows(matching: Matching) -> Column:
                 fits = np.minimum(lengths[tokens.owners[firsts]], matching.window) == width
                 fits &= 2 * (words_before[firsts + width] - words_before[firsts]) >= width
                 chosen.append(_describe(tokens, is_literal, firsts[fits], hashes[fits], width))
+            firsts, widths = _wide_windows(tokens, matching)
+            hashes = stretch_hasher(tokens.canonical)(firsts, widths)
+            for width in np.unique(np.minimum(widths, matching.window)):
+                starts, openings = windows(tokens.canonical, tokens.owners, width)
+                hashes[widths == width] = openings[np.searchsorted(starts, firsts[widths == width])]
+                if width == matching.window:
+                    # An entry without tokens tells the bit filter how a wide window opens.
+                    wide = firsts[widths > width]
+                    cues = ~openings[np.searchsorted(starts, wide)]
+                    chosen.append(_describe(tokens, is_literal, wide, cues, 0))
+            chosen.append(_describe(tokens, is_literal, firsts, hashes, widths))
         return _per_text(chosen, len(texts))
 
     return map_texts(F.col("text"), cut, _WINDOW)
 
 
+def _wide_windows(tokens: Tokens, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """Return the firsts and widths of the windows for the stretches that are mostly slots.
+
+    Each reaches just over enough plain words, or from them to an end of its item. An item that has
+    too few is one window.
+    """
+    enough = -(-matching.window // 2)
+    found = set()
+    for start, end in pairwise([0, *np.cumsum(np.bincount(tokens.owners))]):
+        words = start + np.flatnonzero(tokens.kinds[start:end] == Kind.WORD)
+        if len(words) >= enough:
+            firsts = np.r_[start, words[: len(words) - enough + 1], words[-enough]]
+            widths = np.r_[words[enough - 1] + 1, words[enough - 1 :] + 1, end] - firsts
+            is_wide = widths > matching.window
+            found.update(zip(firsts[is_wide], widths[is_wide], strict=True))
+        elif 0 < 2 * len(words) < end - start and end - start >= matching.min_item_tokens:
+            found.add((start, end - start))
+    return tuple(np.array(sorted(found), np.int64).reshape(-1, 2).T)
+
+
 def _bit_filter(wanted: DataFrame) -> np.ndarray:
     """Build a Bloom filter of the wanted hashes. A larger benchmark only lets more through."""
     chosen = " | ".join(f"shiftleft(1L, int(shiftright(hash, {n}) & 63))" for n in _FILTER_SHIFTS)
@@ -146,8 +189,13 @@ def _bit_filter(wanted: DataFrame) -> np.ndarray:
     return bits
 
 
-def _probe(bits: Broadcast, widths: Sequence[int]) -> Column:
-    """List the windows of a text that pass the bit filter."""
+def _probe(bits: Broadcast, widths: Sequence[int], window: int) -> Column:
+    """List the windows of a text that pass the bit filter.
+
+    Those wider than `window` are tried only where the filter knows their opening.
+    """
+    narrow = [width for width in widths if width < window]
+    wide = [width for width in widths if width > window]
 
     def passing(hashes: np.ndarray) -> np.ndarray:
         words = bits.value[hashes & _FILTER_MASK]
@@ -156,20 +204,35 @@ def _probe(bits: Broadcast, widths: Sequence[int]) -> Column:
             passed = passed[words[passed] >> (hashes[passed] >> shift & 63) & 1 == 1]
         return passed
 
+    def widened(tokens: Tokens, openings: np.ndarray) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        hashed = stretch_hasher(tokens.canonical)
+        room = np.searchsorted(tokens.owners, tokens.owners[openings], "right") - openings
+        for width in wide:
+            firsts = openings[room >= width]
+            hashes = hashed(firsts, width)
+            if len(passed := passing(hashes.view(np.int64))):
+                yield _describe(tokens, False, firsts[passed], hashes[passed], width)
+
     def cut(texts: Texts) -> pa.Array:
         chosen = []
         for is_literal, tokens in zip((True, False), readings(texts), strict=True):
-            for width in widths or [1]:
+            for width in (*narrow, window):
                 firsts, hashes = windows(tokens.canonical, tokens.owners, width)
                 passed = passing(hashes.view(np.int64))
                 chosen.append(_describe(tokens, is_literal, firsts[passed], hashes[passed], width))
+            if wide and not is_literal:
+                chosen += widened(tokens, firsts[passing(~hashes.view(np.int64))])
         return _per_text(chosen, len(texts))
 
     return map_texts(F.col("text"), cut, _WINDOW)
 
 
 def _describe(
-    tokens: Tokens, is_literal: bool, firsts: np.ndarray, hashes: np.ndarray, width: int
+    tokens: Tokens,
+    is_literal: bool,
+    firsts: np.ndarray,
+    hashes: np.ndarray,
+    width: np.ndarray | int,
 ) -> tuple[np.ndarray, pa.Array]:
     """Return the texts of some windows, and the windows as structs."""
     owners = tokens.owners[firsts]

@@ -62,9 +62,10 @@ def readings(texts: Texts) -> tuple[Tokens, Tokens]:
     """Read texts literally and as templates, both without regard to case and punctuation.
 
     A name is a capitalized word. The literal reading is for copies that have lost their capitals.
+    In scripts that are written without spaces, each character is a word.
     """
     lower = texts.lower()
-    words = lower.terms()
+    words = lower.terms_or_characters()
     values = lower.hashes(words)
     starts, lasts = words.starts, words.starts + words.lengths - 1
     initials = lower.codes[starts]

@@ -19,6 +19,7 @@ from tripworks.llm.frames import share_package
 BLOCK_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
@@ -43,6 +44,20 @@ _ALPHANUMERIC = byte_set([*(ascii_letters + digits).encode(), *range(0x80, 0x100
 _TWO_BYTE_LEAD = byte_set(range(0xC2, 0xE0))
 _TWO_BYTE_LOWER = _two_byte_lower_case()
 _PUNCTUATION_LEAD = byte_set(b"\xc2\xe2\xe3")
+_LONG_LEAD = byte_set(range(0xE0, 0xF5))
+
+# Ranges of code points, in rising order and without their ends.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x3040, 0x3130),  # Kana, Bopomofo
+    (0x31A0, 0x3200),  # their extensions
+    (0x3400, 0xA4D0),  # Han, Yi
+    (0xF900, 0xFB00),  # Han variants
+    (0xFF66, 0xFFA0),  # half-width Kana
+    (0x20000, 0x40000),  # rare Han
+)
+_WIDE_PUNCTUATION = ((0xFF01, 0xFF10), (0xFF1A, 0xFF21), (0xFF3B, 0xFF41), (0xFF5B, 0xFF66))
 
 
 @dataclass(frozen=True)
@@ -120,12 +135,34 @@ class Texts:
         Beyond ASCII that means U+0080 to U+00BF and U+2000 to U+303F, which hold the typographic
         spaces, quotes, dashes and symbols.
         """
+        return self.runs(self._in_terms())
+
+    def terms_or_characters(self) -> Runs:
+        """Split like `terms`, at full-width punctuation too, and unspaced scripts by character."""
+        inside = self._in_terms()
+        leads = np.flatnonzero(self.mark(_LONG_LEAD))
+        first, *rest = (self.codes[leads + i].astype(np.int64) & 0x3F for i in range(4))
+        sizes = 3 + (first >= 0x30)
+        points = (first & 0x0F) << 12 | rest[0] << 6 | rest[1]
+        points = np.where(sizes == 4, points << 6 | rest[2], points)
+        is_single, is_sign = (
+            np.searchsorted(np.ravel(bounds), points, "right") % 2 == 1
+            for bounds in (_UNSPACED, _WIDE_PUNCTUATION)
+        )
+        inside[ranges(leads[is_single | is_sign], sizes[is_single | is_sign])] = False
+        spaced = self.runs(inside)
+        places = np.searchsorted(spaced.starts, leads[is_single])
+        starts = np.insert(spaced.starts, places, leads[is_single])
+        lengths = np.insert(spaced.lengths, places, sizes[is_single])
+        return Runs(starts, lengths, np.diff(np.searchsorted(starts, self.offsets)))
+
+    def _in_terms(self) -> np.ndarray:
         inside = self.mark(_ALPHANUMERIC).copy()
         leads = np.flatnonzero(self.mark(_PUNCTUATION_LEAD))
         leads = leads[(self.codes[leads] != 0xE3) | (self.codes[leads + 1] == 0x80)]
         inside[leads] = inside[leads + 1] = False
         inside[leads[self.codes[leads] != 0xC2] + 2] = False
-        return self.runs(inside)
+        return inside
 
     def heads(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Read the first eight bytes of some stretches, or all of a shorter one, as numbers."""
@@ -166,6 +203,14 @@ def windows(hashes: np.ndarray, owners: np.ndarray, width: int) -> tuple[np.ndar
     return firsts, mix(combined[firsts])
 
 
+def stretch_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """Return a function that hashes the items from some firsts on, equally fast for any widths."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * np.cumprod(np.full(len(hashes), _ODD)), out=sums[1:])
+    inverses = np.cumprod(np.full(len(hashes), _ODD_INVERSE))
+    return lambda firsts, widths: mix((sums[firsts + widths] - sums[firsts]) * inverses[firsts])
+
+
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the different keys in rising order, and how often each occurs."""
     return np.unique(keys, return_counts=True)
