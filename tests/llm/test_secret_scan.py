@@ -56,6 +56,17 @@ def test_the_model_adds_a_span_only_where_no_rule_has_one(spark, model):
     assert found == [[("random", 4, 28)], [("assign", 0, 30)], []]
 
 
+def test_the_ratio_alone_decides_on_tokens_of_any_length(spark, model):
+    keys = [KEY[:length] for length in range(1, len(KEY) + 1)]
+    bits = model.bits(pa.array(keys))
+    assert bits[:15].max() >= 20 > bits[0]
+    found = find_secrets(numbered(spark, [f"é😀 {key}=== lumane" for key in keys]), model)
+    expected = [[("random", 3, 5 + len(key))] * int(b >= 20) for key, b in zip(keys, bits)]
+    assert spans_by_id(found) == expected
+    scored = [span.bits for spans in by_id(found, "spans") for span in spans]
+    assert scored == pytest.approx(bits[bits >= 20])
+
+
 def test_a_model_that_saw_one_class_accuses_nothing(spark):
     columns = {"value": "string", "is_secret": "boolean"}
     samples = local_table(spark, [(KEY, True), (None, False), ("word", None)], columns)

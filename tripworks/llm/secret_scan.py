@@ -1,8 +1,8 @@
 """Finding passwords, keys and tokens in texts.
 
-Rules find the secrets that have a known shape. For all other long tokens, two character Markov
+Rules find the secrets that have a known shape. For all other tokens, two character Markov
 models, one of random strings and one of ordinary words and identifiers, are compared by their
-log-likelihood ratio. The JVM proposes the tokens, so only those go to Python and not the texts.
+log-likelihood ratio. Tokens of every length are scored, and the ratio alone decides.
 """
 
 from collections.abc import Iterator
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.macro import let, literal, quoted
 from tripworks.llm import spans
-from tripworks.llm.frames import sample_texts, share_package
-from tripworks.llm.texts import Texts, as_lists, blocks
+from tripworks.llm.frames import column, sample_texts, share_package
+from tripworks.llm.texts import Texts, as_lists, as_structs, blocks, byte_set, map_texts
 from tripworks.sources import scratch
 
 MIN_BITS = 20.0
@@ -46,7 +46,7 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}+"),
     Rule("hex", r"[0-9a-f]{24,}+"),
 )
-_LONG_TOKEN = Rule("random", r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+_RANDOM = "random"
 
 # The alphabets in which keys are usually written: hex, base 32, 36, 62 and the two of base 64.
 _KEY_ALPHABETS = (
@@ -63,6 +63,8 @@ _KEY_ALPHABETS = (
 _SIGNS = (ascii_letters + digits + "+/_-").encode()
 _STATES = len(_SIGNS) + 1
 _STATE_OF_BYTE = bytes(_SIGNS.find(value) + 1 for value in range(256))
+_IN_TOKEN = byte_set(_SIGNS)
+_CONTINUATION = byte_set(range(0x80, 0xC0))
 _PRIOR_COUNT = 50.0
 _SURPRISE_SHARE = 0.05
 
@@ -81,6 +83,28 @@ class SecretModel:
             sums.append(np.bincount(owners, self.log_ratios[trigrams], len(block)))
         return np.concatenate(sums, dtype=np.float64)
 
+    def random_spans(self, text: Column, min_bits: float) -> Column:
+        """List the spans of the tokens that reach `min_bits`, each with up to two padding signs."""
+
+        def find(texts: Texts) -> pa.Array:
+            tokens = texts.runs(texts.mark(_IN_TOKEN))
+            ratios = self.log_ratios[_trigrams(texts)[1]].astype(np.float64)
+            bits = np.add.reduceat(ratios, np.cumsum(tokens.lengths) - tokens.lengths)
+            kept = np.flatnonzero(bits >= min_bits)
+            owners, starts = tokens.owners[kept], tokens.starts[kept]
+            ends = starts + tokens.lengths[kept]
+            for _ in range(2):
+                ends += texts.codes[ends] == ord("=")
+            places = np.stack([texts.offsets[owners], starts, ends])
+            places -= np.searchsorted(np.flatnonzero(texts.mark(_CONTINUATION)), places)
+            start, end = (places[1:] - places[0]).astype(np.int32)
+            kinds = pa.repeat(_RANDOM, len(kept))
+            found = as_structs(kind=kinds, start=start, end=end, bits=bits[kept])
+            return as_lists(found, np.bincount(owners, minlength=len(texts)))
+
+        fields = "kind: string, start: int, end: int, bits: double"
+        return map_texts(text, find, f"array<struct<{fields}>>")
+
 
 def labelled_samples(
     docs: DataFrame,
@@ -124,7 +148,7 @@ def find_secrets(
 ) -> DataFrame:
     """Add `spans`: the `kind`, `start`, `end` and `bits` of each secret, by start, rules first.
 
-    What the `RULES` find always counts. Any other token of 16 or more signs is of the kind `random`
+    What the `RULES` find always counts. Any other token, however short, is of the kind `random`
     if the model gives it `min_bits`. A null or empty text has no spans, and a text of any length is
     read whole. Every row is kept, repeats included, with its other columns; one that is named
     `spans` is replaced.
@@ -134,19 +158,20 @@ def find_secrets(
     def list_bits(lists: pa.Array) -> pa.Array:
         return as_lists(model.bits(lists.flatten()), pc.list_value_length(lists).to_numpy())
 
-    proposed, bits = scratch.new_name("proposed"), scratch.new_name("bits")
-    scored = f"""zip_with({proposed}, {bits}, (span, bits) ->
+    proposed, bits, random = map(scratch.new_name, ("proposed", "bits", "random"))
+    by_rules = f"""zip_with({proposed}, {bits}, (span, bits) ->
         named_struct('kind', span.kind, 'start', span.start, 'end', span.end, 'bits', bits))"""
-    is_secret = f"""place.span.kind != {literal(_LONG_TOKEN.kind)}
-        OR place.span.bits >= {min_bits}D AND place.span.end > place.covered"""
+    scored = f"concat({by_rules}, {random})"
+    is_secret = f"place.span.kind != {literal(_RANDOM)} OR place.span.end > place.covered"
     kept = f"filter({spans.in_reading_order.sql(scored)}, place -> {is_secret})"
-    keyed = f"place.span.start, place.span.kind = {literal(_LONG_TOKEN.kind)}, place.span AS span"
+    keyed = f"place.span.start, place.span.kind = {literal(_RANDOM)}, place.span AS span"
     found = f"sort_array(transform({kept}, place -> struct({keyed}))).span"
     return (
-        docs.withColumn(proposed, _proposals(quoted(text_column), (*RULES, _LONG_TOKEN)))
+        docs.withColumn(proposed, _proposals(quoted(text_column), RULES))
         .withColumn(bits, F.arrow_udf(list_bits, "array<double>")(F.col(proposed)["secret"]))
+        .withColumn(random, model.random_spans(column(text_column), min_bits))
         .withColumn("spans", F.expr(found))
-        .drop(proposed, bits)
+        .drop(proposed, bits, random)
     )
 
 
