@@ -4,9 +4,10 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import awkward_data
+from tests.builders import plan
 from tripworks.session import build_session
 from tripworks.sources import scratch
 
@@ -46,6 +47,20 @@ def database(spark: SparkSession) -> str:
     return scratch.new_database(spark)
 
 
+@pytest.fixture
+def write_plans(monkeypatch: pytest.MonkeyPatch) -> dict[str, str]:
+    """Record the plan of the rows that each folder or table is given."""
+    plans = {}
+    for method in (DataFrameWriter.parquet, DataFrameWriter.insertInto):
+
+        def recorded(writer, target, *args, write=method, **options):
+            plans[target] = plan(writer._df)
+            write(writer, target, *args, **options)
+
+        monkeypatch.setattr(DataFrameWriter, method.__name__, recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return sample_folder("sf0.01")

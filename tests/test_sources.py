@@ -220,6 +220,23 @@ def test_few_rows_still_give_the_requested_files(spark, tmp_path, rows):
     assert (len(sizes), sum(sizes)) == (4, rows)
 
 
+def test_writers_of_a_few_files_get_their_rows_without_a_shuffle(spark, tmp_path, write_plans):
+    rows = spark.range(0, 9000, 1, 7).selectExpr("nullif(id % 5, 0) AS share", "'x' AS `a.b c`")
+    parquet_files.write_even_files(rows, f"{tmp_path}/out", 3)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/*.parquet")]
+    assert sizes == pytest.approx([3000] * 3, abs=7)
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(rows)
+    assert not any("Exchange" in steps for steps in write_plans.values())
+    assert [path for path in write_plans if filesystem.exists(spark, path)] == [f"{tmp_path}/out"]
+
+
+def test_many_files_are_even_too(spark, tmp_path):
+    files = parquet_files.MAX_STORED_SHARES + 1
+    parquet_files.write_even_files(spark.range(0, 20 * files, 1, 2), f"{tmp_path}/out", files)
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/*.parquet")]
+    assert sizes == [20] * files
+
+
 def test_a_partition_of_exact_copies_is_dealt_to_several_writers(spark, monkeypatch):
     monkeypatch.setattr(catalog, "ROWS_PER_WRITER", 1000)
     rows = spark.range(0, 8000, 1, 8).selectExpr("IF(id % 10 = 0, 'small', 'hot') AS part")
