@@ -8,9 +8,12 @@ from tests.builders import at, bag, plan, raw_trips, zones
 from tests.comparison import assert_matches_sql, duck
 from tripworks.ingest.trip_table import TripTable, WarehouseTripTable
 from tripworks.models import sql as model_sql
+from tripworks.models.staging import stage_trips
+from tripworks.operators import combine
 from tripworks.plans.build import build_star_schema
 from tripworks.plans.refresh import RevenueTables, picked_up_in
 from tripworks.schemas import GREEN, SERVICES, YELLOW
+from tripworks.session import configured
 from tripworks.sources import catalog, scratch
 from tripworks.sources.dataset import read_table, table_sql
 
@@ -50,6 +53,48 @@ def test_every_built_model_can_be_read_from_another_session(spark, database, awk
         assert_matches_sql(stored.select(columns), awkward_dir, expected)
 
 
+def build_metered(spark, database, trips, **options):
+    tables = {service: f"{database}.{service.table}" for service in (GREEN, YELLOW)}
+    for service, table in tables.items():
+        catalog.replace_table(raw_trips(spark, service, *trips), table)
+    build_star_schema(tables, zones(spark), database, **options)
+
+
+def test_facts_reach_few_packed_files_without_a_second_shuffle(spark, database, write_plans):
+    trips = [{"pickup": datetime(2020, 1 + i % 6, 1 + i // 6)} for i in range(120)]
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        build_metered(spark, database, trips)
+    stored = spark.table(f"{database}.fact_trips")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert list(bag(stored, "service_type", "pickup_month").values()) == [20] * 12
+    assert "Exchange hashpartitioning" not in write_plans[f"{database}.fact_trips__draft"]
+    assert len(stored.inputFiles()) < 2 * (6 + tasks)
+    assert all(path.endswith(".zstd.parquet") for path in stored.inputFiles())
+
+
+@pytest.mark.parametrize("trial_rows", [None, 3])
+def test_hot_pickups_are_cut_before_they_are_shuffled(spark, database, monkeypatch, trial_rows):
+    monkeypatch.setattr(combine, "HOT_KEY_ROWS", 10)
+    hot = [{"pickup": time, "fare_amount": 30.0 - i} for time in (None, at(0)) for i in range(20)]
+    others = [{"pickup": at(seconds)} for seconds in (-1, -0.5, 0.5, 1, 3599.5, 3600, 3600)]
+    build_metered(spark, database, hot + others, trial_rows=trial_rows)
+    staged = spark.table(f"{database}.stage_yellow")
+    expected = stage_trips(raw_trips(spark, YELLOW, *hot, *others), YELLOW)
+    assert expected.count() == 6
+    assert bag(staged) == bag(expected.orderBy("tripid").limit(trial_rows or 6))
+    assert plan(staged).count("row_number(), 1, Partial") == 1
+
+
+def test_inserted_trips_are_fingerprinted_after_their_shuffle(spark, database, write_plans):
+    table = TripTable(f"{database}.trips", GREEN)
+    stamped = table.stamp(scratch.materialize(raw_trips(spark, GREEN, {}, {}, {"pickup": None})))
+    table.insert(stamped)
+    after, _, before = write_plans[table.name].partition("Exchange")
+    assert "md5" in after and "md5" not in before
+    assert bag(spark.table(table.name)) == bag(stamped)
+    assert all(path.endswith(".zstd.parquet") for path in spark.table(table.name).inputFiles())
+
+
 def test_a_stopped_refresh_run_again_equals_a_rebuild(spark, database, monkeypatch):
     march, april, may = (datetime(2020, month, 5) for month in (3, 4, 5))
     old = [{"pickup": march}, {"pickup": april}, {"pickup": may}, {"pickup": None}]

@@ -20,6 +20,7 @@ from tripworks.operators.combine import (
     union_all,
 )
 from tripworks.schemas import CENTS, COLUMN_DESCRIPTIONS, METERED, Columns, Service, ddl
+from tripworks.session import configured
 from tripworks.sources import catalog
 from tripworks.sources.catalog import Partition
 from tripworks.sources.rewrites import finish_rewrite
@@ -109,10 +110,15 @@ class TripTable:
         )
 
     def insert(self, stamped: DataFrame) -> None:
-        """Add stamped trips without asking whether the table holds them already."""
+        """Add stamped trips without asking whether the table holds them already.
+
+        Fingerprints would be a third of the shuffle, so they are only worked out after it.
+        """
         self.create(stamped.sparkSession)
         sizes = catalog.partition_sizes(stamped, [self.partition])
-        catalog.append_table(stamped, self.name, [self.partition], sizes=sizes)
+        placed = self.stamp(catalog.spread(stamped.drop(ROW_ID), [self.partition], sizes))
+        with configured(stamped.sparkSession, catalog.PACK_HASHES):
+            catalog.append_table(placed, self.name, [self.partition], arranged=True)
 
     def extents(self, stamped: DataFrame) -> dict[str, FileExtent]:
         """Measure each file among some stamped trips, which may have a `fault`, in one pass.

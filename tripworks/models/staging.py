@@ -9,11 +9,11 @@ from tripworks.functions.amounts import from_hundredths, hundredths, payment_des
 from tripworks.functions.keys import surrogate_key
 from tripworks.functions.parsing import whole_number
 from tripworks.functions.times import from_second_number, second_number, time_text
-from tripworks.operators.combine import join_summary
+from tripworks.operators.combine import hot_keys, join_summary
 from tripworks.operators.ranking import first_per_key
 from tripworks.schemas import CHARGES, FHV, Service
 from tripworks.sources.dataset import read_trips
-from tripworks.sources.scratch import materialize
+from tripworks.sources.scratch import held_briefly, materialize
 
 STAGED_COLUMNS = (
     "tripid",
@@ -117,9 +117,15 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
     return raw.where(F.isnotnull(FHV.sender)).selectExpr(*_FHV_OUTPUTS)
 
 
-def staging_sql(raw_table: str, service: Service, trial_rows: int | None = None) -> str:
+def staging_sql(
+    raw_table: str, service: Service, trial_rows: int | None = None, crowded: Sequence[int] = ()
+) -> str:
     """Write a service's staging model as a query on a table, to be stored as a view.
 
+    Metered trips meet their duplicates in ranges of pickup time, and so can be stored by month
+    without another shuffle. Those of any `crowded_hours` are instead cut to one per key in each
+    task first, so that a hot key is never gathered. Which hours are named changes no row.
+
     With `trial_rows`, a metered service's model has only the rows of its `trial_sample`.
     """
     raw = f"{raw_table} WHERE {service.sender} IS NOT NULL"
@@ -127,11 +133,30 @@ def staging_sql(raw_table: str, service: Service, trial_rows: int | None = None)
         return f"SELECT {', '.join(_FHV_OUTPUTS)} FROM {raw}"
     order = ", ".join(f"{name} NULLS LAST" for name in PREFERENCE)
     cut = "" if trial_rows is None else f" ORDER BY tripid LIMIT {trial_rows:d}"
-    return f"""
+    key = ", ".join(_KEY)
+
+    def kept(among: str, hint: str = "") -> str:
+        return f"""
         SELECT {", ".join(_outputs(STAGED_COLUMNS))} FROM (
-            SELECT *, row_number() OVER (PARTITION BY {", ".join(_KEY)} ORDER BY {order}) AS place
-            FROM (SELECT {", ".join(_records(service, PREFERENCE))} FROM {raw})
-        ) WHERE place = 1{cut}"""
+            SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS place
+            FROM (SELECT {hint} {", ".join(_records(service, PREFERENCE))} FROM {raw} AND {among})
+        ) WHERE place = 1"""
+
+    by_time = f"/*+ REPARTITION_BY_RANGE({key}) */"
+    if not crowded:
+        return kept("true", by_time) + cut
+    is_crowded = f"{_hour_number(service)} IN ({', '.join(f'{hour:d}' for hour in crowded)})"
+    return f"{kept(f'NOT {is_crowded}', by_time)} UNION ALL {kept(is_crowded)}{cut}"
+
+
+def crowded_hours(spark: SparkSession, raw_table: str, service: Service) -> list[int]:
+    """List by number the pickup hours whose trips alone would fill a shuffle partition."""
+    hours = spark.sql(
+        f"SELECT {_hour_number(service)} AS hour, count(*) AS trips FROM {raw_table} GROUP BY ALL"
+    )
+    with held_briefly(hours) as tallies:
+        total = tallies.agg(F.sum("trips")).first()[0] or 0
+        return sorted(hot_keys(tallies, "hour", "trips", total))
 
 
 def model_name(service: Service) -> str:
@@ -156,6 +181,11 @@ def _records(service: Service, columns: Sequence[str]) -> list[str]:
     return key + [f"{_typed(name, service)} AS {name}" for name in columns]
 
 
+def _hour_number(service: Service) -> str:
+    """Return SQL that numbers a raw trip's pickup hour, with -1 for a missing pickup."""
+    return f"coalesce({second_number.sql(service.pickup)} DIV 3600, -1)"
+
+
 def _outputs(columns: Sequence[str]) -> list[str]:
     return [f"{_DERIVED.get(name, name)} AS {name}" for name in columns]
 
